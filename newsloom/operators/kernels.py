@@ -1,0 +1,306 @@
+"""The vector arithmetic that runs inside tasks, on Arrow tables whose size Spark has bounded.
+
+Spark has no matrix product, and spelling one out as rows would multiply the shuffled data by the length
+of the vectors. This module imports nothing from the library and travels with the tasks, so executors
+need only NumPy and PyArrow.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Given items, a scorer returns the function that turns queries into their query-by-item score matrix.
+Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+
+MATRIX_CELLS = 2**19
+REQUESTS_PER_STEP = 128
+
+
+def entries(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row number and the value of every entry of a list column."""
+    sizes = pc.list_value_length(column).fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(column)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long vectors as a matrix of doubles."""
+    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(float, copy=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each value stands in ``known``; -1 if it doesn't."""
+    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _cells_of(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every cell of the chosen sparse rows: which choice it belongs to, and where it is stored."""
+    sizes = starts[rows + 1] - starts[rows]
+    choice = np.repeat(np.arange(len(rows)), sizes)
+    return choice, np.arange(len(choice)) + np.repeat(starts[rows] - sizes.cumsum() + sizes, sizes)
+
+
+def _row_starts(rows: np.ndarray, count: int) -> np.ndarray:
+    return np.concatenate([[0], np.bincount(rows, minlength=count).cumsum()])
+
+
+def _sparse_cells(table: pa.Table, terms: str, weights: str | None) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Row, term and weight of every cell of a sparse vector column. A set has the weight 1 throughout."""
+    rows, names = entries(table[terms])
+    return rows, names, pc.list_flatten(table[weights]).to_numpy() if weights else np.ones(len(rows))
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros(numerator.shape), where=denominator > 0)
+
+
+class Mentions(NamedTuple):
+    """Articles in histories or candidate lists, as row numbers, sorted by request."""
+
+    request: np.ndarray
+    article: np.ndarray
+
+
+def _sparse_profiles(articles: pa.Table, terms: str, weights: str | None) -> Callable:
+    """A function giving, per candidate, its product with the profile and the squared length of both."""
+    rows, names, values = _sparse_cells(articles, terms, weights)
+    distinct = pc.unique(names)
+    starts, columns, width = _row_starts(rows, len(articles)), _places(names, distinct), len(distinct) + 1
+
+    def products(read: Mentions, offered: Mentions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        mention, cell = _cells_of(starts, read.article)
+        keys, slots = np.unique(read.request[mention] * width + columns[cell], return_inverse=True)
+        profile = np.bincount(slots, values[cell]) if weights else np.ones(len(keys))
+        profile_squares = np.bincount(keys // width, profile**2, REQUESTS_PER_STEP)
+
+        mention, cell = _cells_of(starts, offered.article)
+        wanted = offered.request[mention] * width + columns[cell]
+        found = np.searchsorted(keys, wanted)
+        matching = np.append(profile, 0)[found] * (np.append(keys, -1)[found] == wanted)
+        own, count = values[cell], len(offered.article)
+        dots, own_squares = np.bincount(mention, own * matching, count), np.bincount(mention, own**2, count)
+        return dots, profile_squares[offered.request], own_squares
+
+    return products
+
+
+def text_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the cosine of a candidate's text vector and the mean one of the history."""
+    products = _sparse_profiles(articles, "terms", "weights")
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        dots, profile_squares, own_squares = products(read, offered)
+        return _ratio(dots, np.sqrt(profile_squares * own_squares))
+
+    return measure
+
+
+def entity_overlap(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the Jaccard index of a candidate's entities and the history's; NaN if either has none."""
+    products = _sparse_profiles(articles, "entities", None)
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        shared, in_history, own = products(read, offered)
+        return np.where(in_history * own > 0, _ratio(shared, in_history + own - shared), np.nan)
+
+    return measure
+
+
+def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the cosine of a candidate's entity vector and the mean one of the history."""
+    vectors = matrix(articles["vector"])
+    lengths = np.linalg.norm(vectors, axis=1)
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        readers, firsts = np.unique(read.request, return_index=True)
+        profiles = np.add.reduceat(vectors[read.article], firsts)
+        own = np.searchsorted(readers, offered.request)
+        dots = np.einsum("ij,ij->i", profiles[own], vectors[offered.article])
+        return _ratio(dots, np.linalg.norm(profiles, axis=1)[own] * lengths[offered.article])
+
+    return measure
+
+
+def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str], measures: list[Callable]) -> pa.Table:
+    """One row per candidate and a column per measure; null if the article or the whole history is unknown."""
+    readers, read_ids = entries(requests["history"])
+    askers, offered_ids = entries(requests["candidates"])
+    read, offered = _places(read_ids, articles["news_id"]), _places(offered_ids, articles["news_id"])
+    readers, read = readers[read >= 0], read[read >= 0]
+    usable = np.flatnonzero((offered >= 0) & np.isin(askers, readers))
+    usable_askers = askers[usable]
+
+    prepared = [measure(articles) for measure in measures]
+    results = np.full((len(measures), len(offered)), np.nan)
+    for first in range(0, len(requests), REQUESTS_PER_STEP):
+        span = [first, first + REQUESTS_PER_STEP]
+        history = slice(*np.searchsorted(readers, span))
+        chosen = usable[slice(*np.searchsorted(usable_askers, span))]
+        if len(chosen):
+            sides = Mentions(readers[history] - first, read[history]), Mentions(askers[chosen] - first, offered[chosen])
+            results[:, chosen] = [measure(*sides) for measure in prepared]
+
+    places = np.arange(len(askers)) - _row_starts(askers, len(requests))[askers] + 1
+    return pa.table(
+        {
+            **{key: requests[key].take(askers) for key in keys},
+            "pos": places.astype(np.int32),
+            "news_id": offered_ids,
+            **{measure.__name__: pa.array(row, from_pandas=True) for measure, row in zip(measures, results)},
+        }
+    )
+
+
+def dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores by the dot product of the ``vector`` columns."""
+    vectors = matrix(items["vector"])
+    return lambda queries: matrix(queries["vector"]) @ vectors.T
+
+
+def sparse_products(
+    items: pa.Table, terms: str = "terms", weights: str | None = "weights"
+) -> Callable[[pa.Table], np.ndarray]:
+    """Scores by the dot product of sparse vectors: frequent terms as a matrix, the rest by their postings."""
+    rows, names, values = _sparse_cells(items, terms, weights)
+    distinct = pc.unique(names)
+    columns = _places(names, distinct)
+    frequent = np.bincount(columns, minlength=len(distinct)) * 16 > max(len(items), 64)
+    slot = frequent.cumsum() - 1
+
+    def densify(count: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        dense, kept = np.zeros((count, frequent.sum())), frequent[columns]
+        dense[rows[kept], slot[columns[kept]]] = values[kept]
+        return dense
+
+    head = densify(len(items), rows, columns, values)
+    postings = np.flatnonzero(~frequent[columns])
+    postings = postings[np.argsort(columns[postings])]
+    starts, posted_rows, posted_values = _row_starts(columns[postings], len(distinct)), rows[postings], values[postings]
+
+    def score(queries: pa.Table) -> np.ndarray:
+        rows, names, values = _sparse_cells(queries, terms, weights)
+        columns = _places(names, distinct)
+        rows, columns, values = rows[columns >= 0], columns[columns >= 0], values[columns >= 0]
+        scores = densify(len(queries), rows, columns, values) @ head.T
+        cell, posting = _cells_of(starts, columns)
+        np.add.at(scores.ravel(), rows[cell] * len(items) + posted_rows[posting], values[cell] * posted_values[posting])
+        return scores
+
+    return score
+
+
+def knowledge_scores(items: pa.Table, cosine_share: float, overlap_share: float) -> Callable[[pa.Table], np.ndarray]:
+    """Scores by cosine and entity overlap together; minus infinity for pairs without a common entity."""
+    cosines, common = dense_products(items), sparse_products(items, "entities", None)
+    sizes = pc.list_value_length(items["entities"]).to_numpy()
+
+    def score(queries: pa.Table) -> np.ndarray:
+        shared = common(queries)
+        either = pc.list_value_length(queries["entities"]).to_numpy()[:, None] + sizes - shared
+        return np.where(shared > 0, cosine_share * cosines(queries) + overlap_share * (shared / either), -np.inf)
+
+    return score
+
+
+def _contenders(scores: np.ndarray, k: np.ndarray, floor: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that may reach their row's floor and its best ``k`` once rounded to multiples of ``step``."""
+    bar = floor - 0.6 * step
+    crowded = np.flatnonzero(np.count_nonzero(scores >= bar[:, None], axis=1) > k)
+    if len(crowded):
+        most = k[crowded].max()
+        best = np.sort(np.partition(scores[crowded], -most)[:, -most:])
+        bar[crowded] = best[np.arange(len(crowded)), most - k[crowded]] - 1.1 * step
+    return np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
+
+
+def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best items that reach its ``floor`` and aren't ``excluded``, ties by smaller id."""
+    if not len(queries) or not len(items):
+        return
+    items = items.sort_by("item_id")
+    score = scorer(items)
+    height = max(1, MATRIX_CELLS // len(items))
+    for first in range(0, len(queries), height):
+        part = queries.slice(first, height)
+        scores = score(part)
+        if "excluded" in part.column_names:
+            rows, ids = entries(part["excluded"])
+            columns = _places(ids, items["item_id"])
+            scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+        k, floor = part["k"].to_numpy(), part["floor"].to_numpy()
+        rows, columns = _contenders(scores, k, floor, 10.0**-decimals)
+        values = scores[rows, columns].round(decimals) + 0.0
+        order = np.lexsort((-values, rows))
+        ranks = np.arange(1, len(rows) + 1) - _row_starts(rows, len(part))[rows]
+        kept = (ranks <= k[rows]) & (values[order] >= floor[rows])
+        hits = {
+            "query_id": part["query_id"].take(rows[kept]),
+            "item_id": items["item_id"].take(columns[order][kept]),
+            "k": k[rows[kept]],
+            "score": values[order][kept],
+            "rank": ranks[kept].astype(np.int32),
+        }
+        yield from pa.table(hits).to_batches()
+
+
+def _affinities(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    points, height = matrix(vectors), max(1, MATRIX_CELLS // len(centroids))
+    for first in range(0, len(points), height):
+        yield slice(first, first + height), points[first : first + height] @ centroids.T
+
+
+def _cell_lists(affinities: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """The chosen cells of every row, nearest first."""
+    rows, cells = np.nonzero(chosen)
+    ordered = cells[np.lexsort((-affinities[rows, cells], rows))]
+    return pa.ListArray.from_arrays(_row_starts(rows, len(chosen)).astype(np.int32), ordered.astype(np.int32))
+
+
+def nearest_cells(vectors: pa.Array, centroids: np.ndarray, count: int) -> pa.Array:
+    """For every vector, the cells of the ``count`` nearest centroids, nearest first."""
+    count = min(count, len(centroids))
+    parts = (part for _, part in _affinities(vectors, centroids))
+    return pa.concat_arrays([_cell_lists(part, part >= np.partition(part, -count)[:, [-count]]) for part in parts])
+
+
+def cells_in_reach(vectors: pa.Array, centroids: np.ndarray, angles: pa.Array) -> pa.Array:
+    """For every unit vector, the cells that can hold a vector within its angle, its own cell first.
+
+    Another cell lies wholly beyond the plane halfway between its centroid and the vector's own, so it is
+    out of reach if that plane is.
+    """
+    reach = np.sin(np.minimum(angles.to_numpy(), np.pi / 2))
+    lists = []
+    for rows, part in _affinities(vectors, centroids):
+        gaps = np.sqrt(np.maximum(2 - 2 * centroids[part.argmax(axis=1)] @ centroids.T, 0))
+        leads = part.max(axis=1, keepdims=True) - part
+        lists.append(_cell_lists(part, leads <= reach[rows, None] * gaps + 1e-6))
+    return pa.concat_arrays(lists)
+
+
+def cells_until_found(queries: pa.Array, items: pa.Array, centroids: np.ndarray) -> pa.Array:
+    """For every pair, how many of the query's nearest cells it takes to include the item's own."""
+    counts = [
+        (asking >= np.take_along_axis(asking, listed.argmax(axis=1, keepdims=True), axis=1)).sum(axis=1)
+        for (_, asking), (_, listed) in zip(_affinities(queries, centroids), _affinities(items, centroids))
+    ]
+    return pa.array(np.concatenate(counts), pa.int32())
+
+
+def solve_ridge(upper_triangles: pa.Array, targets: pa.Array, penalties: pa.Array) -> pa.Array:
+    """For every row, the solution of (symmetric matrix + penalty * identity) x = target."""
+    right = matrix(targets)
+    count, rank = right.shape
+    i, j = np.triu_indices(rank)
+    left = np.empty((count, rank, rank))
+    left[:, i, j] = left[:, j, i] = matrix(upper_triangles)
+    left += penalties.to_numpy()[:, None, None] * np.eye(rank)
+    solutions = np.linalg.solve(left, right[:, :, None]).astype(np.float32)
+    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * rank, solutions.ravel())

@@ -1,31 +1,35 @@
 """The results of the exact jobs, restated in DuckDB SQL for the tests to compare them with.
 
 The statements spell out the definitions by brute force, are meant for small data, and never run on Spark.
-Each file defines the relation it is named for; a line ``-- uses: a, b`` names the others that it reads.
+Each file defines the relation it is named for. Its ``-- uses:`` lines name the relations it reads, where
+``catalogue=extended_catalogue`` lets one file stand in for another throughout the statement.
 """
 
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def names() -> set[str]:
     """The names of all relations."""
-    return {path.stem for path in _FOLDER.glob("*.sql")}
+    return set(_FILES)
 
 
-def _definitions(name: str) -> dict[str, str]:
-    """The text of a relation, after those of all it depends on."""
-    text = (_FOLDER / f"{name}.sql").read_text()
-    used = re.search(r"^-- uses: (.*)$", text, re.MULTILINE)
-    earlier = {}
-    for other in used[1].split(", ") if used else []:
-        earlier |= _definitions(other)
-    return earlier | {name: text}
+def _define(name: str, source: str, definitions: dict[str, str]) -> None:
+    if name in definitions:
+        return
+    text = _FILES[source].read_text()
+    for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+        for used in line.split(", "):
+            relation, _, stand_in = used.partition("=")
+            _define(relation, stand_in or relation, definitions)
+    definitions[name] = text
 
 
 def statement(name: str) -> str:
     """One statement that computes a relation from views of the input tables."""
-    definitions = ",\n".join(f"{relation} AS (\n{text})" for relation, text in _definitions(name).items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    definitions: dict[str, str] = {}
+    _define(name, name, definitions)
+    parts = ",\n".join(f"{relation} AS (\n{text})" for relation, text in definitions.items())
+    return f"WITH {parts}\nSELECT * FROM {name}"

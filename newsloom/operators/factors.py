@@ -1,14 +1,14 @@
 """The collaborative factor model: fitting it, predicting with it and recommending from it."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import hash_part
 from newsloom.operators.least_squares import factor_product, random_factors, rating_cells, sweeps
 from newsloom.operators.ordering import TOP_K, rank_by_score
 from newsloom.operators.ratings import SEED, IdMap, Ratings
@@ -18,6 +18,7 @@ from newsloom.runtime import in_parallel, materialize
 
 # MLlib holds a block of ratings in one task. An id with more rows than a block is split.
 ROWS_PER_BLOCK = 2_000_000
+_SMALLEST_BLOCK = 200_000
 
 # MLlib numbers users and articles with 32-bit integers.
 MAX_MLLIB_IDS = 2**31 - 1
@@ -38,18 +39,26 @@ DEFAULT_SETTINGS = FactorSettings()
 
 @dataclass(frozen=True)
 class FactorModel:
-    """The ``factors`` of every trained user and article, next to their original id and their number."""
+    """The ``factors`` of every trained user and article, next to their original id and their number.
+
+    ``user_bytes`` and ``article_bytes`` are upper bounds of the sizes of the two tables.
+    """
 
     users: DataFrame
     articles: DataFrame
     rank: int
+    user_bytes: int
+    article_bytes: int
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def predict(self, pairs: DataFrame, user_key: str = "user_id", article_key: str = "news_id") -> DataFrame:
         """Add the ``prediction`` for each row's user and article; null if either wasn't trained."""
-        users = self.users.select("user_id", F.col("factors").alias("u"))
-        articles = self.articles.select("news_id", F.col("factors").alias("v"))
-        both = pairs.join(users, "user_id", "left").join(articles, "news_id", "left")
-        return both.select(*pairs.columns, factor_product("u", "v", self.rank).alias("prediction"))
+        users = self.users.select(user_key, F.col("factors").alias("u"))
+        articles = self.articles.select(article_key, F.col("factors").alias("v"))
+        return (
+            pairs.join(broadcast_if_small(users, self.user_bytes), user_key, "left")
+            .join(broadcast_if_small(articles, self.article_bytes), article_key, "left")
+            .select(*pairs.columns, factor_product("u", "v", self.rank).alias("prediction"))
+        )
 
     def recommend(self, users: DataFrame | None = None, k: Column | int = TOP_K) -> DataFrame:
         """The ``k`` highest predictions among all articles, for all trained users or for those in ``users``.
@@ -63,23 +72,25 @@ class FactorModel:
         return hits.select(F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("news_id"), "score")
 
 
-def _split_heavy_ids(rows: DataFrame, ids: IdMap) -> DataFrame:
-    """Deal the rows of every id that overfills a block to stand-ins. The first stand-in keeps the number."""
-    if ids.most_interactions <= ROWS_PER_BLOCK:
-        return rows
+def _with_stand_ins(rows: DataFrame, ids: IdMap) -> DataFrame:
+    """Deal the rows of every id that overfills a block to several numbers, its own among them.
+
+    Ids are numbered by frequency, so the heavy ones come first, and the extra numbers can be negative.
+    """
     index = F.col(ids.index_column)
-    # Ids are numbered by frequency, so the heavy ones come first, and there is at most one per block.
-    heavy = ids.table.where(F.col("interactions") > ROWS_PER_BLOCK).select(index, "interactions")
-    share = hash_part(F.ceil(F.col("interactions") / ROWS_PER_BLOCK), "impression_id", "pos")
-    stand_in = F.when(share > 0, index - share * heavy.count()).otherwise(index)
-    return rows.join(F.broadcast(heavy), ids.index_column, "left").withColumn(ids.index_column, stand_in).drop("interactions")
+    shares = F.ceil(F.col("interactions") / ROWS_PER_BLOCK).alias("shares")
+    heavy = ids.table.select(index, shares).where(F.col("shares") > 1)
+    count = heavy.count()
+    stand_in = index - F.coalesce(F.col("lot") % F.col("shares"), F.lit(0)) * count
+    sized = rows.join(broadcast_if_small(heavy, 64 * count), ids.index_column, "left")
+    return sized.withColumn(ids.index_column, stand_in).drop("shares")
 
 
-def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings, iterations: int) -> tuple[DataFrame, DataFrame]:
-    blocks = max(min(math.ceil(size / 200_000), 8), math.ceil(size / ROWS_PER_BLOCK), 2)
+def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
+    blocks = max(min(math.ceil(size / _SMALLEST_BLOCK), 8), math.ceil(size / ROWS_PER_BLOCK), 2)
     fitted = ALS(
         rank=settings.rank,
-        maxIter=iterations,
+        maxIter=settings.iterations,
         regParam=settings.reg,
         seed=settings.seed,
         userCol="user_idx",
@@ -87,8 +98,8 @@ def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings, iterat
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         # Up to ten sweeps would be checkpointed only at their very start, which saves nothing.
-        checkpointInterval=10 if iterations > 10 else -1,
-    ).fit(rows.select("user_idx", "news_idx", "rating"))
+        checkpointInterval=10 if settings.iterations > 10 else -1,
+    ).fit(rows)
     return fitted.userFactors.toDF("user_idx", "factors"), fitted.itemFactors.toDF("news_idx", "factors")
 
 
@@ -99,42 +110,50 @@ def _fit_numbered(ratings: Ratings, settings: FactorSettings) -> tuple[DataFrame
     stand-ins with random shares of its rows, whose factors come out nearly equal, and the last sweep is
     made on the true ids.
     """
-    sides = (ratings.users, ratings.articles)
-    rows, size = ratings.indexed(ratings.train), ratings.users.interactions
-    if max(ids.size for ids in sides) > MAX_MLLIB_IDS or settings.iterations == 1 or ratings.train.isEmpty():
+    sides = ratings.users, ratings.articles
+    rows, size = ratings.rows.where("train"), ratings.users.interactions
+    if max(ids.size for ids in sides) > MAX_MLLIB_IDS or settings.iterations == 1 or rows.isEmpty():
         users, remaining = random_factors(ratings.users, settings.rank, settings.seed), settings.iterations
     elif max(ids.most_interactions for ids in sides) > ROWS_PER_BLOCK:
-        shared_out = _split_heavy_ids(_split_heavy_ids(rows, ratings.users), ratings.articles)
-        users, remaining = _fit_with_mllib(shared_out, size, settings, settings.iterations - 1)[0], 1
+        all_but_last = replace(settings, iterations=settings.iterations - 1)
+        users, remaining = _fit_with_mllib(reduce(_with_stand_ins, sides, rows), size, all_but_last)[0], 1
     else:
-        return _fit_with_mllib(rows, size, settings, settings.iterations)
+        return _fit_with_mllib(rows, size, settings)
     states = sweeps(rating_cells(ratings), ratings, users, settings.rank, settings.reg)
     return next(islice(states, remaining - 1, None))
 
 
 def fit_factors(ratings: Ratings, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Minimise (rating - u.v)^2 + reg * (|u|^2 + |v|^2) over the training rows by alternating least squares."""
+    """Minimise (rating - u.v)^2 + reg * (|u|^2 + |v|^2) over the training rows, one side at a time."""
 
-    def named(factors: DataFrame, ids: IdMap) -> DataFrame:
-        return materialize(factors.join(ids.for_join(), ids.index_column).select(ids.id_column, F.col(ids.index_column).cast("bigint"), "factors"))
+    def with_ids(factors: DataFrame, ids: IdMap) -> DataFrame:
+        return materialize(ids.for_join().join(factors, ids.index_column))
 
-    users, articles = _fit_numbered(ratings, settings)
-    spark = users.sparkSession
-    tables = in_parallel(spark, lambda: named(users, ratings.users), lambda: named(articles, ratings.articles))
-    return FactorModel(*tables, settings.rank)
+    sides = ratings.users, ratings.articles
+    naming = (partial(with_ids, *side) for side in zip(_fit_numbered(ratings, settings), sides))
+    sizes = ((4 * settings.rank + 96) * ids.size + ids.id_bytes for ids in sides)
+    return FactorModel(*in_parallel(ratings.rows.sparkSession, *naming), settings.rank, *sizes)
+
+
+def with_train_rows(factors: DataFrame, ratings: Ratings, ids: IdMap) -> DataFrame:
+    """One side's factors under their original ids, with the number of training rows behind each."""
+    counts = ratings.rows.where("train").groupBy(ids.index_column).agg(F.count("*").alias("train_rows"))
+    return factors.join(counts, ids.index_column).select(ids.id_column, "train_rows", "factors")
 
 
 def prediction_errors(model: FactorModel, ratings: Ratings) -> DataFrame:
-    """One row: the sizes of the split, the training error, and the errors on the test rows that can be scored."""
-    held_out = F.col("split_name") == "test"
-    error = F.col("rating") - F.col("prediction")
-    test_error = F.when(held_out, error)
-    return model.predict(ratings.rows.select("user_id", "news_id", "rating", "split_name")).agg(
+    """One row on the ratings a model was fitted to: the sizes of the split and the errors on both parts.
+
+    Test rows whose user or article wasn't trained are not scored.
+    """
+    train, error = F.col("train"), F.col("rating") - F.col("prediction")
+    test_error = F.when(~train, error)
+    return model.predict(ratings.rows, "user_idx", "news_idx").agg(
         F.count("*").alias("interactions"),
-        F.count_if(~held_out).alias("train_rows"),
-        F.count_if(held_out).alias("test_rows"),
+        F.count_if(train).alias("train_rows"),
+        F.count_if(~train).alias("test_rows"),
         F.count(test_error).alias("scored_rows"),
-        F.sqrt(F.avg(F.when(~held_out, error * error))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(train, error * error))).alias("train_rmse"),
         F.sqrt(F.avg(test_error * test_error)).alias("rmse"),
         F.avg(test_error * test_error).alias("mse"),
         F.avg(F.abs(test_error)).alias("mae"),

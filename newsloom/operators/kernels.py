@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 MATRIX_CELLS = 2**19
-REQUESTS_PER_STEP = 128
+REQUESTS_PER_STEP = 32
 
 
 def entries(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -41,10 +41,17 @@ def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
 
 
 def _cells_of(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every cell of the chosen sparse rows: which choice it belongs to, and where it is stored."""
-    sizes = starts[rows + 1] - starts[rows]
-    choice = np.repeat(np.arange(len(rows)), sizes)
-    return choice, np.arange(len(choice)) + np.repeat(starts[rows] - sizes.cumsum() + sizes, sizes)
+    """How many cells each of the chosen sparse rows has, and where all of these are stored."""
+    firsts = starts[rows]
+    sizes = starts[rows + 1] - firsts
+    return sizes, np.repeat(firsts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``values``, which may be empty."""
+    sums, filled = np.zeros(len(sizes)), sizes > 0
+    sums[filled] = np.add.reduceat(values, (sizes.cumsum() - sizes)[filled], dtype=float)
+    return sums
 
 
 def _row_starts(rows: np.ndarray, count: int) -> np.ndarray:
@@ -68,47 +75,59 @@ class Mentions(NamedTuple):
     article: np.ndarray
 
 
+class _Lookup(NamedTuple):
+    """The cells of some mentions: how many each has, their own weights and those of the request's profile."""
+
+    sizes: np.ndarray
+    own: np.ndarray
+    profile: np.ndarray
+
+
 def _sparse_profiles(articles: pa.Table, terms: str, weights: str | None) -> Callable:
-    """A function giving, per candidate, its product with the profile and the squared length of both."""
+    """A function that sums each history's sparse vectors and looks up both sides' cells in the sum."""
     rows, names, values = _sparse_cells(articles, terms, weights)
     distinct = pc.unique(names)
-    starts, columns, width = _row_starts(rows, len(articles)), _places(names, distinct), len(distinct) + 1
+    starts, columns = _row_starts(rows, len(articles)), _places(names, distinct)
+    profiles = np.zeros(REQUESTS_PER_STEP * len(distinct))
 
-    def products(read: Mentions, offered: Mentions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mention, cell = _cells_of(starts, read.article)
-        keys, slots = np.unique(read.request[mention] * width + columns[cell], return_inverse=True)
-        profile = np.bincount(slots, values[cell]) if weights else np.ones(len(keys))
-        profile_squares = np.bincount(keys // width, profile**2, REQUESTS_PER_STEP)
+    def cells(mentions: Mentions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, stored = _cells_of(starts, mentions.article)
+        return sizes, values[stored], np.repeat(mentions.request * len(distinct), sizes) + columns[stored]
 
-        mention, cell = _cells_of(starts, offered.article)
-        wanted = offered.request[mention] * width + columns[cell]
-        found = np.searchsorted(keys, wanted)
-        matching = np.append(profile, 0)[found] * (np.append(keys, -1)[found] == wanted)
-        own, count = values[cell], len(offered.article)
-        dots, own_squares = np.bincount(mention, own * matching, count), np.bincount(mention, own**2, count)
-        return dots, profile_squares[offered.request], own_squares
+    def look_up(read: Mentions, offered: Mentions) -> list[_Lookup]:
+        sides = cells(read), cells(offered)
+        _, read_values, read_slots = sides[0]
+        np.add.at(profiles, read_slots, read_values)
+        found = [_Lookup(sizes, own, profiles[slots]) for sizes, own, slots in sides]
+        profiles[read_slots] = 0
+        return found
 
-    return products
+    return look_up
 
 
 def text_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
     """Measures the cosine of a candidate's text vector and the mean one of the history."""
-    products = _sparse_profiles(articles, "terms", "weights")
+    look_up = _sparse_profiles(articles, "terms", "weights")
 
     def measure(read: Mentions, offered: Mentions) -> np.ndarray:
-        dots, profile_squares, own_squares = products(read, offered)
-        return _ratio(dots, np.sqrt(profile_squares * own_squares))
+        history, candidates = look_up(read, offered)
+        profile_squares = np.bincount(read.request, _run_sums(history.own * history.profile, history.sizes))
+        squares = profile_squares[offered.request] * _run_sums(candidates.own**2, candidates.sizes)
+        return _ratio(_run_sums(candidates.own * candidates.profile, candidates.sizes), np.sqrt(squares))
 
     return measure
 
 
 def entity_overlap(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
     """Measures the Jaccard index of a candidate's entities and the history's; NaN if either has none."""
-    products = _sparse_profiles(articles, "entities", None)
+    look_up = _sparse_profiles(articles, "entities", None)
 
     def measure(read: Mentions, offered: Mentions) -> np.ndarray:
-        shared, in_history, own = products(read, offered)
-        return np.where(in_history * own > 0, _ratio(shared, in_history + own - shared), np.nan)
+        history, candidates = look_up(read, offered)
+        # An entity that a history names n times adds 1/n each time.
+        seen = np.bincount(read.request, _run_sums(1 / history.profile, history.sizes)).round()[offered.request]
+        shared = _run_sums(candidates.profile > 0, candidates.sizes)
+        return np.where(seen * candidates.sizes > 0, _ratio(shared, seen + candidates.sizes - shared), np.nan)
 
     return measure
 
@@ -189,8 +208,9 @@ def sparse_products(
         columns = _places(names, distinct)
         rows, columns, values = rows[columns >= 0], columns[columns >= 0], values[columns >= 0]
         scores = densify(len(queries), rows, columns, values) @ head.T
-        cell, posting = _cells_of(starts, columns)
-        np.add.at(scores.ravel(), rows[cell] * len(items) + posted_rows[posting], values[cell] * posted_values[posting])
+        sizes, stored = _cells_of(starts, columns)
+        targets = np.repeat(rows * len(items), sizes) + posted_rows[stored]
+        np.add.at(scores.ravel(), targets, np.repeat(values, sizes) * posted_values[stored])
         return scores
 
     return score
@@ -212,11 +232,14 @@ def knowledge_scores(items: pa.Table, cosine_share: float, overlap_share: float)
 def _contenders(scores: np.ndarray, k: np.ndarray, floor: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray]:
     """The cells that may reach their row's floor and its best ``k`` once rounded to multiples of ``step``."""
     bar = floor - 0.6 * step
-    crowded = np.flatnonzero(np.count_nonzero(scores >= bar[:, None], axis=1) > k)
-    if len(crowded):
-        most = k[crowded].max()
-        best = np.sort(np.partition(scores[crowded], -most)[:, -most:])
-        bar[crowded] = best[np.arange(len(crowded)), most - k[crowded]] - 1.1 * step
+    height, width = scores.shape
+    if k.min() < width:
+        # The k-th best of the maxima of many groups of columns is just below the k-th best score, and far
+        # cheaper to find.
+        groups = min(width, max(4 * int(k.max()), 128))
+        maxima = np.sort(scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1))
+        reached = maxima[np.arange(height), np.maximum(groups - k, 0)]
+        bar = np.maximum(bar, reached - 1.1 * step)
     return np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
 
 

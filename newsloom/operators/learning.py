@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.blending import COMPONENTS, DEFAULT_WEIGHTS, rescale_components
-from newsloom.runtime import materialize
+from newsloom.runtime import materialize_columns
 
 # The log loss is penalised by this times the sum of the squared weights.
 RIDGE_PENALTY = 0.005
@@ -52,7 +52,7 @@ def click_signals(content: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def fit_click_model(examples: DataFrame, features: Sequence[str], penalty: float = RIDGE_PENALTY) -> ClickModel | None:
     """Fit the ``label`` to unstandardised ``features``; None unless both labels occur."""
-    rows = materialize(examples.select("label", *features).fillna(0.0))
+    rows = materialize_columns(examples.select("label", *features).fillna(0.0))
     count, clicks = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < clicks < count:
         return None

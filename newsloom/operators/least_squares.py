@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import unit
 from newsloom.operators.kernels import solve_ridge
 from newsloom.operators.ratings import IdMap, Ratings
-from newsloom.runtime import broadcast_if_small, materialize
+from newsloom.runtime import broadcast_if_small, materialize, materialize_columns
 
 
 def factor_product(left: str, right: str, rank: int) -> Column:
@@ -25,10 +25,10 @@ def factor_product(left: str, right: str, rank: int) -> Column:
 
 def rating_cells(ratings: Ratings) -> DataFrame:
     """Per user, article and split: the number of rows ``n``, their ``total`` rating and its ``squares``."""
-    cells = ratings.indexed(ratings.rows).groupBy("user_idx", "news_idx", (F.col("split_name") == "train").alias("train"))
-    return materialize(
-        cells.agg(F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.pow("rating", 2)).alias("squares"))
+    cells = ratings.rows.groupBy("user_idx", "news_idx", "train").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.pow("rating", 2)).alias("squares")
     )
+    return materialize_columns(cells)
 
 
 def random_factors(ids: IdMap, rank: int, seed: int) -> DataFrame:
@@ -48,7 +48,7 @@ def _solve(cells: DataFrame, solved: IdMap, given: IdMap, factors: DataFrame, ra
     products = ", ".join(f"sum(n * f{i} * f{j})" for i, j in combinations_with_replacement(range(rank), 2))
     targets = ", ".join(f"sum(total * f{i})" for i in range(rank))
     equations = (
-        cells.join(broadcast_if_small(columns, given.size, row_bytes=8 * rank + 32), given.index_column)
+        cells.join(broadcast_if_small(columns, (8 * rank + 64) * given.size), given.index_column)
         .groupBy(solved.index_column)
         .agg(F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets"), F.sum("n").alias("n"))
     )
@@ -76,7 +76,7 @@ def convergence_trace(ratings: Ratings, rank: int, reg: float, iterations: int,
     def history(side: int, ids: IdMap, name: str) -> DataFrame:
         numbered = (state[side].withColumn("round_no", F.lit(number)) for number, state in enumerate(states, 1))
         factors = reduce(DataFrame.unionByName, numbered).withColumnRenamed("factors", name)
-        return broadcast_if_small(factors, ids.size * iterations, row_bytes=4 * rank + 48)
+        return broadcast_if_small(factors, (4 * rank + 64) * ids.size * iterations)
 
     scored = cells.join(history(0, ratings.users, "u"), "user_idx").join(
         history(1, ratings.articles, "v"), ["news_idx", "round_no"]

@@ -1,29 +1,32 @@
 """Interactions as the factor model needs them: with numbered ids, split into training and test rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part
 from newsloom.operators.ordering import number_rows
-from newsloom.runtime import broadcast_if_small, in_parallel
+from newsloom.runtime import broadcast_if_small, in_parallel, materialize_columns
 
 TRAIN_SHARE = 0.8
 SEED = 42
-_LOTS = 1_000_000
+_LOTS = 1_000_000_000
 
 
 @dataclass(frozen=True)
 class IdMap:
     """The numbering of one ``kind`` of id, "user" or "news": from 0, without gaps, most frequent first.
 
-    ``table`` has the columns ``<kind>_id``, ``<kind>_idx`` and ``interactions``.
+    ``table`` has the columns ``<kind>_id``, ``<kind>_idx`` and ``interactions``. The other fields are its
+    number of rows, the bytes of its ids, and the sum and the maximum of its interactions.
     """
 
     kind: str
     table: DataFrame
     size: int
+    id_bytes: int
     interactions: int
     most_interactions: int
 
@@ -37,53 +40,56 @@ class IdMap:
         """The name of the column of numbers."""
         return f"{self.kind}_idx"
 
-    def for_join(self, *columns: str) -> DataFrame:
-        """Both id columns and ``columns``, marked for broadcast if there are few ids."""
-        rows = self.table.select(self.id_column, self.index_column, *columns)
-        return broadcast_if_small(rows, self.size, row_bytes=64)
+    def for_join(self) -> DataFrame:
+        """Both id columns, marked for broadcast if they are small."""
+        ids = self.table.select(self.id_column, self.index_column)
+        return broadcast_if_small(ids, 64 * self.size + self.id_bytes)
 
 
-def number_ids(interactions: DataFrame, kind: str) -> IdMap:
-    """Number the users or the articles of ``interactions``; ties go to the smaller id."""
+def _number_ids(interactions: DataFrame, kind: str) -> IdMap:
     counts = interactions.groupBy(f"{kind}_id").agg(F.count("*").alias("interactions"))
     table = number_rows(counts, [F.desc("interactions"), f"{kind}_id"], f"{kind}_idx")
-    size, total, most = table.agg(F.count("*"), F.sum("interactions"), F.max("interactions")).first()
-    return IdMap(kind, table, size, total or 0, most or 0)
+    figures = table.agg(
+        F.count("*"), F.sum(F.octet_length(f"{kind}_id")), F.sum("interactions"), F.max("interactions")
+    )
+    return IdMap(kind, table, *(figure or 0 for figure in figures.first()))
+
+
+def number_ids(interactions: DataFrame) -> list[IdMap]:
+    """The numbering of the users and that of the articles of ``interactions``; ties go to the smaller id."""
+    kinds = (partial(_number_ids, interactions, kind) for kind in ("user", "news"))
+    return in_parallel(interactions.sparkSession, *kinds)
+
+
+def with_indexes(rows: DataFrame, users: IdMap, articles: IdMap) -> DataFrame:
+    """Add ``user_idx`` and ``news_idx``."""
+    return rows.join(users.for_join(), "user_id").join(articles.for_join(), "news_id")
+
+
+def split_interactions(interactions: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Add the ``rating``, a random ``lot`` and the ``split_name`` that it draws, "train" or "test".
+
+    The lot is a hash of an interaction's place in the log. Unlike a random generator, it gives the same
+    answer under any partitioning and in a retried task, so no test row can slip into training.
+    """
+    lot = hash_part(_LOTS, F.lit(seed), "impression_id", "pos")
+    split_name = F.when(lot < round(train_share * _LOTS), "train").otherwise("test")
+    return interactions.withColumns({"rating": F.col("label").cast("float"), "lot": lot, "split_name": split_name})
 
 
 @dataclass(frozen=True)
 class Ratings:
-    """Interactions with a ``rating`` and a ``split_name``, and the id maps that cover all of them."""
+    """Stored ``rows`` of ``user_idx``, ``news_idx``, ``rating``, ``lot`` and ``train``, and their id maps."""
 
     rows: DataFrame
     users: IdMap
     articles: IdMap
 
-    @property
-    def train(self) -> DataFrame:
-        """The rows to fit to."""
-        return self.rows.where(F.col("split_name") == "train")
-
-    @property
-    def test(self) -> DataFrame:
-        """The held-out rows."""
-        return self.rows.where(F.col("split_name") == "test")
-
-    def indexed(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_idx`` and ``news_idx`` to some of the rows."""
-        both = rows.join(self.users.for_join(), "user_id").join(self.articles.for_join(), "news_id")
-        return both.select(*rows.columns, "user_idx", "news_idx")
 
-
-def prepare_ratings(interactions: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Ratings:
-    """Number the ids and draw the split.
-
-    The draw is a hash of an interaction's place in the log. Unlike a random generator, it gives the same
-    answer under any partitioning and in a retried task, so no test row can slip into training.
-    """
-    users, articles = in_parallel(
-        interactions.sparkSession, lambda: number_ids(interactions, "user"), lambda: number_ids(interactions, "news")
+def prepare_ratings(split: DataFrame) -> Ratings:
+    """Number the ids of split interactions, test rows included, and store what training reads of them."""
+    users, articles = number_ids(split)
+    rows = with_indexes(split, users, articles).select(
+        "user_idx", "news_idx", "rating", "lot", (F.col("split_name") == "train").alias("train")
     )
-    drawn = hash_part(_LOTS, F.lit(seed), "impression_id", "pos") < round(train_share * _LOTS)
-    split = {"rating": F.col("label").cast("float"), "split_name": F.when(drawn, "train").otherwise("test")}
-    return Ratings(interactions.withColumns(split), users, articles)
+    return Ratings(materialize_columns(rows), users, articles)

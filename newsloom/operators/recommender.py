@@ -23,7 +23,7 @@ class ContentModels:
 
     def score(self, requests: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
         """The ``tfidf``, ``entity`` and ``knowledge`` score of every candidate, in one pass."""
-        features = self.text_vectors.join(self.entity_features, "news_id")
+        features = [self.text_vectors, self.entity_features]
         return score_candidates(requests, features, ["tfidf", "entity", "knowledge"], keys)
 
     def recommend(

@@ -7,6 +7,7 @@ again. Profiles exist only inside the task that scores the block.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import hash_part, round_score
 from newsloom.functions.entities import knowledge_score
 from newsloom.operators.kernels import entity_cosine, entity_overlap, measure_candidates, text_cosine
+from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel
 
 MENTIONS_PER_BLOCK = 250_000
 
@@ -25,6 +27,15 @@ _INGREDIENTS = {
     "knowledge": (["vector", "entities"], [entity_cosine, entity_overlap]),
 }
 
+# The bytes that each feature column adds to a row.
+_COLUMN_BYTES = {
+    "news_id": "96 + octet_length(news_id)",
+    "terms": "4 * size(terms)",
+    "weights": "8 * size(terms)",
+    "vector": "8 * size(vector)",
+    "entities": "16 * size(entities) + octet_length(array_join(entities, ''))",
+}
+
 
 def _block_count(requests: DataFrame) -> int:
     """Enough blocks to bound their size, in whole waves of tasks."""
@@ -33,36 +44,58 @@ def _block_count(requests: DataFrame) -> int:
     return cores * math.ceil(mentions / MENTIONS_PER_BLOCK / cores)
 
 
+def _size_in_bytes(features: DataFrame) -> int:
+    row_bytes = F.expr(" + ".join(_COLUMN_BYTES[name] for name in features.columns))
+    return features.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _deal_to_blocks(requests: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The requests and the features they need, with one ``block`` of both in each partition."""
+    measuring = (partial(_size_in_bytes, table) for table in tables)
+    blocks, *sizes = in_parallel(requests.sparkSession, partial(_block_count, requests), *measuring)
+
+    def in_blocks(*columns: str) -> DataFrame:
+        numbered = requests.select(hash_part(blocks, *keys).alias("block"), *columns)
+        return numbered.repartitionById(blocks, "block")
+
+    mentioned = F.explode(F.concat("history", "candidates")).alias("news_id")
+    needed = in_blocks("history", "candidates").select("block", mentioned).distinct()
+    for table, size in zip(tables, sizes):
+        needed = needed.join(broadcast_if_small(table, size), "news_id")
+    if not all(map(fits_broadcast, sizes)):
+        needed = needed.repartitionById(blocks, "block")
+    return in_blocks(*keys, "history", "candidates"), needed
+
+
 def score_candidates(
-    requests: DataFrame, features: DataFrame, components: Sequence[str], keys: Sequence[str] = ("user_id",)
+    requests: DataFrame,
+    features: Sequence[DataFrame],
+    components: Sequence[str],
+    keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
     """One row per request (``keys``) and candidate, with its place ``pos``, its ``news_id`` and its scores.
 
-    ``components`` chooses among "tfidf", "entity" and "knowledge". Scores are null for an unknown
-    candidate and for a request without a known article in its history. ``requests`` is read three times,
-    so it should be materialised.
+    ``components`` chooses among "tfidf", "entity" and "knowledge", and ``features`` are the tables of
+    articles that they need. Scores are null for an unknown candidate and for a request without a known
+    article in its history. The inputs are read more than once, so they should be materialised.
     """
-    columns = list(dict.fromkeys(column for name in components for column in _INGREDIENTS[name][0]))
+    columns = {"news_id", *(column for name in components for column in _INGREDIENTS[name][0])}
     measures = list(dict.fromkeys(measure for name in components for measure in _INGREDIENTS[name][1]))
-
-    blocks = _block_count(requests)
-    asked = requests.select(hash_part(blocks, *keys).alias("block"), *keys, "history", "candidates")
-    mentioned = requests.select(
-        hash_part(blocks, *keys).alias("block"), F.explode(F.concat("history", "candidates")).alias("news_id")
-    )
-    needed = mentioned.distinct().join(features.select("news_id", *columns), "news_id")
+    tables = [table.select(*(name for name in table.columns if name in columns)) for table in features]
+    asked, needed = _deal_to_blocks(requests, tables, keys)
 
     def score_block(block_requests: pa.Table, block_articles: pa.Table) -> pa.Table:
         return measure_candidates(block_requests, block_articles, list(keys), measures)
 
     fields = [requests.select(*keys).schema.toDDL(), "pos int", "news_id string"]
     fields += [f"{measure.__name__} double" for measure in measures]
-    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (asked, needed))
-    measured = left.cogroup(right).applyInArrow(score_block, ", ".join(fields))
+    blocks = asked.groupBy("block").cogroup(needed.groupBy("block"))
+    measured = blocks.applyInArrow(score_block, ", ".join(fields))
 
     scores = {
         "tfidf": F.col("text_cosine"),
         "entity": F.col("entity_cosine"),
         "knowledge": knowledge_score(F.col("entity_cosine"), F.col("entity_overlap")),
     }
-    return measured.select(*keys, "pos", "news_id", *(round_score(scores[name]).alias(name) for name in components))
+    rounded = (round_score(scores[name]).alias(name) for name in components)
+    return measured.select(*keys, "pos", "news_id", *rounded)

@@ -62,7 +62,7 @@ def _cut_into_tiles(placed: DataFrame) -> DataFrame:
         F.when(F.isnotnull("query_id"), across).otherwise(F.array()),
         F.when(F.isnotnull("item_id"), down).otherwise(F.array()),
     )
-    sized = placed.join(broadcast_if_small(grids, crowded, row_bytes=64), "cell", "left").fillna(1, list(sides))
+    sized = placed.join(broadcast_if_small(grids, 64 * crowded), "cell", "left").fillna(1, list(sides))
     return sized.withColumn("tile", F.explode(tiles)).drop(*sides)
 
 

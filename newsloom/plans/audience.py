@@ -20,8 +20,8 @@ def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's interactions, with estimates of the distinct users and articles behind them."""
     data = Dataset(spark, data_dir)
-    shown = interactions.explode_interactions(data.spread("behaviors"))
-    return interactions.audience_by_category(shown, steps.article_lookup(data, "category"))
+    categories = steps.article_lookup(data, "category")
+    return interactions.audience_by_category(steps.log_interactions(data), categories)
 
 
 def user_click_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

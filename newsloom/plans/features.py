@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import round_vector
 from newsloom.operators import catalogue, hashed_text, knowledge, vocabulary
 from newsloom.operators.graph_rank import rank_entities
-from newsloom.operators.interactions import explode_interactions
 from newsloom.plans import steps
 from newsloom.runtime import in_parallel, output_folder
 from newsloom.sources.dataset import Dataset
@@ -110,4 +109,4 @@ def entity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities scored by spreading the readers' clicks over the article-entity graph."""
     data = Dataset(spark, data_dir)
-    return rank_entities(knowledge.entity_sets(data.articles()), explode_interactions(data.spread("behaviors")))
+    return rank_entities(knowledge.entity_sets(data.articles()), steps.log_interactions(data))

@@ -86,7 +86,7 @@ def replay_all_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(as_requests(data.table("behaviors").dropDuplicates(["impression_id"]))),
         lambda: steps.entity_features(data),
     )
-    scores = score_candidates(requests, features, ["knowledge"], keys=["impression_id"])
+    scores = score_candidates(requests, [features], ["knowledge"], keys=["impression_id"])
     return evaluation.judge_impressions(scores, requests, "knowledge")
 
 

@@ -10,11 +10,11 @@ from newsloom.operators.factors import FactorModel, collaborative_scores, fit_fa
 from newsloom.operators.hashed_text import TextModel, fit_text_model
 from newsloom.operators.interactions import explode_interactions
 from newsloom.operators.knowledge import entity_sets, entity_vectors
-from newsloom.operators.ratings import Ratings, prepare_ratings
+from newsloom.operators.ratings import Ratings, prepare_ratings, split_interactions
 from newsloom.operators.recommender import ContentModels
 from newsloom.operators.requests import latest_requests
 from newsloom.operators.vocabulary import article_terms, fit_vocabulary, vocabulary_cells
-from newsloom.runtime import in_parallel, materialize
+from newsloom.runtime import in_parallel, materialize, materialize_columns
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.text_files import Embeddings
 
@@ -88,9 +88,14 @@ def content_scores(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return requests, models.score(requests)
 
 
+def log_interactions(data: Dataset) -> DataFrame:
+    """The interactions of the training log."""
+    return explode_interactions(data.spread("behaviors"))
+
+
 def split_ratings(data: Dataset) -> Ratings:
-    """The interactions of the log, numbered and split."""
-    return prepare_ratings(explode_interactions(data.spread("behaviors")))
+    """The interactions of the training log, split and numbered."""
+    return prepare_ratings(split_interactions(log_interactions(data)))
 
 
 def trained_factors(data: Dataset) -> FactorModel:
@@ -112,7 +117,7 @@ def hybrid_scores(data: Dataset, all_candidates: bool = False) -> HybridScores:
 
     def content() -> tuple[DataFrame, DataFrame]:
         requests, scores = content_scores(data)
-        return requests, materialize(scores)
+        return requests, materialize_columns(scores)
 
     factors, (requests, scores) = in_parallel(data.spark, lambda: trained_factors(data), content)
     components = rescale_components(scores, collaborative_scores(factors, requests, all_candidates))

@@ -13,7 +13,7 @@ from newsloom.operators.classification import with_click_label
 from newsloom.operators.factors import FactorModel, fit_factors, predict_candidates
 from newsloom.operators.interactions import explode_interactions
 from newsloom.operators.ordering import rank_by_score
-from newsloom.operators.ratings import prepare_ratings
+from newsloom.operators.ratings import prepare_ratings, split_interactions
 from newsloom.operators.scoring import score_candidates
 from newsloom.plans import steps
 from newsloom.runtime import collect_settings, in_parallel, materialize, output_folder, summary_table
@@ -64,7 +64,7 @@ def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(buckets: int) -> tuple[DataFrame, DataFrame]:
         _, vectors = hashed_text.fit_text_model(data.articles(), stop_words, buckets)
-        ranked = blending.rank_models(score_candidates(requests, vectors, ["tfidf"]), {str(buckets): "tfidf"})
+        ranked = blending.rank_models(score_candidates(requests, [vectors], ["tfidf"]), {str(buckets): "tfidf"})
         return hashed_text.bucket_usage(vectors, buckets), ranked
 
     trials = in_parallel(spark, *(partial(trial, buckets) for buckets in BUCKET_COUNTS))
@@ -115,8 +115,9 @@ def learned_hybrid_ranker(spark: SparkSession, data_dir: str, output_dir: str |
 
     def held_out_and_factors() -> tuple[DataFrame, FactorModel]:
         last = steps.current_requests(data)
-        earlier = data.spread("behaviors").join(last.select("impression_id"), "impression_id", "left_anti")
-        return last, fit_factors(prepare_ratings(explode_interactions(earlier), train_share=1.0))
+        log = data.spread("behaviors").select("impression_id", "user_id", "impressions")
+        earlier = explode_interactions(materialize(log.join(last, "impression_id", "left_anti")))
+        return last, fit_factors(prepare_ratings(split_interactions(earlier, train_share=1.0)))
 
     (held_out, factors), content, dev_requests = in_parallel(
         spark,

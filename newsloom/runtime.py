@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 _checkpoint_setup = threading.Lock()
 
@@ -45,9 +45,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-    """Mark a counted table for a broadcast join if it is small; a larger one is joined by shuffle."""
-    return F.broadcast(frame) if rows * row_bytes <= MAX_BROADCAST_BYTES else frame
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as a Parquet table, which is far cheaper for many narrow rows."""
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a measured table for a broadcast join if it is small; a larger one is joined by shuffle."""
+    return F.broadcast(frame) if fits_broadcast(size_bytes) else frame
 
 
 def collect_settings(frame: DataFrame, what: str, max_rows: int) -> list[Row]:

@@ -62,15 +62,14 @@ class Dataset:
             return latest_per_key(parse_news_lines(lines).accepted, "news_id", "line_no").drop("line_no")
         return lines
 
-    def spread(self, name: str) -> DataFrame:
-        """A table about to be parsed: as :meth:`table`, but dealt to all cores if it has too few splits."""
-        scan = self.table(name)
-        return self._use_all_cores(scan, scan)
+    def spread(self, name: str, *keys: str) -> DataFrame:
+        """A table about to be parsed. One with too few splits to keep all cores busy is dealt out first."""
+        scan, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
     def articles(self, name: str = "news") -> DataFrame:
         """A catalogue with one row per article."""
-        scan = self.table(name)
-        return self._use_all_cores(scan.dropDuplicates(["news_id"]), scan)
+        return self.spread(name, "news_id").dropDuplicates(["news_id"])
 
     def embeddings(self, kind: str) -> Embeddings:
         """The "entity" or the "relation" embeddings."""
@@ -97,7 +96,3 @@ class Dataset:
 
     def _has_parquet(self, name: str) -> bool:
         return Location(self.spark, f"{self.folder}/{name}.parquet").exists()
-
-    def _use_all_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows

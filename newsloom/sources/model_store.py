@@ -41,7 +41,8 @@ def text_parts(model: TextModel, vectors: DataFrame | None = None) -> Parts:
 
 def factor_parts(model: FactorModel) -> Parts:
     """The two factor tables, each of which is also the map between original ids and numbers."""
-    return {"factors/settings.json": {"rank": model.rank}, "factors/users": model.users, "factors/articles": model.articles}
+    settings = {"rank": model.rank, "user_bytes": model.user_bytes, "article_bytes": model.article_bytes}
+    return {"factors/settings.json": settings, "factors/users": model.users, "factors/articles": model.articles}
 
 
 def content_parts(models: ContentModels) -> Parts:

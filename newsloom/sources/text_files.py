@@ -10,11 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import is_finite
+from newsloom.functions.common import bind, is_finite
+from newsloom.functions.impressions import pieces
 from newsloom.operators.ordering import latest_per_key
 from newsloom.runtime import broadcast_if_small, materialize
 from newsloom.sources.schemas import LOG_COLUMNS, NEWS_COLUMNS
 
+# The dimension of an embedding file is looked for in this many lines before the whole file is searched.
+_OPENING_LINES = 100
+
 
 class Parsed(NamedTuple):
     """The rows read from a file, and its bad lines, each with a ``reason``."""
@@ -46,7 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = materialize(
         sizes.select(*split, (F.sum("lines").over(Window.orderBy(*split)) - F.col("last_slot")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts, shifts.count(), row_bytes=256), split).select(
+    return lines.join(broadcast_if_small(shifts, 256 * shifts.count()), split).select(
         (F.col("slot") + F.col("shift")).alias("line_no"), F.col("value").alias("line")
     )
 
@@ -87,26 +91,35 @@ def parse_news_lines(lines: DataFrame) -> Parsed:
     return _parse_fields(lines, NEWS_COLUMNS, lambda fields: F.when(F.get(fields, 0) == "", "empty news_id"))
 
 
+def _vector_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have values, with ``id`` and ``vector``; the vector is null unless all are numbers."""
+    tokens = F.col("tokens")
+    values = F.slice(tokens, 2, F.size(tokens))
+    # A cast alone would also take "1f", "0x1p3" and "Infinity", and turns "1e999" into infinity.
+    decimals = F.when(~F.array_join(values, "").rlike("[^0-9eE+.-]"), values.try_cast("array<double>"))
+    vector = bind(decimals, lambda numbers: F.when(F.forall(numbers, is_finite), numbers))
+    split = _with_computed(lines, "tokens", pieces(F.replace("line", F.lit("\t"), F.lit(" "))))
+    parsed = _with_computed(split.where(F.size(tokens) > 1), "vector", vector)
+    return parsed.select("line_no", "line", F.get(tokens, 0).alias("id"), "vector")
+
+
+def _first_dimension(parsed: DataFrame) -> int:
+    first = parsed.where(F.isnotnull("vector")).orderBy("line_no").select(F.size("vector")).first()
+    return first[0] if first else 0
+
+
 def parse_embedding_lines(lines: DataFrame, id_column: str) -> Embeddings:
     """Vectors from lines of an id and its values.
 
     The first numeric line sets the dimension, and the last good line of an id wins. Lines without
     values are skipped.
     """
-    tokens = F.col("tokens")
-    values = F.slice(tokens, 2, F.size(tokens))
-    # A cast alone would also take "1f", "0x1p3" and "Infinity".
-    decimal = ~F.array_join(values, "").rlike("[^0-9eE+.-]")
-    split = _with_computed(lines, "tokens", F.array_remove(F.split("line", "[ \t]+"), ""))
-    parsed = _with_computed(split.where(F.size(tokens) > 1), "vector", F.when(decimal, values.try_cast("array<double>")))
-
-    numeric = F.coalesce(F.forall("vector", is_finite), F.lit(False))
-    first = parsed.where(numeric).orderBy("line_no").select(F.size("vector")).first()
-    dim = first[0] if first else 0
-    reason = F.when(~numeric, "value is not a finite number").when(
+    parsed = _vector_lines(lines)
+    dim = _first_dimension(parsed.where(F.col("line_no") <= _OPENING_LINES)) or _first_dimension(parsed)
+    reason = F.when(F.isnull("vector"), "value is not a finite number").when(
         F.size("vector") != dim, F.format_string(f"%d values, not {dim}", F.size("vector"))
     )
-    good = parsed.where(reason.isNull()).select(F.get(tokens, 0).alias(id_column), "vector", "line_no")
+    good = parsed.where(reason.isNull()).select(F.col("id").alias(id_column), "vector", "line_no")
     return Embeddings(
         vectors=latest_per_key(good, id_column, "line_no").drop("line_no"),
         dim=dim,

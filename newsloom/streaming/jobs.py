@@ -34,7 +34,7 @@ def stream_interactions(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the interaction table current, taking each impression exactly once."""
     folder = f"{output_folder(spark, output_dir)}/live_interactions"
     log = Dataset(spark, data_dir).stream("behaviors").select("impression_id", "user_id", "impressions")
-    interactions = explode_interactions(log.dropDuplicates(["impression_id"]))
+    interactions = explode_interactions(first_sightings(log, "impression_id"))
     catch_up(spark, append_files(interactions, f"{folder}/table", f"{folder}/progress"))
     return spark.read.schema(interactions.schema).parquet(f"{folder}/table")
 
@@ -42,7 +42,7 @@ def stream_interactions(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_user_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current history, candidates and activity totals up to date."""
     folder = f"{output_folder(spark, output_dir)}/live_users"
-    log = Dataset(spark, data_dir).stream("behaviors").drop("log_time").dropDuplicates(["impression_id"])
+    log = first_sightings(Dataset(spark, data_dir).stream("behaviors").drop("log_time"), "impression_id")
     totals = log.select("*", *_activity()).groupBy("user_id").agg(
         F.max_by(F.struct("impression_id", "history", "impressions"), "impression_id").alias("last"),
         F.count("*").alias("impression_count"),
@@ -70,8 +70,8 @@ def stream_hourly_statistics(spark: SparkSession, data_dir: str, output_dir: str
     timed = log.where(F.isnotnull("hour_start"))
 
     # A stream cannot count distinct values, but it can count each one when it is first seen.
-    impressions = timed.select("hour_start", "impression_id", *_activity()).dropDuplicates(["impression_id"])
-    visits = first_sightings(timed.select("hour_start", "user_id"))
+    impressions = first_sightings(timed.select("hour_start", "impression_id", *_activity()), "impression_id")
+    visits = first_sightings(timed.select("hour_start", "user_id"), "hour_start", "user_id")
     hours = (
         impressions.unionByName(visits, allowMissingColumns=True)
         .groupBy("hour_start")
@@ -98,7 +98,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str, output_dir: str |
         lists = models.recommend(materialize(as_requests(log).drop("clicks")), keys=["impression_id", "user_id"])
         table.append(lists.select("impression_id", "rank", "user_id", "news_id", "score"), batch_id)
 
-    arriving = data.stream("dev_behaviors").drop("log_time").dropDuplicates(["impression_id"])
+    arriving = first_sightings(data.stream("dev_behaviors").drop("log_time"), "impression_id")
     catch_up(spark, each_batch(arriving, answer, f"{folder}/progress"))
     return table.read_or_empty("impression_id bigint, rank int, user_id string, news_id string, score double")
 
@@ -130,7 +130,8 @@ def stream_ranker_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     lists = data.stream("ranked_lists")
     arrived = lists.select("ranker", "user_id")
     judged = judge_lists(lists, clicks).select("ranker", "ndcg_10", "mrr")
-    reached = first_sightings(lists.select("ranker", F.explode("entries.news_id").alias("news_id")))
+    entries = lists.select("ranker", F.explode("entries.news_id").alias("news_id"))
+    reached = first_sightings(entries, "ranker", "news_id")
     scoreboard = (
         arrived.unionByName(judged, allowMissingColumns=True)
         .unionByName(reached, allowMissingColumns=True)

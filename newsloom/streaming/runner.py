@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,14 +19,20 @@ _STATE_ON_DISK = {
 }
 
 
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Every distinct row of a stream once. Each task thins out its own repeats first, for the sake of hot keys."""
+def first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row of a stream for each value of ``keys``, however far apart its repeats arrive.
+
+    A stream's own removal of duplicates sends every repeat to one task. So each task first drops the
+    repeats among its own rows, which leaves next to nothing of a hot key.
+    """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            numbered = pa.table(batch).select(keys).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
-    return keys.mapInArrow(thin, keys.schema).dropDuplicates()
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
 
 
 def append_files(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

@@ -24,11 +24,6 @@ def length(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x))
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine, 0 if either vector is zero or missing."""
-    return ratio_or_zero(dot(left, right), length(left) * length(right))
-
-
 def unit(vector: Column | str) -> Column:
     """The vector scaled to length 1; a zero vector stays zero."""
     return bind(length(vector), lambda size: F.transform(vector, lambda x: ratio_or_zero(x, size)))

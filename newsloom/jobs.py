@@ -19,7 +19,19 @@ from newsloom.plans import (
 )
 from newsloom.streaming import jobs as streaming
 
-_MODULES = (lifecycle, ingestion, features, audience, recommendations, collaborative, similarity, reports, rankers, tuning, streaming)
+_MODULES = (
+    lifecycle,
+    ingestion,
+    features,
+    audience,
+    recommendations,
+    collaborative,
+    similarity,
+    reports,
+    rankers,
+    tuning,
+    streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

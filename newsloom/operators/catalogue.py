@@ -26,8 +26,7 @@ def label_dictionary(articles: DataFrame, column: str) -> DataFrame:
 
 def encode_labels(articles: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     """Add the code of each article's label; it is null for a label that the dictionary lacks."""
-    codes = broadcast_if_small(dictionary, 256 * dictionary.count())
-    return articles.fillna(UNKNOWN_LABEL, [column]).join(codes, column, "left")
+    return articles.fillna(UNKNOWN_LABEL, [column]).join(broadcast_if_small(dictionary), column, "left")
 
 
 def overlay(catalogue: DataFrame, delivery: DataFrame) -> DataFrame:

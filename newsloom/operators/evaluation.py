@@ -33,12 +33,17 @@ def judge_lists(lists: DataFrame, requests: DataFrame, cutoffs: Sequence[int] =
     return _with_metrics(ids.join(requests.select("user_id", "clicks"), "user_id"), cutoffs)
 
 
+def gather_lists(ranked: DataFrame) -> DataFrame:
+    """Ranked rows as one row of ordered ``entries`` per user and model."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", "news_id")))
+    return ranked.groupBy("user_id", "model").agg(entries.alias("entries"))
+
+
 def judge_models(
     ranked: DataFrame, requests: DataFrame, models: Iterable[str], cutoffs: Sequence[int] = CUTOFFS
 ) -> DataFrame:
     """The metrics of every request under every ``model``. A user who isn't ``served`` a list scores 0."""
-    places = F.sort_array(F.collect_list(F.struct("rank", "news_id")))
-    lists = ranked.groupBy("user_id", "model").agg(places["news_id"].alias("news_ids"))
+    lists = gather_lists(ranked).select("user_id", "model", F.col("entries.news_id").alias("news_ids"))
     expected = requests.drop("history", "candidates").withColumn(
         "model", F.explode(constant(list(models), "array<string>"))
     )
@@ -46,7 +51,9 @@ def judge_models(
     return _with_metrics(matched, cutoffs)
 
 
-def summarize(judged: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS, spread: bool = False) -> DataFrame:
+def summarize(
+    judged: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS, spread: bool = False
+) -> DataFrame:
     """Per group: the ``users``, those ``served``, each metric's mean and, with ``spread``, its deviation."""
     served = [F.count_if("served").alias("served")] if "served" in judged.columns else []
     means = [F.avg(name).alias(name) for name in metrics]

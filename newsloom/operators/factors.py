@@ -14,14 +14,19 @@ from newsloom.operators.ordering import TOP_K, rank_by_score
 from newsloom.operators.ratings import SEED, IdMap, Ratings
 from newsloom.operators.requests import distinct_candidates
 from newsloom.operators.search.products import highest_products
-from newsloom.runtime import in_parallel, materialize
+from newsloom.operators.search.tiles import as_recommendations
+from newsloom.runtime import broadcast_if_small, in_parallel, materialize
 
-# MLlib holds a block of ratings in one task. An id with more rows than a block is split.
-ROWS_PER_BLOCK = 2_000_000
-_SMALLEST_BLOCK = 200_000
+# MLlib holds a block of ratings in one task, and all rows of an id in one block.
+MIN_ROWS_PER_BLOCK = 200_000
+MAX_ROWS_PER_BLOCK = 2_000_000
+MAX_ROWS_PER_ID = 1_000_000
 
-# MLlib numbers users and articles with 32-bit integers.
+# MLlib numbers ids with 32-bit integers, and each of its tasks keeps a buffer for every two blocks. With
+# that many blocks they grow instead, until the data is too large for it.
 MAX_MLLIB_IDS = 2**31 - 1
+MAX_MLLIB_BLOCKS = 1000
+MAX_MLLIB_ROWS = 20_000_000_000
 
 
 @dataclass(frozen=True)
@@ -66,19 +71,18 @@ class FactorModel:
         ``k`` may be an expression over the columns of ``users``.
         """
         chosen = self.users if users is None else self.users.join(users, "user_id")
-        queries = chosen.select(F.col("user_id").alias("query_id"), F.col("factors").alias("vector"), F.lit(k).alias("k"))
-        items = self.articles.select(F.col("news_id").alias("item_id"), F.col("factors").alias("vector"))
-        hits = highest_products(queries.where(F.col("k") > 0), items)
-        return hits.select(F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("news_id"), "score")
+        queries = chosen.withColumn("k", F.lit(k)).selectExpr("user_id AS query_id", "factors AS vector", "k")
+        items = self.articles.selectExpr("news_id AS item_id", "factors AS vector")
+        return as_recommendations(highest_products(queries.where(F.col("k") > 0), items))
 
 
 def _with_stand_ins(rows: DataFrame, ids: IdMap) -> DataFrame:
-    """Deal the rows of every id that overfills a block to several numbers, its own among them.
+    """Deal the rows of every id that is too heavy for a block to several numbers, its own among them.
 
     Ids are numbered by frequency, so the heavy ones come first, and the extra numbers can be negative.
     """
     index = F.col(ids.index_column)
-    shares = F.ceil(F.col("interactions") / ROWS_PER_BLOCK).alias("shares")
+    shares = F.ceil(F.col("interactions") / MAX_ROWS_PER_ID).alias("shares")
     heavy = ids.table.select(index, shares).where(F.col("shares") > 1)
     count = heavy.count()
     stand_in = index - F.coalesce(F.col("lot") % F.col("shares"), F.lit(0)) * count
@@ -87,7 +91,8 @@ def _with_stand_ins(rows: DataFrame, ids: IdMap) -> DataFrame:
 
 
 def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    blocks = max(min(math.ceil(size / _SMALLEST_BLOCK), 8), math.ceil(size / ROWS_PER_BLOCK), 2)
+    blocks = max(min(math.ceil(size / MIN_ROWS_PER_BLOCK), 8), math.ceil(size / MAX_ROWS_PER_BLOCK), 2)
+    blocks = min(blocks, MAX_MLLIB_BLOCKS)
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -97,8 +102,8 @@ def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings) -> tup
         itemCol="news_idx",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        # Up to ten sweeps would be checkpointed only at their very start, which saves nothing.
-        checkpointInterval=10 if settings.iterations > 10 else -1,
+        # The lineage of ten sweeps can overflow the stack of the executor that deserialises it.
+        checkpointInterval=5,
     ).fit(rows)
     return fitted.userFactors.toDF("user_idx", "factors"), fitted.itemFactors.toDF("news_idx", "factors")
 
@@ -108,13 +113,14 @@ def _fit_numbered(ratings: Ratings, settings: FactorSettings) -> tuple[DataFrame
 
     MLlib does all sweeps where it can. If an id is too heavy for one task, MLlib sees it as several
     stand-ins with random shares of its rows, whose factors come out nearly equal, and the last sweep is
-    made on the true ids.
+    made on the true ids. Beyond MLlib's limits, all sweeps are made as joins and sums.
     """
     sides = ratings.users, ratings.articles
     rows, size = ratings.rows.where("train"), ratings.users.interactions
-    if max(ids.size for ids in sides) > MAX_MLLIB_IDS or settings.iterations == 1 or rows.isEmpty():
+    too_large = size > MAX_MLLIB_ROWS or max(ids.size for ids in sides) > MAX_MLLIB_IDS
+    if too_large or settings.iterations == 1 or rows.isEmpty():
         users, remaining = random_factors(ratings.users, settings.rank, settings.seed), settings.iterations
-    elif max(ids.most_interactions for ids in sides) > ROWS_PER_BLOCK:
+    elif max(ids.most_interactions for ids in sides) > MAX_ROWS_PER_ID:
         all_but_last = replace(settings, iterations=settings.iterations - 1)
         users, remaining = _fit_with_mllib(reduce(_with_stand_ins, sides, rows), size, all_but_last)[0], 1
     else:
@@ -165,7 +171,8 @@ def offered_among_best(model: FactorModel, requests: DataFrame, k: int = TOP_K)
     """Those of each user's ``k`` best articles that are among their candidates, ranked anew."""
     best = model.recommend(requests, k).withColumnRenamed("rank", "global_rank")
     offered = best.join(requests, "user_id").where(F.array_contains("candidates", F.col("news_id")))
-    return rank_by_score(offered, k=None, ties="global_rank").select("user_id", "rank", "news_id", "score", "global_rank")
+    ranked = rank_by_score(offered, k=None, ties="global_rank")
+    return ranked.select("user_id", "rank", "news_id", "score", "global_rank")
 
 
 def predict_candidates(model: FactorModel, requests: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def _starting_articles(sets: DataFrame, interactions: DataFrame) -> DataFrame:
 
 
 def _to_entities(articles: DataFrame) -> DataFrame:
-    shares = articles.select(F.explode("entities").alias("entity_id"), (F.col("score") / F.size("entities")).alias("share"))
+    shares = articles.selectExpr("explode(entities) AS entity_id", "score / size(entities) AS share")
     return shares.groupBy("entity_id").agg(F.count("*").alias("articles"), F.sum("share").alias("score"))
 
 

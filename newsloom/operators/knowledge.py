@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import round_score
+from newsloom.functions.common import ratio_or_zero, round_score
 from newsloom.functions.entities import entity_overlap, entity_set, knowledge_score
-from newsloom.functions.vectors import cosine, length, mean_vector
+from newsloom.functions.vectors import dot, length, mean_vector
+from newsloom.runtime import broadcast_if_small
 
 
 def entity_sets(articles: DataFrame, *carried: str) -> DataFrame:
@@ -60,14 +61,15 @@ def consecutive_reads(histories: DataFrame) -> DataFrame:
 
 def _with_both_sides(pairs: DataFrame, features: DataFrame, left: str, right: str) -> DataFrame:
     """Add the features of both articles of a pair as the structs ``a`` and ``b``."""
-    packed = features.select("news_id", F.struct(*features.drop("news_id").columns))
+    packed = broadcast_if_small(features).select("news_id", F.struct(*features.drop("news_id").columns))
     return pairs.join(packed.toDF(left, "a"), left, "left").join(packed.toDF(right, "b"), right, "left")
 
 
 def score_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Add the knowledge-aware ``score`` of ``news_id_a`` and ``news_id_b``; 0 if either is unknown."""
-    score = knowledge_score(cosine("a.vector", "b.vector"), entity_overlap("a.entities", "b.entities"))
-    both = _with_both_sides(pairs, features, "news_id_a", "news_id_b")
+    both = _with_both_sides(pairs, features.withColumn("length", length("vector")), "news_id_a", "news_id_b")
+    cosine = ratio_or_zero(dot("a.vector", "b.vector"), F.col("a.length") * F.col("b.length"))
+    score = knowledge_score(cosine, entity_overlap("a.entities", "b.entities"))
     return both.select(*pairs.columns, round_score(score).alias("score"))
 
 

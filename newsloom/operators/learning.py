@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.blending import COMPONENTS, DEFAULT_WEIGHTS, rescale_components
+from newsloom.operators.blending import COMPONENTS, DEFAULT_WEIGHTS, components_of, rescale_components
 from newsloom.runtime import materialize_columns
 
 # The log loss is penalised by this times the sum of the squared weights.
@@ -18,7 +20,7 @@ RIDGE_PENALTY = 0.005
 # What the learned hybrid knows of a candidate: each score as it is, rescaled within the request, and
 # whether the content models and the factor model have one at all.
 SIGNALS = (*COMPONENTS, *(f"raw_{name}" for name in COMPONENTS), "has_content", "has_als")
-SIGNAL_PENALTY = 1e-5
+SIGNAL_PENALTY = 2e-4
 
 Shares = tuple[int, ...]
 
@@ -37,10 +39,6 @@ class ClickModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-# Stands in where there are no clicks to learn from: it orders candidates as the default blend does.
-UNTRAINED = ClickModel(intercept=0.0, weights=DEFAULT_WEIGHTS._asdict(), examples=0)
-
-
 def click_signals(content: DataFrame, predictions: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of every candidate in ``predictions``, next to its ``pos`` and ``label``."""
     scores = content.unionByName(predictions.withColumnRenamed("score", "als").drop("pos"), allowMissingColumns=True)
@@ -50,17 +48,31 @@ def click_signals(content: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def fit_click_model(examples: DataFrame, features: Sequence[str], penalty: float = RIDGE_PENALTY) -> ClickModel | None:
-    """Fit the ``label`` to unstandardised ``features``; None unless both labels occur."""
+def _fit(examples: DataFrame, features: Sequence[str], regression: Estimator) -> ClickModel | None:
     rows = materialize_columns(examples.select("label", *features).fillna(0.0))
     count, clicks = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < clicks < count:
         return None
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10, family="binomial")
     fitted = regression.fit(rows.select("label", array_to_vector(F.array(*features)).alias("features")))
     return ClickModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), count)
 
 
+def fit_blend_weights(examples: DataFrame, penalty: float = RIDGE_PENALTY) -> ClickModel | None:
+    """Fit the ``label`` to the rescaled components as they are; None unless both labels occur."""
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10, family="binomial")
+    return _fit(examples, components_of(examples), regression)
+
+
+def fit_click_chance(signals: DataFrame) -> ClickModel:
+    """Fit the ``label`` to the ``SIGNALS``. With nothing to learn from, the result ranks as the default blend does.
+
+    The signals are strongly correlated. Newton steps reach the optimum in a few passes over the data, where
+    gradient steps would take many and stop at a slightly different place in every run.
+    """
+    regression = GeneralizedLinearRegression(family="binomial", regParam=SIGNAL_PENALTY, tol=1e-7)
+    return _fit(signals, SIGNALS, regression) or ClickModel(0.0, DEFAULT_WEIGHTS._asdict(), examples=0)
+
+
 def _neighbours(shares: Shares) -> list[Shares]:
     """The settings reached by moving one share from one component to another."""
     moves = (move for move in permutations(range(len(shares)), 2) if shares[move[0]] > 0)

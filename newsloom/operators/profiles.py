@@ -8,11 +8,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.runtime import broadcast_if_small
+
 
 def _articles_read(histories: DataFrame, features: DataFrame) -> DataFrame:
     """The features of every known history entry. Vectors cross the shuffle whole, not cell by cell."""
     reads = histories.select("user_id", F.explode("history").alias("news_id"))
-    return reads.join(features, "news_id").repartition("user_id")
+    return reads.join(broadcast_if_small(features), "news_id").repartition("user_id")
 
 
 def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -27,7 +27,11 @@ class ContentModels:
         return score_candidates(requests, features, ["tfidf", "entity", "knowledge"], keys)
 
     def recommend(
-        self, requests: DataFrame, keys: Sequence[str] = ("user_id",), weights: Weights = DEFAULT_WEIGHTS, k: int = TOP_K
+        self,
+        requests: DataFrame,
+        keys: Sequence[str] = ("user_id",),
+        weights: Weights = DEFAULT_WEIGHTS,
+        k: int = TOP_K,
     ) -> DataFrame:
         """Each request's best candidates by the blend of the three scores."""
         return rank_blend(rescale_components(self.score(requests, keys), keys=keys), weights, keys, k)

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import hash_part, round_score
 from newsloom.functions.entities import knowledge_score
 from newsloom.operators.kernels import entity_cosine, entity_overlap, measure_candidates, text_cosine
-from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel
+from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes
 
 MENTIONS_PER_BLOCK = 250_000
 
+# With more blocks than this, a task scores several, one after the other.
+MAX_TASKS = 100_000
+
 # What each score is made of: the feature columns it reads and the measures taken on them.
 _INGREDIENTS = {
     "tfidf": (["terms", "weights"], [text_cosine]),
@@ -27,15 +30,6 @@ _INGREDIENTS = {
     "knowledge": (["vector", "entities"], [entity_cosine, entity_overlap]),
 }
 
-# The bytes that each feature column adds to a row.
-_COLUMN_BYTES = {
-    "news_id": "96 + octet_length(news_id)",
-    "terms": "4 * size(terms)",
-    "weights": "8 * size(terms)",
-    "vector": "8 * size(vector)",
-    "entities": "16 * size(entities) + octet_length(array_join(entities, ''))",
-}
-
 
 def _block_count(requests: DataFrame) -> int:
     """Enough blocks to bound their size, in whole waves of tasks."""
@@ -44,26 +38,24 @@ def _block_count(requests: DataFrame) -> int:
     return cores * math.ceil(mentions / MENTIONS_PER_BLOCK / cores)
 
 
-def _size_in_bytes(features: DataFrame) -> int:
-    row_bytes = F.expr(" + ".join(_COLUMN_BYTES[name] for name in features.columns))
-    return features.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _deal_to_blocks(requests: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The requests and the features they need, with one ``block`` of both in each partition."""
-    measuring = (partial(_size_in_bytes, table) for table in tables)
+def _deal_to_blocks(
+    requests: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The requests and the features they need, both partitioned by their ``block``."""
+    measuring = (partial(size_in_bytes, table) for table in tables)
     blocks, *sizes = in_parallel(requests.sparkSession, partial(_block_count, requests), *measuring)
+    tasks = min(blocks, MAX_TASKS)
 
     def in_blocks(*columns: str) -> DataFrame:
         numbered = requests.select(hash_part(blocks, *keys).alias("block"), *columns)
-        return numbered.repartitionById(blocks, "block")
+        return numbered.repartitionById(tasks, "block")
 
     mentioned = F.explode(F.concat("history", "candidates")).alias("news_id")
     needed = in_blocks("history", "candidates").select("block", mentioned).distinct()
     for table, size in zip(tables, sizes):
         needed = needed.join(broadcast_if_small(table, size), "news_id")
     if not all(map(fits_broadcast, sizes)):
-        needed = needed.repartitionById(blocks, "block")
+        needed = needed.repartitionById(tasks, "block")
     return in_blocks(*keys, "history", "candidates"), needed
 
 

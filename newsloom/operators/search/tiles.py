@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import SCORE_DECIMALS, hash_part
 from newsloom.operators.kernels import Scorer, best_matches
 from newsloom.operators.ordering import rank_by_score
-from newsloom.runtime import broadcast_if_small
+from newsloom.runtime import broadcast_if_small, materialize
 
 HIT_SCHEMA = "query_id string, item_id string, k int, score double, rank int"
 NO_FLOOR = -sys.float_info.max
@@ -45,13 +45,12 @@ def shared_cells(keys: Column | str, postings: int) -> Column:
 def _cut_into_tiles(placed: DataFrame) -> DataFrame:
     """Cut each crowded cell into a grid. A query meets one row of its tiles, and an item one column."""
     sides = {"height": "query_id", "width": "item_id"}
-    grids = (
+    grids = materialize(
         placed.groupBy("cell")
         .agg(*(F.ceil(F.count(part) / TILE_ROWS).cast("int").alias(side) for side, part in sides.items()))
         .where(F.greatest(*sides) > 1)
     )
-    crowded = grids.count()
-    if not crowded:
+    if grids.isEmpty():
         return placed.withColumn("tile", F.lit(0))
 
     height, width = F.col("height"), F.col("width")
@@ -62,7 +61,7 @@ def _cut_into_tiles(placed: DataFrame) -> DataFrame:
         F.when(F.isnotnull("query_id"), across).otherwise(F.array()),
         F.when(F.isnotnull("item_id"), down).otherwise(F.array()),
     )
-    sized = placed.join(broadcast_if_small(grids, 64 * crowded), "cell", "left").fillna(1, list(sides))
+    sized = placed.join(broadcast_if_small(grids), "cell", "left").fillna(1, list(sides))
     return sized.withColumn("tile", F.explode(tiles)).drop(*sides)
 
 
@@ -118,6 +117,11 @@ def best_hits(hits: DataFrame) -> DataFrame:
     return rank_by_score(distinct, ["query_id"], F.col("k"), ties="item_id")
 
 
+def as_recommendations(hits: DataFrame) -> DataFrame:
+    """Ranked hits of users among articles, under the column names of a recommendation list."""
+    return hits.selectExpr("query_id AS user_id", "rank", "item_id AS news_id", "score")
+
+
 def raise_floors(rows: DataFrame, hits: DataFrame) -> DataFrame:
     """Raise the floor of each query with a full list of ranked ``hits`` to the last score on it."""
     reached = hits.where(F.col("rank") == F.col("k")).select("query_id", F.col("score").alias("reached"))

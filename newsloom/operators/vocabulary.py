@@ -39,7 +39,7 @@ def fit_vocabulary(terms: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 
 def vocabulary_cells(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per article and vocabulary term in it; each article's weights have unit length."""
-    known = broadcast_if_small(vocabulary, 128 * vocabulary.count())
+    known = broadcast_if_small(vocabulary)
     occurrences = terms.select("news_id", F.explode_outer("terms").alias("term")).join(known, "term")
     counts = occurrences.groupBy("news_id", "term", "term_index", "idf").agg(F.count("*").cast("int").alias("tf"))
     raw = F.col("tf") * F.col("idf")

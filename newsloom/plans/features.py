@@ -88,7 +88,8 @@ def knowledge_graph_edges(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the edges between articles and the entities they name."""
     data = Dataset(spark, data_dir)
     edges = knowledge.graph_edges(knowledge.entity_sets(data.articles()), steps.entity_embeddings(data).vectors)
-    return Table(spark, f"{output_folder(spark, output_dir)}/graph_edges").replace(edges.where(F.isnotnull("entity_id")))
+    table = Table(spark, f"{output_folder(spark, output_dir)}/graph_edges")
+    return table.replace(edges.where(F.isnotnull("entity_id")))
 
 
 def article_entity_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -53,7 +53,8 @@ def ingest_impression_log(spark: SparkSession, data_dir: str, output_dir: str |
 def ingest_news_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest version of every article in a delivered file, and set its bad lines aside."""
     accepted, rejected = parse_news_lines(Dataset(spark, data_dir).table("news_lines"))
-    return _store_with_quarantine(latest_per_key(accepted, "news_id", "line_no"), rejected, "delivered_news", output_dir)
+    newest = latest_per_key(accepted, "news_id", "line_no")
+    return _store_with_quarantine(newest, rejected, "delivered_news", output_dir)
 
 
 def load_entity_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from newsloom.operators.requests import as_requests, eligible_requests
 from newsloom.operators.scoring import score_candidates
 from newsloom.plans import steps
 from newsloom.plans.steps import CONTENT_MODELS
-from newsloom.runtime import in_parallel, materialize, output_folder, summary_table
+from newsloom.runtime import in_parallel, materialize, materialize_columns, output_folder, summary_table
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.outputs import save_report
 
@@ -61,7 +61,7 @@ def dev_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: steps.current_requests(data, "dev_behaviors"),
         lambda: steps.content_models(data, steps.extended_catalogue(data)),
     )
-    scores, blend = materialize(models.score(requests)), {"Content-Blend": blending.DEFAULT_WEIGHTS}
+    scores, blend = materialize_columns(models.score(requests)), {"Content-Blend": blending.DEFAULT_WEIGHTS}
     ranked = blending.rank_models(scores, CONTENT_MODELS).unionByName(
         blending.rank_blends(blending.rescale_components(scores), blend)
     )
@@ -72,7 +72,9 @@ def dev_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def metrics_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each content recommender fares for cold, light and heavy readers."""
     data = Dataset(spark, data_dir)
-    (requests, scores), known = in_parallel(spark, lambda: steps.content_scores(data), lambda: steps.article_lookup(data))
+    (requests, scores), known = in_parallel(
+        spark, lambda: steps.content_scores(data), lambda: steps.article_lookup(data)
+    )
     banded = evaluation.with_history_band(requests, known)
     judged = evaluation.judge_models(blending.rank_models(scores, CONTENT_MODELS), banded, CONTENT_MODELS)
     return evaluation.summarize(judged, ["model", "band"], ["ndcg_10", "mrr"])
@@ -90,9 +92,28 @@ def replay_all_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.judge_impressions(scores, requests, "knowledge")
 
 
+def _content_examples(data: Dataset) -> DataFrame:
+    requests, scores = steps.content_scores(data)
+    return blending.scores_per_model(classification.with_click_label(scores, requests), CONTENT_MODELS)
+
+
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each content recommender's AUC over all users' candidates, estimated from a histogram of its scores."""
-    requests, scores = steps.content_scores(Dataset(spark, data_dir))
-    examples = blending.scores_per_model(classification.with_click_label(scores, requests), CONTENT_MODELS)
+    estimates = classification.estimate_auc(_content_examples(Dataset(spark, data_dir)), "model")
     names = summary_table(spark, [(name,) for name in CONTENT_MODELS], "model string")
-    return names.join(classification.estimate_auc(examples, "model"), "model", "left").fillna(0, ["examples", "positives"])
+    return names.join(estimates, "model", "left").fillna(0, ["examples", "positives"])
+
+
+def content_classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report the content recommenders as click predictors: exact AUC, accuracy, precision, recall and F1."""
+    report = classification.classification_summary(_content_examples(Dataset(spark, data_dir)), "model")
+    return save_report(report, f"{output_folder(spark, output_dir)}/reports/content_classification")
+
+
+def content_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report how much of the catalogue each content recommender reaches, and how free of repeats its lists are."""
+    data = Dataset(spark, data_dir)
+    _, scores = steps.content_scores(data)
+    lists = materialize(evaluation.gather_lists(blending.rank_models(scores, CONTENT_MODELS)))
+    report = evaluation.coverage_and_repeats(lists, data.table("news"), "model")
+    return save_report(report, f"{output_folder(spark, output_dir)}/reports/content_coverage")

@@ -14,7 +14,7 @@ from newsloom.operators.ratings import Ratings, prepare_ratings, split_interacti
 from newsloom.operators.recommender import ContentModels
 from newsloom.operators.requests import latest_requests
 from newsloom.operators.vocabulary import article_terms, fit_vocabulary, vocabulary_cells
-from newsloom.runtime import in_parallel, materialize, materialize_columns
+from newsloom.runtime import broadcast_if_small, in_parallel, materialize, materialize_columns
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.text_files import Embeddings
 
@@ -35,9 +35,10 @@ def extended_catalogue(data: Dataset) -> DataFrame:
 def article_lookup(data: Dataset, *columns: str) -> DataFrame:
     """A few columns of every article, for a join in which some articles are hot.
 
-    Spark can split a skewed join only if neither side is still being aggregated in the same stage.
+    If they are too many to broadcast, Spark splits the skewed join, which it can do only when neither
+    side is still being aggregated in the same stage.
     """
-    return materialize(data.table("news").select("news_id", *columns).distinct())
+    return broadcast_if_small(materialize(data.table("news").select("news_id", *columns).distinct()))
 
 
 def fitted_text(data: Dataset) -> tuple[TextModel, DataFrame]:
@@ -84,7 +85,9 @@ def content_models(data: Dataset, articles: DataFrame) -> ContentModels:
 
 def content_scores(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """The current requests, and the three content scores of their candidates."""
-    requests, models = in_parallel(data.spark, lambda: current_requests(data), lambda: content_models(data, data.articles()))
+    requests, models = in_parallel(
+        data.spark, lambda: current_requests(data), lambda: content_models(data, data.articles())
+    )
     return requests, models.score(requests)
 
 

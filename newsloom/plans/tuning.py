@@ -16,7 +16,14 @@ from newsloom.operators.ordering import rank_by_score
 from newsloom.operators.ratings import prepare_ratings, split_interactions
 from newsloom.operators.scoring import score_candidates
 from newsloom.plans import steps
-from newsloom.runtime import collect_settings, in_parallel, materialize, output_folder, summary_table
+from newsloom.runtime import (
+    collect_settings,
+    in_parallel,
+    materialize,
+    materialize_columns,
+    output_folder,
+    summary_table,
+)
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.model_store import click_model_parts, save_model, weight_parts
 
@@ -76,7 +83,7 @@ def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the content blend's weights a tenth at a time while NDCG@10 rises, and save where that ends."""
     requests, scores = steps.content_scores(Dataset(spark, data_dir))
-    components = materialize(blending.with_any_component(blending.rescale_components(scores)))
+    components = materialize_columns(blending.with_any_component(blending.rescale_components(scores)))
 
     def as_weights(tenths: learning.Shares) -> Weights:
         tfidf, entity, knowledge = (share / 10 for share in tenths)
@@ -90,18 +97,20 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
     path = learning.climb(STARTING_TENTHS, measure)
     save_model(spark, f"{output_folder(spark, output_dir)}/blend_weights", weight_parts(as_weights(path[-1][0])))
     rows = [(step, *tenths, quality) for step, (tenths, quality) in enumerate(path)]
-    return summary_table(spark, rows, "step_no int, tfidf_tenths int, entity_tenths int, knowledge_tenths int, ndcg_10 double")
+    schema = "step_no int, tfidf_tenths int, entity_tenths int, knowledge_tenths int, ndcg_10 double"
+    return summary_table(spark, rows, schema)
 
 
 def learned_blend_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from clicks how to weigh the three content scores, and save the weights."""
     requests, scores = steps.content_scores(Dataset(spark, data_dir))
     examples = with_click_label(blending.with_any_component(blending.rescale_components(scores)), requests)
-    model = learning.fit_click_model(examples, blending.components_of(examples))
+    model = learning.fit_blend_weights(examples)
     rows = []
     if model:
         save_model(spark, f"{output_folder(spark, output_dir)}/content_click_model", click_model_parts(model))
-        rows = [(term, value, model.examples) for term, value in {"intercept": model.intercept, **model.weights}.items()]
+        coefficients = {"intercept": model.intercept, **model.weights}
+        rows = [(term, value, model.examples) for term, value in coefficients.items()]
     return summary_table(spark, rows, "term string, coefficient double, examples bigint")
 
 
@@ -129,7 +138,7 @@ def learned_hybrid_ranker(spark: SparkSession, data_dir: str, output_dir: str |
     def signals(requests: DataFrame) -> DataFrame:
         return learning.click_signals(content.score(requests), predict_candidates(factors, requests))
 
-    model = learning.fit_click_model(signals(held_out), learning.SIGNALS, learning.SIGNAL_PENALTY) or learning.UNTRAINED
+    model = learning.fit_click_chance(signals(held_out))
     save_model(spark, f"{output_folder(spark, output_dir)}/hybrid_click_model", click_model_parts(model))
     chances = signals(dev_requests).withColumn("score", round_score(model.chance()))
     return rank_by_score(chances, k=None).select("user_id", "news_id", "score", "rank")

@@ -6,15 +6,17 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+_ROW_OVERHEAD = 48
 
 _checkpoint_setup = threading.Lock()
 
@@ -27,11 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="newsloom-"))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir() or ""
+        if configured and urlparse(configured).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+        elif not current and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
+        elif not current:
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
@@ -52,14 +57,37 @@ def materialize_columns(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _value_bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        if isinstance(data_type.elementType, NumericType):
+            return f"24 + 8 * coalesce(array_size({value}), 0)"
+        element = _value_bytes("element", data_type.elementType)
+        return f"24 + coalesce(aggregate({value}, 0, (so_far, element) -> so_far + {element}), 0)"
+    if isinstance(data_type, (NumericType, BooleanType)):
+        return "8"
+    raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}.")
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """How much memory a table of numbers, strings and arrays takes as the lookup side of a join."""
+    columns = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return frame.selectExpr(f"sum({_ROW_OVERHEAD} + {' + '.join(columns)})").first()[0] or 0
+
+
 def fits_broadcast(size_bytes: int) -> bool:
     """Whether a table of this size may be sent to every executor."""
     return size_bytes <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a measured table for a broadcast join if it is small; a larger one is joined by shuffle."""
-    return F.broadcast(frame) if fits_broadcast(size_bytes) else frame
+def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Mark a table for a broadcast join if it is small; a larger one is joined by shuffle.
+
+    Without a known bound ``size_bytes``, the table is measured, so it should be materialised.
+    """
+    size = size_in_bytes(frame) if size_bytes is None else size_bytes
+    return F.broadcast(frame) if fits_broadcast(size) else frame
 
 
 def collect_settings(frame: DataFrame, what: str, max_rows: int) -> list[Row]:

@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = materialize(
         sizes.select(*split, (F.sum("lines").over(Window.orderBy(*split)) - F.col("last_slot")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts, 256 * shifts.count()), split).select(
+    return lines.join(broadcast_if_small(shifts), split).select(
         (F.col("slot") + F.col("shift")).alias("line_no"), F.col("value").alias("line")
     )
 

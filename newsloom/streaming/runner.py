@@ -1,5 +1,6 @@
 """Sinks that tolerate a repeated batch, and running streams until they have caught up."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -18,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so they need to hold only for that moment.
+_starting = threading.Lock()
+
 
 def first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
     """One row of a stream for each value of ``keys``, however far apart its repeats arrive.
@@ -66,7 +70,7 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all that has arrived is processed. If one fails, all are stopped."""
     with ExitStack() as cleanup:
         running = []
-        with _defaults(spark, _STATE_ON_DISK):
+        with _starting, _defaults(spark, _STATE_ON_DISK):
             for writer in writers:
                 running.append(writer.trigger(availableNow=True).start())
                 cleanup.callback(running[-1].stop)

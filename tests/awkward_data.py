@@ -66,7 +66,9 @@ NEWS = [
     _article("bare", "bare object", None, '{"WikidataId": "E1"}', '[1, {"WikidataId": "E2"}]'),
     _article("mixed", "mixed", None, '[{"WikidataId": "E1"}, null]', '[{"WikidataId": "E2"}, "x"]'),
     _article("trailing", "trailing", None, _naming("E1") + " x", "[{'WikidataId': 'E2'}]"),
-    _article("types", "types", None, '[{"WikidataId": 5}, {"wikidataid": "E1"}, {"WikidataId": null}, {"WikidataId": "E4"}]'),
+    _article(
+        "types", "types", None, '[{"WikidataId": 5}, {"wikidataid": "E1"}, {"WikidataId": null}, {"WikidataId": "E4"}]'
+    ),
 ]
 NEWS += [NEWS[0], NEWS[0], NEWS[34]]
 _IDS = sorted({row[0] for row in NEWS} | {"ghost", "D1", "D2"})

@@ -1,11 +1,15 @@
-"""Running the SQL restatements, and comparing tables without regard to the order of their rows."""
+"""Running jobs and their SQL restatements, and comparing tables without regard to the order of their rows."""
 
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from newsloom.jobs import JOBS
 from newsloom.plans import sql
 from newsloom.sources.schemas import TABLES
 
@@ -13,6 +17,28 @@ from newsloom.sources.schemas import TABLES
 TOLERANCE = 1.5e-9
 
 
+class JobResults:
+    """The results of jobs on one folder, each computed once. A job's error is raised when it is asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._results: dict[str, Future] = {}
+
+    def compute(self, names: Iterable[str]) -> None:
+        """Run several jobs at once. On small data they mostly plan, which keeps only one core busy each."""
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for name in names:
+                if name not in self._results:
+                    self._results[name] = pool.submit(self._run, name)
+
+    def _run(self, name: str) -> pa.Table:
+        return JOBS[name](self._spark, self._data_dir).toArrow()
+
+    def __getitem__(self, name: str) -> pa.Table:
+        self.compute([name])
+        return self._results[name].result()
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB computes for a relation from the tables of a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

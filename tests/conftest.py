@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import pandas as pd
@@ -10,16 +9,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from newsloom import runtime
-from newsloom.jobs import JOBS
 from newsloom.session import session_builder
 from tests import awkward_data
+from tests.comparing import JobResults
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
         session_builder("newsloom tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.ui.showConsoleProgress", "false")
@@ -56,9 +55,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def on_sample(spark: SparkSession, sample_dir: str) -> Callable[[str], pd.DataFrame]:
-    """The result of a job on the sample data, computed once for all tests."""
-    return cache(lambda name: JOBS[name](spark, sample_dir).toArrow().to_pandas())
+def sample_results(spark: SparkSession, sample_dir: str) -> JobResults:
+    return JobResults(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request: pytest.FixtureRequest, sample_results: JobResults) -> Callable[[str], pd.DataFrame]:
+    """The result of a job on the sample data. Those that a module names in ``sample_jobs`` run side by side."""
+    marker = request.node.get_closest_marker("sample_jobs")
+    sample_results.compute(marker.args if marker else [])
+    return lambda name: sample_results[name].to_pandas()
 
 
 @pytest.fixture

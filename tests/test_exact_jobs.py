@@ -4,16 +4,24 @@ import pytest
 
 from newsloom.jobs import JOBS
 from newsloom.plans import sql
-from tests.comparing import assert_same_rows, sql_result
+from tests.comparing import JobResults, assert_same_rows, sql_result
 
 EXACT_JOBS = [name for name in JOBS if name in sql.names()]
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    results = JobResults(spark, awkward_dir)
+    selected = (item for item in request.session.items if item.originalname == "test_on_awkward_rows")
+    results.compute(item.callspec.params["name"] for item in selected)
+    return results
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
     expected = sql_result(name, awkward_dir)
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir).toArrow(), expected)
+    assert_same_rows(awkward_results[name], expected)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,9 @@
-"""Cleaning and tokenising article text."""
+"""Assembling and cleaning article text, and working on its tokens.
 
+SQL's ``lower`` is avoided throughout: its first use in every JVM spends seconds building Unicode tables.
+"""
+
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,31 +21,17 @@ def clean_text(text: Column | str) -> Column:
     """Lower-case ASCII text without links or special characters, keeping basic punctuation."""
     without_links = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)http\S+", "")
     plain = F.regexp_replace(without_links, r"(?U)[^a-zA-Z0-9\s.,!?]", "")
-    return F.lower(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")))
+    spaced = F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
+    return F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _without(words: Column, stop_words: Sequence[str]) -> Column:
+def without_stop_words(words: Column, stop_words: Sequence[str]) -> Column:
+    """The other words, in order and with repeats."""
     return F.filter(words, lambda word: ~word.isin(*stop_words)) if stop_words else words
 
 
-def hashing_tokens(text: Column, stop_words: Sequence[str]) -> Column:
-    """The tokens of the hashed text model.
-
-    The text is cut at every single character other than a-z and 0-9, so punctuation leaves empty
-    tokens, which the model counts like any other. Empty tokens at the end are dropped.
-    """
-    spaced = F.regexp_replace(F.regexp_replace(F.lower(text), r"http\S+", ""), "[^a-z0-9]", " ")
-
-    def cut(value: Column) -> Column:
-        only_spaces = (value != "") & (F.rtrim(value) == "")
-        return F.when(only_spaces, F.array()).otherwise(F.split(F.rtrim(value), " "))
-
-    return _without(bind(spaced, cut), stop_words)
-
-
-def words_and_pairs(text: Column, stop_words: Sequence[str]) -> Column:
-    """The terms of the vocabulary model: words of two or more characters, and each two neighbours."""
-    words = _without(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), 0), stop_words)
+def with_word_pairs(words: Column) -> Column:
+    """The words, followed by each two neighbours among them joined by a space."""
 
     def add_pairs(kept: Column) -> Column:
         followers = F.slice(kept, 2, F.size(kept))

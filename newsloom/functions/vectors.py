@@ -29,19 +29,6 @@ def unit(vector: Column | str) -> Column:
     return bind(length(vector), lambda size: F.transform(vector, lambda x: ratio_or_zero(x, size)))
 
 
-def mean_vector(vectors: Column, dim: int) -> Column:
-    """The element-wise mean of an array of vectors; ``dim`` zeros if there are none."""
-
-    def add(so_far: Column, vector: Column) -> Column:
-        return F.zip_with(so_far, vector, lambda x, y: x + y)
-
-    def mean(known: Column) -> Column:
-        summed = F.aggregate(known, F.array_repeat(F.lit(0.0), dim), add)
-        return F.transform(summed, lambda x: x / F.greatest(F.size(known), F.lit(1)))
-
-    return bind(vectors, mean)
-
-
 def round_vector(vector: Column | str) -> Column:
     """The vector at the precision of reports."""
     return F.transform(vector, lambda x: F.round(x, VECTOR_DECIMALS))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import constant, ratio_or_zero, round_score
 from newsloom.functions.impressions import click_labels
 from newsloom.functions.metrics import CUTOFFS, ndcg_at, precision_at, ranking_metrics, recall_at, reciprocal_rank
+from newsloom.functions.vectors import total
 from newsloom.operators.ordering import TOP_K
 
 METRICS = ("ndcg_5", "ndcg_10", "mrr", "precision_5", "precision_10", "recall_5", "recall_10")
@@ -123,15 +124,16 @@ def with_history_band(requests: DataFrame, articles: DataFrame) -> DataFrame:
     return requests.join(known, "user_id", "left").withColumn("band", band).drop("known")
 
 
-def _list_auc(ascending: Column, descending: Column) -> Column:
-    """The AUC of one list from its labels sorted by score, with ties broken for and against the clicks."""
+def _list_auc(costs: Column, labels: Column) -> Column:
+    """The AUC of one list sorted from best to worst, from the places of its clicks; tied entries share theirs."""
 
-    def places_of_clicks(labels: Column) -> Column:
-        return F.aggregate(F.transform(labels, lambda label, i: label * i), F.lit(0.0), lambda a, b: a + b)
+    def entries_behind(cost: Column, i: Column) -> Column:
+        most, fewest = F.size(costs) - F.array_position(costs, cost), F.array_position(F.reverse(costs), cost) - 1
+        return F.when(F.get(labels, i) == 1, (most + fewest) / 2).otherwise(0.0)
 
-    clicks = F.size(F.array_remove(ascending, 0)).cast("double")
-    mean_places = (places_of_clicks(ascending) + places_of_clicks(descending)) / 2
-    return F.try_divide(mean_places - clicks * (clicks - 1) / 2, clicks * (F.size(ascending) - clicks))
+    clicks = F.size(F.array_remove(labels, 0)).cast("double")
+    wins = total(F.transform(costs, entries_behind)) - clicks * (clicks - 1) / 2
+    return F.try_divide(wins, clicks * (F.size(labels) - clicks))
 
 
 def judge_impressions(scores: DataFrame, requests: DataFrame, component: str, k: int = TOP_K) -> DataFrame:
@@ -145,13 +147,6 @@ def judge_impressions(scores: DataFrame, requests: DataFrame, component: str, k:
         .withColumn("news_ids", F.col("entries.news_id"))
         .select("impression_id", "user_id", F.col("entries.cost").alias("costs"), _relevances().alias("labels"))
     )
-
-    def worst_first(tie_sign: int) -> Column:
-        def sortable(cost: Column, label: Column) -> Column:
-            return F.struct((-cost).alias("score"), (label * tie_sign).alias("tie"), label.alias("label"))
-
-        return F.sort_array(F.zip_with("costs", "labels", sortable))["label"]
-
     shown = F.slice("labels", 1, k)
     return labelled.select(
         "impression_id",
@@ -159,5 +154,5 @@ def judge_impressions(scores: DataFrame, requests: DataFrame, component: str, k:
         F.size("labels").alias("scored"),
         ndcg_at(shown, k).alias(f"ndcg_{k}"),
         reciprocal_rank(shown).alias("mrr"),
-        _list_auc(worst_first(1), worst_first(-1)).alias("auc"),
+        _list_auc(F.col("costs"), F.col("labels")).alias("auc"),
     )

@@ -7,12 +7,12 @@ Every article has a row, with empty arrays if it has no token.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import IDF, HashingTF, IDFModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import article_text, hashing_tokens
+from newsloom.functions.text import article_text, without_stop_words
 from newsloom.runtime import materialize
 
 BUCKETS = 5000
@@ -20,8 +20,14 @@ MIN_DOCUMENTS = 2
 
 
 def tokenize(articles: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """The ``tokens`` of every article."""
-    return articles.select("news_id", hashing_tokens(article_text(), stop_words).alias("tokens"))
+    """The lower-case ``tokens`` of every article, without links and stop words.
+
+    The text is cut at every single character other than a-z and 0-9, so punctuation leaves empty tokens,
+    which the model counts like any other. Empty tokens at the end are dropped.
+    """
+    texts = articles.select("news_id", F.regexp_replace(article_text(), r"(?i)http\S+", "").alias("text"))
+    cut = RegexTokenizer(inputCol="text", outputCol="pieces", pattern="[^a-z0-9]", minTokenLength=0)
+    return cut.transform(texts).select("news_id", without_stop_words(F.col("pieces"), stop_words).alias("tokens"))
 
 
 def _count_tokens(tokens: DataFrame, buckets: int) -> DataFrame:

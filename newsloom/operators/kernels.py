@@ -23,18 +23,22 @@ MATRIX_CELLS = 2**19
 REQUESTS_PER_STEP = 32
 
 
-def entries(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _entries(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row number and the value of every entry of a list column."""
     sizes = pc.list_value_length(column).fill_null(0).to_numpy()
     return np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(column)
 
 
-def matrix(column: pa.Array) -> np.ndarray:
+def _matrix(column: pa.Array) -> np.ndarray:
     """A column of equally long vectors as a matrix of doubles."""
     values = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(float, copy=False)
     return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
     """Where each value stands in ``known``; -1 if it doesn't."""
     return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
@@ -49,7 +53,7 @@ def _cells_of(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sums of consecutive runs of ``values``, which may be empty."""
-    sums, filled = np.zeros(len(sizes)), sizes > 0
+    sums, filled = np.zeros((len(sizes), *values.shape[1:])), sizes > 0
     sums[filled] = np.add.reduceat(values, (sizes.cumsum() - sizes)[filled], dtype=float)
     return sums
 
@@ -60,7 +64,7 @@ def _row_starts(rows: np.ndarray, count: int) -> np.ndarray:
 
 def _sparse_cells(table: pa.Table, terms: str, weights: str | None) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Row, term and weight of every cell of a sparse vector column. A set has the weight 1 throughout."""
-    rows, names = entries(table[terms])
+    rows, names = _entries(table[terms])
     return rows, names, pc.list_flatten(table[weights]).to_numpy() if weights else np.ones(len(rows))
 
 
@@ -68,6 +72,13 @@ def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return np.divide(numerator, denominator, out=np.zeros(numerator.shape), where=denominator > 0)
 
 
+def mean_vectors(groups: pa.Array, dim: int) -> pa.Array:
+    """For every list of vectors, their mean, added up in the order given; ``dim`` zeros if it is empty."""
+    sizes = pc.list_value_length(groups).to_numpy()
+    vectors = _matrix(pc.list_flatten(groups)).reshape(sizes.sum(), dim)
+    return _as_lists(_run_sums(vectors, sizes) / np.maximum(sizes, 1)[:, None])
+
+
 class Mentions(NamedTuple):
     """Articles in histories or candidate lists, as row numbers, sorted by request."""
 
@@ -134,7 +145,7 @@ def entity_overlap(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndar
 
 def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
     """Measures the cosine of a candidate's entity vector and the mean one of the history."""
-    vectors = matrix(articles["vector"])
+    vectors = _matrix(articles["vector"])
     lengths = np.linalg.norm(vectors, axis=1)
 
     def measure(read: Mentions, offered: Mentions) -> np.ndarray:
@@ -149,8 +160,8 @@ def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarr
 
 def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str], measures: list[Callable]) -> pa.Table:
     """One row per candidate and a column per measure; null if the article or the whole history is unknown."""
-    readers, read_ids = entries(requests["history"])
-    askers, offered_ids = entries(requests["candidates"])
+    readers, read_ids = _entries(requests["history"])
+    askers, offered_ids = _entries(requests["candidates"])
     read, offered = _places(read_ids, articles["news_id"]), _places(offered_ids, articles["news_id"])
     readers, read = readers[read >= 0], read[read >= 0]
     usable = np.flatnonzero((offered >= 0) & np.isin(askers, readers))
@@ -179,8 +190,8 @@ def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str],
 
 def dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Scores by the dot product of the ``vector`` columns."""
-    vectors = matrix(items["vector"])
-    return lambda queries: matrix(queries["vector"]) @ vectors.T
+    vectors = _matrix(items["vector"])
+    return lambda queries: _matrix(queries["vector"]) @ vectors.T
 
 
 def sparse_products(
@@ -254,7 +265,7 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
         part = queries.slice(first, height)
         scores = score(part)
         if "excluded" in part.column_names:
-            rows, ids = entries(part["excluded"])
+            rows, ids = _entries(part["excluded"])
             columns = _places(ids, items["item_id"])
             scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
         k, floor = part["k"].to_numpy(), part["floor"].to_numpy()
@@ -274,7 +285,7 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
 
 
 def _affinities(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    points, height = matrix(vectors), max(1, MATRIX_CELLS // len(centroids))
+    points, height = _matrix(vectors), max(1, MATRIX_CELLS // len(centroids))
     for first in range(0, len(points), height):
         yield slice(first, first + height), points[first : first + height] @ centroids.T
 
@@ -319,11 +330,10 @@ def cells_until_found(queries: pa.Array, items: pa.Array, centroids: np.ndarray)
 
 def solve_ridge(upper_triangles: pa.Array, targets: pa.Array, penalties: pa.Array) -> pa.Array:
     """For every row, the solution of (symmetric matrix + penalty * identity) x = target."""
-    right = matrix(targets)
+    right = _matrix(targets)
     count, rank = right.shape
     i, j = np.triu_indices(rank)
     left = np.empty((count, rank, rank))
-    left[:, i, j] = left[:, j, i] = matrix(upper_triangles)
+    left[:, i, j] = left[:, j, i] = _matrix(upper_triangles)
     left += penalties.to_numpy()[:, None, None] * np.eye(rank)
-    solutions = np.linalg.solve(left, right[:, :, None]).astype(np.float32)
-    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * rank, solutions.ravel())
+    return _as_lists(np.linalg.solve(left, right[:, :, None]).astype(np.float32))

@@ -1,11 +1,13 @@
 """The article-entity graph and the vectors derived from it."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import ratio_or_zero, round_score
 from newsloom.functions.entities import entity_overlap, entity_set, knowledge_score
-from newsloom.functions.vectors import dot, length, mean_vector
+from newsloom.functions.vectors import dot, length
+from newsloom.operators.kernels import mean_vectors
 from newsloom.runtime import broadcast_if_small
 
 
@@ -25,6 +27,16 @@ def graph_edges(sets: DataFrame, embeddings: DataFrame) -> DataFrame:
     return edges.select("news_id", "entity_id", F.isnotnull("has_vector").alias("has_vector"))
 
 
+def mean_vector(vectors: Column, dim: int) -> Column:
+    """The mean of an array of vectors. SQL would interpret it element by element, at many times the cost."""
+
+    @F.arrow_udf("array<double>")
+    def mean(groups: pa.Array) -> pa.Array:
+        return mean_vectors(groups, dim)
+
+    return mean(vectors)
+
+
 def entity_vectors(sets: DataFrame, embeddings: DataFrame, dim: int) -> DataFrame:
     """Add ``vector``, the mean embedding of the ``known_count`` entities that have one, else zero.
 
@@ -33,7 +45,7 @@ def entity_vectors(sets: DataFrame, embeddings: DataFrame, dim: int) -> DataFram
     mention = F.when(F.isnotnull("entity_id"), F.struct("entity_id", "vector"))
     gathered = (
         _mentions(sets)
-        .join(embeddings, "entity_id", "left")
+        .join(broadcast_if_small(embeddings), "entity_id", "left")
         .groupBy(*sets.drop("entities").columns)
         .agg(F.sort_array(F.collect_list(mention)).alias("mentions"))
     )

@@ -1,44 +1,46 @@
 """User profiles as tables: the mean vectors of the known articles in each history.
 
-A group here is one history, so it is no larger than the log row it came from.
+A group here is one history, so it is no larger than the log row it came from. Both inputs are read more
+than once, so they should be materialised.
 """
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.runtime import broadcast_if_small
+from newsloom.operators.knowledge import mean_vector
+from newsloom.runtime import broadcast_if_small, task_count
+
+READS_PER_TASK = 1_000_000
 
 
 def _articles_read(histories: DataFrame, features: DataFrame) -> DataFrame:
-    """The features of every known history entry. Vectors cross the shuffle whole, not cell by cell."""
-    reads = histories.select("user_id", F.explode("history").alias("news_id"))
-    return reads.join(broadcast_if_small(features), "news_id").repartition("user_id")
+    """The features of every known history entry, partitioned by user.
+
+    Features are a hundred times the size of the ids that name them, so tasks are sized by the number of
+    reads. After a broadcast join the rows already lie by user, and Spark drops the second shuffle.
+    """
+    reads = histories.agg(F.sum(F.size("history"))).first()[0] or 0
+    tasks = task_count(histories.sparkSession, reads, READS_PER_TASK)
+    entries = histories.repartition(tasks, "user_id").select("user_id", F.explode("history").alias("news_id"))
+    return entries.join(broadcast_if_small(features), "news_id").repartition(tasks, "user_id")
 
 
 def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per user and ``bucket`` whose mean ``weight`` is above 0."""
     reads = _articles_read(histories, vectors.select("news_id", "terms", "weights"))
     counted = reads.withColumn("reads", F.count("*").over(Window.partitionBy("user_id")))
-    cells = counted.select("user_id", "reads", F.inline(F.arrays_zip("terms", "weights")))
-    return (
-        cells.where(F.col("weights") > 0)
-        .groupBy("user_id", F.col("terms").alias("bucket"))
-        .agg(F.sum(F.col("weights") / F.col("reads")).alias("weight"))
-    )
+    cells = counted.select("user_id", "reads", "weights", F.posexplode("terms").alias("place", "bucket"))
+    means = cells.groupBy("user_id", "bucket").agg(F.expr("sum(weights[place] / reads) AS weight"))
+    return means.where(F.col("weight") > 0)
 
 
 def entity_profiles(histories: DataFrame, features: DataFrame) -> DataFrame:
     """One row per user: the number of known articles read, their ``entities`` and their mean ``vector``."""
-    return (
-        _articles_read(histories, features)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").cast("int").alias("history_count"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("entities")))).alias("entities"),
-            # The leading 0 lets vectors without elements through, which the summariser would refuse.
-            vector_to_array(Summarizer.mean(array_to_vector(F.array_prepend("vector", 0.0)))).alias("vector"),
-        )
-        .withColumn("vector", F.slice("vector", 2, F.size("vector")))
+    reads = _articles_read(histories, features.select("news_id", "entities", "vector"))
+    gathered = reads.groupBy("user_id").agg(
+        F.count("*").cast("int").alias("history_count"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("entities")))).alias("entities"),
+        F.collect_list("vector").alias("vector"),
     )
+    (dim,) = features.select(F.size("vector")).first() or (0,)
+    return gathered.withColumn("vector", mean_vector(F.col("vector"), dim))

@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import hash_part, round_score
 from newsloom.functions.entities import knowledge_score
 from newsloom.operators.kernels import entity_cosine, entity_overlap, measure_candidates, text_cosine
-from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes
+from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes, task_count
 
 MENTIONS_PER_BLOCK = 250_000
 
-# With more blocks than this, a task scores several, one after the other.
-MAX_TASKS = 100_000
-
 # What each score is made of: the feature columns it reads and the measures taken on them.
 _INGREDIENTS = {
     "tfidf": (["terms", "weights"], [text_cosine]),
@@ -31,11 +28,8 @@ _INGREDIENTS = {
 }
 
 
-def _block_count(requests: DataFrame) -> int:
-    """Enough blocks to bound their size, in whole waves of tasks."""
-    mentions = requests.agg(F.sum(F.size("history") + F.size("candidates") + 1)).first()[0] or 1
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    return cores * math.ceil(mentions / MENTIONS_PER_BLOCK / cores)
+def _mention_count(requests: DataFrame) -> int:
+    return requests.agg(F.sum(F.size("history") + F.size("candidates") + 1)).first()[0] or 0
 
 
 def _deal_to_blocks(
@@ -43,8 +37,9 @@ def _deal_to_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """The requests and the features they need, both partitioned by their ``block``."""
     measuring = (partial(size_in_bytes, table) for table in tables)
-    blocks, *sizes = in_parallel(requests.sparkSession, partial(_block_count, requests), *measuring)
-    tasks = min(blocks, MAX_TASKS)
+    mentions, *sizes = in_parallel(requests.sparkSession, partial(_mention_count, requests), *measuring)
+    tasks = task_count(requests.sparkSession, mentions, MENTIONS_PER_BLOCK)
+    blocks = max(tasks, math.ceil(mentions / MENTIONS_PER_BLOCK))
 
     def in_blocks(*columns: str) -> DataFrame:
         numbered = requests.select(hash_part(blocks, *keys).alias("block"), *columns)

@@ -16,8 +16,8 @@ from newsloom.operators.search.tiles import as_queries, search_cells, shared_cel
 
 def related_articles(features: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exactly the ``k`` best of the articles that share an entity with each article, however common it is."""
-    named = features.where(F.size("entities") > 0).select("news_id", "entities", unit("vector").alias("vector"))
-    rows, members = collapse_copies(named, keep=k + 1)
+    columns = {"entities": F.col("entities"), "vector": unit("vector")}
+    rows, members = collapse_copies(features.where(F.size("entities") > 0), columns, keep=k + 1)
     cells = shared_cells("entities", rows.agg(F.sum(F.size("entities"))).first()[0] or 0)
     scorer = partial(knowledge_scores, cosine_share=COSINE_SHARE, overlap_share=OVERLAP_SHARE)
     hits = search_cells(as_queries(rows, k + 1), cells, cells, scorer)

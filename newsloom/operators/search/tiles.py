@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import SCORE_DECIMALS, hash_part
 from newsloom.operators.kernels import Scorer, best_matches
 from newsloom.operators.ordering import rank_by_score
-from newsloom.runtime import broadcast_if_small, materialize
+from newsloom.runtime import broadcast_if_small, materialize, use_all_cores
 
 HIT_SCHEMA = "query_id string, item_id string, k int, score double, rank int"
 NO_FLOOR = -sys.float_info.max
@@ -75,7 +75,7 @@ def search_cells(rows: DataFrame, visits: Column, homes: Column, scorer: Scorer)
     def plays(part: str, cells: Column) -> Column:
         return F.when(F.isnotnull(part), cells).otherwise(F.array())
 
-    routed = rows.withColumns({"visits": plays("query_id", visits), "homes": plays("item_id", homes)})
+    routed = use_all_cores(rows).withColumns({"visits": plays("query_id", visits), "homes": plays("item_id", homes)})
     placed = routed.withColumn("cell", F.explode(F.array_union("visits", "homes"))).withColumns(
         {
             "query_id": F.when(F.array_contains("visits", F.col("cell")), F.col("query_id")),

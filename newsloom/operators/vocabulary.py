@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import article_text, words_and_pairs
+from newsloom.functions.text import article_text, with_word_pairs, without_stop_words
 from newsloom.operators.hashed_text import MIN_DOCUMENTS
 from newsloom.runtime import broadcast_if_small
 
@@ -13,8 +14,10 @@ MAX_TERMS = 5000
 
 
 def article_terms(articles: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """The ``terms`` of every article, with repeats."""
-    return articles.select("news_id", words_and_pairs(article_text(), stop_words).alias("terms"))
+    """The ``terms`` of every article, with repeats: lower-case words of two or more characters, and their pairs."""
+    find = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]{2,}", gaps=False)
+    words = find.transform(articles.select("news_id", article_text().alias("text")))
+    return words.select("news_id", with_word_pairs(without_stop_words(F.col("words"), stop_words)).alias("terms"))
 
 
 def fit_vocabulary(terms: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:

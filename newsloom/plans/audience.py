@@ -53,14 +53,12 @@ def sample_demo_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_text_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean TF-IDF vector over the articles they read."""
-    data = Dataset(spark, data_dir)
-    return profiles.text_profiles(requests.latest_histories(data.table("behaviors")), steps.text_vectors(data))
+    return profiles.text_profiles(*steps.histories_with(Dataset(spark, data_dir), steps.text_vectors))
 
 
 def user_entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean entity vector and the entities of the articles they read."""
-    data = Dataset(spark, data_dir)
-    means = profiles.entity_profiles(requests.latest_histories(data.table("behaviors")), steps.entity_features(data))
+    means = profiles.entity_profiles(*steps.histories_with(Dataset(spark, data_dir), steps.entity_features))
     return means.withColumn("vector", round_vector("vector"))
 
 

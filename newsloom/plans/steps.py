@@ -1,5 +1,6 @@
 """The steps that several jobs start with. Whatever is read more than once comes back materialised."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from newsloom.operators.interactions import explode_interactions
 from newsloom.operators.knowledge import entity_sets, entity_vectors
 from newsloom.operators.ratings import Ratings, prepare_ratings, split_interactions
 from newsloom.operators.recommender import ContentModels
-from newsloom.operators.requests import latest_requests
+from newsloom.operators.requests import latest_histories, latest_requests
 from newsloom.operators.vocabulary import article_terms, fit_vocabulary, vocabulary_cells
 from newsloom.runtime import broadcast_if_small, in_parallel, materialize, materialize_columns
 from newsloom.sources.dataset import Dataset
@@ -27,6 +28,13 @@ def current_requests(data: Dataset, log: str = "behaviors") -> DataFrame:
     return materialize(latest_requests(data.table(log)))
 
 
+def histories_with(data: Dataset, build_features: Callable[[Dataset], DataFrame]) -> list[DataFrame]:
+    """Each user's current history and the features of the articles, built side by side."""
+    return in_parallel(
+        data.spark, lambda: materialize(latest_histories(data.table("behaviors"))), lambda: build_features(data)
+    )
+
+
 def extended_catalogue(data: Dataset) -> DataFrame:
     """The training catalogue with the dev split's articles laid over it."""
     return overlay(data.articles("news"), data.articles("dev_news"))
@@ -63,23 +71,23 @@ def entity_embeddings(data: Dataset) -> Embeddings:
     return embeddings._replace(vectors=materialize(embeddings.vectors))
 
 
-def _entity_features(articles: DataFrame, embeddings: Embeddings) -> DataFrame:
-    return materialize(entity_vectors(entity_sets(articles), embeddings.vectors, embeddings.dim))
+def _embeddings_and_features(data: Dataset, articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    embeddings, sets = in_parallel(data.spark, lambda: entity_embeddings(data), lambda: entity_sets(articles))
+    return embeddings.vectors, materialize(entity_vectors(sets, embeddings.vectors, embeddings.dim))
 
 
 def entity_features(data: Dataset) -> DataFrame:
     """The ``entities`` and the entity ``vector`` of every article."""
-    return _entity_features(data.articles(), entity_embeddings(data))
+    return _embeddings_and_features(data, data.articles())[1]
 
 
 def content_models(data: Dataset, articles: DataFrame) -> ContentModels:
     """The three content models of a catalogue."""
-
-    def knowledge() -> tuple[DataFrame, DataFrame]:
-        embeddings = entity_embeddings(data)
-        return embeddings.vectors, _entity_features(articles, embeddings)
-
-    text, entities = in_parallel(data.spark, lambda: fit_text_model(articles, data.stop_words()), knowledge)
+    text, entities = in_parallel(
+        data.spark,
+        lambda: fit_text_model(articles, data.stop_words()),
+        lambda: _embeddings_and_features(data, articles),
+    )
     return ContentModels(*text, *entities)
 
 

@@ -1,5 +1,6 @@
 """Helpers that keep jobs bounded and recoverable on a cluster."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
+MAX_TASKS = 100_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD = 48
 
@@ -57,6 +59,18 @@ def materialize_columns(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for ``rows``, in whole waves over the cores, but no more than a stage can schedule."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(math.ceil(rows / rows_per_task / cores), 1), MAX_TASKS)
+
+
+def use_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
+    """A stored table ahead of heavy work per row. One with too few splits for the cores is dealt out first."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, *keys) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
 def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return f"16 + coalesce(octet_length({value}), 0)"

@@ -2,10 +2,9 @@
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.operators.ordering import latest_per_key
-from newsloom.runtime import collect_settings
+from newsloom.runtime import collect_settings, use_all_cores
 from newsloom.sources import schemas
 from newsloom.sources.files import Location
 from newsloom.sources.text_files import (
@@ -63,9 +62,8 @@ class Dataset:
         return lines
 
     def spread(self, name: str, *keys: str) -> DataFrame:
-        """A table about to be parsed. One with too few splits to keep all cores busy is dealt out first."""
-        scan, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+        """A table about to be parsed, dealt to all cores if it is small."""
+        return use_all_cores(self.table(name), *keys)
 
     def articles(self, name: str = "news") -> DataFrame:
         """A catalogue with one row per article."""
@@ -79,8 +77,8 @@ class Dataset:
         """The folder's stop words in lower case, or Spark's English ones if it has none."""
         if not self._has_parquet("stop_words"):
             return StopWordsRemover.loadDefaultStopWords("english")
-        rows = collect_settings(self.table("stop_words").select(F.lower("word")), "stop words", MAX_STOP_WORDS)
-        return sorted({word for (word,) in rows})
+        rows = collect_settings(self.table("stop_words"), "stop words", MAX_STOP_WORDS)
+        return sorted({word.lower() for (word,) in rows})
 
     def weight_configs(self) -> DataFrame:
         """The blend settings to try."""

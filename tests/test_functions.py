@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import entities, impressions, metrics, text, vectors
 from newsloom.operators.blending import Weights, rescale
+from newsloom.operators.hashed_text import tokenize
+from newsloom.operators.vocabulary import article_terms
 
 
 @pytest.fixture
@@ -14,6 +16,10 @@ def value(spark):
     return lambda column: spark.range(1, numPartitions=1).select(column).first()[0]
 
 
+def _article(spark, title):
+    return spark.sql("SELECT 'N1' AS news_id, ? AS title, string(NULL) AS abstract", [title])
+
+
 def test_gain_is_discounted_by_place(value):
     assert value(metrics.dcg_at(F.lit([1, 0, 1, 0, 1]), 3)) == pytest.approx(1.5)
     assert value(metrics.dcg_at(F.lit([3, 0, 2]), 3)) == pytest.approx(4.0)
@@ -80,15 +86,16 @@ def test_display_hour_ignores_the_session_zone(value, set_conf):
         (" a  b", ["", "a", "", "b"]),
         ("", [""]),
         ("?!", []),
-        ("http://a.example", [""]),
+        ("HTTP://a.example", [""]),
+        ("İs 📰5", ["i", "s", "", "5"]),
     ],
 )
-def test_hashing_tokens(value, raw, expected):
-    assert value(text.hashing_tokens(F.lit(raw), ["the"])) == expected
+def test_tokens_of_the_hashed_model(spark, raw, expected):
+    assert tokenize(_article(spark, raw), ["the"]).first().tokens == expected
 
 
-def test_word_pairs_bridge_stop_words_and_punctuation(value):
-    terms = value(text.words_and_pairs(F.lit("Été of the x, big_day"), ["of", "the"]))
+def test_word_pairs_bridge_stop_words_and_punctuation(spark):
+    terms = article_terms(_article(spark, "Été of the x, big_day"), ["of", "the"]).first().terms
     assert terms == ["été", "big_day", "été big_day"]
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 SCORE_DECIMALS = 9
 
 
-def round_score(score: Column | str) -> Column:
-    """A score at the precision at which it is compared and reported."""
-    return F.round(score, SCORE_DECIMALS)
+def round_score(score: Column) -> Column:
+    """A score at the precision at which it is compared. SQL's ``round`` takes a slow way through decimals."""
+    return F.floor(score * 10.0**SCORE_DECIMALS + 0.5) / 10.0**SCORE_DECIMALS
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -30,5 +30,5 @@ def unit(vector: Column | str) -> Column:
 
 
 def round_vector(vector: Column | str) -> Column:
-    """The vector at the precision of reports."""
-    return F.transform(vector, lambda x: F.round(x, VECTOR_DECIMALS))
+    """The vector at the precision of reports, without negative zeros."""
+    return F.transform(vector, lambda x: F.rint(x * 10.0**VECTOR_DECIMALS) / 10.0**VECTOR_DECIMALS + 0.0)

@@ -1,0 +1,133 @@
+"""Measuring the candidates of one block of requests against their histories."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from newsloom.operators.kernels.arrays import (
+    as_matrix,
+    cells_of,
+    entries,
+    places_in,
+    row_starts,
+    run_sums,
+    sparse_cells,
+)
+
+REQUESTS_PER_STEP = 32
+
+
+class Mentions(NamedTuple):
+    """Articles in histories or candidate lists, as row numbers, sorted by request."""
+
+    request: np.ndarray
+    article: np.ndarray
+
+
+class _Lookup(NamedTuple):
+    """The cells of some mentions: how many each has, their own weights and those of the request's profile."""
+
+    sizes: np.ndarray
+    own: np.ndarray
+    profile: np.ndarray
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros(numerator.shape), where=denominator > 0)
+
+
+def _sparse_profiles(articles: pa.Table, terms: str, weights: str | None) -> Callable:
+    """A function that sums each history's sparse vectors and looks up both sides' cells in the sum."""
+    rows, names, values = sparse_cells(articles, terms, weights)
+    distinct = pc.unique(names)
+    starts, columns = row_starts(rows, len(articles)), places_in(names, distinct)
+    profiles = np.zeros(REQUESTS_PER_STEP * len(distinct))
+
+    def cells(mentions: Mentions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, stored = cells_of(starts, mentions.article)
+        return sizes, values[stored], np.repeat(mentions.request * len(distinct), sizes) + columns[stored]
+
+    def look_up(read: Mentions, offered: Mentions) -> list[_Lookup]:
+        sides = cells(read), cells(offered)
+        _, read_values, read_slots = sides[0]
+        np.add.at(profiles, read_slots, read_values)
+        found = [_Lookup(sizes, own, profiles[slots]) for sizes, own, slots in sides]
+        profiles[read_slots] = 0
+        return found
+
+    return look_up
+
+
+def text_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the cosine of a candidate's text vector and the mean one of the history."""
+    look_up = _sparse_profiles(articles, "terms", "weights")
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        history, candidates = look_up(read, offered)
+        profile_squares = np.bincount(read.request, run_sums(history.own * history.profile, history.sizes))
+        squares = profile_squares[offered.request] * run_sums(candidates.own**2, candidates.sizes)
+        return _ratio(run_sums(candidates.own * candidates.profile, candidates.sizes), np.sqrt(squares))
+
+    return measure
+
+
+def entity_overlap(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the Jaccard index of a candidate's entities and the history's; NaN if either has none."""
+    look_up = _sparse_profiles(articles, "entities", None)
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        history, candidates = look_up(read, offered)
+        # An entity that a history names n times adds 1/n each time.
+        seen = np.bincount(read.request, run_sums(1 / history.profile, history.sizes)).round()[offered.request]
+        shared = run_sums(candidates.profile > 0, candidates.sizes)
+        return np.where(seen * candidates.sizes > 0, _ratio(shared, seen + candidates.sizes - shared), np.nan)
+
+    return measure
+
+
+def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+    """Measures the cosine of a candidate's entity vector and the mean one of the history."""
+    vectors = as_matrix(articles["vector"])
+    lengths = np.linalg.norm(vectors, axis=1)
+
+    def measure(read: Mentions, offered: Mentions) -> np.ndarray:
+        readers, firsts = np.unique(read.request, return_index=True)
+        profiles = np.add.reduceat(vectors[read.article], firsts)
+        own = np.searchsorted(readers, offered.request)
+        dots = np.einsum("ij,ij->i", profiles[own], vectors[offered.article])
+        return _ratio(dots, np.linalg.norm(profiles, axis=1)[own] * lengths[offered.article])
+
+    return measure
+
+
+def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str], measures: list[Callable]) -> pa.Table:
+    """One row per candidate and a column per measure; null if the article or the whole history is unknown."""
+    readers, read_ids = entries(requests["history"])
+    askers, offered_ids = entries(requests["candidates"])
+    read, offered = places_in(read_ids, articles["news_id"]), places_in(offered_ids, articles["news_id"])
+    readers, read = readers[read >= 0], read[read >= 0]
+    usable = np.flatnonzero((offered >= 0) & np.isin(askers, readers))
+    usable_askers = askers[usable]
+
+    prepared = [measure(articles) for measure in measures]
+    results = np.full((len(measures), len(offered)), np.nan)
+    for first in range(0, len(requests), REQUESTS_PER_STEP):
+        span = [first, first + REQUESTS_PER_STEP]
+        history = slice(*np.searchsorted(readers, span))
+        chosen = usable[slice(*np.searchsorted(usable_askers, span))]
+        if len(chosen):
+            sides = Mentions(readers[history] - first, read[history]), Mentions(askers[chosen] - first, offered[chosen])
+            results[:, chosen] = [measure(*sides) for measure in prepared]
+
+    places = np.arange(len(askers)) - row_starts(askers, len(requests))[askers] + 1
+    return pa.table(
+        {
+            **{key: requests[key].take(askers) for key in keys},
+            "pos": places.astype(np.int32),
+            "news_id": offered_ids,
+            **{measure.__name__: pa.array(row, from_pandas=True) for measure, row in zip(measures, results)},
+        }
+    )

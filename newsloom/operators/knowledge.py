@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import ratio_or_zero, round_score
 from newsloom.functions.entities import entity_overlap, entity_set, knowledge_score
 from newsloom.functions.vectors import dot, length
-from newsloom.operators.kernels import mean_vectors
+from newsloom.operators.kernels.rows import mean_vectors
 from newsloom.runtime import broadcast_if_small
 
 

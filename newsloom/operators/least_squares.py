@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import unit
-from newsloom.operators.kernels import solve_ridge
+from newsloom.operators.kernels.rows import solve_ridge
 from newsloom.operators.ratings import IdMap, Ratings
 from newsloom.runtime import broadcast_if_small, materialize, materialize_columns
 

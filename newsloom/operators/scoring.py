@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part, round_score
 from newsloom.functions.entities import knowledge_score
-from newsloom.operators.kernels import entity_cosine, entity_overlap, measure_candidates, text_cosine
+from newsloom.operators.kernels.candidates import entity_cosine, entity_overlap, measure_candidates, text_cosine
 from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes, task_count
 
 MENTIONS_PER_BLOCK = 250_000

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.kernels import Scorer
+from newsloom.operators.kernels.matches import Scorer
 from newsloom.operators.search.tiles import scan_items
 
 SAMPLE_QUERIES = 1000

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import length
-from newsloom.operators.kernels import dense_products
+from newsloom.operators.kernels.matches import dense_products
 from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, best_hits, raise_floors, scan_queries, search_cells
 from newsloom.runtime import materialize
 

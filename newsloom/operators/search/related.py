@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.entities import COSINE_SHARE, OVERLAP_SHARE
 from newsloom.functions.vectors import unit
-from newsloom.operators.kernels import knowledge_scores
+from newsloom.operators.kernels.matches import knowledge_scores
 from newsloom.operators.knowledge import with_shared_count
 from newsloom.operators.ordering import TOP_K
 from newsloom.operators.search.copies import collapse_copies, neighbour_lists

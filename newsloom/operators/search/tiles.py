@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import SCORE_DECIMALS, hash_part
-from newsloom.operators.kernels import Scorer, best_matches
+from newsloom.operators.kernels.matches import Scorer, best_matches
 from newsloom.operators.ordering import rank_by_score
 from newsloom.runtime import broadcast_if_small, materialize, use_all_cores
 

@@ -31,7 +31,8 @@ def ranking_metrics_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean and spread of each ranker's metrics. The means are written as a CSV report."""
     summary = evaluation.summarize(_judged_lists(Dataset(spark, data_dir)), ["ranker"], spread=True)
-    rounded = summary.withColumns({name: round_score(name) for name in summary.drop("ranker", "users").columns})
+    figures = summary.drop("ranker", "users").columns
+    rounded = summary.withColumns({name: round_score(summary[name]) for name in figures})
     return save_report(rounded, f"{output_folder(spark, output_dir)}/reports/rankers", ["ranker", "users", *METRICS])
 
 

@@ -1,14 +1,17 @@
 """The results of the exact jobs, restated in DuckDB SQL for the tests to compare them with.
 
 The statements spell out the definitions by brute force, are meant for small data, and never run on Spark.
-Each file defines the relation it is named for. Its ``-- uses:`` lines name the relations it reads, where
-``catalogue=extended_catalogue`` lets one file stand in for another throughout the statement.
+Each file, here or beside the streaming jobs, defines the relation it is named for. Its ``-- uses:`` lines
+name the relations it reads, where ``catalogue=extended_catalogue`` lets one file stand in for another
+throughout the statement.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+import newsloom
+
+_FILES = {path.stem: path for path in Path(newsloom.__file__).parent.rglob("*.sql")}
 
 
 def names() -> set[str]:

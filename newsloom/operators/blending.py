@@ -1,7 +1,9 @@
 """From candidate scores to ranked lists: by one model, or by a weighted blend of several."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,8 +82,8 @@ def with_any_component(components: DataFrame) -> DataFrame:
     return components.dropna(how="all", subset=components_of(components))
 
 
-def _blended(names: Sequence[str], weights: Mapping[str, float] | Column) -> Column:
-    return round_score(sum(F.coalesce(name, F.lit(0.0)) * weights[name] for name in names))
+def _blended(names: Sequence[str], candidate: DataFrame | Column, weights: Mapping[str, float] | Column) -> Column:
+    return round_score(sum(F.coalesce(candidate[name], F.lit(0.0)) * weights[name] for name in names))
 
 
 def rank_blend(
@@ -89,24 +91,46 @@ def rank_blend(
 ) -> DataFrame:
     """Each request's best candidates by the weighted sum of their components. A missing one adds 0."""
     names = components_of(components)
-    scored = with_any_component(components).withColumn("score", _blended(names, weights._asdict()))
+    scored = with_any_component(components).withColumn("score", _blended(names, components, weights._asdict()))
     return rank_by_score(scored, keys, k).select(*keys, "rank", "news_id", "score", *names)
 
 
-def rank_blends(components: DataFrame, settings: Mapping[str, Weights], k: int = TOP_K) -> DataFrame:
-    """The lists of several blends from one pass over the components; ``model`` names the setting."""
+def _gather_candidates(scores: DataFrame) -> DataFrame:
+    """One row per user with their scored candidates. Sorting these in place is far cheaper than a window per model."""
+    candidate = F.struct("pos", "news_id", *components_of(scores))
+    return with_any_component(scores).groupBy("user_id").agg(F.collect_list(candidate).alias("candidates"))
+
+
+def _best_entries(score: Callable[[Column], Column], k: int) -> Column:
+    def sortable(candidate: Column) -> Column:
+        identity = (candidate[name].alias(name) for name in ("pos", "news_id"))
+        return F.struct((-score(candidate)).alias("cost"), *identity)
+
+    best = F.slice(F.sort_array(F.transform("candidates", sortable)), 1, k)
+    return F.transform(best, lambda one: F.struct(one["news_id"].alias("news_id"), (-one["cost"]).alias("score")))
+
+
+def blend_lists(components: DataFrame, settings: Mapping[str, Weights], k: int = TOP_K) -> DataFrame:
+    """Each user's ordered ``entries`` under several blends, from one pass; ``model`` names the setting."""
     fields = ", ".join(f"{name}: double" for name in COMPONENTS)
     rows = [{"model": name, **weights._asdict()} for name, weights in settings.items()]
-    each = with_any_component(components).withColumn(
+    each = _gather_candidates(components).withColumn(
         "setting", F.explode(constant(rows, f"array<struct<model: string, {fields}>>"))
     )
-    score = _blended(components_of(components), F.col("setting"))
-    return _rank_per_model(each.select("setting.model", "user_id", "pos", "news_id", score.alias("score")), k)
+    score = partial(_blended, components_of(components), weights=F.col("setting"))
+    return each.select("user_id", "setting.model", _best_entries(score, k).alias("entries"))
 
 
-def rank_models(scores: DataFrame, models: Mapping[str, str], k: int = TOP_K) -> DataFrame:
-    """The lists of several single models; ``models`` maps their names to their score columns."""
-    return _rank_per_model(scores_per_model(scores, models), k)
+def model_lists(scores: DataFrame, models: Mapping[str, str], k: int = TOP_K) -> DataFrame:
+    """Each user's ordered ``entries`` under several models. ``models`` maps their names to their score columns.
+
+    The models must have scored the same candidates.
+    """
+    lists = (
+        F.struct(F.lit(name).alias("model"), _best_entries(itemgetter(column), k).alias("entries"))
+        for name, column in models.items()
+    )
+    return _gather_candidates(scores).select("user_id", F.inline(F.array(*lists)))
 
 
 def scores_per_model(scores: DataFrame, models: Mapping[str, str]) -> DataFrame:
@@ -115,10 +139,6 @@ def scores_per_model(scores: DataFrame, models: Mapping[str, str]) -> DataFrame:
     return scores.select(*scores.drop(*COMPONENTS).columns, F.inline(F.array(*columns))).where(F.isnotnull("score"))
 
 
-def _rank_per_model(scores: DataFrame, k: int) -> DataFrame:
-    return rank_by_score(scores, ("user_id", "model"), k).select("model", "user_id", "rank", "news_id", "score")
-
-
 def rank_component(scores: DataFrame, component: str, k: int = TOP_K) -> DataFrame:
     """Each user's best candidates by one score. A candidate that is listed twice is ranked twice."""
     scored = scores.withColumnRenamed(component, "score").where(F.isnotnull("score"))

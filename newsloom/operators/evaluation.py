@@ -34,21 +34,15 @@ def judge_lists(lists: DataFrame, requests: DataFrame, cutoffs: Sequence[int] =
     return _with_metrics(ids.join(requests.select("user_id", "clicks"), "user_id"), cutoffs)
 
 
-def gather_lists(ranked: DataFrame) -> DataFrame:
-    """Ranked rows as one row of ordered ``entries`` per user and model."""
-    entries = F.sort_array(F.collect_list(F.struct("rank", "news_id")))
-    return ranked.groupBy("user_id", "model").agg(entries.alias("entries"))
-
-
 def judge_models(
-    ranked: DataFrame, requests: DataFrame, models: Iterable[str], cutoffs: Sequence[int] = CUTOFFS
+    lists: DataFrame, requests: DataFrame, models: Iterable[str], cutoffs: Sequence[int] = CUTOFFS
 ) -> DataFrame:
     """The metrics of every request under every ``model``. A user who isn't ``served`` a list scores 0."""
-    lists = gather_lists(ranked).select("user_id", "model", F.col("entries.news_id").alias("news_ids"))
+    ids = lists.select("user_id", "model", F.col("entries.news_id").alias("news_ids"))
     expected = requests.drop("history", "candidates").withColumn(
         "model", F.explode(constant(list(models), "array<string>"))
     )
-    matched = expected.join(lists, ["user_id", "model"], "left").withColumn("served", F.isnotnull("news_ids"))
+    matched = expected.join(ids, ["user_id", "model"], "left").withColumn("served", F.isnotnull("news_ids"))
     return _with_metrics(matched, cutoffs)
 
 

@@ -91,14 +91,14 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
     if not len(queries) or not len(items):
         return
     items = items.sort_by("item_id")
-    score = scorer(items)
+    item_ids, score = items["item_id"].combine_chunks(), scorer(items)
     height = max(1, MATRIX_CELLS // len(items))
     for first in range(0, len(queries), height):
         part = queries.slice(first, height)
         scores = score(part)
         if "excluded" in part.column_names:
             rows, ids = entries(part["excluded"])
-            columns = places_in(ids, items["item_id"])
+            columns = places_in(ids, item_ids)
             scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
         k, floor = part["k"].to_numpy(), part["floor"].to_numpy()
         rows, columns = _contenders(scores, k, floor, 10.0**-decimals)
@@ -106,11 +106,12 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
         order = np.lexsort((-values, rows))
         ranks = np.arange(1, len(rows) + 1) - row_starts(rows, len(part))[rows]
         kept = (ranks <= k[rows]) & (values[order] >= floor[rows])
-        hits = {
-            "query_id": part["query_id"].take(rows[kept]),
-            "item_id": items["item_id"].take(columns[order][kept]),
-            "k": k[rows[kept]],
-            "score": values[order][kept],
-            "rank": ranks[kept].astype(np.int32),
+        asked, firsts = np.unique(rows[kept], return_index=True)
+        offsets, order = np.append(firsts, kept.sum()).astype(np.int32), order[kept]
+        lists = {
+            "query_id": part["query_id"].take(asked),
+            "k": k[asked],
+            "item_ids": pa.ListArray.from_arrays(offsets, item_ids.take(columns[order])),
+            "scores": pa.ListArray.from_arrays(offsets, values[order]),
         }
-        yield from pa.table(hits).to_batches()
+        yield from pa.table(lists).to_batches()

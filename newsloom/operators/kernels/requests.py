@@ -1,4 +1,4 @@
-"""Measuring the candidates of one block of requests against their histories."""
+"""Profiles of one block of requests, and the measures of their candidates against them."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsloom.operators.kernels.arrays import (
+    as_lists,
     as_matrix,
     cells_of,
     entries,
@@ -103,12 +104,17 @@ def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarr
     return measure
 
 
+def _known_reads(requests: pa.Table, articles: pa.Table) -> Mentions:
+    readers, ids = entries(requests["history"])
+    read = places_in(ids, articles["news_id"])
+    return Mentions(readers[read >= 0], read[read >= 0])
+
+
 def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str], measures: list[Callable]) -> pa.Table:
     """One row per candidate and a column per measure; null if the article or the whole history is unknown."""
-    readers, read_ids = entries(requests["history"])
+    readers, read = _known_reads(requests, articles)
     askers, offered_ids = entries(requests["candidates"])
-    read, offered = places_in(read_ids, articles["news_id"]), places_in(offered_ids, articles["news_id"])
-    readers, read = readers[read >= 0], read[read >= 0]
+    offered = places_in(offered_ids, articles["news_id"])
     usable = np.flatnonzero((offered >= 0) & np.isin(askers, readers))
     usable_askers = askers[usable]
 
@@ -131,3 +137,22 @@ def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str],
             **{measure.__name__: pa.array(row, from_pandas=True) for measure, row in zip(measures, results)},
         }
     )
+
+
+def summarize_histories(requests: pa.Table, articles: pa.Table) -> pa.Table:
+    """Per user with a known history: the ids and the entity sets of its articles, and their mean vector."""
+    readers, read = _known_reads(requests, articles)
+    users, firsts, counts = np.unique(readers, return_index=True, return_counts=True)
+    offsets, vectors = np.append(firsts, len(read)).astype(np.int32), as_matrix(articles["vector"])
+    sums = np.zeros((len(users), vectors.shape[1]))
+    for first in range(0, len(users), REQUESTS_PER_STEP):
+        last = min(first + REQUESTS_PER_STEP, len(users))
+        sums[first:last] = run_sums(vectors[read[offsets[first] : offsets[last]]], counts[first:last])
+    return pa.table(
+        {
+            "user_id": requests["user_id"].take(users),
+            "history": pa.ListArray.from_arrays(offsets, articles["news_id"].combine_chunks().take(read)),
+            "entities": pa.ListArray.from_arrays(offsets, articles["entities"].combine_chunks().take(read)),
+            "vector": as_lists(sums / counts[:, None]),
+        }
+    )

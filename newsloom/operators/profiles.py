@@ -1,46 +1,40 @@
 """User profiles as tables: the mean vectors of the known articles in each history.
 
-A group here is one history, so it is no larger than the log row it came from. Both inputs are read more
-than once, so they should be materialised.
+Both inputs of each operator are read more than once, so they should be materialised.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators.knowledge import mean_vector
+from newsloom.operators.blocks import apply_to_blocks
+from newsloom.operators.kernels.requests import summarize_histories
 from newsloom.runtime import broadcast_if_small, task_count
 
 READS_PER_TASK = 1_000_000
 
 
-def _articles_read(histories: DataFrame, features: DataFrame) -> DataFrame:
-    """The features of every known history entry, partitioned by user.
+def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One row per user and ``bucket`` whose mean ``weight`` is above 0.
 
-    Features are a hundred times the size of the ids that name them, so tasks are sized by the number of
-    reads. After a broadcast join the rows already lie by user, and Spark drops the second shuffle.
+    A vector is many times the size of the id that names it, so tasks are sized by the number of reads. Vectors
+    are taken apart only after the last shuffle, which Spark drops if the join was a broadcast.
     """
-    reads = histories.agg(F.sum(F.size("history"))).first()[0] or 0
-    tasks = task_count(histories.sparkSession, reads, READS_PER_TASK)
-    entries = histories.repartition(tasks, "user_id").select("user_id", F.explode("history").alias("news_id"))
-    return entries.join(broadcast_if_small(features), "news_id").repartition(tasks, "user_id")
-
-
-def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One row per user and ``bucket`` whose mean ``weight`` is above 0."""
-    reads = _articles_read(histories, vectors.select("news_id", "terms", "weights"))
-    counted = reads.withColumn("reads", F.count("*").over(Window.partitionBy("user_id")))
-    cells = counted.select("user_id", "reads", "weights", F.posexplode("terms").alias("place", "bucket"))
+    tasks = task_count(histories.sparkSession, histories.agg(F.sum(F.size("history"))).first()[0] or 0, READS_PER_TASK)
+    reads = (
+        histories.repartition(tasks, "user_id")
+        .select("user_id", F.explode("history").alias("news_id"))
+        .join(broadcast_if_small(vectors.select("news_id", "terms", "weights")), "news_id")
+        .repartition(tasks, "user_id")
+        .withColumn("reads", F.count("*").over(Window.partitionBy("user_id")))
+    )
+    cells = reads.select("user_id", "reads", "weights", F.posexplode("terms").alias("place", "bucket"))
     means = cells.groupBy("user_id", "bucket").agg(F.expr("sum(weights[place] / reads) AS weight"))
     return means.where(F.col("weight") > 0)
 
 
 def entity_profiles(histories: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per user: the number of known articles read, their ``entities`` and their mean ``vector``."""
-    reads = _articles_read(histories, features.select("news_id", "entities", "vector"))
-    gathered = reads.groupBy("user_id").agg(
-        F.count("*").cast("int").alias("history_count"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("entities")))).alias("entities"),
-        F.collect_list("vector").alias("vector"),
-    )
-    (dim,) = features.select(F.size("vector")).first() or (0,)
-    return gathered.withColumn("vector", mean_vector(F.col("vector"), dim))
+    """One row per user with a known article: the ``history`` of these, their ``entities`` and mean ``vector``."""
+    articles = features.select("news_id", "entities", "vector")
+    fields = "history array<string>, entities array<array<string>>, vector array<double>"
+    profiles = apply_to_blocks(histories, ["user_id"], ["history"], [articles], summarize_histories, fields)
+    return profiles.withColumn("entities", F.sort_array(F.array_distinct(F.flatten("entities"))))

@@ -1,24 +1,15 @@
-"""Scoring every request's candidates against its history with the content models.
+"""Scoring every request's candidates against its history with the content models."""
 
-Requests are dealt to blocks of bounded size. A block receives the features of each article it mentions
-once, however many of its requests do, so a hot article neither skews the join nor is shuffled again and
-again. Profiles exist only inside the task that scores the block.
-"""
-
-import math
 from collections.abc import Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import hash_part, round_score
+from newsloom.functions.common import round_score
 from newsloom.functions.entities import knowledge_score
-from newsloom.operators.kernels.candidates import entity_cosine, entity_overlap, measure_candidates, text_cosine
-from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes, task_count
-
-MENTIONS_PER_BLOCK = 250_000
+from newsloom.operators.blocks import apply_to_blocks
+from newsloom.operators.kernels.requests import entity_cosine, entity_overlap, measure_candidates, text_cosine
 
 # What each score is made of: the feature columns it reads and the measures taken on them.
 _INGREDIENTS = {
@@ -28,32 +19,6 @@ _INGREDIENTS = {
 }
 
 
-def _mention_count(requests: DataFrame) -> int:
-    return requests.agg(F.sum(F.size("history") + F.size("candidates") + 1)).first()[0] or 0
-
-
-def _deal_to_blocks(
-    requests: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The requests and the features they need, both partitioned by their ``block``."""
-    measuring = (partial(size_in_bytes, table) for table in tables)
-    mentions, *sizes = in_parallel(requests.sparkSession, partial(_mention_count, requests), *measuring)
-    tasks = task_count(requests.sparkSession, mentions, MENTIONS_PER_BLOCK)
-    blocks = max(tasks, math.ceil(mentions / MENTIONS_PER_BLOCK))
-
-    def in_blocks(*columns: str) -> DataFrame:
-        numbered = requests.select(hash_part(blocks, *keys).alias("block"), *columns)
-        return numbered.repartitionById(tasks, "block")
-
-    mentioned = F.explode(F.concat("history", "candidates")).alias("news_id")
-    needed = in_blocks("history", "candidates").select("block", mentioned).distinct()
-    for table, size in zip(tables, sizes):
-        needed = needed.join(broadcast_if_small(table, size), "news_id")
-    if not all(map(fits_broadcast, sizes)):
-        needed = needed.repartitionById(tasks, "block")
-    return in_blocks(*keys, "history", "candidates"), needed
-
-
 def score_candidates(
     requests: DataFrame,
     features: Sequence[DataFrame],
@@ -62,27 +27,22 @@ def score_candidates(
 ) -> DataFrame:
     """One row per request (``keys``) and candidate, with its place ``pos``, its ``news_id`` and its scores.
 
-    ``components`` chooses among "tfidf", "entity" and "knowledge", and ``features`` are the tables of
-    articles that they need. Scores are null for an unknown candidate and for a request without a known
-    article in its history. The inputs are read more than once, so they should be materialised.
+    ``components`` chooses among "tfidf", "entity" and "knowledge", and ``features`` are the materialised
+    tables of articles that they need. Scores are null for an unknown candidate and for a request without
+    a known article in its history. Profiles exist only inside the task that scores with them.
     """
     columns = {"news_id", *(column for name in components for column in _INGREDIENTS[name][0])}
     measures = list(dict.fromkeys(measure for name in components for measure in _INGREDIENTS[name][1]))
     tables = [table.select(*(name for name in table.columns if name in columns)) for table in features]
-    asked, needed = _deal_to_blocks(requests, tables, keys)
 
-    def score_block(block_requests: pa.Table, block_articles: pa.Table) -> pa.Table:
+    def measure_block(block_requests: pa.Table, block_articles: pa.Table) -> pa.Table:
         return measure_candidates(block_requests, block_articles, list(keys), measures)
 
-    fields = [requests.select(*keys).schema.toDDL(), "pos int", "news_id string"]
-    fields += [f"{measure.__name__} double" for measure in measures]
-    blocks = asked.groupBy("block").cogroup(needed.groupBy("block"))
-    measured = blocks.applyInArrow(score_block, ", ".join(fields))
-
+    fields = ", ".join(["pos int", "news_id string", *(f"{measure.__name__} double" for measure in measures)])
+    measured = apply_to_blocks(requests, keys, ["history", "candidates"], tables, measure_block, fields)
     scores = {
         "tfidf": F.col("text_cosine"),
         "entity": F.col("entity_cosine"),
         "knowledge": knowledge_score(F.col("entity_cosine"), F.col("entity_overlap")),
     }
-    rounded = (round_score(scores[name]).alias(name) for name in components)
-    return measured.select(*keys, "pos", "news_id", *rounded)
+    return measured.select(*keys, "pos", "news_id", *(round_score(scores[name]).alias(name) for name in components))

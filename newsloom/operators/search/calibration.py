@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.kernels.matches import Scorer
-from newsloom.operators.search.tiles import scan_items
+from newsloom.operators.search.tiles import scan_items, single_hits
 
 SAMPLE_QUERIES = 1000
 TARGET_RECALL = 0.97
@@ -23,7 +23,7 @@ def depth_for_recall(
     """
     sample = queries.where(F.isnotnull("query_id")).orderBy(F.xxhash64("query_id")).limit(SAMPLE_QUERIES).toArrow()
     asking = queries.sparkSession.createDataFrame(sample, queries.schema)
-    hits = scan_items(sample, items, scorer).where(F.col("score") < 1).select("query_id", "item_id")
+    hits = single_hits(scan_items(sample, items, scorer)).where(F.col("score") < 1).select("query_id", "item_id")
     asked = hits.join(F.broadcast(asking.select("query_id", F.struct("*").alias("query"))), "query_id")
     pairs = items.select("item_id", F.struct("*").alias("item")).join(F.broadcast(asked), "item_id")
     depths = sorted(depth for (depth,) in pairs.select(depth_of(F.col("query"), F.col("item"))).collect())

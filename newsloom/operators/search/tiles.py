@@ -1,8 +1,8 @@
 """Scoring queries against items, piece by piece.
 
 A query has a ``query_id``, the number ``k`` of hits it wants and the ``floor`` they must reach; an item
-has an ``item_id``. Both carry the columns that the scorer reads, and one row may play both parts. A hit
-is a row of ``HIT_SCHEMA``.
+has an ``item_id``. Both carry the columns that the scorer reads, and one row may play both parts. Hits
+travel as rows of ``HIT_SCHEMA``: a query with a list of items, best first, and their scores.
 """
 
 import sys
@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import SCORE_DECIMALS, hash_part
+from newsloom.functions.common import SCORE_DECIMALS, bind, hash_part
 from newsloom.operators.kernels.matches import Scorer, best_matches
-from newsloom.operators.ordering import rank_by_score
 from newsloom.runtime import broadcast_if_small, materialize, use_all_cores
 
-HIT_SCHEMA = "query_id string, item_id string, k int, score double, rank int"
+HIT_SCHEMA = "query_id string, k int, item_ids array<string>, scores array<double>"
 NO_FLOOR = -sys.float_info.max
 NO_LIMIT = 2**31 - 1
 
@@ -30,6 +29,8 @@ TILE_ROWS = 4096
 # Keys with few rows share a cell, so that a cell is worth the fixed cost of scoring it.
 ROWS_PER_SHARED_CELL = 256
 
+_MERGE_SHARES = 1024
+
 
 def as_queries(rows: DataFrame, k: int, floor: float = NO_FLOOR) -> DataFrame:
     """Let every query ask for its ``k`` best hits that reach ``floor``."""
@@ -108,21 +109,36 @@ def scan_items(few_queries: pa.Table, items: DataFrame, scorer: Scorer) -> DataF
         for batch in batches:
             yield from best_matches(few_queries, pa.table(batch), scorer, SCORE_DECIMALS)
 
-    return best_hits(items.mapInArrow(score_batches, HIT_SCHEMA))
+    # Every batch of items gives each query a list, so the lists are merged in two levels.
+    hits = items.mapInArrow(score_batches, HIT_SCHEMA).withColumn("share", hash_part(_MERGE_SHARES, "item_ids"))
+    return best_hits(best_hits(hits, "share"))
+
+
+def best_hits(hits: DataFrame, *apart: str) -> DataFrame:
+    """One list per query (and value of ``apart``), of its ``k`` best distinct hits with ties by smaller id."""
+    costs = F.transform("scores", lambda score: -score)
+    found = F.flatten(F.collect_list(F.arrays_zip(costs.alias("cost"), F.col("item_ids").alias("item_id"))))
+    merged = hits.groupBy("query_id", "k", *apart).agg(F.sort_array(found).alias("found"))
+    kept = merged.withColumn("item_ids", F.slice(F.array_distinct("found.item_id"), 1, F.col("k")))
+
+    def scores(all_ids: Column) -> Column:
+        return F.transform("item_ids", lambda one: -F.col("found")[F.array_position(all_ids, one) - 1]["cost"])
+
+    return kept.withColumn("scores", bind(F.col("found.item_id"), scores)).drop("found")
 
 
-def best_hits(hits: DataFrame) -> DataFrame:
-    """Each query's ``k`` best distinct hits, ranked anew with ties by smaller id."""
-    distinct = hits.repartition("query_id").groupBy("query_id", "item_id", "k").agg(F.max("score").alias("score"))
-    return rank_by_score(distinct, ["query_id"], F.col("k"), ties="item_id")
+def single_hits(hits: DataFrame) -> DataFrame:
+    """Lists of hits as rows of ``query_id``, ``rank``, ``item_id`` and ``score``."""
+    listed = hits.select("query_id", "scores", F.posexplode("item_ids"))
+    return listed.selectExpr("query_id", "pos + 1 AS rank", "col AS item_id", "scores[pos] AS score")
 
 
 def as_recommendations(hits: DataFrame) -> DataFrame:
-    """Ranked hits of users among articles, under the column names of a recommendation list."""
-    return hits.selectExpr("query_id AS user_id", "rank", "item_id AS news_id", "score")
+    """The best hits of users among articles, under the column names of a recommendation list."""
+    return single_hits(hits).toDF("user_id", "rank", "news_id", "score")
 
 
 def raise_floors(rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Raise the floor of each query with a full list of ranked ``hits`` to the last score on it."""
-    reached = hits.where(F.col("rank") == F.col("k")).select("query_id", F.col("score").alias("reached"))
+    """Raise the floor of each query whose one list of ``hits`` is full to the last score on it."""
+    reached = hits.select("query_id", F.get("scores", F.col("k") - 1).alias("reached"))
     return rows.join(reached, "query_id", "left").withColumn("floor", F.greatest("floor", "reached")).drop("reached")

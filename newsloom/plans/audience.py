@@ -59,7 +59,9 @@ def user_text_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean entity vector and the entities of the articles they read."""
     means = profiles.entity_profiles(*steps.histories_with(Dataset(spark, data_dir), steps.entity_features))
-    return means.withColumn("vector", round_vector("vector"))
+    return means.select(
+        "user_id", F.size("history").alias("history_count"), "entities", round_vector("vector").alias("vector")
+    )
 
 
 def reading_history_view(spark: SparkSession, data_dir: str) -> DataFrame:

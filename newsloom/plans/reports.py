@@ -22,9 +22,9 @@ logger = logging.getLogger(__name__)
 MIN_USERS = 10
 
 
-def _report_served(ranked: DataFrame, requests: DataFrame, models: Sequence[str], path: str) -> DataFrame:
+def _report_served(lists: DataFrame, requests: DataFrame, models: Sequence[str], path: str) -> DataFrame:
     """Report each model on the eligible users it serves, and name those that serve too few."""
-    judged = evaluation.judge_models(ranked, eligible_requests(requests), models)
+    judged = evaluation.judge_models(lists, eligible_requests(requests), models)
     report = save_report(evaluation.summarize_served(judged).where(F.col("users") >= MIN_USERS), path)
     reported = {row.model for row in report.select("model").collect()}
     for model in models:
@@ -37,20 +37,20 @@ def content_evaluation_report(spark: SparkSession, data_dir: str, output_dir: st
     """Report the three content recommenders on the users they can serve."""
     requests, scores = steps.content_scores(Dataset(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/reports/content_models"
-    return _report_served(blending.rank_models(scores, CONTENT_MODELS), requests, list(CONTENT_MODELS), path)
+    return _report_served(blending.model_lists(scores, CONTENT_MODELS), requests, list(CONTENT_MODELS), path)
 
 
 def all_models_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report all five recommenders, the factor model alone included, on the users they can serve."""
     hybrid = steps.hybrid_scores(Dataset(spark, data_dir))
-    factors_alone = offered_among_best(hybrid.factors, hybrid.requests).withColumn("model", F.lit("ALS"))
-    ranked = (
-        blending.rank_models(hybrid.content, CONTENT_MODELS)
-        .unionByName(blending.rank_blends(hybrid.components, {"Hybrid": blending.DEFAULT_WEIGHTS}))
-        .unionByName(factors_alone.drop("global_rank"))
+    offered = offered_among_best(hybrid.factors, hybrid.requests).withColumnsRenamed({"rank": "pos", "score": "als"})
+    lists = (
+        blending.model_lists(hybrid.content, CONTENT_MODELS)
+        .unionByName(blending.blend_lists(hybrid.components, {"Hybrid": blending.DEFAULT_WEIGHTS}))
+        .unionByName(blending.model_lists(offered, {"ALS": "als"}))
     )
     path = f"{output_folder(spark, output_dir)}/reports/all_models"
-    return _report_served(ranked, hybrid.requests, [*CONTENT_MODELS, "Hybrid", "ALS"], path)
+    return _report_served(lists, hybrid.requests, [*CONTENT_MODELS, "Hybrid", "ALS"], path)
 
 
 def dev_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,10 +62,10 @@ def dev_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: steps.content_models(data, steps.extended_catalogue(data)),
     )
     scores, blend = materialize_columns(models.score(requests)), {"Content-Blend": blending.DEFAULT_WEIGHTS}
-    ranked = blending.rank_models(scores, CONTENT_MODELS).unionByName(
-        blending.rank_blends(blending.rescale_components(scores), blend)
+    lists = blending.model_lists(scores, CONTENT_MODELS).unionByName(
+        blending.blend_lists(blending.rescale_components(scores), blend)
     )
-    report = evaluation.summarize(evaluation.judge_models(ranked, requests, [*CONTENT_MODELS, *blend]), ["model"])
+    report = evaluation.summarize(evaluation.judge_models(lists, requests, [*CONTENT_MODELS, *blend]), ["model"])
     return save_report(report, f"{output_folder(spark, output_dir)}/reports/dev_holdout")
 
 
@@ -76,7 +76,7 @@ def metrics_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: steps.content_scores(data), lambda: steps.article_lookup(data)
     )
     banded = evaluation.with_history_band(requests, known)
-    judged = evaluation.judge_models(blending.rank_models(scores, CONTENT_MODELS), banded, CONTENT_MODELS)
+    judged = evaluation.judge_models(blending.model_lists(scores, CONTENT_MODELS), banded, CONTENT_MODELS)
     return evaluation.summarize(judged, ["model", "band"], ["ndcg_10", "mrr"])
 
 
@@ -114,6 +114,6 @@ def content_coverage_report(spark: SparkSession, data_dir: str, output_dir: str
     """Report how much of the catalogue each content recommender reaches, and how free of repeats its lists are."""
     data = Dataset(spark, data_dir)
     _, scores = steps.content_scores(data)
-    lists = materialize(evaluation.gather_lists(blending.rank_models(scores, CONTENT_MODELS)))
+    lists = materialize(blending.model_lists(scores, CONTENT_MODELS))
     report = evaluation.coverage_and_repeats(lists, data.table("news"), "model")
     return save_report(report, f"{output_folder(spark, output_dir)}/reports/content_coverage")

@@ -42,7 +42,7 @@ def _weight_settings(data: Dataset) -> dict[str, Weights]:
 
 
 def _judge_settings(components: DataFrame, requests: DataFrame, settings: Mapping[str, Weights]) -> DataFrame:
-    judged = evaluation.judge_models(blending.rank_blends(components, settings), requests, settings)
+    judged = evaluation.judge_models(blending.blend_lists(components, settings), requests, settings)
     return judged.drop("served").withColumnRenamed("model", "config_name")
 
 
@@ -71,12 +71,12 @@ def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(buckets: int) -> tuple[DataFrame, DataFrame]:
         _, vectors = hashed_text.fit_text_model(data.articles(), stop_words, buckets)
-        ranked = blending.rank_models(score_candidates(requests, [vectors], ["tfidf"]), {str(buckets): "tfidf"})
-        return hashed_text.bucket_usage(vectors, buckets), ranked
+        lists = blending.model_lists(score_candidates(requests, [vectors], ["tfidf"]), {str(buckets): "tfidf"})
+        return hashed_text.bucket_usage(vectors, buckets), lists
 
     trials = in_parallel(spark, *(partial(trial, buckets) for buckets in BUCKET_COUNTS))
-    usage, ranked = (reduce(DataFrame.unionByName, parts) for parts in zip(*trials))
-    quality = evaluation.summarize(evaluation.judge_models(ranked, requests, map(str, BUCKET_COUNTS)), ["model"])
+    usage, lists = (reduce(DataFrame.unionByName, parts) for parts in zip(*trials))
+    quality = evaluation.summarize(evaluation.judge_models(lists, requests, map(str, BUCKET_COUNTS)), ["model"])
     return usage.join(quality.select(F.col("model").cast("int").alias("buckets"), "ndcg_10", "mrr"), "buckets", "left")
 
 

@@ -107,10 +107,11 @@ def test_highest_products_are_exact_for_any_list_length(spark, small_pieces):
     generator = np.random.default_rng(3)
     items, queries = _dense() * generator.random((COUNT, 1)) ** 3, _dense(seed=4)
     wanted = generator.choice([1, 5, 40, 1000], COUNT).astype(np.int32)
-    hits = products.highest_products(
+    lists = products.highest_products(
         _dense_table(spark, queries, k=wanted).withColumnRenamed("news_id", "query_id"),
         _dense_table(spark, items).withColumnRenamed("news_id", "item_id"),
-    ).toPandas()
+    )
+    hits = tiles.single_hits(lists).toPandas()
     scores = queries @ items.T
     assert hits.query_id.nunique() == COUNT
     for query_id, found in hits.sort_values("rank").groupby("query_id"):

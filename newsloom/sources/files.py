@@ -13,6 +13,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme and authority of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._path)
@@ -35,6 +39,11 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        """Create this folder and those above it."""
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"Could not create {self._path.toString()}.")
+
     def create_text(self, text: str) -> None:
         """Create a small file, which appears under its name only once it is complete."""
         draft = self._path.suffix(".draft")

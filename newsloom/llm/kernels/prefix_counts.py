@@ -24,6 +24,7 @@ from newsloom.llm.kernels.vocabulary import NO_MERGE, Vocabulary
 _LONGEST_IN_STEP = 256
 # No word is split differently because of a character that stands further on than this, added tokens aside.
 _LOOK_AHEAD = 4
+_STRIDE = 16
 
 
 def _first_merges(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -91,7 +92,8 @@ class _ChunkCounter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._context = vocabulary.longest_added_token + _LOOK_AHEAD
+        # An added token that the start of the context cuts in two must not touch one that its end completes.
+        self._context = 2 * vocabulary.longest_added_token + _LOOK_AHEAD
         self._symbols = functools.lru_cache(2**14)(vocabulary.symbols)
         self._grown = functools.lru_cache(2**17)(functools.partial(self._grow, vocabulary))
 
@@ -107,7 +109,7 @@ class _ChunkCounter:
         start, earlier = 0, []
         for end, character in enumerate(chunk):
             # A combining mark can reach back to its base over any number of other marks.
-            if end - start >= 2 * self._context and not unicodedata.combining(character):
+            if end - start >= self._context + _STRIDE and not unicodedata.combining(character):
                 start = end - self._context
                 earlier = self._symbols(chunk[start:end])
             symbols = self._symbols(chunk[start : end + 1])

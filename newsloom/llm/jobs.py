@@ -1,5 +1,6 @@
 """Each operator applied to a data folder with ``documents.parquet`` or ``embeddings.parquet``, as a report per row."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from newsloom.llm.sharding import shuffle_into_shards
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.llm.spotsigs import similar_document_groups
 from newsloom.llm.token_store import write_token_store
-from newsloom.runtime import output_folder, use_all_cores
+from newsloom.runtime import shared_folder, use_all_cores
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -58,9 +59,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def store_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents to a token store, and report each one's place, length and checksum as read back."""
+    """Write all documents to a token store, and report each one's place, length and checksum as read back.
+
+    Without ``output_dir``, the store is a trial that stays in the shared scratch folder.
+    """
     vocabulary = bpe.load_vocabulary(BYTE_TOKENIZER, tokenizer_dir)
-    folder = f"{output_folder(spark, output_dir)}/tokens"
+    folder = f"{output_dir}/tokens" if output_dir else f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     stored = write_token_store(documents(spark, data_dir), folder, vocabulary, end_id=0).read()
     return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
 

@@ -31,7 +31,7 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
 
 def predictions(dictionaries: Mapping[str, bytes], level: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """For texts without nulls, the language that compresses each best, and the share it saves against the next."""
-    compressors = {language: _compressor(_PADDING + content + b" ", level) for language, content in dictionaries.items()}
+    compressors = {name: _compressor(_PADDING + content + b" ", level) for name, content in dictionaries.items()}
 
     def predict(text: str) -> tuple[str, float]:
         if not compressors or not any(map(str.isalpha, text)):

@@ -22,6 +22,7 @@ from newsloom.llm.skew import hash_range, range_bits
 from newsloom.runtime import broadcast_if_small, collect_settings, materialize
 
 MAX_SOURCES = 20_000
+_PLAN = "number int, source struct<name string>, source_size long, target double, goal long, quota long, stride long"
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,11 @@ def _source_plans(spark: SparkSession, sizes: Mapping[str | None, int], recipe:
                 "stride": _stride(quota, f"{recipe.seed} {source}"),
             }
         )
-    fields = "number int, source struct<name string>, source_size long, target double, goal long, quota long, stride long"
     quotas = [plan["quota"] for plan in plans]
     dealt = deal_counts(spark, quotas, even_sizes(sum(quotas), recipe.shards), recipe.seed)
     ends = dealt.select(F.posexplode(F.zip_with("before", "counts", lambda a, b: a + b)).alias("number", "end"))
     by_source = ends.groupBy("number").agg(F.sort_array(F.collect_list("end")).alias("shard_ends"))
-    plan = F.get(constant(plans, f"array<struct<{fields}>>"), "number")
+    plan = F.get(constant(plans, f"array<struct<{_PLAN}>>"), "number")
     return by_source.select(plan.alias("plan"), "shard_ends").select("plan.*", "shard_ends").drop("number")
 
 

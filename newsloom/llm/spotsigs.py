@@ -127,8 +127,10 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     members = join_back(members, parties, "party").withColumn("standing", F.struct("smallness", "root"))
     members = materialize_columns(members.select("cell", "node", "length", "standing"))
     outside = with_group_minimum(members, "cell", "standing", "largest", "node").where("standing > largest")
-    open_pairs = outside.join(members.toDF("cell", "other", "other_length", "other_standing"), "cell").where(
-        (F.col("standing") > F.col("other_standing")) & _lengths_allow(F.col("length"), F.col("other_length"), threshold)
+    open_pairs = (
+        outside.join(members.toDF("cell", "other", "other_length", "other_standing"), "cell")
+        .where("standing > other_standing")
+        .where(_lengths_allow(F.col("length"), F.col("other_length"), threshold))
     )
     return quick.unionByName(_verified(open_pairs.select("node", "other"), sets, threshold))
 

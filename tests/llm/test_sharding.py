@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.llm import jobs, sharding
-from newsloom.llm.hypergeometric import deal_counts, even_sizes, hypergeometric
+from newsloom.llm.hypergeometric import deal_counts, hypergeometric
 from newsloom.llm.sharding import shuffle_into_shards
 from tests.llm.corpus import ODD_ROWS, unordered
 
@@ -45,7 +45,7 @@ def test_the_matrix_has_exactly_the_given_sums(spark):
 def test_shards_are_exact_and_the_order_is_uniform_from_uneven_partitions(spark):
     rows = spark.range(3000, numPartitions=1).union(spark.range(3000, 6001, numPartitions=9))
     found = shuffle_into_shards(rows, 7, seed=3).orderBy("shard", "slot").collect()
-    assert [row[1:] for row in found] == [(s, slot) for s, size in enumerate(even_sizes(6001, 7)) for slot in range(size)]
+    assert [row[1:] for row in found] == [(shard, slot) for shard in range(7) for slot in range(857 + (shard < 2))]
     order = np.array([row.id for row in found])
     assert sorted(order) == list(range(6001))
     grid = np.histogram2d(order, np.arange(6001), bins=14)[0]

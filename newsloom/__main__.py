@@ -4,9 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
+from typing import Any
 
 from newsloom.jobs import JOBS
-from newsloom.session import session_builder
+from newsloom.operators.blending import COMPONENTS, Weights
+from newsloom.operators.factors import FactorSettings
+from newsloom.plans.settings import Settings
+from newsloom.runtime import OUTPUT_SETTING
+from newsloom.session import default_settings, session_builder
 from newsloom.sources.outputs import Table
 
 
@@ -22,20 +28,55 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables or text files")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="the folder for tables, models and reports")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+
+    choices = parser.add_argument_group("choices, for the jobs that they concern", argument_default=argparse.SUPPRESS)
+    choices.add_argument("--k", type=int, help="the length of each list")
+    choices.add_argument("--cutoffs", type=int, nargs="+", metavar="K", help="the cutoffs of the ranking metrics")
+    choices.add_argument("--weights", type=float, nargs=4, metavar=COMPONENTS, help="the blend, scaled to a sum of 1")
+    choices.add_argument("--buckets", type=int, help="the hash buckets of the text model")
+    choices.add_argument("--train-share", type=float, help="the share of interactions that the factor model sees")
+    choices.add_argument("--rank", type=int, help="the factors per user and article")
+    choices.add_argument("--iterations", type=int, help="the sweeps of the factor model")
+    choices.add_argument("--reg", type=float, help="the regularisation of the factor model")
+    choices.add_argument("--seed", type=int, help="the seed of the split and of the starting factors")
+    choices.add_argument("--models", nargs="+", metavar="MODEL", help="the recommenders to answer with")
+    choices.add_argument("--tunings", nargs="+", metavar="TUNING", help="the saved weights to serve with")
     return parser
 
 
+def _job_options(given: dict[str, Any]) -> dict[str, Any]:
+    """The keyword arguments that the choices on the command line stand for."""
+
+    def chosen(kind: type) -> dict[str, Any]:
+        return {field.name: given[field.name] for field in fields(kind) if field.name in given}
+
+    options = {name: given[name] for name in ("models", "tunings") if name in given}
+    general, factors = chosen(Settings), chosen(FactorSettings)
+    if "weights" in general:
+        general["weights"] = Weights(*general["weights"]).normalized()
+    if general or factors:
+        options["settings"] = Settings(**general, factors=FactorSettings(**factors))
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run the job, store its result and print the first rows."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    job, options = JOBS[arguments.job], _job_options(vars(arguments))
+    accepted = inspect.signature(job).parameters
+    if unusable := options.keys() - accepted.keys():
+        parser.error(f"{arguments.job} takes no {' or '.join(sorted(unusable))}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output_dir
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
 
     spark = session_builder(f"newsloom {arguments.job}").getOrCreate()
-    job = JOBS[arguments.job]
-    options = {"output_dir": arguments.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     results = Table(spark, f"{arguments.output_dir}/results/{arguments.job}")
-    results.replace(job(spark, arguments.data_dir, **options)).show(arguments.show)
+    # A job that stores nothing else may still have bad input lines to set aside.
+    with default_settings(spark, {OUTPUT_SETTING: arguments.output_dir}):
+        results.replace(job(spark, arguments.data_dir, **options)).show(arguments.show)
     print(f"Result stored in {results.current()}")
 
 

@@ -14,6 +14,7 @@ from newsloom.plans import (
     rankers,
     recommendations,
     reports,
+    saved_models,
     similarity,
     tuning,
 )
@@ -21,6 +22,7 @@ from newsloom.streaming import jobs as streaming
 
 _MODULES = (
     lifecycle,
+    saved_models,
     ingestion,
     features,
     audience,

@@ -7,23 +7,45 @@ again.
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part
-from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, size_in_bytes, task_count
+from newsloom.runtime import broadcast_if_small, fits_broadcast, rows_and_bytes, task_count
 
 MENTIONS_PER_BLOCK = 250_000
+FEATURE_BYTES_PER_BLOCK = 64 * 2**20
+
+
+class Features(NamedTuple):
+    """A materialised table of article features, with its number of rows and its bytes."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Features":
+        """Measure a table, in one pass."""
+        return cls(table, *rows_and_bytes(table))
+
+
+def block_mentions(features: Sequence[Features]) -> int:
+    """How many mentions a block may hold, so that its articles fit a task even if none is mentioned twice."""
+    if sum(one.size for one in features) <= FEATURE_BYTES_PER_BLOCK:
+        return MENTIONS_PER_BLOCK
+    article_bytes = sum(one.size / max(one.rows, 1) for one in features)
+    return min(math.ceil(FEATURE_BYTES_PER_BLOCK / article_bytes), MENTIONS_PER_BLOCK)
 
 
 def apply_to_blocks(
     requests: DataFrame,
     keys: Sequence[str],
     lists: Sequence[str],
-    features: Sequence[DataFrame],
+    features: Sequence[Features],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     result_fields: str,
 ) -> DataFrame:
@@ -33,21 +55,17 @@ def apply_to_blocks(
     table in ``features`` has it. All inputs are read more than once, so they should be materialised.
     """
     spark, mentioned = requests.sparkSession, F.concat(*lists)
-    mentions, *sizes = in_parallel(
-        spark,
-        lambda: requests.agg(F.sum(F.size(mentioned) + 1)).first()[0] or 0,
-        *(partial(size_in_bytes, table) for table in features),
-    )
-    tasks = task_count(spark, mentions, MENTIONS_PER_BLOCK)
-    blocks = max(tasks, math.ceil(mentions / MENTIONS_PER_BLOCK))
+    mentions, per_block = requests.agg(F.sum(F.size(mentioned) + 1)).first()[0] or 0, block_mentions(features)
+    tasks = task_count(spark, mentions, per_block)
+    blocks = max(tasks, math.ceil(mentions / per_block))
 
     def in_blocks(*columns: str) -> DataFrame:
         return requests.select(hash_part(blocks, *keys).alias("block"), *columns).repartitionById(tasks, "block")
 
     articles = in_blocks(*lists).select("block", F.explode(mentioned).alias("news_id")).distinct()
-    for table, size in zip(features, sizes):
+    for table, _, size in features:
         articles = articles.join(broadcast_if_small(table, size), "news_id")
-    if not all(map(fits_broadcast, sizes)):
+    if not all(fits_broadcast(one.size) for one in features):
         articles = articles.repartitionById(tasks, "block")
 
     both = in_blocks(*keys, *lists).groupBy("block").cogroup(articles.groupBy("block"))

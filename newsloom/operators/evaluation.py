@@ -46,10 +46,13 @@ def judge_models(
     return _with_metrics(matched, cutoffs)
 
 
-def summarize(
-    judged: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS, spread: bool = False
-) -> DataFrame:
+def _metrics_of(judged: DataFrame) -> list[str]:
+    return [name for name in judged.columns if name.startswith(("ndcg_", "mrr", "precision_", "recall_"))]
+
+
+def summarize(judged: DataFrame, by: Sequence[str], metrics: Sequence[str] = (), spread: bool = False) -> DataFrame:
     """Per group: the ``users``, those ``served``, each metric's mean and, with ``spread``, its deviation."""
+    metrics = metrics or _metrics_of(judged)
     served = [F.count_if("served").alias("served")] if "served" in judged.columns else []
     means = [F.avg(name).alias(name) for name in metrics]
     deviations = [F.stddev_pop(name).alias(f"{name}_std") for name in metrics if spread]
@@ -58,10 +61,21 @@ def summarize(
 
 def summarize_served(judged: DataFrame) -> DataFrame:
     """Per model: the ``eligible`` users, the ``users`` it serves, and each metric's mean over the latter."""
-    means = (F.avg(F.when(F.col("served"), F.col(name))).alias(name) for name in METRICS)
+    means = (F.avg(F.when(F.col("served"), F.col(name))).alias(name) for name in _metrics_of(judged))
     return judged.groupBy("model").agg(F.count("*").alias("eligible"), F.count_if("served").alias("users"), *means)
 
 
+def one_row_per_cutoff(summary: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """A summary with the columns ``k`` and ``<metric>_at_k`` in place of one column per metric and cutoff."""
+    names = ("ndcg", "precision", "recall")
+
+    def at(k: int) -> Column:
+        return F.struct(F.lit(k).alias("k"), *(F.col(f"{name}_{k}").alias(f"{name}_at_k") for name in names))
+
+    rows = summary.select("*", F.inline(F.array(*map(at, sorted(set(cutoffs))))))
+    return rows.drop(*(f"{name}_{k}" for name in names for k in cutoffs))
+
+
 def summarize_cutoffs(judged: DataFrame, by: str, longest: int) -> DataFrame:
     """The mean NDCG, precision and recall of each group at every cutoff ``k`` from 1 to ``longest``."""
     # Lists with the same pattern of hits have the same metrics, and there are few patterns.

@@ -1,15 +1,15 @@
 """The collaborative factor model: fitting it, predicting with it and recommending from it."""
 
-import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import islice
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.least_squares import factor_product, random_factors, rating_cells, sweeps
+from newsloom.functions.common import round_score
+from newsloom.operators.least_squares import factor_product, sweeps
 from newsloom.operators.ordering import TOP_K, rank_by_score
 from newsloom.operators.ratings import SEED, IdMap, Ratings
 from newsloom.operators.requests import distinct_candidates
@@ -17,17 +17,6 @@ from newsloom.operators.search.products import highest_products
 from newsloom.operators.search.tiles import as_recommendations
 from newsloom.runtime import broadcast_if_small, in_parallel, materialize
 
-# MLlib holds a block of ratings in one task, and all rows of an id in one block.
-MIN_ROWS_PER_BLOCK = 200_000
-MAX_ROWS_PER_BLOCK = 2_000_000
-MAX_ROWS_PER_ID = 1_000_000
-
-# MLlib numbers ids with 32-bit integers, and each of its tasks keeps a buffer for every two blocks. With
-# that many blocks they grow instead, until the data is too large for it.
-MAX_MLLIB_IDS = 2**31 - 1
-MAX_MLLIB_BLOCKS = 1000
-MAX_MLLIB_ROWS = 20_000_000_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -38,6 +27,10 @@ class FactorSettings:
     reg: float = 0.1
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.rank, self.iterations, self.reg) <= 0:
+            raise ValueError("The number of factors, the number of sweeps and the regularisation must be positive.")
+
 
 DEFAULT_SETTINGS = FactorSettings()
 
@@ -51,122 +44,121 @@ class FactorModel:
 
     users: DataFrame
     articles: DataFrame
-    rank: int
+    settings: FactorSettings
     user_bytes: int
     article_bytes: int
 
-    def predict(self, pairs: DataFrame, user_key: str = "user_id", article_key: str = "news_id") -> DataFrame:
-        """Add the ``prediction`` for each row's user and article; null if either wasn't trained."""
+    def with_factors(self, pairs: DataFrame, user_key: str, article_key: str) -> DataFrame:
+        """Add the factors ``u`` and ``v`` of each row's user and article, and their product, the ``prediction``."""
         users = self.users.select(user_key, F.col("factors").alias("u"))
         articles = self.articles.select(article_key, F.col("factors").alias("v"))
         return (
             pairs.join(broadcast_if_small(users, self.user_bytes), user_key, "left")
             .join(broadcast_if_small(articles, self.article_bytes), article_key, "left")
-            .select(*pairs.columns, factor_product("u", "v", self.rank).alias("prediction"))
+            .withColumn("prediction", factor_product("u", "v", self.settings.rank))
         )
 
-    def recommend(self, users: DataFrame | None = None, k: Column | int = TOP_K) -> DataFrame:
-        """The ``k`` highest predictions among all articles, for all trained users or for those in ``users``.
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``prediction`` for each row's user and article; null if either wasn't trained."""
+        return self.with_factors(pairs, "user_id", "news_id").select(*pairs.columns, "prediction")
 
-        ``k`` may be an expression over the columns of ``users``.
-        """
-        chosen = self.users if users is None else self.users.join(users, "user_id")
-        queries = chosen.withColumn("k", F.lit(k)).selectExpr("user_id AS query_id", "factors AS vector", "k")
+    def best_articles(self, users: DataFrame) -> DataFrame:
+        """The hits of the trained ones of ``users``, who each name their ``k`` and perhaps ``excluded`` articles."""
+        queries = self.users.select("user_id", F.col("factors").alias("vector")).join(users.where("k > 0"), "user_id")
         items = self.articles.selectExpr("news_id AS item_id", "factors AS vector")
-        return as_recommendations(highest_products(queries.where(F.col("k") > 0), items))
+        return highest_products(queries.withColumnRenamed("user_id", "query_id"), items)
 
+    def recommend(self, users: DataFrame | None = None, k: int = TOP_K) -> DataFrame:
+        """The ``k`` highest predictions among all articles, for all trained users or for those in ``users``.
 
-def _with_stand_ins(rows: DataFrame, ids: IdMap) -> DataFrame:
-    """Deal the rows of every id that is too heavy for a block to several numbers, its own among them.
+        Ties go to the smaller article id.
+        """
+        chosen = self.users.select("user_id") if users is None else users.select("user_id").distinct()
+        return as_recommendations(self.best_articles(chosen.withColumn("k", F.lit(k))))
 
-    Ids are numbered by frequency, so the heavy ones come first, and the extra numbers can be negative.
-    """
-    index = F.col(ids.index_column)
-    shares = F.ceil(F.col("interactions") / MAX_ROWS_PER_ID).alias("shares")
-    heavy = ids.table.select(index, shares).where(F.col("shares") > 1)
-    count = heavy.count()
-    stand_in = index - F.coalesce(F.col("lot") % F.col("shares"), F.lit(0)) * count
-    sized = rows.join(broadcast_if_small(heavy, 64 * count), ids.index_column, "left")
-    return sized.withColumn(ids.index_column, stand_in).drop("shares")
-
-
-def _fit_with_mllib(rows: DataFrame, size: int, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    blocks = max(min(math.ceil(size / MIN_ROWS_PER_BLOCK), 8), math.ceil(size / MAX_ROWS_PER_BLOCK), 2)
-    blocks = min(blocks, MAX_MLLIB_BLOCKS)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        userCol="user_idx",
-        itemCol="news_idx",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        # The lineage of ten sweeps can overflow the stack of the executor that deserialises it.
-        checkpointInterval=5,
-    ).fit(rows)
-    return fitted.userFactors.toDF("user_idx", "factors"), fitted.itemFactors.toDF("news_idx", "factors")
-
-
-def _fit_numbered(ratings: Ratings, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    """User and article factors by number.
-
-    MLlib does all sweeps where it can. If an id is too heavy for one task, MLlib sees it as several
-    stand-ins with random shares of its rows, whose factors come out nearly equal, and the last sweep is
-    made on the true ids. Beyond MLlib's limits, all sweeps are made as joins and sums.
-    """
-    sides = ratings.users, ratings.articles
-    rows, size = ratings.rows.where("train"), ratings.users.interactions
-    too_large = size > MAX_MLLIB_ROWS or max(ids.size for ids in sides) > MAX_MLLIB_IDS
-    if too_large or settings.iterations == 1 or rows.isEmpty():
-        users, remaining = random_factors(ratings.users, settings.rank, settings.seed), settings.iterations
-    elif max(ids.most_interactions for ids in sides) > MAX_ROWS_PER_ID:
-        all_but_last = replace(settings, iterations=settings.iterations - 1)
-        users, remaining = _fit_with_mllib(reduce(_with_stand_ins, sides, rows), size, all_but_last)[0], 1
-    else:
-        return _fit_with_mllib(rows, size, settings)
-    states = sweeps(rating_cells(ratings), ratings, users, settings.rank, settings.reg)
-    return next(islice(states, remaining - 1, None))
+
+def _numbered_models(ratings: Ratings, settings: FactorSettings) -> Iterator[FactorModel]:
+    """The model after each sweep, which knows users and articles only by their numbers."""
+    sizes = [(4 * settings.rank + 96) * ids.size + ids.id_bytes for ids in (ratings.users, ratings.articles)]
+    states = islice(sweeps(ratings, settings.rank, settings.reg, settings.seed), settings.iterations)
+    return (FactorModel(*state, settings, *sizes) for state in states)
 
 
 def fit_factors(ratings: Ratings, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Minimise (rating - u.v)^2 + reg * (|u|^2 + |v|^2) over the training rows, one side at a time."""
+    """Minimise (rating - u.v)^2 + reg * (|u|^2 + |v|^2) over the training rows, one side at a time.
+
+    The method is the same at every size, and the result doesn't depend on how the ratings are partitioned.
+    """
 
     def with_ids(factors: DataFrame, ids: IdMap) -> DataFrame:
         return materialize(ids.for_join().join(factors, ids.index_column))
 
-    sides = ratings.users, ratings.articles
-    naming = (partial(with_ids, *side) for side in zip(_fit_numbered(ratings, settings), sides))
-    sizes = ((4 * settings.rank + 96) * ids.size + ids.id_bytes for ids in sides)
-    return FactorModel(*in_parallel(ratings.rows.sparkSession, *naming), settings.rank, *sizes)
+    *_, model = _numbered_models(ratings, settings)
+    naming = partial(with_ids, model.users, ratings.users), partial(with_ids, model.articles, ratings.articles)
+    users, articles = in_parallel(ratings.cells.sparkSession, *naming)
+    return replace(model, users=users, articles=articles)
 
 
 def with_train_rows(factors: DataFrame, ratings: Ratings, ids: IdMap) -> DataFrame:
     """One side's factors under their original ids, with the number of training rows behind each."""
-    counts = ratings.rows.where("train").groupBy(ids.index_column).agg(F.count("*").alias("train_rows"))
+    counts = ratings.cells.where("train").groupBy(ids.index_column).agg(F.sum("n").alias("train_rows"))
     return factors.join(counts, ids.index_column).select(ids.id_column, "train_rows", "factors")
 
 
+def _rows(cells: Column | bool) -> Column:
+    return F.coalesce(F.sum(F.when(F.lit(cells), F.col("n"))), F.lit(0))
+
+
+def _mean(total: Column, cells: Column) -> Column:
+    """The mean over the rows of some cells, from a ``total`` for each cell."""
+    return F.try_divide(F.sum(F.when(cells, total)), _rows(cells))
+
+
+def _error(power: int) -> Column:
+    """A cell's sum of absolute errors to this power."""
+    clicks, prediction = F.col("clicks"), F.col("prediction")
+    return clicks * F.abs(1 - prediction) ** power + (F.col("n") - clicks) * F.abs(prediction) ** power
+
+
+def _is_scored() -> Column:
+    return ~F.col("train") & F.isnotnull("prediction")
+
+
 def prediction_errors(model: FactorModel, ratings: Ratings) -> DataFrame:
     """One row on the ratings a model was fitted to: the sizes of the split and the errors on both parts.
 
     Test rows whose user or article wasn't trained are not scored.
     """
-    train, error = F.col("train"), F.col("rating") - F.col("prediction")
-    test_error = F.when(~train, error)
-    return model.predict(ratings.rows, "user_idx", "news_idx").agg(
-        F.count("*").alias("interactions"),
-        F.count_if(train).alias("train_rows"),
-        F.count_if(~train).alias("test_rows"),
-        F.count(test_error).alias("scored_rows"),
-        F.sqrt(F.avg(F.when(train, error * error))).alias("train_rmse"),
-        F.sqrt(F.avg(test_error * test_error)).alias("rmse"),
-        F.avg(test_error * test_error).alias("mse"),
-        F.avg(F.abs(test_error)).alias("mae"),
-        F.sqrt(F.avg(F.when(test_error.isNotNull(), F.pow("rating", 2)))).alias("zero_rmse"),
+    train, scored = F.col("train"), _is_scored()
+    return model.with_factors(ratings.cells, "user_idx", "news_idx").agg(
+        _rows(True).alias("interactions"),
+        _rows(train).alias("train_rows"),
+        _rows(~train).alias("test_rows"),
+        _rows(scored).alias("scored_rows"),
+        F.sqrt(_mean(_error(2), train)).alias("train_rmse"),
+        F.sqrt(_mean(_error(2), scored)).alias("rmse"),
+        _mean(_error(2), scored).alias("mse"),
+        _mean(_error(1), scored).alias("mae"),
+        F.sqrt(_mean(F.col("clicks"), scored)).alias("zero_rmse"),
     )
 
 
+def convergence_trace(ratings: Ratings, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """After each sweep of :func:`fit_factors` (``round_no``): the mean objective and the error on both splits."""
+    train = F.col("train")
+    penalty = F.col("n") * settings.reg * sum(factor_product(side, side, settings.rank) for side in "uv")
+    losses = (
+        model.with_factors(ratings.cells, "user_idx", "news_idx").agg(
+            F.lit(number).alias("round_no"),
+            _mean(_error(2) + penalty, train).alias("objective"),
+            F.sqrt(_mean(_error(2), train)).alias("train_rmse"),
+            F.sqrt(_mean(_error(2), _is_scored())).alias("test_rmse"),
+        )
+        for number, model in enumerate(_numbered_models(ratings, settings), 1)
+    )
+    return reduce(DataFrame.unionByName, map(materialize, losses))
+
+
 def offered_among_best(model: FactorModel, requests: DataFrame, k: int = TOP_K) -> DataFrame:
     """Those of each user's ``k`` best articles that are among their candidates, ranked anew."""
     best = model.recommend(requests, k).withColumnRenamed("rank", "global_rank")
@@ -175,9 +167,21 @@ def offered_among_best(model: FactorModel, requests: DataFrame, k: int = TOP_K)
     return ranked.select("user_id", "rank", "news_id", "score", "global_rank")
 
 
-def predict_candidates(model: FactorModel, requests: DataFrame) -> DataFrame:
+def predict_candidates(model: FactorModel, requests: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Every distinct candidate of every request with its prediction as ``score``."""
-    return model.predict(distinct_candidates(requests)).withColumnRenamed("prediction", "score")
+    return model.predict(distinct_candidates(requests, keys)).withColumnRenamed("prediction", "score")
+
+
+def _among_best(model: FactorModel, requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """The candidates that are among as many of their user's best articles as the request has candidates.
+
+    A candidate loses a tie with an article that is none, so a user for whom all articles tie gets nothing.
+    """
+    askers = requests.select("user_id", F.size("candidates").alias("k"), F.col("candidates").alias("excluded"))
+    rivals = model.best_articles(askers).selectExpr("query_id AS user_id", "k", "scores AS rivals")
+    ranked = rank_by_score(scores.withColumn("score", round_score(F.col("score"))), k=None, ties="news_id")
+    place = F.col("rank") + F.size(F.filter("rivals", lambda rival: rival >= F.col("score")))
+    return ranked.join(rivals, "user_id", "left").where(F.isnull("rivals") | (place <= F.col("k")))
 
 
 def collaborative_scores(model: FactorModel, requests: DataFrame, all_candidates: bool = False) -> DataFrame:
@@ -186,5 +190,6 @@ def collaborative_scores(model: FactorModel, requests: DataFrame, all_candidates
     By default it covers as many of the user's best articles overall as the request has candidates, so only
     an outstanding candidate gets it. With ``all_candidates``, every candidate that the model knows does.
     """
-    scores = predict_candidates(model, requests) if all_candidates else model.recommend(requests, F.size("candidates"))
-    return scores.select("user_id", "news_id", F.col("score").alias("als"))
+    scores = predict_candidates(model, requests).where(F.isnotnull("score"))
+    chosen = scores if all_candidates else _among_best(model, requests, scores)
+    return chosen.select("user_id", "news_id", F.col("score").alias("als"))

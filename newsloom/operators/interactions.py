@@ -1,13 +1,16 @@
 """Interactions: one row for every article shown to a user, and what can be counted from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.impressions import pieces, shown_ids, token_id, token_label, valid_tokens
 from newsloom.operators.catalogue import UNKNOWN_LABEL
+from newsloom.runtime import materialize_columns
 
-# A user's clicks are gathered in segments that span this many impression ids.
-SEGMENT_SPAN = 2**24
+SEGMENT_CLICKS = 4096
+
+# A user's clicks are numbered in ranges of this many impression ids, and only the ranges' totals meet.
+_ID_RANGE = 2**20
 
 # 2^14 HyperLogLog registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -78,17 +81,21 @@ def _joined_in_order(order: str, lists: Column | str) -> Column:
     return F.flatten(parts["ids"])
 
 
-def click_segments(log: DataFrame, span: int = SEGMENT_SPAN) -> DataFrame:
-    """Each user's clicks in log order, as one row per ``segment`` of ``span`` impression ids.
+def click_segments(log: DataFrame, size: int = SEGMENT_CLICKS) -> DataFrame:
+    """Each user's clicks in log order, as rows of ``size`` clicks with a ``segment`` number from 0.
 
     This is the form in which a very active user's clicks stay spread over many tasks. The clicks of a
     repeated row stand side by side.
     """
-    rows = log.select("user_id", "impression_id", shown_ids("impressions", "1").alias("clicked"))
-    counted = rows.where(F.size("clicked") > 0).groupBy(*rows.columns).count()
-    repeated = F.flatten(F.transform("clicked", lambda one: F.array_repeat(one, F.col("count").cast("int"))))
-    return counted.groupBy("user_id", F.expr(f"impression_id div {span:d}").alias("segment")).agg(
-        _joined_in_order("impression_id", repeated).alias("clicked_news")
+    id_range = F.floor(F.col("impression_id") / _ID_RANGE).alias("id_range")
+    clicked = F.posexplode(shown_ids("impressions", "1")).alias("pos", "news_id")
+    clicks = materialize_columns(log.select("user_id", id_range, "impression_id", clicked))
+    earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("id_range")) - F.col("count")
+    starts = clicks.groupBy("user_id", "id_range").count().withColumn("start", earlier)
+    within = F.row_number().over(Window.partitionBy("user_id", "id_range").orderBy("impression_id", "pos", "news_id"))
+    numbered = clicks.join(starts, ["user_id", "id_range"]).withColumn("number", F.col("start") + within - 1)
+    return numbered.groupBy("user_id", F.expr(f"number div {size:d}").alias("segment")).agg(
+        _joined_in_order("number", F.array("news_id")).alias("clicked_news")
     )
 
 

@@ -29,11 +29,16 @@ def places_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def runs(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.repeat(firsts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+
+
 def cells_of(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many cells each of the chosen sparse rows has, and where all of these are stored."""
     firsts = starts[rows]
     sizes = starts[rows + 1] - firsts
-    return sizes, np.repeat(firsts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+    return sizes, runs(firsts, sizes)
 
 
 def run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -86,6 +86,25 @@ def _contenders(scores: np.ndarray, k: np.ndarray, floor: np.ndarray, step: floa
     return np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
 
 
+def hit_lists(
+    queries: pa.Table, item_ids: pa.Array, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray
+) -> list[pa.RecordBatch]:
+    """Of scored pairs, each query's ``k`` best that reach its ``floor``. ``item_ids`` must be sorted."""
+    order = np.lexsort((columns, -scores, rows))
+    rows, k = rows[order], queries["k"].to_numpy()
+    ranks = np.arange(1, len(rows) + 1) - row_starts(rows, len(queries))[rows]
+    kept = (ranks <= k[rows]) & (scores[order] >= queries["floor"].to_numpy()[rows])
+    asked, firsts = np.unique(rows[kept], return_index=True)
+    offsets, order = np.append(firsts, kept.sum()).astype(np.int32), order[kept]
+    lists = {
+        "query_id": queries["query_id"].take(asked),
+        "k": k[asked],
+        "item_ids": pa.ListArray.from_arrays(offsets, item_ids.take(columns[order])),
+        "scores": pa.ListArray.from_arrays(offsets, scores[order] + 0.0),
+    }
+    return pa.table(lists).to_batches()
+
+
 def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best items that reach its ``floor`` and aren't ``excluded``, ties by smaller id."""
     if not len(queries) or not len(items):
@@ -100,18 +119,5 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
             rows, ids = entries(part["excluded"])
             columns = places_in(ids, item_ids)
             scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
-        k, floor = part["k"].to_numpy(), part["floor"].to_numpy()
-        rows, columns = _contenders(scores, k, floor, 10.0**-decimals)
-        values = scores[rows, columns].round(decimals) + 0.0
-        order = np.lexsort((-values, rows))
-        ranks = np.arange(1, len(rows) + 1) - row_starts(rows, len(part))[rows]
-        kept = (ranks <= k[rows]) & (values[order] >= floor[rows])
-        asked, firsts = np.unique(rows[kept], return_index=True)
-        offsets, order = np.append(firsts, kept.sum()).astype(np.int32), order[kept]
-        lists = {
-            "query_id": part["query_id"].take(asked),
-            "k": k[asked],
-            "item_ids": pa.ListArray.from_arrays(offsets, item_ids.take(columns[order])),
-            "scores": pa.ListArray.from_arrays(offsets, values[order]),
-        }
-        yield from pa.table(lists).to_batches()
+        rows, columns = _contenders(scores, part["k"].to_numpy(), part["floor"].to_numpy(), 10.0**-decimals)
+        yield from hit_lists(part, item_ids, rows, columns, scores[rows, columns].round(decimals))

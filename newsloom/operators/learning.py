@@ -39,11 +39,11 @@ class ClickModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def click_signals(content: DataFrame, predictions: DataFrame) -> DataFrame:
+def click_signals(content: DataFrame, predictions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """The ``SIGNALS`` of every candidate in ``predictions``, next to its ``pos`` and ``label``."""
     scores = content.unionByName(predictions.withColumnRenamed("score", "als").drop("pos"), allowMissingColumns=True)
     raw = {f"raw_{name}": F.col(name) for name in COMPONENTS}
-    return rescale_components(scores.withColumns(raw)).withColumns(
+    return rescale_components(scores.withColumns(raw), keys=keys).withColumns(
         {"has_content": F.isnotnull("tfidf").cast("double"), "has_als": F.isnotnull("als").cast("double")}
     )
 

@@ -1,12 +1,11 @@
-"""Single sweeps of alternating least squares, as joins and sums.
+"""The sweeps of alternating least squares, as joins and sums.
 
 MLlib gives no access to the state between sweeps and gathers all rows of an id in one task. Here the
 normal equations of an id are ordinary partial aggregates, so an id may hold any share of the rows.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import combinations_with_replacement, islice
+from itertools import combinations_with_replacement
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import unit
 from newsloom.operators.kernels.rows import solve_ridge
 from newsloom.operators.ratings import IdMap, Ratings
-from newsloom.runtime import broadcast_if_small, materialize, materialize_columns
+from newsloom.runtime import broadcast_if_small, materialize_columns
 
 
 def factor_product(left: str, right: str, rank: int) -> Column:
@@ -23,74 +22,39 @@ def factor_product(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
 
 
-def rating_cells(ratings: Ratings) -> DataFrame:
-    """Per user, article and split: the number of rows ``n``, their ``total`` rating and its ``squares``."""
-    cells = ratings.rows.groupBy("user_idx", "news_idx", "train").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.pow("rating", 2)).alias("squares")
-    )
-    return materialize_columns(cells)
-
-
 def random_factors(ids: IdMap, rank: int, seed: int) -> DataFrame:
     """Repeatable starting ``factors`` of unit length."""
     draws = F.array(*(F.xxhash64(F.lit(seed), F.lit(i), ids.index_column) / 2.0**63 for i in range(rank)))
     return ids.table.select(ids.index_column, unit(draws).cast("array<float>").alias("factors"))
 
 
-def _solve(cells: DataFrame, solved: IdMap, given: IdMap, factors: DataFrame, rank: int, reg: float) -> DataFrame:
-    """The best factors of one side, given the ``factors`` of the other."""
-
-    @F.arrow_udf("array<float>")
-    def solve(upper_triangles: pa.Array, targets: pa.Array, penalties: pa.Array) -> pa.Array:
-        return solve_ridge(upper_triangles, targets, penalties)
-
+def normal_equations(cells: DataFrame, solved: IdMap, given: IdMap, factors: DataFrame, rank: int) -> DataFrame:
+    """For every id of one side, the sums over its cells that its best factors follow from."""
     columns = factors.selectExpr(given.index_column, *(f"double(factors[{i}]) AS f{i}" for i in range(rank)))
     products = ", ".join(f"sum(n * f{i} * f{j})" for i, j in combinations_with_replacement(range(rank), 2))
-    targets = ", ".join(f"sum(total * f{i})" for i in range(rank))
-    equations = (
+    targets = ", ".join(f"sum(clicks * f{i})" for i in range(rank))
+    return (
         cells.join(broadcast_if_small(columns, (8 * rank + 64) * given.size), given.index_column)
         .groupBy(solved.index_column)
         .agg(F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets"), F.sum("n").alias("n"))
     )
-    return materialize(
-        equations.select(solved.index_column, solve("products", "targets", F.col("n") * reg).alias("factors"))
-    )
 
 
-def sweeps(
-    cells: DataFrame, ratings: Ratings, users: DataFrame, rank: int, reg: float
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """From starting user factors, the user and the article factors after each further sweep."""
-    training = cells.where("train")
-    while True:
-        articles = _solve(training, ratings.articles, ratings.users, users, rank, reg)
-        users = _solve(training, ratings.users, ratings.articles, articles, rank, reg)
-        yield users, articles
+def sweeps(ratings: Ratings, rank: int, reg: float, seed: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The user and the article factors after each sweep over the training cells, every one of them stored."""
 
+    @F.arrow_udf("array<float>")
+    def ridge(upper_triangles: pa.Array, targets: pa.Array, penalties: pa.Array) -> pa.Array:
+        return solve_ridge(upper_triangles, targets, penalties)
 
-def convergence_trace(ratings: Ratings, rank: int, reg: float, iterations: int, seed: int) -> DataFrame:
-    """After each sweep (``round_no``): the mean training objective and the error on both splits."""
-    cells = rating_cells(ratings)
-    states = list(islice(sweeps(cells, ratings, random_factors(ratings.users, rank, seed), rank, reg), iterations))
+    training, best = ratings.cells.where("train"), ridge("products", "targets", F.col("n") * reg).alias("factors")
 
-    def history(side: int, ids: IdMap, name: str) -> DataFrame:
-        numbered = (state[side].withColumn("round_no", F.lit(number)) for number, state in enumerate(states, 1))
-        factors = reduce(DataFrame.unionByName, numbered).withColumnRenamed("factors", name)
-        return broadcast_if_small(factors, (4 * rank + 64) * ids.size * iterations)
+    def solve(solved: IdMap, given: IdMap, factors: DataFrame) -> DataFrame:
+        equations = normal_equations(training, solved, given, factors, rank)
+        return materialize_columns(equations.select(solved.index_column, best))
 
-    scored = cells.join(history(0, ratings.users, "u"), "user_idx").join(
-        history(1, ratings.articles, "v"), ["news_idx", "round_no"]
-    )
-    n, train, prediction = F.col("n"), F.col("train"), factor_product("u", "v", rank)
-    error = F.col("squares") - 2 * prediction * F.col("total") + n * prediction * prediction
-    penalty = n * reg * (factor_product("u", "u", rank) + factor_product("v", "v", rank))
-    losses = scored.select("round_no", "train", "n", error.alias("error"), penalty.alias("penalty"))
-
-    def mean(loss: Column, rows: Column) -> Column:
-        return F.sum(F.when(rows, loss)) / F.sum(F.when(rows, n))
-
-    return losses.groupBy("round_no").agg(
-        mean(F.col("error") + F.col("penalty"), train).alias("objective"),
-        F.sqrt(mean(F.col("error"), train)).alias("train_rmse"),
-        F.sqrt(mean(F.col("error"), ~train)).alias("test_rmse"),
-    )
+    users = random_factors(ratings.users, rank, seed)
+    while True:
+        articles = solve(ratings.articles, ratings.users, users)
+        users = solve(ratings.users, ratings.articles, articles)
+        yield users, articles

@@ -6,7 +6,7 @@ Both inputs of each operator are read more than once, so they should be material
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators.blocks import apply_to_blocks
+from newsloom.operators.blocks import Features, apply_to_blocks
 from newsloom.operators.kernels.requests import summarize_histories
 from newsloom.runtime import broadcast_if_small, task_count
 
@@ -34,7 +34,7 @@ def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def entity_profiles(histories: DataFrame, features: DataFrame) -> DataFrame:
     """One row per user with a known article: the ``history`` of these, their ``entities`` and mean ``vector``."""
-    articles = features.select("news_id", "entities", "vector")
+    articles = Features.measured(features.select("news_id", "entities", "vector"))
     fields = "history array<string>, entities array<array<string>>, vector array<double>"
     profiles = apply_to_blocks(histories, ["user_id"], ["history"], [articles], summarize_histories, fields)
     return profiles.withColumn("entities", F.sort_array(F.array_distinct(F.flatten("entities"))))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part
@@ -20,15 +20,13 @@ class IdMap:
     """The numbering of one ``kind`` of id, "user" or "news": from 0, without gaps, most frequent first.
 
     ``table`` has the columns ``<kind>_id``, ``<kind>_idx`` and ``interactions``. The other fields are its
-    number of rows, the bytes of its ids, and the sum and the maximum of its interactions.
+    number of rows and the bytes of its ids.
     """
 
     kind: str
     table: DataFrame
     size: int
     id_bytes: int
-    interactions: int
-    most_interactions: int
 
     @property
     def id_column(self) -> str:
@@ -46,19 +44,21 @@ class IdMap:
         return broadcast_if_small(ids, 64 * self.size + self.id_bytes)
 
 
-def _number_ids(interactions: DataFrame, kind: str) -> IdMap:
-    counts = interactions.groupBy(f"{kind}_id").agg(F.count("*").alias("interactions"))
+def _number_ids(rows: DataFrame, kind: str, interactions: Column) -> IdMap:
+    counts = rows.groupBy(f"{kind}_id").agg(interactions.alias("interactions"))
     table = number_rows(counts, [F.desc("interactions"), f"{kind}_id"], f"{kind}_idx")
-    figures = table.agg(
-        F.count("*"), F.sum(F.octet_length(f"{kind}_id")), F.sum("interactions"), F.max("interactions")
-    )
+    figures = table.agg(F.count("*"), F.sum(F.octet_length(f"{kind}_id")))
     return IdMap(kind, table, *(figure or 0 for figure in figures.first()))
 
 
-def number_ids(interactions: DataFrame) -> list[IdMap]:
-    """The numbering of the users and that of the articles of ``interactions``; ties go to the smaller id."""
-    kinds = (partial(_number_ids, interactions, kind) for kind in ("user", "news"))
-    return in_parallel(interactions.sparkSession, *kinds)
+def number_ids(rows: DataFrame, weight: str | None = None) -> list[IdMap]:
+    """The numbering of the users and that of the articles; ties go to the smaller id.
+
+    A row stands for one interaction, or for as many as its column ``weight`` says.
+    """
+    interactions = F.sum(weight) if weight else F.count("*")
+    kinds = (partial(_number_ids, rows, kind, interactions) for kind in ("user", "news"))
+    return in_parallel(rows.sparkSession, *kinds)
 
 
 def with_indexes(rows: DataFrame, users: IdMap, articles: IdMap) -> DataFrame:
@@ -67,29 +67,33 @@ def with_indexes(rows: DataFrame, users: IdMap, articles: IdMap) -> DataFrame:
 
 
 def split_interactions(interactions: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add the ``rating``, a random ``lot`` and the ``split_name`` that it draws, "train" or "test".
+    """Add the ``rating`` and the ``split_name``, "train" or "test".
 
-    The lot is a hash of an interaction's place in the log. Unlike a random generator, it gives the same
-    answer under any partitioning and in a retried task, so no test row can slip into training.
+    The split is drawn by a hash of an interaction's place in the log. Unlike a random generator, that gives the
+    same answer under any partitioning and in a retried task, so no test row can slip into training.
     """
     lot = hash_part(_LOTS, F.lit(seed), "impression_id", "pos")
     split_name = F.when(lot < round(train_share * _LOTS), "train").otherwise("test")
-    return interactions.withColumns({"rating": F.col("label").cast("float"), "lot": lot, "split_name": split_name})
+    return interactions.withColumns({"rating": F.col("label").cast("float"), "split_name": split_name})
 
 
 @dataclass(frozen=True)
 class Ratings:
-    """Stored ``rows`` of ``user_idx``, ``news_idx``, ``rating``, ``lot`` and ``train``, and their id maps."""
+    """Stored ``cells`` and their id maps.
+
+    A cell sums up the interactions of one ``user_idx`` and ``news_idx`` on one side of the split (``train``): their
+    number ``n`` and their ``clicks``. Ratings are 0 or 1, so nothing is lost.
+    """
 
-    rows: DataFrame
+    cells: DataFrame
     users: IdMap
     articles: IdMap
 
 
 def prepare_ratings(split: DataFrame) -> Ratings:
-    """Number the ids of split interactions, test rows included, and store what training reads of them."""
-    users, articles = number_ids(split)
-    rows = with_indexes(split, users, articles).select(
-        "user_idx", "news_idx", "rating", "lot", (F.col("split_name") == "train").alias("train")
-    )
-    return Ratings(materialize_columns(rows), users, articles)
+    """Sum up split interactions in one pass, and number their ids, those of test rows included."""
+    pairs = split.groupBy("user_id", "news_id", (F.col("split_name") == "train").alias("train"))
+    cells = materialize_columns(pairs.agg(F.count("*").alias("n"), F.sum("label").alias("clicks")))
+    users, articles = number_ids(cells, weight="n")
+    numbered = with_indexes(cells, users, articles).select("user_idx", "news_idx", "train", "n", "clicks")
+    return Ratings(materialize_columns(numbered), users, articles)

@@ -1,15 +1,25 @@
 """The fitted models taken together, ready to serve requests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from newsloom.functions.common import round_score
 from newsloom.operators.blending import DEFAULT_WEIGHTS, Weights, rank_blend, rescale_components
-from newsloom.operators.factors import FactorModel, collaborative_scores
+from newsloom.operators.blocks import Features
+from newsloom.operators.catalogue import overlay
+from newsloom.operators.factors import FactorModel, collaborative_scores, predict_candidates
 from newsloom.operators.hashed_text import TextModel
-from newsloom.operators.ordering import TOP_K
-from newsloom.operators.scoring import score_candidates
+from newsloom.operators.knowledge import entity_sets, entity_vectors
+from newsloom.operators.learning import ClickModel, click_signals
+from newsloom.operators.ordering import TOP_K, rank_by_score
+from newsloom.operators.scoring import features_for, score_candidates
+from newsloom.runtime import materialize
+
+_CONTENT_SCORES = ("tfidf", "entity", "knowledge")
 
 
 @dataclass(frozen=True)
@@ -21,10 +31,23 @@ class ContentModels:
     entity_embeddings: DataFrame
     entity_features: DataFrame
 
+    @cached_property
+    def _features(self) -> list[Features]:
+        return features_for(_CONTENT_SCORES, self.text_vectors, self.entity_features)
+
+    def with_articles(self, articles: DataFrame) -> "ContentModels":
+        """The same models with these articles added, or in place of their earlier versions. Nothing is fitted."""
+        (dim,) = self.entity_embeddings.select(F.size("vector")).first() or (0,)
+        entities = entity_vectors(entity_sets(articles), self.entity_embeddings, dim)
+        return replace(
+            self,
+            text_vectors=overlay(self.text_vectors, materialize(self.text.transform(articles))),
+            entity_features=overlay(self.entity_features, materialize(entities)),
+        )
+
     def score(self, requests: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
         """The ``tfidf``, ``entity`` and ``knowledge`` score of every candidate, in one pass."""
-        features = [self.text_vectors, self.entity_features]
-        return score_candidates(requests, features, ["tfidf", "entity", "knowledge"], keys)
+        return score_candidates(requests, self._features, _CONTENT_SCORES, keys)
 
     def recommend(
         self,
@@ -53,3 +76,25 @@ class HybridRecommender:
         """Each user's best candidates with their blended score and its four components."""
         collaborative = collaborative_scores(self.factors, requests, all_candidates)
         return rank_blend(rescale_components(self.content.score(requests), collaborative), self.weights, k=k)
+
+
+def candidate_signals(
+    content: ContentModels, factors: FactorModel, requests: DataFrame, keys: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """What the four recommenders say about every distinct candidate, as the input of a learned combination."""
+    return click_signals(content.score(requests, keys), predict_candidates(factors, requests, keys), keys)
+
+
+@dataclass(frozen=True)
+class LearnedRanker:
+    """The content models, the factor model and the learned combination that turns their scores into a click chance."""
+
+    content: ContentModels
+    factors: FactorModel
+    combination: ClickModel
+
+    def rank(self, requests: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+        """All distinct candidates of every request by their click chance. ``keys`` must include ``user_id``."""
+        signals = candidate_signals(self.content, self.factors, requests, keys)
+        chances = signals.withColumn("score", round_score(self.combination.chance()))
+        return rank_by_score(chances, keys, k=None).select(*keys, "news_id", "score", "rank")

@@ -1,5 +1,7 @@
 """Requests: what a user has read, what they are offered and what they clicked of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,11 @@ def with_labels(requests: DataFrame) -> DataFrame:
     return requests.withColumn("labels", click_labels("candidates", F.col("clicks"))).drop("clicks")
 
 
-def distinct_candidates(requests: DataFrame) -> DataFrame:
-    """One row per user and distinct candidate, with its ``label``; ``pos`` rises with its first place."""
+def distinct_candidates(requests: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One row per request and distinct candidate, with its ``label``; ``pos`` rises with its first place."""
     offered = F.array_distinct("candidates")
     labelled = F.arrays_zip(offered.alias("news_id"), click_labels(offered, F.col("clicks")).alias("label"))
-    return requests.select("user_id", F.posexplode(labelled)).select("user_id", "pos", "col.*")
+    return requests.select(*keys, F.posexplode(labelled)).select(*keys, "pos", "col.*")
 
 
 def eligible_requests(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scoring every request's candidates against its history with the content models."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.common import round_score
 from newsloom.functions.entities import knowledge_score
-from newsloom.operators.blocks import apply_to_blocks
+from newsloom.operators.blocks import Features, apply_to_blocks
 from newsloom.operators.kernels.requests import entity_cosine, entity_overlap, measure_candidates, text_cosine
+from newsloom.runtime import in_parallel
 
 # What each score is made of: the feature columns it reads and the measures taken on them.
 _INGREDIENTS = {
@@ -19,27 +21,37 @@ _INGREDIENTS = {
 }
 
 
+def features_for(components: Sequence[str], *tables: DataFrame) -> list[Features]:
+    """What these scores need of materialised tables of articles, measured once for any number of requests."""
+    columns = {"news_id", *(column for name in components for column in _INGREDIENTS[name][0])}
+    needed = [table.select(*(name for name in table.columns if name in columns)) for table in tables]
+    return in_parallel(tables[0].sparkSession, *(partial(Features.measured, table) for table in needed))
+
+
+def score_by(component: str, requests: DataFrame, features: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """:func:`score_candidates` for a single score and its one table of features."""
+    return score_candidates(requests, features_for([component], features), [component], keys)
+
+
 def score_candidates(
     requests: DataFrame,
-    features: Sequence[DataFrame],
+    features: Sequence[Features],
     components: Sequence[str],
     keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
     """One row per request (``keys``) and candidate, with its place ``pos``, its ``news_id`` and its scores.
 
-    ``components`` chooses among "tfidf", "entity" and "knowledge", and ``features`` are the materialised
-    tables of articles that they need. Scores are null for an unknown candidate and for a request without
+    ``components`` chooses among "tfidf", "entity" and "knowledge", and ``features`` come from
+    :func:`features_for`. Scores are null for an unknown candidate and for a request without
     a known article in its history. Profiles exist only inside the task that scores with them.
     """
-    columns = {"news_id", *(column for name in components for column in _INGREDIENTS[name][0])}
     measures = list(dict.fromkeys(measure for name in components for measure in _INGREDIENTS[name][1]))
-    tables = [table.select(*(name for name in table.columns if name in columns)) for table in features]
 
     def measure_block(block_requests: pa.Table, block_articles: pa.Table) -> pa.Table:
         return measure_candidates(block_requests, block_articles, list(keys), measures)
 
     fields = ", ".join(["pos int", "news_id string", *(f"{measure.__name__} double" for measure in measures)])
-    measured = apply_to_blocks(requests, keys, ["history", "candidates"], tables, measure_block, fields)
+    measured = apply_to_blocks(requests, keys, ["history", "candidates"], features, measure_block, fields)
     scores = {
         "tfidf": F.col("text_cosine"),
         "entity": F.col("entity_cosine"),

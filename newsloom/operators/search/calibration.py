@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,40 @@ from pyspark.sql import functions as F
 from newsloom.operators.kernels.matches import Scorer
 from newsloom.operators.search.tiles import scan_items, single_hits
 
-SAMPLE_QUERIES = 1000
-TARGET_RECALL = 0.97
+MAX_SAMPLE_BYTES = 64 * 2**20
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """An approximate search aims at finding the share ``recall`` of the true hits.
+
+    How deep it must look for that is measured on at most ``sample_queries``, which are drawn by a hash of their id
+    and so are the same under any partitioning. All queries are then searched against all items at that depth.
+    """
+
+    recall: float = 0.93
+    sample_queries: int = 1000
 
 
 def depth_for_recall(
-    queries: DataFrame, items: DataFrame, scorer: Scorer, depth_of: Callable[[Column, Column], Column], recall: float
+    queries: DataFrame,
+    items: DataFrame,
+    scorer: Scorer,
+    depth_of: Callable[[Column, Column], Column],
+    calibration: Calibration,
 ) -> int:
-    """The depth at which the share ``recall`` of a sample's true hits is found; 0 if it has none.
+    """The depth, from 1, at which enough of a sample's true hits are found.
 
     The sample is compared with every item in one scan. ``depth_of`` tells from the structs of a query
     and an item at which depth they meet. Perfect matches meet at once and would flatter the result.
     """
-    sample = queries.where(F.isnotnull("query_id")).orderBy(F.xxhash64("query_id")).limit(SAMPLE_QUERIES).toArrow()
+    drawn = queries.where(F.isnotnull("query_id")).orderBy(F.xxhash64("query_id")).limit(calibration.sample_queries)
+    sample = drawn.toArrow()
+    if sample.nbytes > MAX_SAMPLE_BYTES:
+        raise ValueError(f"The sample takes {sample.nbytes:,} bytes, too many for every task; lower sample_queries.")
     asking = queries.sparkSession.createDataFrame(sample, queries.schema)
     hits = single_hits(scan_items(sample, items, scorer)).where(F.col("score") < 1).select("query_id", "item_id")
-    asked = hits.join(F.broadcast(asking.select("query_id", F.struct("*").alias("query"))), "query_id")
-    pairs = items.select("item_id", F.struct("*").alias("item")).join(F.broadcast(asked), "item_id")
+    found = items.select("item_id", F.struct("*").alias("item")).join(F.broadcast(hits), "item_id")
+    pairs = found.join(F.broadcast(asking.select("query_id", F.struct("*").alias("query"))), "query_id")
     depths = sorted(depth for (depth,) in pairs.select(depth_of(F.col("query"), F.col("item"))).collect())
-    return depths[math.ceil(recall * len(depths)) - 1] if depths else 0
+    return depths[math.ceil(calibration.recall * len(depths)) - 1] if depths else 1

@@ -5,15 +5,17 @@ on to shorter ones only while they could still beat its list (Teflioudi, Gemulla
 Fast Retrieval of Large Entries in a Matrix Product", 2015).
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import length
 from newsloom.operators.kernels.matches import dense_products
-from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, best_hits, raise_floors, scan_queries, search_cells
+from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, best_hits, by_matrix, scan_queries, search_cells
 from newsloom.runtime import materialize
 
-HEAD_ITEMS = 4096
+# So many of the longest items, and of those with the smallest ids, are tried first. It affects only the cost.
+HEAD_ITEMS = 2048
 BANDS_PER_HALVING = 8
 LAST_BAND = 64
 
@@ -25,27 +27,34 @@ def _band(size: Column, edge: float) -> Column:
 
 
 def highest_products(queries: DataFrame, items: DataFrame) -> DataFrame:
-    """Each query's ``k`` best hits among all items. Which of several equal last scores is kept is open."""
-    queries = queries.withColumn("floor", F.lit(NO_FLOOR))
+    """Each query's ``k`` best hits among all items, with ties by smaller id."""
     items = items.withColumn("size", length("vector"))
-    head = items.orderBy(F.desc("size"), "item_id").limit(HEAD_ITEMS).toArrow()
-    near = scan_queries(queries, head, dense_products)
-    if len(head) < HEAD_ITEMS:
+    longest = items.orderBy(F.desc("size"), "item_id").limit(HEAD_ITEMS).toArrow()
+    if len(longest) < HEAD_ITEMS:
+        return scan_queries(queries.withColumn("floor", F.lit(NO_FLOOR)), longest, dense_products)
+
+    edge, edge_id = longest["size"][-1].as_py(), longest["item_id"][-1].as_py()
+    shorter = items.where((F.col("size") < edge) | ((F.col("size") == edge) & (F.col("item_id") > edge_id)))
+    earliest = shorter.orderBy("item_id").limit(HEAD_ITEMS).toArrow()
+    head = pa.concat_tables([longest, earliest])
+    near = scan_queries(queries.withColumn("floor", F.lit(NO_FLOOR)), head, dense_products)
+    if len(earliest) < HEAD_ITEMS:
         return near
 
-    near = materialize(near)
-    edge, edge_id = head["size"][-1].as_py(), head["item_id"][-1].as_py()
-    to_beat = F.col("floor") + SCORE_STEP
-    unsettled = materialize(raise_floors(queries, near).where(length("vector") * edge > to_beat))
+    # A list that ends before all untried ids wins every tie, which settles the queries for which everything ties.
+    near, last_early_id = materialize(near), earliest["item_id"][-1].as_py()
+    ends = near.select("query_id", *(F.get(name, F.col("k") - 1) for name in ("scores", "item_ids")))
+    bounded = queries.join(ends.toDF("query_id", "floor", "last_id"), "query_id", "left").fillna({"floor": NO_FLOOR})
+    needed = F.col("floor") + F.when(F.col("last_id") <= last_early_id, 0.4).otherwise(-0.6) * SCORE_STEP
+    unsettled = materialize(bounded.where(length("vector") * edge >= needed))
     if unsettled.isEmpty():
         return near
 
-    tail = items.where((F.col("size") < edge) | ((F.col("size") == edge) & (F.col("item_id") > edge_id)))
-    shortest_useful = F.try_divide(F.greatest(to_beat, F.lit(0.0)), length("vector"))
+    shortest_useful = F.try_divide(F.greatest(needed, F.lit(0.0)), length("vector"))
     far = search_cells(
-        unsettled.unionByName(tail, allowMissingColumns=True),
+        unsettled.unionByName(shorter.where(F.col("item_id") > last_early_id), allowMissingColumns=True),
         visits=F.sequence(F.lit(0), _band(shortest_useful, edge)),
         homes=F.array(_band(F.col("size"), edge)),
-        scorer=dense_products,
+        match=by_matrix(dense_products),
     )
     return best_hits(near.unionByName(far))

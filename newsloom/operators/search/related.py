@@ -11,7 +11,7 @@ from newsloom.operators.kernels.matches import knowledge_scores
 from newsloom.operators.knowledge import with_shared_count
 from newsloom.operators.ordering import TOP_K
 from newsloom.operators.search.copies import collapse_copies, neighbour_lists
-from newsloom.operators.search.tiles import as_queries, search_cells, shared_cells
+from newsloom.operators.search.tiles import as_queries, by_matrix, search_cells, shared_cells
 
 
 def related_articles(features: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -20,5 +20,5 @@ def related_articles(features: DataFrame, k: int = TOP_K) -> DataFrame:
     rows, members = collapse_copies(features.where(F.size("entities") > 0), columns, keep=k + 1)
     cells = shared_cells("entities", rows.agg(F.sum(F.size("entities"))).first()[0] or 0)
     scorer = partial(knowledge_scores, cosine_share=COSINE_SHARE, overlap_share=OVERLAP_SHARE)
-    hits = search_cells(as_queries(rows, k + 1), cells, cells, scorer)
+    hits = search_cells(as_queries(rows, k + 1), cells, cells, by_matrix(scorer))
     return with_shared_count(neighbour_lists(hits, members, k), features)

@@ -6,7 +6,8 @@ travel as rows of ``HIT_SCHEMA``: a query with a list of items, best first, and
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ ROWS_PER_SHARED_CELL = 256
 
 _MERGE_SHARES = 1024
 
+# Turns the queries and the items of one tile into hits.
+Matcher = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
+
 
 def as_queries(rows: DataFrame, k: int, floor: float = NO_FLOOR) -> DataFrame:
     """Let every query ask for its ``k`` best hits that reach ``floor``."""
@@ -43,12 +47,12 @@ def shared_cells(keys: Column | str, postings: int) -> Column:
     return F.array_distinct(F.transform(keys, lambda key: hash_part(cells, key)))
 
 
-def _cut_into_tiles(placed: DataFrame) -> DataFrame:
+def _cut_into_tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each crowded cell into a grid. A query meets one row of its tiles, and an item one column."""
     sides = {"height": "query_id", "width": "item_id"}
     grids = materialize(
         placed.groupBy("cell")
-        .agg(*(F.ceil(F.count(part) / TILE_ROWS).cast("int").alias(side) for side, part in sides.items()))
+        .agg(*(F.ceil(F.count(part) / tile_rows).cast("int").alias(side) for side, part in sides.items()))
         .where(F.greatest(*sides) > 1)
     )
     if grids.isEmpty():
@@ -66,10 +70,15 @@ def _cut_into_tiles(placed: DataFrame) -> DataFrame:
     return sized.withColumn("tile", F.explode(tiles)).drop(*sides)
 
 
-def search_cells(rows: DataFrame, visits: Column, homes: Column, scorer: Scorer) -> DataFrame:
+def by_matrix(scorer: Scorer) -> Matcher:
+    """Match a tile by scoring each of its queries with each of its items."""
+    return partial(best_matches, scorer=scorer, decimals=SCORE_DECIMALS)
+
+
+def search_cells(rows: DataFrame, visits: Column, homes: Column, match: Matcher, tile_scale: int = 1) -> DataFrame:
     """The hits of every query in each tile of the cells it ``visits``; items lie in their ``homes``.
 
-    A pair that meets in several cells is a hit in each; :func:`best_hits` merges them. ``rows`` is read
+    :func:`best_hits` merges the lists of a query. Tiles hold ``tile_scale`` times ``TILE_ROWS``. ``rows`` is read
     more than once, so it should be materialised.
     """
 
@@ -87,9 +96,10 @@ def search_cells(rows: DataFrame, visits: Column, homes: Column, scorer: Scorer)
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         queries, items = (tile.filter(tile[part].is_valid()) for part in ("query_id", "item_id"))
-        yield from best_matches(queries, items, scorer, SCORE_DECIMALS)
+        yield from match(queries, items)
 
-    return _cut_into_tiles(placed.drop("visits", "homes")).groupBy("cell", "tile").applyInArrow(score_tile, HIT_SCHEMA)
+    tiles = _cut_into_tiles(placed.drop("visits", "homes"), tile_scale * TILE_ROWS)
+    return tiles.groupBy("cell", "tile").applyInArrow(score_tile, HIT_SCHEMA)
 
 
 def scan_queries(queries: DataFrame, few_items: pa.Table, scorer: Scorer) -> DataFrame:

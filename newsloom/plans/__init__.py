@@ -1,6 +1,6 @@
 """The batch jobs.
 
 Each takes a session and the folder of the input data, and returns its result as a DataFrame. A job that
-stores something also takes ``output_dir``; without it, it writes to a new folder under
-``spark.checkpoint.dir``.
+stores something also takes ``output_dir`` (see :func:`newsloom.runtime.output_folder` for its default), and
+one that fits models or makes lists takes :class:`newsloom.plans.settings.Settings`.
 """

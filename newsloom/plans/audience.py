@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import round_vector
 from newsloom.operators import interactions, profiles, requests, views
 from newsloom.plans import steps
-from newsloom.runtime import materialize, output_folder
+from newsloom.runtime import materialize
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.outputs import Table
 
@@ -33,8 +33,9 @@ def user_click_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_click_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each user's clicks in ordered segments, the form that still works when one list outgrows a row."""
-    segments = interactions.click_segments(Dataset(spark, data_dir).spread("behaviors"))
-    return Table(spark, f"{output_folder(spark, output_dir)}/click_segments").replace(segments)
+    data = Dataset(spark, data_dir, output_dir)
+    segments = interactions.click_segments(data.spread("behaviors"))
+    return Table(spark, f"{data.output}/click_segments").replace(segments)
 
 
 def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from newsloom.functions.vectors import round_vector
 from newsloom.operators import catalogue, hashed_text, knowledge, vocabulary
 from newsloom.operators.graph_rank import rank_entities
 from newsloom.plans import steps
-from newsloom.runtime import in_parallel, output_folder
+from newsloom.plans.settings import DEFAULTS, Settings
+from newsloom.runtime import in_parallel
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.model_store import SavedModel, save_model, text_parts
 from newsloom.sources.outputs import KeyedTable, Table
@@ -23,11 +24,12 @@ def clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode categories and subcategories as integers, and store both dictionaries."""
-    columns, folder = ["category", "subcategory"], output_folder(spark, output_dir)
-    labels = Dataset(spark, data_dir).table("news").select("news_id", *columns)
+    data = Dataset(spark, data_dir, output_dir)
+    columns = ["category", "subcategory"]
+    labels = data.table("news").select("news_id", *columns)
 
     def store_dictionary(column: str) -> DataFrame:
-        return Table(spark, f"{folder}/{column}_codes").replace(catalogue.label_dictionary(labels, column))
+        return Table(spark, f"{data.output}/{column}_codes").replace(catalogue.label_dictionary(labels, column))
 
     articles = labels.distinct()
     for column, dictionary in zip(columns, in_parallel(spark, *(partial(store_dictionary, name) for name in columns))):
@@ -41,31 +43,39 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashed_text.tokenize(data.articles(), data.stop_words())
 
 
-def hashed_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hashed_tfidf(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the hashed text model with its vectors, and return them as article, bucket and weight."""
-    model, vectors = steps.fitted_text(Dataset(spark, data_dir))
-    saved = save_model(spark, f"{output_folder(spark, output_dir)}/text_model", text_parts(model, vectors))
+    data = Dataset(spark, data_dir, output_dir)
+    model, vectors = steps.fitted_text(data, settings)
+    saved = save_model(spark, f"{data.output}/text_model", text_parts(model, vectors))
     return hashed_text.as_cells(saved.table("text/vectors"))
 
 
-def text_model_build_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def text_model_build_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check and save the hashed text model, and report the size and sparsity of what was saved."""
-    data = Dataset(spark, data_dir)
-    model, vectors = steps.fitted_text(data)
+    data = Dataset(spark, data_dir, output_dir)
+    model, vectors = steps.fitted_text(data, settings)
     hashed_text.require_one_vector_each(vectors, data.table("news"))
-    saved = save_model(spark, f"{output_folder(spark, output_dir)}/text_model", text_parts(model, vectors))
+    saved = save_model(spark, f"{data.output}/text_model", text_parts(model, vectors))
     return hashed_text.matrix_statistics(saved.table("text/vectors"), model.buckets)
 
 
-def featurize_new_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def featurize_new_articles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the dev split's articles to the stored text features, using the saved model as it is.
 
     The model is fitted to the training catalogue only if no features are stored yet.
     """
-    data, folder = Dataset(spark, data_dir), f"{output_folder(spark, output_dir)}/text_features"
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/text_features"
     features = KeyedTable(spark, f"{folder}/vectors", "news_id")
     if not features.versions():
-        model, vectors = steps.fitted_text(data)
+        model, vectors = steps.fitted_text(data, settings)
         save_model(spark, f"{folder}/model", text_parts(model))
         features.replace(vectors)
     delivered = SavedModel(spark, f"{folder}/model").text().transform(data.articles("dev_news"))
@@ -74,9 +84,9 @@ def featurize_new_articles(spark: SparkSession, data_dir: str, output_dir: str |
 
 def vocabulary_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the most frequent words and word pairs with their inverse document frequencies."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     fitted = vocabulary.fit_vocabulary(vocabulary.article_terms(data.articles(), data.stop_words()))
-    return Table(spark, f"{output_folder(spark, output_dir)}/vocabulary").replace(fitted)
+    return Table(spark, f"{data.output}/vocabulary").replace(fitted)
 
 
 def vocabulary_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +96,17 @@ def vocabulary_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knowledge_graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the edges between articles and the entities they name."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     edges = knowledge.graph_edges(knowledge.entity_sets(data.articles()), steps.entity_embeddings(data).vectors)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/graph_edges")
+    table = Table(spark, f"{data.output}/graph_edges")
     return table.replace(edges.where(F.isnotnull("entity_id")))
 
 
 def article_entity_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every article's mean entity embedding as the entity model, and return what was saved."""
-    features = steps.entity_features(Dataset(spark, data_dir))
-    saved = save_model(spark, f"{output_folder(spark, output_dir)}/entity_model", {"entity/features": features})
+    data = Dataset(spark, data_dir, output_dir)
+    features = steps.entity_features(data)
+    saved = save_model(spark, f"{data.output}/entity_model", {"entity/features": features})
     return saved.table("entity/features").select(
         "news_id", F.size("entities").alias("entity_count"), "known_count", round_vector("vector").alias("vector")
     )

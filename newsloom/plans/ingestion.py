@@ -13,7 +13,7 @@ from newsloom.operators.ordering import latest_per_key
 from newsloom.operators.requests import latest_requests, request_changes, with_labels
 from newsloom.operators.validation import unresolved_ids
 from newsloom.plans import steps
-from newsloom.runtime import in_parallel, materialize, output_folder, summary_table
+from newsloom.runtime import in_parallel, materialize, summary_table
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.outputs import KeyedTable, Table, save_report
 from newsloom.sources.text_files import parse_log_lines, parse_news_lines
@@ -21,21 +21,15 @@ from newsloom.sources.text_files import parse_log_lines, parse_news_lines
 logger = logging.getLogger(__name__)
 
 
-def _store_with_quarantine(accepted: DataFrame, rejected: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    spark = accepted.sparkSession
-    folder = output_folder(spark, output_dir)
-    stored, _ = in_parallel(
-        spark,
-        lambda: Table(spark, f"{folder}/{name}").replace(accepted),
-        lambda: Table(spark, f"{folder}/quarantine/{name}").replace(rejected),
-    )
-    return stored
+def _store_with_quarantine(data: Dataset, accepted: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    table = Table(data.spark, f"{data.output}/{name}")
+    return in_parallel(data.spark, lambda: table.replace(accepted), lambda: data.quarantine(name, rejected))[0]
 
 
-def _store_embeddings(data: Dataset, kind: str, output_dir: str | None) -> DataFrame:
+def _store_embeddings(data: Dataset, kind: str) -> DataFrame:
     vectors, dim, rejected = data.embeddings(kind)
     accepted = vectors.select(f"{kind}_id", F.lit(dim).alias("dim"), "vector")
-    return _store_with_quarantine(accepted, rejected, f"{kind}_embeddings", output_dir)
+    return _store_with_quarantine(data, accepted, rejected, f"{kind}_embeddings")
 
 
 def _with_status(table: KeyedTable, key: str, changes: DataFrame) -> DataFrame:
@@ -44,38 +38,40 @@ def _with_status(table: KeyedTable, key: str, changes: DataFrame) -> DataFrame:
 
 def ingest_impression_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a delivered log file with its lists split, and set its bad lines aside."""
-    accepted, rejected = parse_log_lines(Dataset(spark, data_dir).table("behavior_lines"))
+    data = Dataset(spark, data_dir, output_dir)
+    accepted, rejected = parse_log_lines(data.table("behavior_lines"))
     lists = (F.nullif(pieces(name), F.array()).alias(f"{name}_list") for name in ("history", "impressions"))
     rows = accepted.select("line_no", "impression_id", "user_id", "log_time", *lists)
-    return _store_with_quarantine(rows, rejected, "impression_log", output_dir)
+    return _store_with_quarantine(data, rows, rejected, "impression_log")
 
 
 def ingest_news_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest version of every article in a delivered file, and set its bad lines aside."""
-    accepted, rejected = parse_news_lines(Dataset(spark, data_dir).table("news_lines"))
+    data = Dataset(spark, data_dir, output_dir)
+    accepted, rejected = parse_news_lines(data.table("news_lines"))
     newest = latest_per_key(accepted, "news_id", "line_no")
-    return _store_with_quarantine(newest, rejected, "delivered_news", output_dir)
+    return _store_with_quarantine(data, newest, rejected, "delivered_news")
 
 
 def load_entity_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one checked vector per entity from the embedding file, and set its bad lines aside."""
-    return _store_embeddings(Dataset(spark, data_dir), "entity", output_dir)
+    return _store_embeddings(Dataset(spark, data_dir, output_dir), "entity")
 
 
 def load_relation_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one checked vector per relation from the embedding file, and set its bad lines aside."""
-    return _store_embeddings(Dataset(spark, data_dir), "relation", output_dir)
+    return _store_embeddings(Dataset(spark, data_dir, output_dir), "relation")
 
 
 def build_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per article shown, and report the tokens dropped in the same pass over the log."""
-    folder = output_folder(spark, output_dir)
+    data = Dataset(spark, data_dir, output_dir)
     observation = Observation()
-    log = Dataset(spark, data_dir).spread("behaviors").observe(observation, dropped_token_count().alias("dropped"))
-    interactions = Table(spark, f"{folder}/interactions").replace(explode_interactions(log))
+    log = data.spread("behaviors").observe(observation, dropped_token_count().alias("dropped"))
+    interactions = Table(spark, f"{data.output}/interactions").replace(explode_interactions(log))
     dropped = observation.get["dropped"]
     logger.info("Dropped %d impression tokens that are not an id with a label.", dropped)
-    save_report(summary_table(spark, [(dropped,)], "dropped_tokens bigint"), f"{folder}/reports/dropped_tokens")
+    save_report(summary_table(spark, [(dropped,)], "dropped_tokens bigint"), f"{data.output}/reports/dropped_tokens")
     return interactions
 
 
@@ -86,8 +82,8 @@ def user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_news_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the dev split's articles into the stored catalogue, which starts as the training catalogue."""
-    data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/catalogue", "news_id")
+    data = Dataset(spark, data_dir, output_dir)
+    table = KeyedTable(spark, f"{data.output}/catalogue", "news_id")
     stored = table.read() if table.versions() else table.replace(data.articles("news"))
     delivery = materialize(delivery_status(stored, data.articles("dev_news")))
     table.upsert(delivery.where(F.col("status") != "unchanged").drop("status"))
@@ -99,14 +95,11 @@ def upsert_user_requests(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The old log is read only if no requests are stored yet.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{folder}/requests", "user_id")
+    data = Dataset(spark, data_dir, output_dir)
+    table = KeyedTable(spark, f"{data.output}/requests", "user_id")
     accepted, rejected = parse_log_lines(data.table("behavior_lines"))
-    stored, _ = in_parallel(
-        spark,
-        lambda: table.read() if table.versions() else table.replace(user_requests(spark, data_dir)),
-        lambda: Table(spark, f"{folder}/quarantine/requests").replace(rejected),
-    )
+    data.quarantine("requests", rejected)
+    stored = table.read() if table.versions() else table.replace(with_labels(latest_requests(data.table("behaviors"))))
     changes = materialize(request_changes(stored, with_labels(latest_requests(accepted, "line_no"))))
     table.upsert(changes.drop("status"))
     return _with_status(table, "user_id", changes)
@@ -114,7 +107,7 @@ def upsert_user_requests(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def validate_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report how many tokens, article ids and entities the models would ignore."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     edges = materialize(graph_edges(entity_sets(data.articles()), steps.entity_embeddings(data).vectors))
     report = unresolved_ids(data.spread("behaviors"), edges)
-    return save_report(report, f"{output_folder(spark, output_dir)}/reports/validation")
+    return save_report(report, f"{data.output}/reports/validation")

@@ -7,7 +7,6 @@ from newsloom.operators import classification, evaluation
 from newsloom.operators.blending import normalize_lists
 from newsloom.operators.evaluation import METRICS
 from newsloom.operators.requests import latest_offers
-from newsloom.runtime import output_folder
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.outputs import save_report
 
@@ -30,10 +29,11 @@ def ranking_metrics_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_metrics_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean and spread of each ranker's metrics. The means are written as a CSV report."""
-    summary = evaluation.summarize(_judged_lists(Dataset(spark, data_dir)), ["ranker"], spread=True)
+    data = Dataset(spark, data_dir, output_dir)
+    summary = evaluation.summarize(_judged_lists(data), ["ranker"], spread=True)
     figures = summary.drop("ranker", "users").columns
     rounded = summary.withColumns({name: round_score(summary[name]) for name in figures})
-    return save_report(rounded, f"{output_folder(spark, output_dir)}/reports/rankers", ["ranker", "users", *METRICS])
+    return save_report(rounded, f"{data.output}/reports/rankers", ["ranker", "users", *METRICS])
 
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from newsloom.operators import blending, classification, evaluation
 from newsloom.operators.factors import offered_among_best
 from newsloom.operators.requests import as_requests, eligible_requests
-from newsloom.operators.scoring import score_candidates
+from newsloom.operators.scoring import score_by
 from newsloom.plans import steps
+from newsloom.plans.settings import DEFAULTS, Settings
 from newsloom.plans.steps import CONTENT_MODELS
-from newsloom.runtime import in_parallel, materialize, materialize_columns, output_folder, summary_table
+from newsloom.runtime import in_parallel, materialize, materialize_columns, summary_table
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.outputs import save_report
 
@@ -22,9 +23,11 @@ logger = logging.getLogger(__name__)
 MIN_USERS = 10
 
 
-def _report_served(lists: DataFrame, requests: DataFrame, models: Sequence[str], path: str) -> DataFrame:
+def _report_served(
+    lists: DataFrame, requests: DataFrame, models: Sequence[str], path: str, cutoffs: Sequence[int]
+) -> DataFrame:
     """Report each model on the eligible users it serves, and name those that serve too few."""
-    judged = evaluation.judge_models(lists, eligible_requests(requests), models)
+    judged = evaluation.judge_models(lists, eligible_requests(requests), models, cutoffs)
     report = save_report(evaluation.summarize_served(judged).where(F.col("users") >= MIN_USERS), path)
     reported = {row.model for row in report.select("model").collect()}
     for model in models:
@@ -33,40 +36,51 @@ def _report_served(lists: DataFrame, requests: DataFrame, models: Sequence[str],
     return report
 
 
-def content_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def content_evaluation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report the three content recommenders on the users they can serve."""
-    requests, scores = steps.content_scores(Dataset(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/reports/content_models"
-    return _report_served(blending.model_lists(scores, CONTENT_MODELS), requests, list(CONTENT_MODELS), path)
+    data = Dataset(spark, data_dir, output_dir)
+    requests, scores = steps.content_scores(data, settings)
+    path = f"{data.output}/reports/content_models"
+    lists = blending.model_lists(scores, CONTENT_MODELS, settings.k)
+    return _report_served(lists, requests, list(CONTENT_MODELS), path, settings.cutoffs)
 
 
-def all_models_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def all_models_evaluation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report all five recommenders, the factor model alone included, on the users they can serve."""
-    hybrid = steps.hybrid_scores(Dataset(spark, data_dir))
-    offered = offered_among_best(hybrid.factors, hybrid.requests).withColumnsRenamed({"rank": "pos", "score": "als"})
+    data = Dataset(spark, data_dir, output_dir)
+    hybrid = steps.hybrid_scores(data, settings)
+    offered = offered_among_best(hybrid.factors, hybrid.requests, settings.k)
+    offered = offered.withColumnsRenamed({"rank": "pos", "score": "als"})
     lists = (
-        blending.model_lists(hybrid.content, CONTENT_MODELS)
-        .unionByName(blending.blend_lists(hybrid.components, {"Hybrid": blending.DEFAULT_WEIGHTS}))
-        .unionByName(blending.model_lists(offered, {"ALS": "als"}))
+        blending.model_lists(hybrid.content, CONTENT_MODELS, settings.k)
+        .unionByName(blending.blend_lists(hybrid.components, {"Hybrid": settings.weights}, settings.k))
+        .unionByName(blending.model_lists(offered, {"ALS": "als"}, settings.k))
     )
-    path = f"{output_folder(spark, output_dir)}/reports/all_models"
-    return _report_served(lists, hybrid.requests, [*CONTENT_MODELS, "Hybrid", "ALS"], path)
+    path = f"{data.output}/reports/all_models"
+    return _report_served(lists, hybrid.requests, [*CONTENT_MODELS, "Hybrid", "ALS"], path, settings.cutoffs)
 
 
-def dev_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dev_holdout_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report the content recommenders and their blend on the dev split instead of the training log."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     requests, models = in_parallel(
         spark,
         lambda: steps.current_requests(data, "dev_behaviors"),
-        lambda: steps.content_models(data, steps.extended_catalogue(data)),
+        lambda: steps.content_models(data, steps.extended_catalogue(data), settings),
     )
-    scores, blend = materialize_columns(models.score(requests)), {"Content-Blend": blending.DEFAULT_WEIGHTS}
-    lists = blending.model_lists(scores, CONTENT_MODELS).unionByName(
-        blending.blend_lists(blending.rescale_components(scores), blend)
+    scores, blend = materialize_columns(models.score(requests)), {"Content-Blend": settings.weights}
+    lists = blending.model_lists(scores, CONTENT_MODELS, settings.k).unionByName(
+        blending.blend_lists(blending.rescale_components(scores), blend, settings.k)
     )
-    report = evaluation.summarize(evaluation.judge_models(lists, requests, [*CONTENT_MODELS, *blend]), ["model"])
-    return save_report(report, f"{output_folder(spark, output_dir)}/reports/dev_holdout")
+    judged = evaluation.judge_models(lists, requests, [*CONTENT_MODELS, *blend], settings.cutoffs)
+    report = evaluation.summarize(judged, ["model"])
+    return save_report(report, f"{data.output}/reports/dev_holdout")
 
 
 def metrics_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +102,7 @@ def replay_all_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(as_requests(data.table("behaviors").dropDuplicates(["impression_id"]))),
         lambda: steps.entity_features(data),
     )
-    scores = score_candidates(requests, [features], ["knowledge"], keys=["impression_id"])
+    scores = score_by("knowledge", requests, features, keys=["impression_id"])
     return evaluation.judge_impressions(scores, requests, "knowledge")
 
 
@@ -106,14 +120,17 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the content recommenders as click predictors: exact AUC, accuracy, precision, recall and F1."""
-    report = classification.classification_summary(_content_examples(Dataset(spark, data_dir)), "model")
-    return save_report(report, f"{output_folder(spark, output_dir)}/reports/content_classification")
+    data = Dataset(spark, data_dir, output_dir)
+    report = classification.classification_summary(_content_examples(data), "model")
+    return save_report(report, f"{data.output}/reports/content_classification")
 
 
-def content_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def content_coverage_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report how much of the catalogue each content recommender reaches, and how free of repeats its lists are."""
-    data = Dataset(spark, data_dir)
-    _, scores = steps.content_scores(data)
-    lists = materialize(blending.model_lists(scores, CONTENT_MODELS))
+    data = Dataset(spark, data_dir, output_dir)
+    _, scores = steps.content_scores(data, settings)
+    lists = materialize(blending.model_lists(scores, CONTENT_MODELS, settings.k))
     report = evaluation.coverage_and_repeats(lists, data.table("news"), "model")
-    return save_report(report, f"{output_folder(spark, output_dir)}/reports/content_coverage")
+    return save_report(report, f"{data.output}/reports/content_coverage")

@@ -11,13 +11,15 @@ from newsloom.operators.factors import FactorModel, collaborative_scores, fit_fa
 from newsloom.operators.hashed_text import TextModel, fit_text_model
 from newsloom.operators.interactions import explode_interactions
 from newsloom.operators.knowledge import entity_sets, entity_vectors
+from newsloom.operators.ordering import latest_per_key
 from newsloom.operators.ratings import Ratings, prepare_ratings, split_interactions
-from newsloom.operators.recommender import ContentModels
+from newsloom.operators.recommender import ContentModels, HybridRecommender
 from newsloom.operators.requests import latest_histories, latest_requests
 from newsloom.operators.vocabulary import article_terms, fit_vocabulary, vocabulary_cells
+from newsloom.plans.settings import DEFAULTS, Settings
 from newsloom.runtime import broadcast_if_small, in_parallel, materialize, materialize_columns
 from newsloom.sources.dataset import Dataset
-from newsloom.sources.text_files import Embeddings
+from newsloom.sources.text_files import Embeddings, parse_log_lines, parse_news_lines
 
 # The content recommenders under their names in reports, with their score columns.
 CONTENT_MODELS = {"TF-IDF": "tfidf", "Entity": "entity", "Knowledge-Aware": "knowledge"}
@@ -49,14 +51,14 @@ def article_lookup(data: Dataset, *columns: str) -> DataFrame:
     return broadcast_if_small(materialize(data.table("news").select("news_id", *columns).distinct()))
 
 
-def fitted_text(data: Dataset) -> tuple[TextModel, DataFrame]:
+def fitted_text(data: Dataset, settings: Settings = DEFAULTS) -> tuple[TextModel, DataFrame]:
     """The hashed text model of the catalogue, and the vectors of its articles."""
-    return fit_text_model(data.articles(), data.stop_words())
+    return fit_text_model(data.articles(), data.stop_words(), settings.buckets)
 
 
-def text_vectors(data: Dataset) -> DataFrame:
+def text_vectors(data: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``terms`` and ``weights`` of every article."""
-    return fitted_text(data)[1].drop("counts")
+    return fitted_text(data, settings)[1].drop("counts")
 
 
 def vocabulary_weights(data: Dataset) -> DataFrame:
@@ -81,20 +83,20 @@ def entity_features(data: Dataset) -> DataFrame:
     return _embeddings_and_features(data, data.articles())[1]
 
 
-def content_models(data: Dataset, articles: DataFrame) -> ContentModels:
+def content_models(data: Dataset, articles: DataFrame, settings: Settings = DEFAULTS) -> ContentModels:
     """The three content models of a catalogue."""
     text, entities = in_parallel(
         data.spark,
-        lambda: fit_text_model(articles, data.stop_words()),
+        lambda: fit_text_model(articles, data.stop_words(), settings.buckets),
         lambda: _embeddings_and_features(data, articles),
     )
     return ContentModels(*text, *entities)
 
 
-def content_scores(data: Dataset) -> tuple[DataFrame, DataFrame]:
+def content_scores(data: Dataset, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """The current requests, and the three content scores of their candidates."""
     requests, models = in_parallel(
-        data.spark, lambda: current_requests(data), lambda: content_models(data, data.articles())
+        data.spark, lambda: current_requests(data), lambda: content_models(data, data.articles(), settings)
     )
     return requests, models.score(requests)
 
@@ -104,14 +106,19 @@ def log_interactions(data: Dataset) -> DataFrame:
     return explode_interactions(data.spread("behaviors"))
 
 
-def split_ratings(data: Dataset) -> Ratings:
+def split(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Interactions as ratings, each drawn into the training or the test rows."""
+    return split_interactions(interactions, settings.train_share, settings.factors.seed)
+
+
+def split_ratings(data: Dataset, settings: Settings = DEFAULTS) -> Ratings:
     """The interactions of the training log, split and numbered."""
-    return prepare_ratings(split_interactions(log_interactions(data)))
+    return prepare_ratings(split(log_interactions(data), settings))
 
 
-def trained_factors(data: Dataset) -> FactorModel:
+def trained_factors(data: Dataset, settings: Settings = DEFAULTS) -> FactorModel:
     """The factor model fitted to the training rows of the log."""
-    return fit_factors(split_ratings(data))
+    return fit_factors(split_ratings(data, settings), settings.factors)
 
 
 class HybridScores(NamedTuple):
@@ -123,13 +130,50 @@ class HybridScores(NamedTuple):
     components: DataFrame
 
 
-def hybrid_scores(data: Dataset, all_candidates: bool = False) -> HybridScores:
+def hybrid_scores(data: Dataset, settings: Settings = DEFAULTS, all_candidates: bool = False) -> HybridScores:
     """Fit all four recommenders and score the current requests with them."""
 
     def content() -> tuple[DataFrame, DataFrame]:
-        requests, scores = content_scores(data)
+        requests, scores = content_scores(data, settings)
         return requests, materialize_columns(scores)
 
-    factors, (requests, scores) = in_parallel(data.spark, lambda: trained_factors(data), content)
+    factors, (requests, scores) = in_parallel(data.spark, lambda: trained_factors(data, settings), content)
     components = rescale_components(scores, collaborative_scores(factors, requests, all_candidates))
     return HybridScores(requests, scores, factors, components)
+
+
+def all_models(
+    data: Dataset, log: DataFrame, articles: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[HybridRecommender, Ratings]:
+    """All five models of a log and a catalogue, and the ratings behind the factor model."""
+
+    def collaborative() -> tuple[Ratings, FactorModel]:
+        ratings = prepare_ratings(split(explode_interactions(log), settings))
+        return ratings, fit_factors(ratings, settings.factors)
+
+    (ratings, factors), content, relations = in_parallel(
+        data.spark, collaborative, lambda: content_models(data, articles, settings), lambda: data.embeddings("relation")
+    )
+    return HybridRecommender(content, factors, relations.vectors, settings.weights), ratings
+
+
+class Delivery(NamedTuple):
+    """The newest row of each key in a delivered file, and how many of its lines were set aside."""
+
+    rows: DataFrame
+    rejected_lines: int
+
+
+def deliveries(data: Dataset) -> list[Delivery]:
+    """The delivered impressions and the delivered articles. Bad lines go to the quarantine."""
+
+    def take_in(name: str, parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]], key: str) -> Delivery:
+        accepted, rejected = parse(data.table(name))
+        newest = latest_per_key(accepted, key, "line_no").drop("line_no")
+        return Delivery(materialize(newest), data.quarantine(name, rejected))
+
+    return in_parallel(
+        data.spark,
+        lambda: take_in("behavior_lines", parse_log_lines, "impression_id"),
+        lambda: take_in("news_lines", parse_news_lines, "news_id"),
+    )

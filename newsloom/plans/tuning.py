@@ -1,67 +1,36 @@
 """Jobs that choose settings: the weights of the blend and the size of the text features."""
 
-from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import round_score
-from newsloom.operators import blending, evaluation, hashed_text, learning
-from newsloom.operators.blending import COMPONENTS, Weights
-from newsloom.operators.classification import with_click_label
-from newsloom.operators.factors import FactorModel, fit_factors, predict_candidates
-from newsloom.operators.interactions import explode_interactions
-from newsloom.operators.ordering import rank_by_score
-from newsloom.operators.ratings import prepare_ratings, split_interactions
-from newsloom.operators.scoring import score_candidates
-from newsloom.plans import steps
-from newsloom.runtime import (
-    collect_settings,
-    in_parallel,
-    materialize,
-    materialize_columns,
-    output_folder,
-    summary_table,
-)
+from newsloom.operators import blending, evaluation, hashed_text
+from newsloom.operators.scoring import score_by
+from newsloom.plans import steps, tuning_steps
+from newsloom.plans.settings import DEFAULTS, Settings
+from newsloom.runtime import in_parallel
 from newsloom.sources.dataset import Dataset
-from newsloom.sources.model_store import click_model_parts, save_model, weight_parts
 
 BUCKET_COUNTS = (1000, 5000, 20000)
-MAX_WEIGHT_CONFIGS = 10_000
 
-# Where the search for blend weights starts: tenths for text, entity and knowledge.
-STARTING_TENTHS = (4, 3, 3)
 
-
-def _weight_settings(data: Dataset) -> dict[str, Weights]:
-    """The settings to try by name, each scaled to a sum of 1. Those that cannot be are skipped."""
-    rows = collect_settings(data.weight_configs(), "weight settings", MAX_WEIGHT_CONFIGS)
-    settings = {row.config_name: Weights(*(row[name] for name in COMPONENTS)) for row in rows}
-    return {name: weights.normalized() for name, weights in settings.items() if weights.can_normalize()}
-
-
-def _judge_settings(components: DataFrame, requests: DataFrame, settings: Mapping[str, Weights]) -> DataFrame:
-    judged = evaluation.judge_models(blending.blend_lists(components, settings), requests, settings)
-    return judged.drop("served").withColumnRenamed("model", "config_name")
-
-
-def content_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_weight_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every weight setting judged without the factor model, as the blend will behave for new users."""
     data = Dataset(spark, data_dir)
-    requests, scores = steps.content_scores(data)
-    judged = _judge_settings(blending.rescale_components(scores), requests, _weight_settings(data))
+    requests, scores = steps.content_scores(data, settings)
+    components = blending.rescale_components(scores)
+    judged = tuning_steps.judge_weights(components, requests, tuning_steps.weights_to_try(data))
     return evaluation.summarize(judged, ["config_name"])
 
 
-def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weight setting judged on the four-part blend. All settings share one scoring pass."""
-    data = Dataset(spark, data_dir)
-    hybrid, settings = steps.hybrid_scores(data), _weight_settings(data)
-    schema = ", ".join(["config_name string", *(f"w_{name} double" for name in COMPONENTS)])
-    shares = summary_table(spark, [(name, *weights) for name, weights in settings.items()], schema)
-    judged = _judge_settings(hybrid.components, hybrid.requests, settings)
-    return shares.join(evaluation.summarize(judged, ["config_name"], spread=True), "config_name")
+def hybrid_weight_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge every weight setting on the four-part blend, in one scoring pass, and save the best."""
+    data = Dataset(spark, data_dir, output_dir)
+    hybrid = steps.hybrid_scores(data, settings)
+    return tuning_steps.sweep_weights(data, hybrid.components, hybrid.requests).report
 
 
 def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +40,7 @@ def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(buckets: int) -> tuple[DataFrame, DataFrame]:
         _, vectors = hashed_text.fit_text_model(data.articles(), stop_words, buckets)
-        lists = blending.model_lists(score_candidates(requests, [vectors], ["tfidf"]), {str(buckets): "tfidf"})
+        lists = blending.model_lists(score_by("tfidf", requests, vectors), {str(buckets): "tfidf"})
         return hashed_text.bucket_usage(vectors, buckets), lists
 
     trials = in_parallel(spark, *(partial(trial, buckets) for buckets in BUCKET_COUNTS))
@@ -80,65 +49,28 @@ def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.join(quality.select(F.col("model").cast("int").alias("buckets"), "ndcg_10", "mrr"), "buckets", "left")
 
 
-def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def blend_weight_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Move the content blend's weights a tenth at a time while NDCG@10 rises, and save where that ends."""
-    requests, scores = steps.content_scores(Dataset(spark, data_dir))
-    components = materialize_columns(blending.with_any_component(blending.rescale_components(scores)))
-
-    def as_weights(tenths: learning.Shares) -> Weights:
-        tfidf, entity, knowledge = (share / 10 for share in tenths)
-        return Weights(tfidf=tfidf, entity=entity, als=0.0, knowledge=knowledge)
+    data = Dataset(spark, data_dir, output_dir)
+    return tuning_steps.search_weights(data, *steps.content_scores(data, settings)).report
 
-    def measure(candidates: Iterable[learning.Shares]) -> dict[learning.Shares, float]:
-        judged = _judge_settings(components, requests, {str(tenths): as_weights(tenths) for tenths in candidates})
-        means = dict(judged.groupBy("config_name").agg(round_score(F.avg("ndcg_10"))).collect())
-        return {tenths: means.get(str(tenths), 0.0) for tenths in candidates}
 
-    path = learning.climb(STARTING_TENTHS, measure)
-    save_model(spark, f"{output_folder(spark, output_dir)}/blend_weights", weight_parts(as_weights(path[-1][0])))
-    rows = [(step, *tenths, quality) for step, (tenths, quality) in enumerate(path)]
-    schema = "step_no int, tfidf_tenths int, entity_tenths int, knowledge_tenths int, ndcg_10 double"
-    return summary_table(spark, rows, schema)
-
-
-def learned_blend_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_blend_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Learn from clicks how to weigh the three content scores, and save the weights."""
-    requests, scores = steps.content_scores(Dataset(spark, data_dir))
-    examples = with_click_label(blending.with_any_component(blending.rescale_components(scores)), requests)
-    model = learning.fit_blend_weights(examples)
-    rows = []
-    if model:
-        save_model(spark, f"{output_folder(spark, output_dir)}/content_click_model", click_model_parts(model))
-        coefficients = {"intercept": model.intercept, **model.weights}
-        rows = [(term, value, model.examples) for term, value in coefficients.items()]
-    return summary_table(spark, rows, "term string, coefficient double, examples bigint")
-
-
-def learned_hybrid_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a click chance from all four recommenders, save it, and rank the dev split's candidates by it.
-
-    The combination is learned on each user's last impression in the training log. The factor model is
-    fitted to all the others, or its predictions would look better than they will be on new clicks.
-    """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
+    return tuning_steps.learn_weights(data, *steps.content_scores(data, settings)).report
 
-    def held_out_and_factors() -> tuple[DataFrame, FactorModel]:
-        last = steps.current_requests(data)
-        log = data.spread("behaviors").select("impression_id", "user_id", "impressions")
-        earlier = explode_interactions(materialize(log.join(last, "impression_id", "left_anti")))
-        return last, fit_factors(prepare_ratings(split_interactions(earlier, train_share=1.0)))
-
-    (held_out, factors), content, dev_requests = in_parallel(
-        spark,
-        held_out_and_factors,
-        lambda: steps.content_models(data, steps.extended_catalogue(data)),
-        lambda: steps.current_requests(data, "dev_behaviors"),
-    )
-
-    def signals(requests: DataFrame) -> DataFrame:
-        return learning.click_signals(content.score(requests), predict_candidates(factors, requests))
 
-    model = learning.fit_click_chance(signals(held_out))
-    save_model(spark, f"{output_folder(spark, output_dir)}/hybrid_click_model", click_model_parts(model))
-    chances = signals(dev_requests).withColumn("score", round_score(model.chance()))
-    return rank_by_score(chances, k=None).select("user_id", "news_id", "score", "rank")
+def learned_hybrid_ranker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Learn a click chance from all four recommenders, save it, and rank the dev split's candidates by it."""
+    data = Dataset(spark, data_dir, output_dir)
+    ranker, requests = in_parallel(
+        spark, lambda: tuning_steps.learn_ranker(data, settings), lambda: steps.current_requests(data, "dev_behaviors")
+    )
+    return ranker.rank(requests)

@@ -1,5 +1,6 @@
 """Helpers that keep jobs bounded and recoverable on a cluster."""
 
+import logging
 import math
 import tempfile
 import threading
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
+logger = logging.getLogger(__name__)
+
+OUTPUT_SETTING = "spark.newsloom.output.dir"
 MAX_TASKS = 100_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD = 48
@@ -23,6 +27,10 @@ _ROW_OVERHEAD = 48
 _checkpoint_setup = threading.Lock()
 
 
+def _is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -34,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir() or ""
         if configured and urlparse(configured).path.rstrip("/") + "/" not in current:
             context.setCheckpointDir(configured)
-        elif not current and context.master.startswith("local"):
+        elif not current and _is_single_process(spark):
             context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
         elif not current:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
@@ -42,8 +50,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """The folder a job writes to: the requested one, or a new one in the shared folder."""
-    return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder a job writes to: the requested one, or else the one in the setting ``spark.newsloom.output.dir``.
+
+    Without either, it is a new folder in the warehouse, or a temporary one if Spark runs in a single process.
+    """
+    folder = requested or spark.conf.get(OUTPUT_SETTING, None)
+    if folder:
+        logger.info("Writing to %s.", folder)
+        return folder
+    if _is_single_process(spark):
+        folder = tempfile.mkdtemp(prefix="newsloom-output-")
+    else:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/newsloom-output-{uuid.uuid4().hex}"
+    logger.warning("Writing to the new folder %s. Set %s for reruns to replace or resume it.", folder, OUTPUT_SETTING)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -84,10 +104,11 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}.")
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """How much memory a table of numbers, strings and arrays takes as the lookup side of a join."""
+def rows_and_bytes(frame: DataFrame) -> tuple[int, int]:
+    """The rows of a table of numbers, strings and arrays, and the memory it takes as the lookup side of a join."""
     columns = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
-    return frame.selectExpr(f"sum({_ROW_OVERHEAD} + {' + '.join(columns)})").first()[0] or 0
+    rows, size = frame.selectExpr("count(*)", f"sum({_ROW_OVERHEAD} + {' + '.join(columns)})").first()
+    return rows, size or 0
 
 
 def fits_broadcast(size_bytes: int) -> bool:
@@ -100,7 +121,7 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataF
 
     Without a known bound ``size_bytes``, the table is measured, so it should be materialised.
     """
-    size = size_in_bytes(frame) if size_bytes is None else size_bytes
+    size = rows_and_bytes(frame)[1] if size_bytes is None else size_bytes
     return F.broadcast(frame) if fits_broadcast(size) else frame
 
 
@@ -114,7 +135,7 @@ def collect_settings(frame: DataFrame, what: str, max_rows: int) -> list[Row]:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster; results in order."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -1,5 +1,8 @@
 """The Spark settings the jobs are meant to run with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,6 +13,8 @@ SETTINGS = {
     # Spark then clears a checkpoint away once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over loopback TCP, a busy machine can drop packets to a Python worker, and the task then waits for minutes.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -17,3 +22,16 @@ SETTINGS = {
 def session_builder(name: str = "newsloom") -> SparkSession.Builder:
     """A session builder with the library's settings; master, memory and folders are the cluster's."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for a while those of ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

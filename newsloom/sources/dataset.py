@@ -1,12 +1,16 @@
 """A folder of input data."""
 
+import logging
+import threading
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.ordering import latest_per_key
-from newsloom.runtime import collect_settings, use_all_cores
+from newsloom.runtime import collect_settings, output_folder, use_all_cores
 from newsloom.sources import schemas
 from newsloom.sources.files import Location
+from newsloom.sources.outputs import Table
 from newsloom.sources.text_files import (
     Embeddings,
     parse_embedding_lines,
@@ -15,6 +19,8 @@ from newsloom.sources.text_files import (
     read_lines,
 )
 
+logger = logging.getLogger(__name__)
+
 # The text file that is read where a table has no Parquet form.
 TEXT_FILES = {
     "behaviors": "behaviors.tsv",
@@ -40,26 +46,52 @@ STREAM_BATCH_BYTES = 32 * 2**30
 
 
 class Dataset:
-    """The input tables of one folder, each as ``<name>.parquet`` or as its text file."""
+    """The input tables of one folder, each as ``<name>.parquet`` or as its text file.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    When a log or a catalogue is first read from text, its bad lines are stored with their ``line_no`` and ``reason``
+    in the table ``quarantine/<name>`` of the output folder, and their number is logged.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, output_dir: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._output = output_dir
+        self._parsed: dict[str, DataFrame] = {}
+        self._parsing, self._choosing = threading.Lock(), threading.Lock()
+
+    @property
+    def output(self) -> str:
+        """The folder for whatever a job stores. A default one is chosen when it is first needed."""
+        with self._choosing:
+            self._output = self._output or output_folder(self.spark, None)
+            return self._output
 
     def table(self, name: str) -> DataFrame:
         """A table with its fixed schema, repeated rows included."""
-        schema = schemas.TABLES[name]
         if name not in TEXT_FILES or self._has_parquet(name):
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-        path = f"{self.folder}/{TEXT_FILES[name]}"
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        with self._parsing:
+            if name not in self._parsed:
+                self._parsed[name] = self._from_text(name)
+            return self._parsed[name]
+
+    def quarantine(self, name: str, rejected: DataFrame) -> int:
+        """Store the bad lines of an input in place of those of the last run, and count them."""
+        table = Table(self.spark, f"{self.output}/quarantine/{name}")
+        count = table.replace(rejected).count()
+        logger.log(logging.WARNING if count else logging.INFO, "%d bad lines are set aside in %s.", count, table.path)
+        return count
+
+    def _from_text(self, name: str) -> DataFrame:
+        path, schema = f"{self.folder}/{TEXT_FILES[name]}", schemas.TABLES[name]
         if not Location(self.spark, path).exists():
             raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {TEXT_FILES[name]}.")
-        if schema == schemas.LOG:
-            return parse_log_lines(self.spark.read.text(path).toDF("line")).accepted
         lines = read_lines(self.spark, path)
-        if schema == schemas.NEWS:
-            return latest_per_key(parse_news_lines(lines).accepted, "news_id", "line_no").drop("line_no")
-        return lines
+        if schema == schemas.LINES:
+            return lines
+        accepted, rejected = parse_log_lines(lines) if schema == schemas.LOG else parse_news_lines(lines)
+        self.quarantine(name, rejected)
+        return (accepted if schema == schemas.LOG else latest_per_key(accepted, "news_id", "line_no")).drop("line_no")
 
     def spread(self, name: str, *keys: str) -> DataFrame:
         """A table about to be parsed, dealt to all cores if it is small."""

@@ -1,6 +1,9 @@
 """Metadata access to any file system that Spark can read."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +13,7 @@ class Location:
     """A file or folder, addressed through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,6 +48,14 @@ class Location:
         if not self._system.mkdirs(self._path):
             raise OSError(f"Could not create {self._path.toString()}.")
 
+    def take_place_of(self, other: "Location") -> None:
+        """Give this file another one's name in a single step, so that readers see either the old file or the new."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, other._path, options)
+
     def create_text(self, text: str) -> None:
         """Create a small file, which appears under its name only once it is complete."""
         draft = self._path.suffix(".draft")
@@ -56,6 +68,17 @@ class Location:
             raise OSError(f"Could not create {self._path.toString()}.")
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path for a new folder that readers of ``parent`` ignore, and that is removed after use."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        draft = Location(spark, path)
+        draft._system.delete(draft._path, True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a few settings as a new JSON file."""
     Location(spark, path).create_text(json.dumps(value))

@@ -1,17 +1,17 @@
 """Saving and loading models. Whatever one call saves becomes visible at once or not at all."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators.blending import Weights
-from newsloom.operators.factors import FactorModel
+from newsloom.operators.blending import COMPONENTS, Weights
+from newsloom.operators.factors import FactorModel, FactorSettings
 from newsloom.operators.hashed_text import TextModel
 from newsloom.operators.learning import ClickModel
-from newsloom.operators.recommender import ContentModels, HybridRecommender
+from newsloom.operators.recommender import ContentModels, HybridRecommender, LearnedRanker
 from newsloom.runtime import in_parallel
 from newsloom.sources.files import Location, read_json, write_json
 from newsloom.sources.outputs import MissingOutputError, Output
@@ -41,7 +41,7 @@ def text_parts(model: TextModel, vectors: DataFrame | None = None) -> Parts:
 
 def factor_parts(model: FactorModel) -> Parts:
     """The two factor tables, each of which is also the map between original ids and numbers."""
-    settings = {"rank": model.rank, "user_bytes": model.user_bytes, "article_bytes": model.article_bytes}
+    settings = {"fitted": asdict(model.settings), "user_bytes": model.user_bytes, "article_bytes": model.article_bytes}
     return {"factors/settings.json": settings, "factors/users": model.users, "factors/articles": model.articles}
 
 
@@ -54,9 +54,9 @@ def content_parts(models: ContentModels) -> Parts:
     }
 
 
-def weight_parts(weights: Weights) -> Parts:
-    """The weights of a blend."""
-    return {"blend/weights.json": weights._asdict()}
+def weight_parts(weights: Weights, components: Sequence[str] = COMPONENTS) -> Parts:
+    """The weights of the components that take part in a blend."""
+    return {"blend/weights.json": {name: getattr(weights, name) for name in components}}
 
 
 def click_model_parts(model: ClickModel) -> Parts:
@@ -74,6 +74,11 @@ def hybrid_parts(recommender: HybridRecommender) -> Parts:
     }
 
 
+def ranker_parts(ranker: LearnedRanker) -> Parts:
+    """A learned combination with the models whose scores it was learned on."""
+    return {**content_parts(ranker.content), **factor_parts(ranker.factors), **click_model_parts(ranker.combination)}
+
+
 def save_model(spark: SparkSession, path: str, parts: Parts) -> "SavedModel":
     """Save ``parts`` as one model that supersedes any earlier one at ``path``."""
 
@@ -107,7 +112,8 @@ class SavedModel:
     def factors(self) -> FactorModel:
         """The factor model."""
         settings = self._settings("factors/settings.json")
-        return FactorModel(self.table("factors/users"), self.table("factors/articles"), **settings)
+        fitted = FactorSettings(**settings.pop("fitted"))
+        return FactorModel(self.table("factors/users"), self.table("factors/articles"), fitted, **settings)
 
     def content(self) -> ContentModels:
         """The three content models."""
@@ -115,8 +121,8 @@ class SavedModel:
         return ContentModels(self.text(), *map(self.table, tables))
 
     def weights(self) -> Weights:
-        """The weights of the blend."""
-        return Weights(**self._settings("blend/weights.json"))
+        """The weights of the blend; 0 for a component that takes no part."""
+        return Weights(**dict.fromkeys(COMPONENTS, 0.0) | self._settings("blend/weights.json"))
 
     def click_model(self) -> ClickModel:
         """The learned combination of scores."""
@@ -127,6 +133,15 @@ class SavedModel:
         relations = self.table("knowledge/relation_embeddings")
         return HybridRecommender(self.content(), self.factors(), relations, self.weights())
 
+    def ranker(self) -> LearnedRanker:
+        """The learned combination with its models."""
+        return LearnedRanker(self.content(), self.factors(), self.click_model())
+
+    def tuning(self) -> dict[str, float] | ClickModel:
+        """The learned combination if the model has one, and else the weights of the components that take part."""
+        learned = Location(self.spark, f"{self.folder}/blend/click_model.json").exists()
+        return self.click_model() if learned else self._settings("blend/weights.json")
+
     def _settings(self, name: str) -> dict:
         return read_json(self.spark, self._place(name))
 

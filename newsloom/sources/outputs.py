@@ -1,11 +1,15 @@
 """Outputs that a stop or a rerun cannot damage.
 
-Nothing is overwritten in place. Every write goes to a new numbered folder, and a marker in
+No table or model is overwritten in place. Every write goes to a new numbered folder, and a marker in
 ``_commits`` then makes it visible. A reader therefore sees the old output or the new one, never half
 of either, and a rerun supersedes what came before. Superseded folders are left to the retention rules
 of the storage. One job at a time may write to an output.
+
+Exports and reports are for readers who know nothing of this. They have fixed file names, and each
+file is replaced in one step.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -16,9 +20,8 @@ from pyspark.sql.types import StructType
 
 from newsloom.operators.ordering import latest_per_key
 from newsloom.runtime import materialize
-from newsloom.sources.files import Location, read_json, write_json
+from newsloom.sources.files import Location, draft_folder, read_json, write_json
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", "escape": '"'}}
 _WHOLE = "whole"
 
 
@@ -73,11 +76,7 @@ class Output:
 
 
 class Table(Output):
-    """An output that holds rows, as Parquet, JSON lines or CSV with a header."""
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        super().__init__(spark, path)
-        self._options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
+    """An output that holds rows as Parquet."""
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later writes don't change the result."""
@@ -98,14 +97,14 @@ class Table(Output):
             self._write(rows, label)
 
     def _write(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-        write = partial(rows.write.save, partitionBy=partition_by, **self._options)
+        write = partial(rows.write.parquet, partitionBy=partition_by)
         folder = self.publish(write, label, schema=rows.schema.jsonValue())
-        return self.spark.read.load(folder, schema=rows.schema, **self._options)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._notes(versions[-1])["schema"])
         folders = [f"{self.path}/{version}" for version in versions]
-        return self.spark.read.load(folders, schema=schema, **self._options)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class KeyedTable(Table):
@@ -140,9 +139,32 @@ class KeyedTable(Table):
         return stored
 
 
+def export_json(rows: DataFrame, path: str) -> DataFrame:
+    """Deliver ``rows`` as the JSON lines files of a plain folder, in place of an earlier export; return them as read.
+
+    All new files are complete before the first is put in place. Where the earlier export had more files, those
+    become empty. Any other file in the folder is left alone.
+    """
+    spark = rows.sparkSession
+    with draft_folder(spark, path) as draft:
+        rows.write.json(draft)
+        written = [name for name in Location(spark, draft).names() if name.startswith("part-")]
+        sources = {f"export-{number:06d}.json": name for number, name in enumerate(written)}
+        for name in Location(spark, path).names():
+            if re.fullmatch(r"export-\d+\.json", name) and name not in sources:
+                Location(spark, f"{draft}/{name}").create_text("")
+                sources[name] = name
+        for name, source in sources.items():
+            Location(spark, f"{draft}/{source}").take_place_of(Location(spark, f"{path}/{name}"))
+    return spark.read.json(path, rows.schema, pathGlobFilter="export-*.json")
+
+
 def save_report(report: DataFrame, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Write ``columns`` of a summary, which has a row per model or check, as one CSV file; return it whole."""
-    computed = materialize(report)
-    in_order = computed.select(*columns).coalesce(1).sortWithinPartitions(report.columns[0])
-    Table(report.sparkSession, path, "csv").replace(in_order)
+    """Write ``columns`` of a summary, which has a row per model or check, to ``<path>.csv``; return it whole."""
+    spark, computed = report.sparkSession, materialize(report)
+    in_order = computed.select(*columns).coalesce(1).sortWithinPartitions(*report.columns[:2])
+    with draft_folder(spark, path.rpartition("/")[0]) as draft:
+        in_order.write.csv(draft, header=True, escape='"')
+        (name,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
+        Location(spark, f"{draft}/{name}").take_place_of(Location(spark, f"{path}.csv"))
     return computed

@@ -14,7 +14,7 @@ from newsloom.operators.knowledge import entity_sets, entity_vectors
 from newsloom.operators.ordering import latest_per_key
 from newsloom.operators.requests import as_requests, latest_offers
 from newsloom.plans import steps
-from newsloom.runtime import materialize, output_folder
+from newsloom.runtime import materialize
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.model_store import SavedModel, content_parts, save_model
 from newsloom.sources.outputs import KeyedTable, Output, Table
@@ -32,17 +32,19 @@ def _activity_totals() -> list[Column]:
 
 def stream_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the interaction table current, taking each impression exactly once."""
-    folder = f"{output_folder(spark, output_dir)}/live_interactions"
-    log = Dataset(spark, data_dir).stream("behaviors").select("impression_id", "user_id", "impressions")
-    interactions = explode_interactions(first_sightings(log, "impression_id"))
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_interactions"
+    log = data.stream("behaviors").select("impression_id", "user_id", "impressions")
+    interactions = explode_interactions(log.dropDuplicates(["impression_id"]))
     catch_up(spark, append_files(interactions, f"{folder}/table", f"{folder}/progress"))
     return spark.read.schema(interactions.schema).parquet(f"{folder}/table")
 
 
 def stream_user_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current history, candidates and activity totals up to date."""
-    folder = f"{output_folder(spark, output_dir)}/live_users"
-    log = first_sightings(Dataset(spark, data_dir).stream("behaviors").drop("log_time"), "impression_id")
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_users"
+    log = data.stream("behaviors").drop("log_time").dropDuplicates(["impression_id"])
     totals = log.select("*", *_activity()).groupBy("user_id").agg(
         F.max_by(F.struct("impression_id", "history", "impressions"), "impression_id").alias("last"),
         F.count("*").alias("impression_count"),
@@ -64,13 +66,14 @@ def stream_user_state(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_hourly_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep traffic and click share per hour of display time; a late row corrects its own hour."""
-    folder = f"{output_folder(spark, output_dir)}/live_hours"
-    log = Dataset(spark, data_dir).stream("behaviors").withColumn("hour_start", display_hour("log_time"))
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_hours"
+    log = data.stream("behaviors").withColumn("hour_start", display_hour("log_time"))
     unreadable = log.where(F.isnull("hour_start")).drop("hour_start").withColumn("reason", F.lit("unreadable log_time"))
     timed = log.where(F.isnotnull("hour_start"))
 
     # A stream cannot count distinct values, but it can count each one when it is first seen.
-    impressions = first_sightings(timed.select("hour_start", "impression_id", *_activity()), "impression_id")
+    impressions = timed.select("hour_start", "impression_id", *_activity()).dropDuplicates(["impression_id"])
     visits = first_sightings(timed.select("hour_start", "user_id"), "hour_start", "user_id")
     hours = (
         impressions.unionByName(visits, allowMissingColumns=True)
@@ -89,7 +92,8 @@ def stream_hourly_statistics(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the candidates of every arriving dev impression with content models saved before the first."""
-    data, folder = Dataset(spark, data_dir), f"{output_folder(spark, output_dir)}/live_recommendations"
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_recommendations"
     if not Output(spark, f"{folder}/models").versions():
         save_model(spark, f"{folder}/models", content_parts(steps.content_models(data, steps.extended_catalogue(data))))
     models, table = SavedModel(spark, f"{folder}/models").content(), Table(spark, f"{folder}/table")
@@ -98,14 +102,15 @@ def stream_recommendations(spark: SparkSession, data_dir: str, output_dir: str |
         lists = models.recommend(materialize(as_requests(log).drop("clicks")), keys=["impression_id", "user_id"])
         table.append(lists.select("impression_id", "rank", "user_id", "news_id", "score"), batch_id)
 
-    arriving = first_sightings(data.stream("dev_behaviors").drop("log_time"), "impression_id")
+    arriving = data.stream("dev_behaviors").drop("log_time").dropDuplicates(["impression_id"])
     catch_up(spark, each_batch(arriving, answer, f"{folder}/progress"))
     return table.read_or_empty("impression_id bigint, rank int, user_id string, news_id string, score double")
 
 
 def stream_catalogue_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every article's entity set and vector at its newest line, in whatever order lines arrive."""
-    data, folder = Dataset(spark, data_dir), f"{output_folder(spark, output_dir)}/live_features"
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_features"
     embeddings = steps.entity_embeddings(data)
     table = KeyedTable(spark, f"{folder}/table", "news_id", newest="line_no")
 
@@ -125,7 +130,8 @@ def stream_catalogue_features(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_ranker_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a running scoreboard of the outside rankers as their lists arrive."""
-    data, folder = Dataset(spark, data_dir), f"{output_folder(spark, output_dir)}/live_rankers"
+    data = Dataset(spark, data_dir, output_dir)
+    folder = f"{data.output}/live_rankers"
     clicks = materialize(latest_offers(data.table("behaviors")).select("user_id", "clicks"))
     lists = data.stream("ranked_lists")
     arrived = lists.select("ranker", "user_id")

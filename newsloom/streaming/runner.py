@@ -2,13 +2,14 @@
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.session import default_settings
 from newsloom.sources.outputs import KeyedTable
 
 # A repeat may come any time later, so seen keys are kept for good. That state must not live on the heap.
@@ -24,7 +25,7 @@ _starting = threading.Lock()
 
 
 def first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row of a stream for each value of ``keys``, however far apart its repeats arrive.
+    """One row of a stream for each value of ``keys``, of which some are hot.
 
     A stream's own removal of duplicates sends every repeat to one task. So each task first drops the
     repeats among its own rows, which leaves next to nothing of a hot key.
@@ -54,23 +55,11 @@ def upsert_changes(rows: DataFrame, table: KeyedTable, checkpoint: str) -> DataS
     return each_batch(rows, lambda changed, _: table.upsert(changed), checkpoint)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all that has arrived is processed. If one fails, all are stopped."""
     with ExitStack() as cleanup:
         running = []
-        with _starting, _defaults(spark, _STATE_ON_DISK):
+        with _starting, default_settings(spark, _STATE_ON_DISK):
             for writer in writers:
                 running.append(writer.trigger(availableNow=True).start())
                 cleanup.callback(running[-1].stop)

@@ -22,7 +22,6 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.driver.memory", "3g")
         .getOrCreate()
     )
@@ -74,12 +73,15 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     earlier = {}
 
     def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from newsloom.operators import factors
-from newsloom.operators.ratings import split_interactions
+from newsloom.operators.ratings import prepare_ratings, split_interactions
 from newsloom.plans import steps
 from newsloom.sources.dataset import Dataset
 from tests.comparing import sql_result
@@ -76,17 +76,24 @@ def test_user_factors_solve_their_training_rows_and_no_others(on_sample, trained
     assert counted["news"].to_dict() == training.news_id.value_counts().to_dict()
 
 
-def test_splitting_heavy_ids_gives_nearly_the_same_model(spark, sample_dir, on_sample, monkeypatch, without_broadcasts):
-    training = on_sample("als_ratings_split").query("split_name == 'train'")
-    unsplit_rmse = on_sample("als_train_evaluate").rmse[0]
-    ratings = steps.split_ratings(Dataset(spark, sample_dir))
-    heaviest = min(ratings.users.most_interactions, ratings.articles.most_interactions)
-    monkeypatch.setattr(factors, "MAX_ROWS_PER_ID", heaviest // 2)
-    model = factors.fit_factors(ratings)
-    users, articles = _vectors(model.users.toPandas(), "user_id"), _vectors(model.articles.toPandas(), "news_id")
-    assert sorted(users.index) == sorted(set(training.user_id))
-    _assert_users_are_optimal(users, articles, training)
-    assert factors.prediction_errors(model, ratings).first().rmse == pytest.approx(unsplit_rmse, abs=1e-4)
+def test_one_user_with_half_the_rows_gets_the_same_exact_model_under_any_layout(spark, set_conf, request):
+    generator = np.random.default_rng(0)
+    ids = {"user_id": generator.integers(-30, 30, 2000).clip(0), "news_id": generator.integers(0, 40, 2000)}
+    rows = pd.DataFrame(ids).astype(str).assign(label=generator.integers(0, 2, 2000), impression_id=range(2000), pos=1)
+
+    def fitted(partitions):
+        split = split_interactions(spark.createDataFrame(rows).repartition(partitions), train_share=1.0)
+        model = factors.fit_factors(prepare_ratings(split), factors.FactorSettings(iterations=3))
+        sides = {"user_id": model.users, "news_id": model.articles}
+        return [_vectors(table.toPandas(), key).sort_index() for key, table in sides.items()]
+
+    small = fitted(1)
+    _assert_users_are_optimal(*small, rows.assign(rating=rows.label))
+    request.getfixturevalue("without_broadcasts")
+    set_conf("spark.sql.shuffle.partitions", "5")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for one, other in zip(small, fitted(7)):
+        pd.testing.assert_frame_equal(one, other, atol=1e-6)
 
 
 def test_held_out_predictions_and_errors(on_sample, trained):
@@ -151,13 +158,14 @@ def test_all_candidates_are_ranked_with_unknown_ones_last(on_sample, trained, of
 def test_the_hybrid_blends_all_four_components(on_sample, sample_dir, trained, offers, job):
     users, articles = trained
     rows = offers.assign(raw=_predictions(trained, offers))
-    # Which of several tied articles end a user's best ones is open, so such users can't be compared.
-    undecided = set()
     if job == "recommend_hybrid":
-        everything = users.reindex(rows.user_id).to_numpy() @ articles.to_numpy().T
-        above, level = ((everything > rows.raw.to_numpy()[:, None] + margin).sum(axis=1) for margin in (2e-9, -2e-9))
-        undecided = set(rows.user_id[(above < rows.offered) & (level > rows.offered)])
-        rows["raw"] = rows.raw.where(above < rows.offered).round(9)
+        # Ties go to the articles that are no candidates, and then to the smaller id.
+        predictions, best = (users @ articles.T).round(9), set()
+        assert (predictions == 0).all(axis=1).any()
+        for user_id, own in rows[rows.user_id.isin(users.index)].groupby("user_id"):
+            order = np.lexsort((articles.index, articles.index.isin(own.news_id), -predictions.loc[user_id]))
+            best |= {(user_id, news_id) for news_id in articles.index[order[: own.offered.iloc[0]]]}
+        rows["raw"] = rows.raw.where([pair in best for pair in zip(rows.user_id, rows.news_id)]).round(9)
     low, high = (rows.groupby("user_id").raw.transform(end) for end in ("min", "max"))
     rows["als"] = ((rows.raw - low) / (high - low)).fillna(1).where(rows.raw.notna())
     weights = pd.Series({"tfidf": 0.25, "entity": 0.25, "als": 0.3, "knowledge": 0.2})
@@ -166,11 +174,8 @@ def test_the_hybrid_blends_all_four_components(on_sample, sample_dir, trained, o
     expected = _ranked(rows.assign(score=(rows[weights.index].fillna(0) @ weights).round(9))).query("rank <= 10")
 
     found = on_sample(job)
-    compared = [
-        table[~table.user_id.isin(undecided)].sort_values(["user_id", "rank"], ignore_index=True)[found.columns]
-        for table in (found, expected)
-    ]
-    assert len(undecided) < len(users) / 10 and compared[0].als.notna().any()
+    compared = [table.sort_values(["user_id", "rank"], ignore_index=True)[found.columns] for table in (found, expected)]
+    assert found.als.notna().any()
     pd.testing.assert_frame_equal(*compared, check_dtype=False, atol=1e-4)
 
 
@@ -180,7 +185,7 @@ def test_the_trace_descends_to_the_error_of_the_trained_model(on_sample):
     assert (trace.objective.diff().dropna() <= 1e-9).all()
     assert (trace.objective >= trace.train_rmse**2).all()
     assert trace.objective.iloc[-1] < on_sample("als_ratings_split").rating.mean()
-    assert trace.test_rmse.iloc[-1] == pytest.approx(on_sample("als_train_evaluate").rmse[0], abs=1e-3)
+    assert trace.test_rmse.iloc[-1] == pytest.approx(on_sample("als_train_evaluate").rmse[0], abs=1e-9)
 
 
 def test_the_parameter_search_marks_the_lowest_test_error(on_sample):

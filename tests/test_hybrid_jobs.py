@@ -3,7 +3,6 @@
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,11 +12,11 @@ from newsloom.operators.blending import COMPONENTS
 from newsloom.operators.evaluation import METRICS
 from newsloom.operators.learning import climb
 from newsloom.operators.recommender import HybridRecommender
-from newsloom.plans import lifecycle, reports, steps, tuning
+from newsloom.plans import lifecycle, reports, saved_models, steps, tuning
 from newsloom.runtime import in_parallel
 from newsloom.sources.dataset import Dataset
 from newsloom.sources.model_store import SavedModel
-from newsloom.sources.outputs import MissingOutputError, Output
+from newsloom.sources.outputs import MissingOutputError
 from tests import awkward_data
 from tests.comparing import assert_same_rows, sql_result
 
@@ -63,26 +62,26 @@ def test_the_whole_run_reports_and_saves_everything(spark, sample_dir, hybrid_nd
     assert report.ndcg_10["Hybrid"] == pytest.approx(hybrid_ndcg, abs=1e-6)
     assert report.ndcg_10["Hybrid"] > expected.ndcg_10.min()
 
-    (written,) = Path(Output(spark, f"{tmp_path}/reports/evaluation").current()).glob("*.csv")
+    written = tmp_path / "reports" / "evaluation.csv"
     pd.testing.assert_frame_equal(pd.read_csv(written, index_col="model"), report.sort_index())
     assert SavedModel(spark, f"{tmp_path}/models").hybrid().relation_embeddings.count() == 800
 
 
 def test_saved_models_serve_what_fresh_ones_do_and_damage_is_noticed(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingOutputError, match="Nothing complete"):
-        lifecycle.serve_saved_models(spark, awkward_dir, str(tmp_path))
+        saved_models.serve_saved_models(spark, awkward_dir, str(tmp_path))
 
     data = Dataset(spark, awkward_dir)
     fresh = HybridRecommender(
         steps.content_models(data, data.articles()), steps.trained_factors(data), data.embeddings("relation").vectors
     )
-    served = lifecycle.recommend_from_saved_models(spark, awkward_dir, str(tmp_path)).toArrow()
+    served = saved_models.recommend_from_saved_models(spark, awkward_dir, str(tmp_path)).toArrow()
     assert len(served) > 0
     assert_same_rows(served, fresh.recommend(steps.current_requests(data, "dev_behaviors")).toArrow())
 
     next(tmp_path.glob("models/*/factors/users/*.parquet")).write_bytes(b"")
     with pytest.raises(MissingOutputError, match="incomplete"):
-        lifecycle.serve_saved_models(spark, awkward_dir, str(tmp_path))
+        saved_models.serve_saved_models(spark, awkward_dir, str(tmp_path))
 
 
 def test_the_report_on_all_models_extends_the_one_on_content(on_sample, sample_dir):

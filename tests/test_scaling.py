@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from newsloom import runtime
 from newsloom.operators import knowledge
 from newsloom.operators.graph_rank import rank_entities
+from newsloom.operators.interactions import click_segments
+from newsloom.operators.least_squares import normal_equations, random_factors
 from newsloom.operators.ordering import number_rows
+from newsloom.operators.ratings import number_ids, with_indexes
 from newsloom.operators.requests import latest_histories
 from newsloom.plans import recommendations, steps
 from newsloom.sources.dataset import Dataset
@@ -42,11 +45,36 @@ def test_a_hot_user_is_reduced_before_the_shuffle_and_unused_columns_are_not_rea
     assert re.search(r"FileScan parquet \[impression_id#\w+,user_id#\w+,history#\w+\]", plan)
 
 
-def test_the_join_on_a_hot_entity_is_split(spark, sample_dir, set_conf, without_broadcasts, final_plan):
+@pytest.fixture
+def small_skew(set_conf, without_broadcasts):
+    """Let a few kilobytes count as a skewed partition."""
     set_conf("spark.sql.shuffle.partitions", "16")
-    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+def test_the_joins_on_a_hot_user_are_split_in_training(spark, small_skew, final_plan):
+    rows = spark.range(0, 9000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 'U1', md5(string(id))) AS user_id", "md5(string(id)) AS news_id", "1 AS n", "id % 2 AS clicks"
+    )
+    users, articles = number_ids(rows)
+    cells = with_indexes(rows, users, articles)
+    assert re.search(r"skew=true\) \[user_id", final_plan(cells))
+    stored = runtime.materialize(cells.repartition(4))
+    equations = normal_equations(stored, articles, users, random_factors(users, 2, seed=0), rank=2)
+    assert re.search(r"skew=true\) \[user_idx", final_plan(equations))
+
+
+def test_click_segments_are_bounded_however_densely_impressions_are_numbered(spark):
+    log = spark.range(2**20 - 4, 2**20 + 4).selectExpr(
+        "id AS impression_id", "'U1' AS user_id", "concat('a', id, '-1 x-0 b', id, '-1') AS impressions"
+    )
+    clicks = [f"{kind}{number}" for number in range(2**20 - 4, 2**20 + 4) for kind in "ab"]
+    assert sorted(click_segments(log, size=5).collect()) == [("U1", n, clicks[5 * n : 5 * n + 5]) for n in range(4)]
+
+
+def test_the_join_on_a_hot_entity_is_split(spark, sample_dir, set_conf, small_skew, final_plan):
+    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     sets = spark.range(0, 9000, numPartitions=4).selectExpr(
         "md5(string(id)) AS news_id", "array(concat('E', if(id % 3 = 0, 1, id))) AS entities"
     )

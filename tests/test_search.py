@@ -4,8 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.operators.kernels.postings import scored_pairs
 from newsloom.operators.search import copies, entities, products, related, text, tiles
+from newsloom.plans import steps
 from newsloom.runtime import materialize
+from newsloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, sql_result
 
 pytestmark = pytest.mark.sample_jobs(
@@ -20,6 +23,8 @@ IDS = sorted(f"N{number}" for number in range(COUNT))
 def small_pieces(monkeypatch, without_broadcasts):
     monkeypatch.setattr(tiles, "TILE_ROWS", 16)
     monkeypatch.setattr(tiles, "ROWS_PER_SHARED_CELL", 1)
+    monkeypatch.setattr(text, "POSTINGS_PER_CELL", 100)
+    monkeypatch.setattr(text, "_TILE_SCALE", 2)
     monkeypatch.setattr(copies, "MEMBERS_PER_SHARD", 8)
     monkeypatch.setattr(products, "HEAD_ITEMS", 12)
 
@@ -103,22 +108,52 @@ def test_related_articles_are_exact_with_an_entity_that_half_of_them_name(spark,
     assert_same_rows(found.drop_columns("shared"), _best_lists(np.where(shared > 0, scores, -np.inf)))
 
 
-def test_highest_products_are_exact_for_any_list_length(spark, small_pieces):
+@pytest.mark.parametrize("head", [12, 100, 1000])
+def test_highest_products_and_their_ties_are_exact_whatever_is_tried_first(spark, small_pieces, monkeypatch, head):
+    monkeypatch.setattr(products, "HEAD_ITEMS", head)
+    monkeypatch.setattr(products, "BANDS_PER_HALVING", 1)
     generator = np.random.default_rng(3)
     items, queries = _dense() * generator.random((COUNT, 1)) ** 3, _dense(seed=4)
+    items[::2, 0], queries[2::20] = 0.25, [1, 0, 0, 0]
     wanted = generator.choice([1, 5, 40, 1000], COUNT).astype(np.int32)
     lists = products.highest_products(
         _dense_table(spark, queries, k=wanted).withColumnRenamed("news_id", "query_id"),
         _dense_table(spark, items).withColumnRenamed("news_id", "item_id"),
     )
-    hits = tiles.single_hits(lists).toPandas()
-    scores = queries @ items.T
-    assert hits.query_id.nunique() == COUNT
-    for query_id, found in hits.sort_values("rank").groupby("query_id"):
-        i = IDS.index(query_id)
-        assert found.item_id.is_unique
-        assert found.score.tolist() == pytest.approx(np.sort(scores[i])[::-1][: wanted[i]], abs=2e-9)
-        assert found.score.tolist() == pytest.approx(scores[i, found.item_id.map(IDS.index)], abs=1e-9)
+    found = {row.query_id: row for row in lists.collect()}
+    for query_id, scores, k in zip(IDS, (queries @ items.T).round(9), wanted):
+        best = np.argsort(-scores, kind="stable")[:k]
+        assert found[query_id].item_ids == [IDS[j] for j in best]
+        assert found[query_id].scores == pytest.approx(scores[best], abs=2e-9)
+
+
+@pytest.mark.parametrize(("search", "most_pairs"), [(text.nearest_neighbours, 0.75), (text.similar_pairs, 0.15)])
+def test_a_text_search_scores_no_pair_twice_and_sends_a_vector_once_per_cell(
+    spark, sample_dir, monkeypatch, search, most_pairs
+):
+    passes, cut_into_tiles = [], tiles._cut_into_tiles
+
+    def recording(*arguments):
+        passes.append(cut_into_tiles(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(tiles, "_cut_into_tiles", recording)
+    vectors = steps.text_vectors(Dataset(spark, sample_dir))
+    search(vectors)
+    sent, cells, pairs = passes[-1].toArrow(), spark.sparkContext.defaultParallelism, []
+    for cell in range(cells):
+        tile = sent.filter(sent["cell"].to_numpy() == cell)
+        queries, items = (tile.filter(tile[part].is_valid()) for part in ("query_id", "item_id"))
+        for rows, columns, _ in scored_pairs(queries, items, cells):
+            pairs += zip(queries["query_id"].take(rows).to_pylist(), items["item_id"].take(columns).to_pylist())
+    assert 0 < len(pairs) == len(set(pairs)) <= most_pairs * vectors.count() ** 2
+    assert len(sent) <= cells * vectors.count()
+
+
+def test_an_approximate_search_gives_the_same_lists_under_any_partitioning(spark):
+    table = _dense_table(spark, np.random.default_rng(5).normal(size=(COUNT, 12)))
+    layouts = (materialize(table.repartition(count)) for count in (1, 5))
+    assert_same_rows(*(entities.approximate_neighbours(one, training_rows_per_cell=3).toArrow() for one in layouts))
 
 
 def test_unread_copies_are_found_behind_many_read_ones(spark, small_pieces, monkeypatch):

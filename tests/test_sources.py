@@ -1,14 +1,15 @@
 """Text inputs, stored outputs, reruns and the command line."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.__main__ import main
-from newsloom.plans import features, ingestion
+from newsloom.operators.factors import FactorSettings
+from newsloom.plans import features, ingestion, lifecycle
+from newsloom.plans.settings import Settings
+from newsloom.runtime import OUTPUT_SETTING, output_folder, shared_folder
 from newsloom.sources.dataset import Dataset
-from newsloom.sources.outputs import KeyedTable, MissingOutputError, Table
+from newsloom.sources.outputs import KeyedTable, MissingOutputError, Table, export_json, save_report
 from newsloom.sources.text_files import read_lines
 from tests import awkward_data
 from tests.comparing import assert_same_rows, sql_result
@@ -60,6 +61,40 @@ def test_every_line_is_accepted_or_quarantined_once_even_after_a_rerun(spark, aw
     assert {row.reason for row in rejected} == reasons
 
 
+def test_jobs_on_raw_files_account_for_every_line(spark, text_dir, tmp_path, caplog):
+    lines = [line for _, line in sorted(awkward_data.BEHAVIOR_LINES)]
+    (tmp_path / "text/behaviors.tsv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    ingestion.build_interactions(spark, text_dir, f"{tmp_path}/first")
+    quick = Settings(factors=FactorSettings(iterations=1))
+    lifecycle.train_evaluate_save_models(spark, text_dir, f"{tmp_path}/second", quick)
+
+    accepted = Dataset(spark, text_dir).table("behaviors").count()
+    for run in ("first", "second"):
+        rejected = Table(spark, f"{tmp_path}/{run}/quarantine/behaviors").read().collect()
+        assert accepted + len(rejected) == len(lines)
+        assert all(row.reason and row.line == lines[row.line_no - 1] for row in rejected)
+        assert f"9 bad lines are set aside in {tmp_path}/{run}" in caplog.text
+    assert not Table(spark, f"{tmp_path}/second/quarantine/news").read().isEmpty()
+
+
+def test_plain_readers_see_exactly_the_last_export_and_report(spark, tmp_path):
+    for rows in (spark.range(100, numPartitions=5), spark.range(3, numPartitions=2)):
+        assert sorted(export_json(rows, f"{tmp_path}/export").collect()) == rows.collect()
+        assert sorted(spark.read.json(f"{tmp_path}/export").collect()) == rows.collect()
+        save_report(rows, f"{tmp_path}/report")
+        assert spark.read.csv(f"{tmp_path}/report.csv", "id long", header=True).collect() == rows.collect()
+    (tmp_path / "export/notes.txt").write_text("not part of the export")
+    assert export_json(spark.range(0), f"{tmp_path}/export").isEmpty()
+    assert (tmp_path / "export/notes.txt").exists() and not list(tmp_path.rglob("_draft*"))
+
+
+def test_default_outputs_lie_outside_the_scratch_folder_at_a_logged_path(spark, set_conf, caplog):
+    folder = output_folder(spark, None)
+    assert folder in caplog.text and shared_folder(spark).removeprefix("file:") not in folder
+    set_conf(OUTPUT_SETTING, "configured")
+    assert (output_folder(spark, None), output_folder(spark, "requested")) == ("configured", "requested")
+
+
 def test_bad_embedding_lines_are_quarantined(spark, awkward_dir):
     rejected = Dataset(spark, awkward_dir).embeddings("entity").rejected.collect()
     expected = dict.fromkeys(["E0", "E3", "E4", "E5", "E6"], "value is not a finite number") | {"E2": "2 values, not 3"}
@@ -117,4 +152,14 @@ def test_the_command_line_stores_and_shows_a_result(spark, text_dir, tmp_path, c
     main(["validate_references", text_dir, f"{tmp_path}/output"])
     assert "history_in_news" in capsys.readouterr().out
     assert Table(spark, f"{tmp_path}/output/results/validate_references").read().count() == 5
-    assert list(Path(tmp_path, "output/reports/validation").glob("*/*.csv"))
+    assert (tmp_path / "output/reports/validation.csv").exists()
+
+
+def test_the_command_line_passes_on_settings_and_refuses_useless_ones(spark, awkward_dir, tmp_path, capsys):
+    main(["recommend_content_blend", awkward_dir, str(tmp_path), "--k", "2", "--weights", "5", "0", "0", "0"])
+    rows = Table(spark, f"{tmp_path}/results/recommend_content_blend").read().collect()
+    assert {row.rank for row in rows} == {1, 2}
+    assert [row.score for row in rows] == pytest.approx([row.tfidf for row in rows], abs=1e-9)
+    with pytest.raises(SystemExit):
+        main(["user_requests", awkward_dir, str(tmp_path), "--k", "2"])
+    assert "takes no settings" in capsys.readouterr().err

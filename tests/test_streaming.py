@@ -51,6 +51,14 @@ def test_late_rows_repeats_and_restarts_change_nothing(spark, tmp_path, monkeypa
     assert not spark.streams.active
 
 
+def test_impressions_are_deduplicated_without_python(spark, awkward_dir, tmp_path, monkeypatch, capsys):
+    append_files = jobs.append_files
+    monkeypatch.setattr(jobs, "append_files", lambda rows, *places: rows.explain() or append_files(rows, *places))
+    jobs.stream_interactions(spark, awkward_dir, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_unreadable_input_is_set_aside(spark, awkward_dir, tmp_path):
     jobs.stream_hourly_statistics(spark, awkward_dir, str(tmp_path))
     times = spark.read.parquet(f"{tmp_path}/live_hours/quarantine").collect()

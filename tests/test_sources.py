@@ -23,6 +23,7 @@ def text_dir(tmp_path):
         "behaviors.tsv": map(awkward_data.as_line, (row for row in awkward_data.BEHAVIORS if row[1] != "fresh")),
         "news.tsv": (line for _, line in sorted(awkward_data.NEWS_LINES) if "\n" not in line),
         "entity_embedding.vec": (line for _, line in sorted(awkward_data.ENTITY_LINES)),
+        "relation_embedding.vec": ["P1\t0.5\t0.25"],
     }
     for name, lines in files.items():
         (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")

@@ -46,16 +46,19 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``ids`` of every row. A null or blank text has no ids."""
-    encoded = bpe.with_token_ids(docs, bpe.load_vocabulary(WORD_TOKENIZER))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Every row's ``doc_id``, ``lang``, ``source`` and ``ids``, with digests of these and of what they decode to.
+
+    A null or blank text has no ids, and repeated rows stay.
+    """
+    encoded = bpe.with_round_trip(docs, bpe.load_vocabulary(WORD_TOKENIZER))
+    return encoded.select("doc_id", *bpe.digests(), "lang", "source", "ids")
 
 
 STAGES = [
     ("language_id", keep_identified_languages),
     ("simhash_near_dedup", keep_one_of_near_duplicates),
     ("mix_sources", mix_to_target_weights),
-    ("bpe_encode", encode_to_token_ids),
+    ("bpe_encode_decode", encode_to_token_ids),
 ]
 
 

@@ -10,10 +10,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.columns import whole_text
+from newsloom.llm.columns import pack, unpack, whole_text
 from newsloom.llm.kernels.pair_index import decode, encode
 from newsloom.llm.kernels.vocabulary import Vocabulary
 
@@ -53,3 +53,25 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "id
             yield from decode(vocabulary, id_lists)
 
     return encoded.withColumn("decoded", decoded_text(ids))
+
+
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`with_token_ids` and :func:`with_decoded_text` in one step, which takes one Python worker, not two."""
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids in encode(vocabulary, texts):
+                decoded = pa.concat_arrays(list(decode(vocabulary, ids)))
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return unpack(pack(docs, result=round_trip(whole_text(text))).select("row", "result.*"), "ids", "decoded")
+
+
+def digests() -> list[Column]:
+    """``n_tokens``, and the SHA-256 of the decimal ids joined by spaces and of the decoded text, to compare runs by."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]

@@ -49,6 +49,8 @@ def test_byte_level_ids_decode_to_the_text_and_other_columns_stay(odd_docs, byte
     result = bpe.with_decoded_text(bpe.with_token_ids(odd_docs, vocabulary), vocabulary)
     assert result.columns == [*odd_docs.columns, "decoded"]
     assert [(row.doc_id, row.decoded) for row in result.collect()] == [(row[0], row[1] or "") for row in ODD_ROWS]
+    in_one_step = bpe.with_round_trip(odd_docs, vocabulary).collect()
+    assert [row.asDict() for row in in_one_step] == [row.asDict() for row in result.collect()]
 
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import unit
 from newsloom.operators.kernels.rows import solve_ridge
 from newsloom.operators.ratings import IdMap, Ratings
-from newsloom.runtime import broadcast_if_small, materialize_columns
+from newsloom.runtime import broadcast_if_small, materialize
 
 
 def factor_product(left: str, right: str, rank: int) -> Column:
@@ -51,7 +51,7 @@ def sweeps(ratings: Ratings, rank: int, reg: float, seed: int) -> Iterator[tuple
 
     def solve(solved: IdMap, given: IdMap, factors: DataFrame) -> DataFrame:
         equations = normal_equations(training, solved, given, factors, rank)
-        return materialize_columns(equations.select(solved.index_column, best))
+        return materialize(equations.select(solved.index_column, best))
 
     users = random_factors(ratings.users, rank, seed)
     while True:

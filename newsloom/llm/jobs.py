@@ -47,13 +47,7 @@ def count_tokens(spark: SparkSession, data_dir: str, limit: int = 2048, tokenize
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = bpe.load_vocabulary(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.with_token_ids(use_all_cores(documents(spark, data_dir)), vocabulary)
-    return bpe.with_decoded_text(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.with_round_trip(use_all_cores(documents(spark, data_dir)), vocabulary).select("doc_id", *bpe.digests())
 
 
 def store_token_ids(

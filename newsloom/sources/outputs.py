@@ -9,6 +9,7 @@ Exports and reports are for readers who know nothing of this. They have fixed fi
 file is replaced in one step.
 """
 
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -163,7 +164,7 @@ def save_report(report: DataFrame, path: str, columns: Sequence[str] = ("*",)) -
     """Write ``columns`` of a summary, which has a row per model or check, to ``<path>.csv``; return it whole."""
     spark, computed = report.sparkSession, materialize(report)
     in_order = computed.select(*columns).coalesce(1).sortWithinPartitions(*report.columns[:2])
-    with draft_folder(spark, path.rpartition("/")[0]) as draft:
+    with draft_folder(spark, posixpath.dirname(path) or ".") as draft:
         in_order.write.csv(draft, header=True, escape='"')
         (name,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
         Location(spark, f"{draft}/{name}").take_place_of(Location(spark, f"{path}.csv"))

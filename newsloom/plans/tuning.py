@@ -1,4 +1,7 @@
-"""Jobs that choose settings: the weights of the blend and the size of the text features."""
+"""Jobs that choose settings: the weights of the blend and the size of the text features.
+
+Choices are always judged on lists of ten; ``settings`` here shape only the models behind them.
+"""
 
 from functools import partial, reduce
 

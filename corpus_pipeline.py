@@ -7,13 +7,11 @@ All but the last return the columns that they were given, whatever their names,
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.llm import bpe
-from newsloom.llm.columns import pack, unpack
 from newsloom.llm.jobs import TRAINING_MIX, WORD_TOKENIZER, documents
 from newsloom.llm.language_id import drop_unidentified, fit_language_model
-from newsloom.llm.mixing import mix_sources
+from newsloom.llm.mixing import mixed_documents
 from newsloom.llm.simhash import drop_near_duplicates
 from newsloom.runtime import materialize_columns
 from newsloom.session import session_builder
@@ -41,8 +39,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words go. Null is a source of its own, and repeated rows are separate documents.
     """
-    rows = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
-    return unpack(mix_sources(rows, TRAINING_MIX))
+    return mixed_documents(docs, TRAINING_MIX)
 
 
 def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,17 +135,7 @@ def _first_words(text: Column, words: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, words.cast("int")), "")
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, keep_unused: bool = False) -> DataFrame:
-    """The mix of a table with ``doc_id``, ``text`` and ``source``: a row for each time that a document is taken.
-
-    Added are the document's ``size``, the words ``taken`` this time, its ``epoch`` from 0 and ``source_offset``,
-    the ``source_size`` and ``target``, and the ``shard``, which is to be read in the order of ``shuffle_key``. No
-    document comes again before all of its source came once. The result doesn't depend on the input's partitioning.
-
-    Null is a source like any other. A null or blank text has no words and is never taken. Repeated rows are
-    separate documents, and ids may be null. With ``keep_unused``, a document that is not taken gets one row with
-    a null shard. More than ``MAX_SOURCES`` sources are refused.
-    """
+def _copies(docs: DataFrame, recipe: Recipe, keep_unused: bool) -> DataFrame:
     rows = pack(
         docs,
         source=F.struct(F.col("source").cast("string").alias("name")),
@@ -158,7 +148,29 @@ def mix_sources(docs: DataFrame, recipe: Recipe, keep_unused: bool = False) -> D
         is_cut = F.col("taken").between(1, F.col("size") - 1)
         text = F.when(is_cut, _first_words(F.col("row.text"), F.col("taken"))).otherwise(F.col("row.text"))
         mixed = mixed.withColumn("row", F.col("row").withField("text", text))
-    mixed = mixed.withColumn("shuffle_key", F.xxhash64("key", "source_offset", "epoch"))
-    added = ("size", "taken", "epoch", "source_offset", "source_size", "target", "shard", "shuffle_key")
-    dealt = unpack(mixed, *added).repartition("shard", hash_range("shuffle_key", range_bits(docs.sparkSession)))
+    return mixed.withColumn("shuffle_key", F.xxhash64("key", "source_offset", "epoch"))
+
+
+def _shuffle_shards(copies: DataFrame) -> DataFrame:
+    dealt = copies.repartition("shard", hash_range("shuffle_key", range_bits(copies.sparkSession)))
     return dealt.sortWithinPartitions("shard", "shuffle_key")
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe, keep_unused: bool = False) -> DataFrame:
+    """The mix of a table with ``doc_id``, ``text`` and ``source``: a row for each time that a document is taken.
+
+    Added are the document's ``size``, the words ``taken`` this time, its ``epoch`` from 0 and ``source_offset``,
+    the ``source_size`` and ``target``, and the ``shard``, which is to be read in the order of ``shuffle_key``. No
+    document comes again before all of its source came once. The result doesn't depend on the input's partitioning.
+
+    Null is a source like any other. A null or blank text has no words and is never taken. Repeated rows are
+    separate documents, and ids may be null. With ``keep_unused``, a document that is not taken gets one row with
+    a null shard. More than ``MAX_SOURCES`` sources are refused.
+    """
+    added = ("size", "taken", "epoch", "source_offset", "source_size", "target", "shard", "shuffle_key")
+    return _shuffle_shards(unpack(_copies(docs, recipe, keep_unused), *added))
+
+
+def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of :func:`mix_sources`, shuffled in the same way, with just the columns of the input."""
+    return unpack(_shuffle_shards(_copies(docs, recipe, keep_unused=False)))

@@ -59,8 +59,7 @@ def store_token_ids(
     """
     vocabulary = bpe.load_vocabulary(BYTE_TOKENIZER, tokenizer_dir)
     folder = f"{output_dir}/tokens" if output_dir else f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
-    stored = write_token_store(documents(spark, data_dir), folder, vocabulary, end_id=0).read()
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
+    return write_token_store(documents(spark, data_dir), folder, vocabulary, end_id=0).verify()
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24, seed: int = 0) -> DataFrame:

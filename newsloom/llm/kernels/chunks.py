@@ -2,8 +2,8 @@
 
 No word reaches across a cut, whatever follows it, so the tokens of a text, and of any prefix, are those of its
 chunks. Only the distinct chunks of a batch are then worked on. A chunk is *plain* if it is a run of long-established
-letters, or of punctuation, after at most one space. It is a single word and needs no regular expression; all other
-chunks go through the tokenizer's own normalizer and pre-tokenizer.
+letters, or of punctuation and symbols, after at most one space. It is a single word and needs no regular expression;
+all other chunks go through the tokenizer's own normalizer and pre-tokenizer.
 """
 
 import unicodedata
@@ -41,7 +41,8 @@ def _kind(character: str) -> int:
     # What Unicode has reclassified may be seen differently by the tokenizer, and jamo combine with each other.
     if category[0] != early_category[0] or ord(character) in _HANGUL_JAMO:
         return OTHER
-    return DIGIT if "0" <= character <= "9" else {"L": LETTER, "P": PUNCTUATION}.get(category[0], OTHER)
+    by_category = {"L": LETTER, "P": PUNCTUATION, "S": PUNCTUATION}
+    return DIGIT if "0" <= character <= "9" else by_category.get(category[0], OTHER)
 
 
 def character_kinds(

@@ -97,9 +97,9 @@ def _chunk_tokens(vocabulary: Vocabulary, chunks: Chunks) -> tuple[np.ndarray, n
     return tokens[left], np.searchsorted(left, boundaries)
 
 
-def encode(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[pa.Array]:
+def encode(vocabulary: Vocabulary, texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[pa.Array]:
     """The token ids of texts without nulls, as list arrays for consecutive slices."""
-    for group in text_slices(texts, GROUP_BYTES):
+    for group in text_slices(texts, group_bytes):
         chunks = Chunks(group, vocabulary.kinds)
         for ids, offsets in chunks.per_text(*_chunk_tokens(vocabulary, chunks)):
             yield as_lists(ids, offsets)

@@ -73,7 +73,7 @@ class FrameFiles:
                 yield fetched[offset - start : offset - start + length]
 
     def read(self, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For index entries, ``doc_id``, ``start``, ``ids`` and ``ids_crc32``, a bounded number of ids at a time."""
+        """The ``ids`` of index entries with their number and checksum, a bounded number of ids at a time."""
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self._dictionary))
         for start, stop in spans(offsets_from(entries["n_tokens"].to_numpy()), _TOKENS_PER_BATCH):
             some = entries[start:stop]
@@ -83,6 +83,10 @@ class FrameFiles:
                 for name, group in groupby(places, itemgetter(0))
                 for frame in self._frames(name, list(group))
             ]
-            ids = as_lists(np.concatenate(documents), offsets_from([len(one) for one in documents]))
-            checksums = pa.array(map(zlib.crc32, documents), pa.int64())
-            yield some.select(["doc_id", "start"]).append_column("ids", ids).append_column("ids_crc32", checksums)
+            counts = np.array([len(one) for one in documents], np.int64)
+            found = {
+                "n_tokens": counts,
+                "ids_crc32": pa.array(map(zlib.crc32, documents), pa.int64()),
+                "ids": as_lists(np.concatenate(documents), offsets_from(counts)),
+            }
+            yield pa.record_batch({"doc_id": some["doc_id"], "start": some["start"]} | found)

@@ -37,6 +37,8 @@ from newsloom.sources.files import Location, read_json, write_json
 _INDEX = "doc_id long, file string, offset long, length long, file_start long, n_tokens long"
 _FILES = "file string, tokens_before long"
 _FILE_ROW_BYTES = 160
+# The ids go straight to a file, which leaves memory for encoding more text at a time than elsewhere.
+_GROUP_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -76,18 +78,25 @@ class TokenStore:
         return placed.select("doc_id", "file", "offset", "length", start.alias("start"), "n_tokens")
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` of all documents, or of those whose ``doc_id`` is in ``wanted``.
+        """``doc_id``, ``start`` and ``ids`` of all documents, or of those whose ``doc_id`` is in ``wanted``."""
+        entries = self.index() if wanted is None else self.index().join(wanted.select("doc_id"), "doc_id", "left_semi")
+        return self._decompress(entries, {"doc_id": "long", "start": "long", "ids": "array<int>"})
+
+    def verify(self) -> DataFrame:
+        """Read every document back, and give its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-        ``ids_crc32`` is the CRC-32 of the ids as little-endian 32-bit integers, whatever their stored width.
+        That is the CRC-32 of the ids as little-endian 32-bit integers, whatever their stored width.
         """
-        entries = self.index() if wanted is None else self.index().join(wanted.select("doc_id"), "doc_id", "left_semi")
+        return self._decompress(self.index(), dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], "long"))
+
+    def _decompress(self, entries: DataFrame, columns: dict[str, str]) -> DataFrame:
         frames = self._frames
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return chain.from_iterable(map(frames.read, batches))
+            return (documents.select(list(columns)) for batch in batches for documents in frames.read(batch))
 
         by_file = entries.repartition(max(self.manifest["files"], 1), "file").sortWithinPartitions("file", "offset")
-        return by_file.mapInArrow(read_frames, "doc_id long, start long, ids array<int>, ids_crc32 long")
+        return by_file.mapInArrow(read_frames, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def _sample(texts: DataFrame, settings: Compression) -> pa.Array:
@@ -116,7 +125,7 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
     def documents(batch: pa.Array) -> Iterator:
-        return chain.from_iterable(serialize(ids, end_id, id_type) for ids in encode(vocabulary, batch))
+        return chain.from_iterable(serialize(ids, end_id, id_type) for ids in encode(vocabulary, batch, _GROUP_BYTES))
 
     samples = [ids.tobytes() for ids in documents(_sample(texts, settings))]
     dictionary = train_dictionary(samples, settings.dictionary_bytes)

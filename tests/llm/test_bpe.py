@@ -14,16 +14,16 @@ from newsloom.llm.kernels.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_ROWS, unordered
 
 
-def _encoded(vocabulary, texts):
-    return [ids for part in pair_index.encode(vocabulary, pa.array(texts, pa.string())) for ids in part.to_pylist()]
+def _encoded(vocabulary, texts, **options):
+    parts = pair_index.encode(vocabulary, pa.array(texts, pa.string()), **options)
+    return [ids for part in parts for ids in part.to_pylist()]
 
 
 def test_tricky_texts_are_encoded_as_the_library_does_in_groups_of_any_size(tokenizer, tricky_texts, monkeypatch):
     expected = [tokenizer.ids(text) for text in tricky_texts]
     assert _encoded(tokenizer.vocabulary, tricky_texts) == expected
-    monkeypatch.setattr(pair_index, "GROUP_BYTES", 500)
     monkeypatch.setattr(chunks, "_CHUNKS_PER_OUTPUT", 20)
-    assert _encoded(tokenizer.vocabulary, tricky_texts) == expected
+    assert _encoded(tokenizer.vocabulary, tricky_texts, group_bytes=500) == expected
 
 
 @settings(max_examples=100, deadline=None, database=None)

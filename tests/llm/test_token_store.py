@@ -32,7 +32,7 @@ def test_documents_come_back_in_the_order_of_their_ids_across_files(spark, store
     expected = [byte_tokenizer.ids(TEXTS[doc_id]) + [0] for doc_id in sorted(TEXTS)]
     starts = accumulate(map(len, expected), initial=0)
     assert store.manifest["files"] == 5
-    assert sorted(store.read().drop("ids_crc32").collect()) == list(zip(sorted(TEXTS), starts, expected))
+    assert sorted(store.read().collect()) == list(zip(sorted(TEXTS), starts, expected))
 
     wanted = spark.createDataFrame([(3,), (3,), (650,), (9999,)], "doc_id long")
     assert sorted(store.read(wanted).select("doc_id", "ids").collect()) == [(3, expected[2]), (650, expected[649])]

@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, by random hyperplanes (Charikar, 2002) and exact cosines.
 
 Equal vectors are searched as one. Each table puts a vector into the bucket named by its signs against some random
-hyperplanes, and cosines are computed only within buckets. Crowded buckets are split into tiles, and a tile gives
-back counts and a spanning forest, never its pairs.
+hyperplanes, and cosines are computed only within buckets. At first just a short sketch of further signs goes to all
+of a vector's buckets; the vector itself follows only where its sketch is close to another. Crowded buckets are split
+into tiles, and a tile gives back counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import is_finite
 from newsloom.llm.columns import content_key
 from newsloom.llm.components import with_component_minimum
-from newsloom.llm.kernels.hyperplanes import LINK_SCHEMA, sign_keys, tile_links, whole_tiles
+from newsloom.llm.kernels.hyperplanes import LINK_SCHEMA, plausible_members, sign_keys, tile_links, whole_tiles
 from newsloom.llm.skew import SALTS, deal_to_tiles, join_back, salts_present
 from newsloom.runtime import materialize, materialize_columns
 
 # A bucket's number holds its key and its table in so many bits, and the length of its vectors above them.
 _KEY_BITS, _TABLE_BITS = 30, 14
+_SKETCH_KEYS = 5
+# The share of the allowed misses that the sketches may cause; the rest is left to the tables.
+_SKETCH_MISSES = 0.01
 
 
 @dataclass(frozen=True)
@@ -47,31 +51,60 @@ class Hyperplanes:
         """The number of tables, and of hyperplanes in each, for so many distinct vectors."""
         bits = min(max((vectors // self.bucket_rows).bit_length(), 6), _KEY_BITS)
         collision = (1 - math.acos(self.threshold) / math.pi) ** bits
-        tables = math.ceil(math.log(self.miss_probability) / math.log1p(-collision))
+        tables = math.ceil(math.log(self.miss_probability * (1 - _SKETCH_MISSES)) / math.log1p(-collision))
         if tables > 2**_TABLE_BITS:
             raise ValueError(f"These settings need {tables:,} tables; raise bucket_rows or the threshold.")
         return tables, bits
 
+    def max_sketch_differences(self) -> int:
+        """In how many signs the sketches of two linked vectors differ at most, but for the allowed misses."""
+        signs, differ, tail = _SKETCH_KEYS * _KEY_BITS, math.acos(self.threshold) / math.pi, 0.0
+        for count in range(signs, 0, -1):
+            tail += math.comb(signs, count) * differ**count * (1 - differ) ** (signs - count)
+            if tail > self.miss_probability * _SKETCH_MISSES:
+                return count
+        return 0
+
 
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, is_finite) & F.exists(vector, lambda component: component != 0)
 
 
+def _signs(distinct: DataFrame, settings: Hyperplanes) -> DataFrame:
+    """Every node's ``keys`` in all tables, its ``sketch`` and the ``length`` of its vector."""
+
+    def signs(tables: int, bits: int, seed: tuple[int, int]) -> Column:
+        @F.arrow_udf("array<int>")
+        def keys(vectors: pa.Array) -> pa.Array:
+            return sign_keys(vectors, tables, bits, seed)
+
+        return keys("vector")
+
+    keys = signs(*settings.shape(distinct.count()), seed=(settings.seed, 0)).alias("keys")
+    sketch = signs(_SKETCH_KEYS, _KEY_BITS, seed=(settings.seed, 1)).alias("sketch")
+    return materialize_columns(distinct.select("node", keys, sketch, F.size("vector").cast("long").alias("length")))
+
+
 def _links(distinct: DataFrame, settings: Hyperplanes) -> DataFrame:
-    tables, bits = settings.shape(distinct.count())
-    seed, threshold = settings.seed, settings.threshold
+    threshold, max_differences = settings.threshold, settings.max_sketch_differences()
 
-    @F.arrow_udf("array<int>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        return sign_keys(vectors, tables, bits, seed)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (plausible_members(rows, max_differences) for rows in whole_tiles(batches))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (tile_links(rows, threshold) for rows in whole_tiles(batches))
 
-    hashed = materialize_columns(distinct.select("node", "copies", "vector", keys("vector").alias("keys")))
-    cell = (F.size("vector").cast("long") * 2**_TABLE_BITS + F.col("table")) * 2**_KEY_BITS + F.col("key")
-    members = hashed.select("*", F.posexplode("keys").alias("table", "key")).withColumn("cell", cell).drop("key")
-    return materialize_columns(deal_to_tiles(members, settings.tile_rows).mapInArrow(verify, LINK_SCHEMA))
+    def in_tiles(members: DataFrame, *columns: str) -> DataFrame:
+        cell = (F.col("length") * 2**_TABLE_BITS + F.col("table")) * 2**_KEY_BITS + F.col("keys")[F.col("table")]
+        return deal_to_tiles(members.select(cell.alias("cell"), "table", "node", *columns), settings.tile_rows)
+
+    signs = _signs(distinct, settings)
+    everywhere = signs.withColumn("table", F.explode(F.sequence(F.lit(0), F.size("keys") - 1)))
+    plausible = in_tiles(everywhere, "sketch").mapInArrow(screen, "node long, table int")
+    wanted = plausible.groupBy("node").agg(F.collect_set("table").alias("tables")).join(signs.drop("sketch"), "node")
+    wanted = materialize_columns(wanted.join(distinct.select("node", "copies", "vector"), "node"))
+    tiles = in_tiles(wanted.withColumn("table", F.explode("tables")), "keys", "copies", "vector")
+    return materialize_columns(tiles.mapInArrow(verify, LINK_SCHEMA))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: Hyperplanes = Hyperplanes()) -> DataFrame:

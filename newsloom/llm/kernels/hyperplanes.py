@@ -1,6 +1,6 @@
-"""Sign hashes of vectors, and exact cosines within tiles."""
+"""Sign hashes of vectors, and their comparison within tiles: first by sketches, then by exact cosines."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,12 +24,12 @@ def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets
 
 
-def sign_keys(vectors: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
+def sign_keys(vectors: pa.Array, tables: int, bits: int, seed: tuple[int, ...]) -> pa.Array:
     """For every vector and table, on which side of each of the table's random hyperplanes it lies, as bits."""
     values, offsets = _unit_vectors(vectors)
     sizes, keys = np.diff(offsets), np.zeros((len(vectors), tables), np.int32)
     for size in np.unique(sizes):
-        normals = np.random.default_rng([seed, size]).standard_normal((size, tables * bits))
+        normals = np.random.default_rng([*seed, size]).standard_normal((size, tables * bits))
         alike = np.flatnonzero(sizes == size)
         for rows in np.split(alike, range(_ROWS_AT_ONCE, len(alike), _ROWS_AT_ONCE)):
             above = values[ranges(offsets[rows], sizes[rows])].reshape(-1, size) @ normals > 0
@@ -54,29 +54,49 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
+def _close_pairs(
+    rows: pa.RecordBatch, values: np.ndarray, offsets: np.ndarray, close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For every tile that has any, its first and end row and the places in it of the pairs that are ``close``."""
+    side = rows["second"].cast(pa.int8()).fill_null(-1).to_numpy()
+    for start, stop in pairwise([*_tile_starts(rows), len(rows)]):
+        if stop - start < 2:
+            continue
+        members = values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
+        split = 0 if side[start] < 0 else np.searchsorted(side[start:stop], 1)
+        i, j = np.nonzero(close(members if side[start] < 0 else members[:split], members[split:]))
+        if (ordered := i < j + split).any():
+            yield start, stop, i[ordered], j[ordered] + split
+
+
+def plausible_members(rows: pa.RecordBatch, max_differences: int) -> pa.RecordBatch:
+    """The ``node`` and ``table`` of the rows whose ``sketch`` is close to another one in their tile."""
+
+    def close(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(a[:, None] ^ b) for a, b in zip(ours.T, theirs.T)) <= max_differences
+
+    sketches, plausible = rows["sketch"], np.zeros(len(rows), bool)
+    offsets = offsets_from(pc.list_value_length(sketches).to_numpy())
+    for start, _, i, j in _close_pairs(rows, sketches.flatten().to_numpy(), offsets, close):
+        plausible[start + i] = plausible[start + j] = True
+    return rows.select(["node", "table"]).filter(plausible)
+
+
 def tile_links(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """For the vectors that have links in these tiles, to how many rows they lead, and one vector connected to them.
 
     A pair counts only in the first table in which its keys agree, and so only once.
     """
-    values, offsets = _unit_vectors(rows["vector"])
     keys = rows["keys"].flatten().to_numpy().reshape(len(rows), -1)
     nodes, copies, table = (rows[name].to_numpy() for name in ("node", "copies", "table"))
-    side = rows["second"].cast(pa.int8()).fill_null(-1).to_numpy()
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for start, stop in pairwise([*_tile_starts(rows), len(rows)]):
-        if stop - start < 2:
-            continue
-        vectors = values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
-        split = 0 if side[start] < 0 else np.searchsorted(side[start:stop], 1)
-        i, j = np.nonzero((vectors if side[start] < 0 else vectors[:split]) @ vectors[split:].T >= threshold)
-        i, j = i[i < j + split], j[i < j + split] + split
+    for start, stop, i, j in _close_pairs(rows, *_unit_vectors(rows["vector"]), lambda a, b: a @ b.T >= threshold):
         for earlier in keys[start:stop, : table[start]].T:
-            if not len(i):
-                break
             apart = earlier[i] != earlier[j]
             i, j = i[apart], j[apart]
-        if len(i):
+            if not len(i):
+                break
+        else:
             np.add.at(links, start + np.append(i, j), copies[start + np.append(j, i)])
             forest = Forest(stop - start)
             forest.link(i, j)

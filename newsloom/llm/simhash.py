@@ -153,5 +153,6 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each group of :func:`near_duplicate_groups`: one with the least id, null ids last."""
     _, groups = _grouped(docs, settings)
     leaders = groups.where(F.col("first").eqNullSafe(F.col("leader"))).selectExpr("leader AS identity")
-    kept = pack(docs, identity=_identity()).join(leaders, "identity", "left_semi")
+    # With one type on both sides, the shuffle for the join also serves to drop repeated rows.
+    kept = pack(docs, identity=_identity().cast(leaders.schema["identity"].dataType)).join(leaders, "identity")
     return unpack(kept.dropDuplicates(["identity"]))

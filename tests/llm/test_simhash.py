@@ -64,11 +64,13 @@ def test_the_job_groups_odd_rows(spark, odd_dir):
     assert unordered(jobs.simhash_groups(spark, odd_dir).collect()) == unordered(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs, without_broadcasts):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(odd_docs, without_broadcasts, capsys):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     expected = {row for row in ODD_ROWS if row[0] not in (2, 3) and row[:2] != (None, prose(8))}
     assert unordered(row[:4] for row in kept.collect()) == unordered(expected)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Join")[0]
 
 
 def test_an_empty_table(no_docs):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import constant
 from newsloom.llm.columns import WORD, count_up_to, pack, unpack
 from newsloom.llm.hypergeometric import deal_counts, even_sizes
-from newsloom.llm.skew import hash_range, range_bits
+from newsloom.llm.skew import hash_range, range_bits, treat_crowds, with_number_in_group
 from newsloom.runtime import broadcast_if_small, collect_settings, materialize
 
 MAX_SOURCES = 20_000
@@ -135,6 +135,12 @@ def _first_words(text: Column, words: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, words.cast("int")), "")
 
 
+def _scatter(repeats: DataFrame) -> DataFrame:
+    """Give each of many rows with the same id and text a place of its own in the source's random order."""
+    numbered = with_number_in_group(repeats, ["source", "key"], "number")
+    return numbered.withColumn("key", F.xxhash64("key", "number")).drop("number")
+
+
 def _copies(docs: DataFrame, recipe: Recipe, keep_unused: bool) -> DataFrame:
     rows = pack(
         docs,
@@ -142,7 +148,7 @@ def _copies(docs: DataFrame, recipe: Recipe, keep_unused: bool) -> DataFrame:
         size=F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
         key=F.xxhash64(F.lit(recipe.seed), "doc_id", "text"),
     )
-    drawn = _draw(_lay_out(rows, recipe), recipe)
+    drawn = _draw(_lay_out(treat_crowds(rows, ["source", "key"], _scatter), recipe), recipe)
     mixed = drawn.where(F.col("shard").isNotNull() | (F.lit(keep_unused) & (F.col("epoch") == 0)))
     if not recipe.whole_documents:
         is_cut = F.col("taken").between(1, F.col("size") - 1)
@@ -164,8 +170,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, keep_unused: bool = False) -> D
     document comes again before all of its source came once. The result doesn't depend on the input's partitioning.
 
     Null is a source like any other. A null or blank text has no words and is never taken. Repeated rows are
-    separate documents, and ids may be null. With ``keep_unused``, a document that is not taken gets one row with
-    a null shard. More than ``MAX_SOURCES`` sources are refused.
+    separate documents, however many there are, and ids may be null. With ``keep_unused``, a document that is not
+    taken gets one row with a null shard. More than ``MAX_SOURCES`` sources are refused.
     """
     added = ("size", "taken", "epoch", "source_offset", "source_size", "target", "shard", "shuffle_key")
     return _shuffle_shards(unpack(_copies(docs, recipe, keep_unused), *added))

@@ -21,7 +21,7 @@ from newsloom.llm.components import with_component_minimum
 from newsloom.llm.hypergeometric import even_sizes
 from newsloom.llm.kernels.batches import text_slices
 from newsloom.llm.kernels.gray_index import PAGE_SCHEMA, cut_pages, simhash, spanning_links
-from newsloom.llm.skew import SALTS, join_back, salts_present
+from newsloom.llm.skew import SALTS, join_back, salts_present, treat_crowds
 from newsloom.runtime import materialize, materialize_columns
 
 
@@ -149,10 +149,15 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     return labelled.selectExpr("identity.doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["identity"])
+
+
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: one with the least id, null ids last."""
-    _, groups = _grouped(docs, settings)
+    prints, groups = _grouped(docs, settings)
     leaders = groups.where(F.col("first").eqNullSafe(F.col("leader"))).selectExpr("leader AS identity")
     # With one type on both sides, the shuffle for the join also serves to drop repeated rows.
-    kept = pack(docs, identity=_identity().cast(leaders.schema["identity"].dataType)).join(leaders, "identity")
-    return unpack(kept.dropDuplicates(["identity"]))
+    rows = pack(docs, identity=_identity().cast(leaders.schema["identity"].dataType))
+    thinned = treat_crowds(rows, ["identity"], _without_repeats, census=prints)
+    return unpack(_without_repeats(thinned.join(leaders, "identity")))

@@ -1,6 +1,8 @@
 """Joins, windows and comparisons that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part
@@ -8,6 +10,8 @@ from newsloom.runtime import broadcast_if_small, materialize
 
 # Into how many parts the rows of one key are split at most. Adaptive execution can split a part further.
 SALTS = 2048
+# More rows than this with one key are a crowd, which is kept from meeting in one task.
+CROWD_ROWS = 10_000
 
 
 def salts_present() -> Column:
@@ -30,6 +34,32 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str, spread_
     return join_back(salted, salted.groupBy(key).agg(F.min(value).alias(name), salts_present()), key)
 
 
+def treat_crowds(
+    rows: DataFrame, keys: Sequence[str], treat: Callable[[DataFrame], DataFrame], census: DataFrame | None = None
+) -> DataFrame:
+    """All rows, with ``treat`` applied to those whose ``keys`` have a crowd.
+
+    The crowds are counted in ``census``, if there is a table with the same keys that is cheaper to read.
+    """
+    group = F.xxhash64(*keys)
+    sizes = (rows if census is None else census).groupBy(group.alias("crowd")).count()
+    crowds = materialize(sizes.where(F.col("count") > CROWD_ROWS).select("crowd"))
+    if crowds.isEmpty():
+        return rows
+    crowds, is_member = broadcast_if_small(crowds), group == F.col("crowd")
+    return rows.join(crowds, is_member, "left_anti").unionByName(treat(rows.join(crowds, is_member, "left_semi")))
+
+
+def with_number_in_group(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1, in any order. Unlike a window, this never gathers a group in one task."""
+    stored = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    salted = stored.withColumn("salt", hash_part(SALTS, "place"))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("salt")) - F.col("count")
+    starts = salted.groupBy(*keys, "salt").count().select(*keys, "salt", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "salt").orderBy("place"))
+    return salted.join(starts, [*keys, "salt"]).select(*rows.columns, (F.col("before") + within).alias(name))
+
+
 def range_bits(spark: SparkSession) -> int:
     """How many leading bits of a hash it takes to give every shuffle partition a few ranges of its values."""
     return int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1

@@ -136,7 +136,8 @@ def write_token_store(
         name = f"tokens-{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.bin"
         return frames.write(name, ((batch["doc_id"], documents(batch["text"])) for batch in batches), level)
 
-    in_order = texts.orderBy("doc_id", F.xxhash64("text"))
+    # The partition that a row came from lets the repeats of one row fill several files.
+    in_order = texts.withColumn("origin", F.spark_partition_id()).orderBy("doc_id", F.xxhash64("text"), "origin")
     in_order.mapInArrow(write_file, _INDEX).write.parquet(f"{folder}/index")
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from newsloom.llm import skew
 from newsloom.llm.bpe import load_vocabulary
 from newsloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from newsloom.llm.kernels.vocabulary import Vocabulary
-from tests.llm.corpus import ODD_ROWS, table
+from tests.llm.corpus import ODD_ROWS, prose, table
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = """
@@ -61,6 +62,10 @@ def tricky_texts() -> list[str]:
     ]
     draws = random.Random(1)
     jumbles = ["".join(draws.choices(parts, k=draws.randint(0, 40))) for _ in range(300)]
+    # Devanagari, Bengali, Tamil, Thai and Tibetan letters and marks, of which some compose or change places.
+    marked = [*"\u0928\u0915\u093c\u093e\u093f\u094d\u0902\u0995\u09c7\u09be\u09cb\u0b92\u0bd7", " ", ".", "'s"]
+    marked += "\u0e01\u0e31\u0e38\u0e48\u0e33\u0f40\u0f73\u0f71\ufe0f\u20dd"
+    jumbles += ["".join(draws.choices(marked, k=draws.randint(1, 30))) for _ in range(200)]
     return [*jumbles, "a" * 700, "ab" * 400, "!" * 333, "e" + "̖" * 60 + "́x"]
 
 
@@ -70,6 +75,14 @@ def odd_docs(spark: SparkSession) -> DataFrame:
     return table(spark, ODD_ROWS).select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 
+@pytest.fixture
+def crowded_docs(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> DataFrame:
+    """900 rows of ten words, of which every third is the same row, with the id 0."""
+    monkeypatch.setattr(skew, "CROWD_ROWS", 50)
+    ids = [number if number % 3 else 0 for number in range(900)]
+    return table(spark, [(doc_id, prose(doc_id, 10), "en", None) for doc_id in ids])
+
+
 @pytest.fixture
 def no_docs(spark: SparkSession) -> DataFrame:
     return table(spark, [])

@@ -86,3 +86,13 @@ def test_extra_columns_are_carried_along(odd_docs):
 def test_tables_without_words(spark, no_docs):
     assert mix_sources(no_docs, RECIPE).collect() == []
     assert mix_sources(table(spark, [(1, None), (2, " ")]), RECIPE).collect() == []
+
+
+def test_a_crowd_of_one_row_is_scattered_alike_under_any_partitioning(crowded_docs, request):
+    recipe = Recipe(weights=(1,), volume=0.5, shards=2)
+    mixed = mix_sources(crowded_docs, recipe, keep_unused=True).collect()
+    assert sorted(row.source_offset for row in mixed) == list(range(0, 9000, 10))
+    by_third = Counter(row.source_offset // 3000 for row in mixed if row.doc_id == 0)
+    assert all(70 <= by_third[third] <= 130 for third in range(3))
+    request.getfixturevalue("without_broadcasts")
+    assert unordered(mix_sources(crowded_docs.repartition(7), recipe, keep_unused=True).collect()) == unordered(mixed)

@@ -75,3 +75,10 @@ def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(odd_doc
 
 def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
+
+
+def test_a_crowd_of_one_row_is_thinned_before_the_shuffle(crowded_docs, capsys):
+    kept = drop_near_duplicates(crowded_docs)
+    assert unordered(kept.collect()) == unordered(set(crowded_docs.collect()))
+    kept.explain()
+    assert "partial_first" in capsys.readouterr().out.split("Union")[1]

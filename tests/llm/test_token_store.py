@@ -78,3 +78,13 @@ def test_the_job_stores_odd_rows(spark, odd_dir, byte_tokenizer):
     assert unordered((row.doc_id, row.n_tokens, row.ids_crc32) for row in found) == unordered(expected)
     assert [row.doc_id for row in found] == [None, None, *sorted(row[0] for row in ODD_ROWS if row[0])]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
+
+
+def test_a_crowd_of_one_row_fills_several_files(crowded_docs, byte_tokenizer, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", "9")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store = write_token_store(crowded_docs.repartition(12), f"{tmp_path}/store", byte_tokenizer.vocabulary, end_id=0)
+    index = store.index().orderBy("start").toPandas()
+    assert index.doc_id.tolist() == sorted(row.doc_id for row in crowded_docs.collect())
+    assert index.start.equals(index.n_tokens.cumsum() - index.n_tokens)
+    assert index.file.value_counts().max() < 200

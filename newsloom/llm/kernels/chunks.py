@@ -2,10 +2,11 @@
 
 No word reaches across a cut, whatever follows it, so the tokens of a text, and of any prefix, are those of its
 chunks. Only the distinct chunks of a batch are then worked on. A chunk is *plain* if it is a run of long-established
-letters, or of punctuation and symbols, after at most one space. It is a single word and needs no regular expression;
-all other chunks go through the tokenizer's own normalizer and pre-tokenizer.
+letters, or of punctuation, symbols and vowel signs, after at most one space. It is a single word and needs no regular
+expression; all other chunks go through the tokenizer's own normalizer and pre-tokenizer.
 """
 
+import functools
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,19 @@ _CHUNKS_PER_OUTPUT = 2**18
 _HANGUL_JAMO = range(0x1100, 0x1200)
 
 
+@functools.cache
+def _second_parts() -> frozenset[str]:
+    """The characters that normalization may compose with one before them."""
+    parts = (unicodedata.decomposition(chr(point)).split() for point in range(0x10000))
+    return frozenset(chr(int(pair[1], 16)) for pair in parts if len(pair) == 2 and not pair[0].startswith("<"))
+
+
+def _stays_in_place(mark: str) -> bool:
+    """Whether normalization neither moves a mark nor joins it to what precedes it, as with most Indic vowel signs."""
+    first = unicodedata.normalize("NFD", mark)[0]
+    return not unicodedata.combining(first) and first not in _second_parts()
+
+
 def _kind(character: str) -> int:
     if character in " \t\n\r":
         return SPACE if character == " " else LINE_BREAK
@@ -41,6 +55,8 @@ def _kind(character: str) -> int:
     # What Unicode has reclassified may be seen differently by the tokenizer, and jamo combine with each other.
     if category[0] != early_category[0] or ord(character) in _HANGUL_JAMO:
         return OTHER
+    if category[0] == "M" and _stays_in_place(character):
+        return PUNCTUATION
     by_category = {"L": LETTER, "P": PUNCTUATION, "S": PUNCTUATION}
     return DIGIT if "0" <= character <= "9" else by_category.get(category[0], OTHER)
 

@@ -67,7 +67,12 @@ def _cut_into_tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         F.when(F.isnotnull("item_id"), down).otherwise(F.array()),
     )
     sized = placed.join(broadcast_if_small(grids), "cell", "left").fillna(1, list(sides))
-    return sized.withColumn("tile", F.explode(tiles)).drop(*sides)
+    # A row that plays both parts asks only along its row of tiles, and is listed only down its column.
+    parts = {
+        "query_id": F.when(F.expr("tile div width") == row, F.col("query_id")),
+        "item_id": F.when(F.col("tile") % width == column, F.col("item_id")),
+    }
+    return sized.withColumn("tile", F.explode(tiles)).withColumns(parts).drop(*sides)
 
 
 def by_matrix(scorer: Scorer) -> Matcher:

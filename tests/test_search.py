@@ -108,6 +108,14 @@ def test_related_articles_are_exact_with_an_entity_that_half_of_them_name(spark,
     assert_same_rows(found.drop_columns("shared"), _best_lists(np.where(shared > 0, scores, -np.inf)))
 
 
+def test_a_query_meets_an_item_in_exactly_one_tile_of_a_crowded_cell(spark):
+    rows = spark.createDataFrame(pa.table({"cell": [0] * COUNT, "query_id": IDS, "item_id": IDS}))
+    sent = tiles._cut_into_tiles(rows, tile_rows=50).toPandas()
+    pairs = sent[["tile", "query_id"]].dropna().merge(sent[["tile", "item_id"]].dropna())
+    assert len(pairs) == len(pairs.drop_duplicates(["query_id", "item_id"])) == COUNT**2
+    assert pairs.tile.nunique() == 36
+
+
 @pytest.mark.parametrize("head", [12, 100, 1000])
 def test_highest_products_and_their_ties_are_exact_whatever_is_tried_first(spark, small_pieces, monkeypatch, head):
     monkeypatch.setattr(products, "HEAD_ITEMS", head)

@@ -99,13 +99,15 @@ def _value_bytes(value: str, data_type: DataType) -> str:
             return f"24 + 8 * coalesce(array_size({value}), 0)"
         element = _value_bytes("element", data_type.elementType)
         return f"24 + coalesce(aggregate({value}, 0, (so_far, element) -> so_far + {element}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, (NumericType, BooleanType)):
         return "8"
     raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}.")
 
 
 def rows_and_bytes(frame: DataFrame) -> tuple[int, int]:
-    """The rows of a table of numbers, strings and arrays, and the memory it takes as the lookup side of a join."""
+    """The rows of a table of numbers, strings, arrays and structs, and its memory as the lookup side of a join."""
     columns = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
     rows, size = frame.selectExpr("count(*)", f"sum({_ROW_OVERHEAD} + {' + '.join(columns)})").first()
     return rows, size or 0

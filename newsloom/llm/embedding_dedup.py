@@ -2,13 +2,14 @@
 
 Equal vectors are searched as one. Each table puts a vector into the bucket named by its signs against some random
 hyperplanes, and cosines are computed only within buckets. At first just a short sketch of further signs goes to all
-of a vector's buckets; the vector itself follows only where its sketch is close to another. Crowded buckets are split
+of a vector's buckets; the vector itself is fetched only if its sketch is close to another. Crowded buckets are split
 into tiles, and a tile gives back counts and a spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from newsloom.functions.common import is_finite
 from newsloom.llm.columns import content_key
 from newsloom.llm.components import with_component_minimum
 from newsloom.llm.kernels.hyperplanes import LINK_SCHEMA, plausible_members, sign_keys, tile_links, whole_tiles
-from newsloom.llm.skew import SALTS, deal_to_tiles, join_back, salts_present
-from newsloom.runtime import materialize, materialize_columns
+from newsloom.llm.skew import SALTS, deal_to_tiles, join_back, salts_present, treat_crowds
+from newsloom.runtime import broadcast_if_small, materialize_columns
 
 # A bucket's number holds its key and its table in so many bits, and the length of its vectors above them.
 _KEY_BITS, _TABLE_BITS = 30, 14
@@ -70,22 +71,32 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, is_finite) & F.exists(vector, lambda component: component != 0)
 
 
-def _signs(distinct: DataFrame, settings: Hyperplanes) -> DataFrame:
-    """Every node's ``keys`` in all tables, its ``sketch`` and the ``length`` of its vector."""
+def _signs(vector: Column, count: int, settings: Hyperplanes) -> list[Column]:
+    """The ``keys`` in all tables, the ``sketch`` and the ``length`` of one of ``count`` vectors; null has no length."""
 
     def signs(tables: int, bits: int, seed: tuple[int, int]) -> Column:
         @F.arrow_udf("array<int>")
         def keys(vectors: pa.Array) -> pa.Array:
-            return sign_keys(vectors, tables, bits, seed)
+            return sign_keys(vectors.fill_null([1]), tables, bits, seed)
 
-        return keys("vector")
+        return keys(vector)
 
-    keys = signs(*settings.shape(distinct.count()), seed=(settings.seed, 0)).alias("keys")
+    keys = signs(*settings.shape(count), seed=(settings.seed, 0)).alias("keys")
     sketch = signs(_SKETCH_KEYS, _KEY_BITS, seed=(settings.seed, 1)).alias("sketch")
-    return materialize_columns(distinct.select("node", keys, sketch, F.size("vector").cast("long").alias("length")))
+    return [keys, sketch, F.array_size(vector).cast("long").alias("length")]
 
 
-def _links(distinct: DataFrame, settings: Hyperplanes) -> DataFrame:
+def _with_vectors(wanted: DataFrame, vectors: DataFrame, census: DataFrame) -> DataFrame:
+    """Add the ``vector`` of each wanted ``content``, from one of the rows that have it."""
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["content"])
+
+    thinned = treat_crowds(vectors.select("content", "vector"), ["content"], one_of_each, census)
+    return materialize_columns(one_of_each(thinned.join(broadcast_if_small(wanted), "content")))
+
+
+def _links(distinct: DataFrame, with_vectors: Callable[[DataFrame], DataFrame], settings: Hyperplanes) -> DataFrame:
     threshold, max_differences = settings.threshold, settings.max_sketch_differences()
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +109,11 @@ def _links(distinct: DataFrame, settings: Hyperplanes) -> DataFrame:
         cell = (F.col("length") * 2**_TABLE_BITS + F.col("table")) * 2**_KEY_BITS + F.col("keys")[F.col("table")]
         return deal_to_tiles(members.select(cell.alias("cell"), "table", "node", *columns), settings.tile_rows)
 
-    signs = _signs(distinct, settings)
-    everywhere = signs.withColumn("table", F.explode(F.sequence(F.lit(0), F.size("keys") - 1)))
+    everywhere = distinct.withColumn("table", F.explode(F.sequence(F.lit(0), F.size("keys") - 1)))
     plausible = in_tiles(everywhere, "sketch").mapInArrow(screen, "node long, table int")
-    wanted = plausible.groupBy("node").agg(F.collect_set("table").alias("tables")).join(signs.drop("sketch"), "node")
-    wanted = materialize_columns(wanted.join(distinct.select("node", "copies", "vector"), "node"))
+    tables = materialize_columns(plausible.groupBy("node").agg(F.collect_set("table").alias("tables")))
+    wanted = distinct.select("node", "content", "keys", "copies", "length").join(broadcast_if_small(tables), "node")
+    wanted = with_vectors(materialize_columns(wanted))
     tiles = in_tiles(wanted.withColumn("table", F.explode("tables")), "keys", "copies", "vector")
     return materialize_columns(tiles.mapInArrow(verify, LINK_SCHEMA))
 
@@ -119,19 +130,19 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Hyperplanes = Hyperp
     """
     vector = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
     salt = (F.monotonically_increasing_id() % SALTS).cast("int")
-    rows = embeddings.select("vec_id", vector.alias("vector"), salt.alias("salt"))
-    rows = materialize_columns(rows.withColumn("content", content_key("vector")))
-    groups = rows.where("vector IS NOT NULL").groupBy("content")
-    distinct = groups.agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"), salts_present()
-    )
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    links = _links(distinct, settings)
-    classes = with_component_minimum(distinct.drop("vector"), links, "first", "least")
+    vectors = embeddings.select("vec_id", vector.alias("vector")).withColumn("content", content_key("vector"))
+    signs = _signs(F.col("vector"), embeddings.count(), settings)
+    rows = materialize_columns(vectors.select("vec_id", "content", salt.alias("salt"), *signs))
+    groups = rows.where("length IS NOT NULL").groupBy("content")
+    shared = (F.first(name).alias(name) for name in ("keys", "sketch", "length"))
+    distinct = groups.agg(*shared, F.count("*").alias("copies"), F.min("vec_id").alias("first"), salts_present())
+    distinct = materialize_columns(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    links = _links(distinct, partial(_with_vectors, vectors=vectors, census=rows), settings)
+    classes = with_component_minimum(distinct.drop("keys", "sketch", "length"), links, "first", "least")
     classes = classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     component = F.coalesce("least", "vec_id")
     kept = F.coalesce(F.col("vec_id") == component, F.lit(False))
-    labelled = join_back(rows.drop("vector"), classes, "content", "left")
+    labelled = join_back(rows.select("vec_id", "content", "salt"), classes, "content", "left")
     return labelled.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), kept.alias("kept"))

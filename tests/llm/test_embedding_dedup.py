@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.llm import skew
 from newsloom.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
 from tests.llm.corpus import least_reachable, unordered
 
@@ -42,6 +43,13 @@ def test_odd_vectors(spark):
     assert unordered(near_duplicate_vectors(clashing).collect()) == unordered(expected)
 
 
+def test_crowds_of_copies_and_of_nulls(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "CROWD_ROWS", 10)
+    vectors = [[1.0, 0.0]] * 40 + [[1.0, 0.1]] + [None] * 40 + [[0.0, 1.0]]
+    found = near_duplicate_vectors(_table(spark, range(82), vectors)).collect()
+    assert sorted(found) == [(i, 40, 0, i == 0) if i <= 40 else (i, 0, i, True) for i in range(82)]
+
+
 @pytest.mark.parametrize("vectors", [0, 10**4, 10**10])
 def test_the_chance_of_a_miss_is_the_same_at_every_size(vectors):
     tables, bits = Hyperplanes().shape(vectors)

@@ -12,6 +12,9 @@ from newsloom.operators.search.tiles import scan_items, single_hits
 
 MAX_SAMPLE_BYTES = 64 * 2**20
 
+# Tells from the structs of a query and an item at which depth they meet.
+DepthOf = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -25,17 +28,11 @@ class Calibration:
     sample_queries: int = 1000
 
 
-def depth_for_recall(
-    queries: DataFrame,
-    items: DataFrame,
-    scorer: Scorer,
-    depth_of: Callable[[Column, Column], Column],
-    calibration: Calibration,
-) -> int:
-    """The depth, from 1, at which enough of a sample's true hits are found.
+def true_pairs(queries: DataFrame, items: DataFrame, scorer: Scorer, calibration: Calibration) -> DataFrame:
+    """The true hits of a sample of the queries, as the structs ``query`` and ``item``.
 
-    The sample is compared with every item in one scan. ``depth_of`` tells from the structs of a query
-    and an item at which depth they meet. Perfect matches meet at once and would flatter the result.
+    The sample is compared with every item in one scan. Perfect matches meet at once and would flatter any
+    measurement, so they are left out.
     """
     drawn = queries.where(F.isnotnull("query_id")).orderBy(F.xxhash64("query_id")).limit(calibration.sample_queries)
     sample = drawn.toArrow()
@@ -44,6 +41,17 @@ def depth_for_recall(
     asking = queries.sparkSession.createDataFrame(sample, queries.schema)
     hits = single_hits(scan_items(sample, items, scorer)).where(F.col("score") < 1).select("query_id", "item_id")
     found = items.select("item_id", F.struct("*").alias("item")).join(F.broadcast(hits), "item_id")
-    pairs = found.join(F.broadcast(asking.select("query_id", F.struct("*").alias("query"))), "query_id")
+    return found.join(F.broadcast(asking.select("query_id", F.struct("*").alias("query"))), "query_id")
+
+
+def depth_reaching(pairs: DataFrame, depth_of: DepthOf, share: float) -> int:
+    """The depth, from 1, at which ``share`` of :func:`true_pairs` have met."""
     depths = sorted(depth for (depth,) in pairs.select(depth_of(F.col("query"), F.col("item"))).collect())
-    return depths[math.ceil(calibration.recall * len(depths)) - 1] if depths else 1
+    return depths[math.ceil(share * len(depths)) - 1] if depths else 1
+
+
+def depth_for_recall(
+    queries: DataFrame, items: DataFrame, scorer: Scorer, depth_of: DepthOf, calibration: Calibration
+) -> int:
+    """The depth, from 1, at which enough of a sample's true hits are found."""
+    return depth_reaching(true_pairs(queries, items, scorer, calibration), depth_of, calibration.recall)

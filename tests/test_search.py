@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.operators.kernels.arrays import as_lists
 from newsloom.operators.kernels.postings import scored_pairs
-from newsloom.operators.search import copies, entities, products, related, text, tiles
+from newsloom.operators.kernels.regions import CellTree, nearest_tree_cells, tree_cells_until_found
+from newsloom.operators.search import centroids, copies, entities, products, related, text, tiles
 from newsloom.plans import steps
 from newsloom.runtime import materialize
 from newsloom.sources.dataset import Dataset
@@ -164,6 +166,30 @@ def test_an_approximate_search_gives_the_same_lists_under_any_partitioning(spark
     assert_same_rows(*(entities.approximate_neighbours(one, training_rows_per_cell=3).toArrow() for one in layouts))
 
 
+@pytest.mark.parametrize(("breadth", "depth"), [(1, 1), (2, 5), (4, 30)])
+def test_a_vector_visits_its_own_cell_and_then_the_nearest_in_its_regions(breadth, depth):
+    generator, starts = np.random.default_rng(6), np.array([0, 1, 12, 15, 20])
+    regions, cells, points = (generator.normal(size=(count, 5)) for count in (4, 20, 50))
+    tree, owners, expected = CellTree(regions, cells, starts), np.repeat(np.arange(4), np.diff(starts)), []
+    for point in points:
+        near = np.argsort(-regions @ point)[:breadth]
+        ranked = [cell for cell in np.argsort(-cells @ point) if owners[cell] in near]
+        own = next(cell for cell in ranked if owners[cell] == near[0])
+        expected.append([own, *(cell for cell in ranked if cell != own)])
+    assert nearest_tree_cells(as_lists(points), tree, breadth, depth).to_pylist() == [one[:depth] for one in expected]
+    depths = [ours.index(theirs[0]) + 1 if theirs[0] in ours else 20 for ours, theirs in zip(expected, expected[::-1])]
+    assert tree_cells_until_found(as_lists(points), as_lists(points[::-1]), tree, breadth).to_pylist() == depths
+
+
+def test_recall_holds_where_a_crowded_region_is_fitted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(centroids, "_TRAINING_ROWS_PER_TASK", 25)
+    matrix = np.random.default_rng(7).normal(size=(COUNT, 6))
+    matrix[::3] = matrix[0] + matrix[::3] / 50
+    scores = _cosines(matrix, matrix)
+    np.fill_diagonal(scores, -np.inf)
+    assert _recall(entities.approximate_neighbours(_dense_table(spark, matrix)).toPandas(), scores, IDS, IDS) >= 0.9
+
+
 def test_unread_copies_are_found_behind_many_read_ones(spark, small_pieces, monkeypatch):
     monkeypatch.setattr(copies, "_MAP_SIDE_LIMIT", 4)
     matrix = _dense()

@@ -13,6 +13,9 @@ PREDICTION_TYPE = "struct<lang_pred string, score double>"
 _ASCII_LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(0x100))
 # zstandard stores a short text as it is unless that saves a few bytes, which would make all languages tie.
 _PADDING = b" " * 64
+# A dictionary helps mostly at the start of a frame, after which a text refers to itself. Short frames give all parts
+# of a text about the same weight, and keep the saving in proportion to its length.
+_PIECE_BYTES = 2**12
 
 
 def words_of(text: str) -> list[bytes]:
@@ -20,6 +23,12 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_ASCII_LETTERS_ONLY).split()
 
 
+def _pieces(text: str) -> list[bytes]:
+    """All words of a text, in consecutive padded pieces that are each compressed as a frame of their own."""
+    data = b" ".join([b"", *words_of(text), b""])
+    return [data[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(data), _PIECE_BYTES)]
+
+
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         level, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
@@ -36,8 +45,9 @@ def predictions(dictionaries: Mapping[str, bytes], level: int, batches: Iterator
     def predict(text: str) -> tuple[str, float]:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        data = b" ".join([b"", *words_of(text), _PADDING])
-        (best, language), *others = sorted((len(one.compress(data)), name) for name, one in compressors.items())
+        pieces = _pieces(text)
+        sizes = ((sum(len(one.compress(piece)) for piece in pieces), name) for name, one in compressors.items())
+        (best, language), *others = sorted(sizes)
         return language, 1 - best / others[0][0] if others else 1.0
 
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from newsloom.llm import skew
 from newsloom.llm.bpe import load_vocabulary
-from newsloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
+from newsloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, documents
 from newsloom.llm.kernels.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_ROWS, prose, table
 
@@ -69,6 +69,14 @@ def tricky_texts() -> list[str]:
     return [*jumbles, "a" * 700, "ab" * 400, "!" * 333, "e" + "̖" * 60 + "́x"]
 
 
+@pytest.fixture(scope="session")
+def long_texts(spark: SparkSession, sample_dir: str) -> dict[str, str]:
+    """A million characters in each language, made up for the tests by drawing words from the sample's texts."""
+    docs = documents(spark, sample_dir).dropna(subset=["text", "lang"]).orderBy("doc_id").toPandas()
+    joined, draws = docs.groupby("lang").text.agg(" ".join), random.Random(1)
+    return {language: " ".join(draws.choices(text.split(), k=300_000))[: 10**6] for language, text in joined.items()}
+
+
 @pytest.fixture
 def odd_docs(spark: SparkSession) -> DataFrame:
     """The odd rows, with extra columns that each hold their own name."""

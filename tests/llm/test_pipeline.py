@@ -8,7 +8,7 @@ import corpus_pipeline
 from newsloom.llm import jobs
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.runtime import materialize_columns
-from tests.llm.corpus import unordered
+from tests.llm.corpus import table, unordered
 
 
 def _stage_results(spark, docs):
@@ -37,6 +37,14 @@ def test_the_stages_build_on_each_other(spark, sample_dir, word_tokenizer):
     assert unordered(corpus_pipeline.run(spark, sample_dir).collect()) == unordered(encoded)
 
 
+def test_long_documents_in_one_language_survive_the_language_stage(spark, sample_dir, long_texts):
+    # These three have dictionaries of like size, so none wins by the size of its dictionary.
+    long_docs = table(spark, [(-3, long_texts["de"]), (-2, long_texts["es"]), (-1, long_texts["fr"])])
+    docs = jobs.documents(spark, sample_dir).where("lang != 'en'").select(long_docs.columns).union(long_docs)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "").where("doc_id < 0")
+    assert sorted((row.doc_id, len(row.text)) for row in kept.collect()) == [(n, 10**6) for n in (-3, -2, -1)]
+
+
 @pytest.mark.parametrize(("place", "rows"), [(0, 11), (1, 11), (3, 15)])
 def test_a_stage_takes_odd_rows_directly(spark, odd_docs, place, rows):
     assert len(corpus_pipeline.STAGES[place][1](spark, odd_docs, "").collect()) == rows

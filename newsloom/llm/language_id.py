@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Each language has a zstandard raw-content dictionary of its common words. A text is compressed with every one of
-them and gets the language of the smallest result, unless the next language is nearly as good.
+them and gets the language of the smallest result, unless the next language is nearly as good. The result is the sum
+over consecutive pieces of 4 KiB that cover the whole text, so that its opening doesn't outweigh its body.
 """
 
 from collections.abc import Iterator, Mapping

@@ -1,6 +1,7 @@
 """Language identification by its accuracy on held-out documents, and on texts that have no clear language."""
 
 import zlib
+from itertools import permutations
 
 import pytest
 
@@ -23,6 +24,19 @@ def test_held_out_documents_are_identified_and_few_are_rejected(spark, sample, s
     assert len(found) == sample.count() and found.score.between(0, 1).all()
 
 
+def test_the_body_of_a_text_outweighs_an_opening_in_another_language(spark, sample, long_texts):
+    # Mixtures made up for the test, from so many characters of an opening and of a body.
+    sizes = [(30_000, 270_000), (30_000, 90_000), (8_000, 22_000)]
+    rows = [
+        (head + body, f"{long_texts[other][:head]} {long_texts[language][:body]}", language)
+        for head, body in sizes
+        for other, language in permutations(long_texts, 2)
+    ]
+    found = with_language(table(spark, rows), fit_language_model(sample)).drop("text").collect()
+    assert len(found) == 36
+    assert [row for row in found if row.lang_pred != row.lang or row.rejected] == []
+
+
 def test_the_model_is_bounded_and_the_same_under_any_partitioning(sample):
     one, other = (fit_language_model(sample.repartition(n), sample_documents=20, dictionary_bytes=3000) for n in (1, 5))
     assert one == other

@@ -16,12 +16,16 @@ from newsloom.llm.kernels.batches import as_lists, offsets_from, spans
 MAGIC = b"TOKENS\x00\x01"
 _BUFFER_BYTES = 2**20
 _TOKENS_PER_BATCH = 2**20
+# The trainer refuses a handful of samples however long they are, so it gets each in consecutive pieces.
+_PIECE_BYTES = 2**13
 
 
 def train_dictionary(samples: Sequence[bytes], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes. Samples too few to train on are themselves the dictionary."""
+    """A dictionary of at most ``size`` bytes. Samples too small to train on are themselves the dictionary."""
+    pieces = [one[start : start + _PIECE_BYTES] for one in samples for start in range(0, len(one), _PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(size, list(samples), k=256, d=6).as_bytes()
+        # Without a split point, the trainer holds the last quarter of the pieces back for testing.
+        return zstandard.train_dictionary(size, pieces, k=256, d=6, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         return (MAGIC + b"".join(samples))[:size]
 

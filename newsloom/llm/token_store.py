@@ -18,7 +18,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,14 +43,15 @@ _GROUP_BYTES = 24 * 2**20
 
 @dataclass(frozen=True)
 class Compression:
-    """The dictionary is trained on the first ``sample_characters`` of at most ``sample_documents``, drawn by hash.
+    """The dictionary is trained on at most ``sample_documents`` whole documents, drawn by hash.
 
+    The draw ends with the document that brings their text to ``sample_bytes``, so none is cut or too long to be drawn.
     These settings change the size of a store, never its content.
     """
 
     dictionary_bytes: int = 2**16
     sample_documents: int = 1024
-    sample_characters: int = 4096
+    sample_bytes: int = 2**24
     level: int = 3
 
 
@@ -101,10 +102,13 @@ class TokenStore:
 
 def _sample(texts: DataFrame, settings: Compression) -> pa.Array:
     shares = max(texts.count() // (2 * settings.sample_documents), 1)
-    drawn = texts.where(hash_part(shares, "doc_id") == 0)
-    excerpts = drawn.select("doc_id", F.left("text", F.lit(settings.sample_characters)).alias("text"))
-    rows = excerpts.orderBy(F.hash("doc_id"), "text").take(settings.sample_documents)
-    return pa.array([row.text for row in rows], pa.string())
+    drawn = texts.where(hash_part(shares, "doc_id") == 0).select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    # Sizes come first, so that only the texts within the budget are fetched. The repeats of a row count once.
+    sizes = drawn.select("key", F.octet_length("text")).distinct().orderBy("key").take(settings.sample_documents)
+    starts = accumulate((size for _, size in sizes), initial=0)
+    keys = [key for (key, _), start in zip(sizes, starts) if start < settings.sample_bytes]
+    rows = drawn.where(F.col("key") <= keys[-1]).distinct().collect() if keys else []
+    return pa.array([row.text for row in sorted(rows)], pa.string())
 
 
 def write_token_store(

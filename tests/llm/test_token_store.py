@@ -10,7 +10,7 @@ import pytest
 import zstandard
 
 from newsloom.llm import jobs
-from newsloom.llm.token_store import TokenStore, write_token_store
+from newsloom.llm.token_store import Compression, TokenStore, _sample, write_token_store
 from tests.llm.corpus import ODD_ROWS, prose, table, unordered
 
 TEXTS = {doc_id: prose(doc_id, 30) for doc_id in range(700, 0, -1)}
@@ -47,6 +47,23 @@ def test_one_document_needs_only_its_frame_and_the_dictionary(spark, store_dir,
     assert len(frame) < 0.7 * len(zstandard.compress(stored))
 
 
+@pytest.mark.parametrize(("documents", "opening_words"), [(40, 1_000), (1, 50_000)])
+def test_the_dictionary_learns_from_the_ends_of_documents(spark, byte_tokenizer, tmp_path, documents, opening_words):
+    ending = " quartz harbours glisten beneath violet lanterns"
+    docs = table(spark, [(n, prose(n, opening_words) + ending * 100) for n in range(documents)])
+    store = write_token_store(docs, f"{tmp_path}/store", byte_tokenizer.vocabulary, end_id=0)
+    assert np.array(byte_tokenizer.ids(ending), "<u2").tobytes() in base64.b64decode(store.manifest["dictionary"])
+
+
+@pytest.mark.parametrize(("budget", "documents"), [(1, 1), (12_000, 3), (10**6, 8)])
+def test_the_sample_is_whole_documents_within_its_bounds(spark, budget, documents):
+    rows = [(n, prose(n, 1_000)[:5_000]) for n in range(12)]
+    settings = Compression(sample_documents=8, sample_bytes=budget)
+    one, other = (_sample(table(spark, rows * 2).repartition(n), settings).to_pylist() for n in (1, 5))
+    assert one == other and len(one) == documents
+    assert set(one) <= {text for _, text in rows}
+
+
 @pytest.mark.parametrize(("place", "message"), [(10, "this store's dictionary"), (-1, "checksum")])
 def test_a_damaged_file_is_noticed(spark, store_dir, place, message):
     path = next((store_dir / "data").glob("*.bin"))

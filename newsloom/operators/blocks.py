@@ -6,15 +6,16 @@ again.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import hash_part
-from newsloom.runtime import broadcast_if_small, fits_broadcast, rows_and_bytes, task_count
+from newsloom.operators.kernels.batches import groups_of
+from newsloom.runtime import MAX_TASKS, broadcast_if_small, fits_broadcast, rows_and_bytes, task_count
 
 MENTIONS_PER_BLOCK = 250_000
 FEATURE_BYTES_PER_BLOCK = 64 * 2**20
@@ -33,14 +34,43 @@ class Features(NamedTuple):
         return cls(table, *rows_and_bytes(table))
 
 
+def fit_one_block(features: Sequence[Features]) -> bool:
+    """Whether a block could hold the features of all articles."""
+    return sum(one.size for one in features) <= FEATURE_BYTES_PER_BLOCK
+
+
 def block_mentions(features: Sequence[Features]) -> int:
     """How many mentions a block may hold, so that its articles fit a task even if none is mentioned twice."""
-    if sum(one.size for one in features) <= FEATURE_BYTES_PER_BLOCK:
+    if fit_one_block(features):
         return MENTIONS_PER_BLOCK
     article_bytes = sum(one.size / max(one.rows, 1) for one in features)
     return min(math.ceil(FEATURE_BYTES_PER_BLOCK / article_bytes), MENTIONS_PER_BLOCK)
 
 
+def count_mentions(requests: DataFrame, lists: Sequence[str]) -> int:
+    """The article ids in these columns, and one more for each request."""
+    return requests.agg(F.sum(F.size(F.concat(*lists)) + 1)).first()[0] or 0
+
+
+def group_blocks(
+    requests: DataFrame, keys: Sequence[str], lists: Sequence[str], features: Sequence[Features], mentions: int
+) -> PandasCogroupedOps:
+    """The requests of each ``block``, grouped with the articles they mention."""
+    per_block = block_mentions(features)
+    tasks = task_count(requests.sparkSession, mentions, per_block)
+    blocks = max(tasks, math.ceil(mentions / per_block))
+
+    def in_blocks(*columns: str) -> DataFrame:
+        return requests.select(hash_part(blocks, *keys).alias("block"), *columns).repartitionById(tasks, "block")
+
+    articles = in_blocks(*lists).select("block", F.explode(F.concat(*lists)).alias("news_id")).distinct()
+    for table, _, size in features:
+        articles = articles.join(broadcast_if_small(table, size), "news_id")
+    if not all(fits_broadcast(one.size) for one in features):
+        articles = articles.repartitionById(tasks, "block")
+    return in_blocks(*keys, *lists).groupBy("block").cogroup(articles.groupBy("block"))
+
+
 def apply_to_blocks(
     requests: DataFrame,
     keys: Sequence[str],
@@ -54,19 +84,34 @@ def apply_to_blocks(
     ``keys`` identify a request, and ``lists`` are its columns of article ids. An article is passed on if every
     table in ``features`` has it. All inputs are read more than once, so they should be materialised.
     """
-    spark, mentioned = requests.sparkSession, F.concat(*lists)
-    mentions, per_block = requests.agg(F.sum(F.size(mentioned) + 1)).first()[0] or 0, block_mentions(features)
-    tasks = task_count(spark, mentions, per_block)
-    blocks = max(tasks, math.ceil(mentions / per_block))
+    both = group_blocks(requests, keys, lists, features, count_mentions(requests, lists))
+    return both.applyInArrow(function, f"{requests.select(*keys).schema.toDDL()}, {result_fields}")
 
-    def in_blocks(*columns: str) -> DataFrame:
-        return requests.select(hash_part(blocks, *keys).alias("block"), *columns).repartitionById(tasks, "block")
 
-    articles = in_blocks(*lists).select("block", F.explode(mentioned).alias("news_id")).distinct()
-    for table, _, size in features:
-        articles = articles.join(broadcast_if_small(table, size), "news_id")
-    if not all(fits_broadcast(one.size) for one in features):
-        articles = articles.repartitionById(tasks, "block")
+def stream_past(
+    held: DataFrame,
+    passing: DataFrame,
+    tasks: int,
+    prepare: Callable[[int, Iterator[pa.RecordBatch]], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """A cogroup by ``task``, a number below ``tasks``, in which only the rows of ``held`` have to fit in memory.
 
-    both = in_blocks(*keys, *lists).groupBy("block").cogroup(articles.groupBy("block"))
-    return both.applyInArrow(function, f"{requests.select(*keys).schema.toDDL()}, {result_fields}")
+    ``prepare`` gets a task's number and these rows in ``order``, and returns what answers a batch of ``passing``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepared = {}
+        for turn, rows in groups_of(batches, "turn"):
+            task, passes = divmod(turn, 2)
+            if not passes:
+                prepared.clear()
+                prepared[task] = prepare(task, rows)
+            elif task in prepared:
+                for batch in rows:
+                    yield from prepared[task](batch)
+
+    first, second = (rows.withColumn("turn", 2 * F.col("task") + side) for side, rows in enumerate([held, passing]))
+    both = first.unionByName(second, allowMissingColumns=True).repartitionById(min(tasks, MAX_TASKS), "task")
+    return both.sortWithinPartitions("turn", *order).mapInArrow(run, schema)

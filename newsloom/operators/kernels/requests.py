@@ -36,7 +36,7 @@ class _Lookup(NamedTuple):
     profile: np.ndarray
 
 
-def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return np.divide(numerator, denominator, out=np.zeros(numerator.shape), where=denominator > 0)
 
 
@@ -70,7 +70,7 @@ def text_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray
         history, candidates = look_up(read, offered)
         profile_squares = np.bincount(read.request, run_sums(history.own * history.profile, history.sizes))
         squares = profile_squares[offered.request] * run_sums(candidates.own**2, candidates.sizes)
-        return _ratio(run_sums(candidates.own * candidates.profile, candidates.sizes), np.sqrt(squares))
+        return ratio(run_sums(candidates.own * candidates.profile, candidates.sizes), np.sqrt(squares))
 
     return measure
 
@@ -84,7 +84,7 @@ def entity_overlap(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndar
         # An entity that a history names n times adds 1/n each time.
         seen = np.bincount(read.request, run_sums(1 / history.profile, history.sizes)).round()[offered.request]
         shared = run_sums(candidates.profile > 0, candidates.sizes)
-        return np.where(seen * candidates.sizes > 0, _ratio(shared, seen + candidates.sizes - shared), np.nan)
+        return np.where(seen * candidates.sizes > 0, ratio(shared, seen + candidates.sizes - shared), np.nan)
 
     return measure
 
@@ -99,7 +99,7 @@ def entity_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarr
         profiles = np.add.reduceat(vectors[read.article], firsts)
         own = np.searchsorted(readers, offered.request)
         dots = np.einsum("ij,ij->i", profiles[own], vectors[offered.article])
-        return _ratio(dots, np.linalg.norm(profiles, axis=1)[own] * lengths[offered.article])
+        return ratio(dots, np.linalg.norm(profiles, axis=1)[own] * lengths[offered.article])
 
     return measure
 
@@ -127,14 +127,19 @@ def measure_candidates(requests: pa.Table, articles: pa.Table, keys: list[str],
         if len(chosen):
             sides = Mentions(readers[history] - first, read[history]), Mentions(askers[chosen] - first, offered[chosen])
             results[:, chosen] = [measure(*sides) for measure in prepared]
+    return candidate_rows(requests, keys, {measure.__name__: row for measure, row in zip(measures, results)})
 
+
+def candidate_rows(requests: pa.Table, keys: list[str], measured: dict[str, np.ndarray]) -> pa.Table:
+    """One row per candidate, with its place and a column for each of the ``measured`` arrays; NaN becomes null."""
+    askers, offered_ids = entries(requests["candidates"])
     places = np.arange(len(askers)) - row_starts(askers, len(requests))[askers] + 1
     return pa.table(
         {
             **{key: requests[key].take(askers) for key in keys},
             "pos": places.astype(np.int32),
             "news_id": offered_ids,
-            **{measure.__name__: pa.array(row, from_pandas=True) for measure, row in zip(measures, results)},
+            **{name: pa.array(row, from_pandas=True) for name, row in measured.items()},
         }
     )
 

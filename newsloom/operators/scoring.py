@@ -11,6 +11,8 @@ from newsloom.functions.common import round_score
 from newsloom.functions.entities import knowledge_score
 from newsloom.operators.blocks import Features, apply_to_blocks
 from newsloom.operators.kernels.requests import entity_cosine, entity_overlap, measure_candidates, text_cosine
+from newsloom.operators.kernels.slices import merge_measures, partial_measures
+from newsloom.operators.slices import slicing_if_cheaper
 from newsloom.runtime import in_parallel
 
 # What each score is made of: the feature columns it reads and the measures taken on them.
@@ -19,6 +21,8 @@ _INGREDIENTS = {
     "entity": (["vector"], [entity_cosine]),
     "knowledge": (["vector", "entities"], [entity_cosine, entity_overlap]),
 }
+# The kind of feature that each measure is taken on.
+_KINDS = {text_cosine: "terms", entity_cosine: "vector", entity_overlap: "entities"}
 
 
 def features_for(components: Sequence[str], *tables: DataFrame) -> list[Features]:
@@ -50,8 +54,13 @@ def score_candidates(
     def measure_block(block_requests: pa.Table, block_articles: pa.Table) -> pa.Table:
         return measure_candidates(block_requests, block_articles, list(keys), measures)
 
-    fields = ", ".join(["pos int", "news_id string", *(f"{measure.__name__} double" for measure in measures)])
-    measured = apply_to_blocks(requests, keys, ["history", "candidates"], features, measure_block, fields)
+    lists, names = ["history", "candidates"], {_KINDS[measure]: measure.__name__ for measure in measures}
+    fields = ", ".join(["pos int", "news_id string", *(f"{name} double" for name in names.values())])
+    if slicing := slicing_if_cheaper(requests, keys, lists, features, list(names)):
+        merge = partial(merge_measures, keys=list(keys), names=names)
+        measured = slicing.apply_and_merge(partial_measures, merge, fields)
+    else:
+        measured = apply_to_blocks(requests, keys, lists, features, measure_block, fields)
     scores = {
         "tfidf": F.col("text_cosine"),
         "entity": F.col("entity_cosine"),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import ratio_or_zero, round_score
 from newsloom.functions.entities import entity_overlap, entity_set, knowledge_score
 from newsloom.functions.vectors import dot, length
+from newsloom.operators.blocks import Features, fit_one_block
 from newsloom.operators.kernels.rows import mean_vectors
-from newsloom.runtime import broadcast_if_small
+from newsloom.operators.kernels.slices import merge_entity_vectors, partial_sums
+from newsloom.operators.slices import slicing_if_cheaper
+from newsloom.runtime import broadcast_if_small, materialize
 
 
 def entity_sets(articles: DataFrame, *carried: str) -> DataFrame:
@@ -42,11 +45,21 @@ def entity_vectors(sets: DataFrame, embeddings: DataFrame, dim: int) -> DataFram
 
     Embeddings are added in the order of their ids, so equal sets give vectors equal to the last bit.
     """
+    embedded = Features.measured(embeddings.select(F.col("entity_id").alias("news_id"), "vector"))
+    keys = sets.drop("entities").columns
+    if not fit_one_block([embedded]):
+        in_order = F.sort_array(F.array_compact(F.coalesce("entities", F.array())))
+        sets = materialize(sets.withColumn("entities", in_order))
+        # An article names entities as a request names articles.
+        if slicing := slicing_if_cheaper(sets, keys, ["entities"], [embedded], ["vector"]):
+            fields = "entities array<string>, known_count int, vector array<double>"
+            return slicing.apply_and_merge(partial_sums, merge_entity_vectors, fields)
+
     mention = F.when(F.isnotnull("entity_id"), F.struct("entity_id", "vector"))
     gathered = (
         _mentions(sets)
-        .join(broadcast_if_small(embeddings), "entity_id", "left")
-        .groupBy(*sets.drop("entities").columns)
+        .join(broadcast_if_small(embeddings, embedded.size), "entity_id", "left")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(mention)).alias("mentions"))
     )
     known = F.array_compact("mentions.vector")

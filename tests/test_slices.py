@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.operators import blocks, scoring
+from newsloom.operators import blocks, knowledge, scoring
 from newsloom.runtime import materialize
 from tests.comparing import assert_same_rows
 from tests.traffic import with_shuffled_bytes
@@ -57,3 +57,9 @@ def test_candidates_are_scored_without_a_vector_per_mention(catalogue, requests,
     texts = catalogue.select("news_id", "terms", "weights").where("news_id <> 'N5'")
     features = scoring.features_for(names, texts, catalogue.drop("terms", "weights"))
     assert_scales(lambda: scoring.score_candidates(requests, features, names), USERS * READS * DIM * 8 / 2)
+
+
+def test_entity_vectors_are_built_without_an_embedding_per_mention(catalogue, requests, assert_scales):
+    embeddings = catalogue.selectExpr("news_id AS entity_id", "vector")
+    sets = requests.selectExpr("user_id AS news_id", "7L AS line_no", "array_distinct(history) AS entities")
+    assert_scales(lambda: knowledge.entity_vectors(sets, embeddings, DIM), USERS * READS * DIM * 8 / 3)

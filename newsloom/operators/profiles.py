@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import Features, apply_to_blocks
 from newsloom.operators.kernels.requests import summarize_histories
+from newsloom.operators.kernels.slices import merge_histories, partial_sums
+from newsloom.operators.slices import slicing_if_cheaper
 from newsloom.runtime import broadcast_if_small, task_count
 
 READS_PER_TASK = 1_000_000
@@ -36,5 +38,8 @@ def entity_profiles(histories: DataFrame, features: DataFrame) -> DataFrame:
     """One row per user with a known article: the ``history`` of these, their ``entities`` and mean ``vector``."""
     articles = Features.measured(features.select("news_id", "entities", "vector"))
     fields = "history array<string>, entities array<array<string>>, vector array<double>"
-    profiles = apply_to_blocks(histories, ["user_id"], ["history"], [articles], summarize_histories, fields)
+    if slicing := slicing_if_cheaper(histories, ["user_id"], ["history"], [articles], ["vector", "entities"]):
+        profiles = slicing.apply_and_merge(partial_sums, merge_histories, fields)
+    else:
+        profiles = apply_to_blocks(histories, ["user_id"], ["history"], [articles], summarize_histories, fields)
     return profiles.withColumn("entities", F.sort_array(F.array_distinct(F.flatten("entities"))))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.operators import blocks, knowledge, scoring
+from newsloom.operators import blocks, knowledge, profiles, scoring
 from newsloom.runtime import materialize
 from tests.comparing import assert_same_rows
 from tests.traffic import with_shuffled_bytes
@@ -63,3 +63,7 @@ def test_entity_vectors_are_built_without_an_embedding_per_mention(catalogue, re
     embeddings = catalogue.selectExpr("news_id AS entity_id", "vector")
     sets = requests.selectExpr("user_id AS news_id", "7L AS line_no", "array_distinct(history) AS entities")
     assert_scales(lambda: knowledge.entity_vectors(sets, embeddings, DIM), USERS * READS * DIM * 8 / 3)
+
+
+def test_entity_profiles_are_built_without_a_vector_per_read(catalogue, requests, assert_scales):
+    assert_scales(lambda: profiles.entity_profiles(requests, catalogue), USERS * READS * DIM * 8 / 2)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import length
 from newsloom.operators.kernels.matches import dense_products
-from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, best_hits, by_matrix, scan_queries, search_cells
+from newsloom.operators.search.bundles import search_bundles
+from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, best_hits, scan_queries
 from newsloom.runtime import materialize
 
 # So many of the longest items, and of those with the smallest ids, are tried first. It affects only the cost.
@@ -51,10 +52,9 @@ def highest_products(queries: DataFrame, items: DataFrame) -> DataFrame:
         return near
 
     shortest_useful = F.try_divide(F.greatest(needed, F.lit(0.0)), length("vector"))
-    far = search_cells(
+    far = search_bundles(
         unsettled.unionByName(shorter.where(F.col("item_id") > last_early_id), allowMissingColumns=True),
         visits=F.sequence(F.lit(0), _band(shortest_useful, edge)),
-        homes=F.array(_band(F.col("size"), edge)),
-        match=by_matrix(dense_products),
+        home=_band(F.col("size"), edge),
     )
     return best_hits(near.unionByName(far))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators.search import entities, tiles
+from newsloom.operators.search import entities, products, tiles
 from tests.traffic import with_shuffled_bytes
 
 COUNT, DIM, CELLS, VISITS, K = 400, 100, 40, 25, 3
@@ -31,3 +31,17 @@ def test_a_query_is_not_copied_for_every_cell_that_it_visits(spark, set_conf, mo
         scores[~np.isin(route[:, 0], cells)] = scores[read] = -np.inf
         best = np.argsort(-scores)[:K]
         assert (found.item_ids, found.scores) == (ids[best].tolist(), pytest.approx(scores[best].tolist()))
+
+
+def test_a_query_is_not_copied_for_every_tile_of_equally_long_items(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.shuffle.partitions", str(CELLS))
+    monkeypatch.setattr(products, "HEAD_ITEMS", 12)
+    monkeypatch.setattr(tiles, "TILE_ROWS", COUNT // VISITS)
+    vectors, ids = np.random.default_rng(1).normal(size=(COUNT, DIM)), [f"N{number}" for number in range(COUNT)]
+    units = list(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    queries, items = (spark.createDataFrame(pa.table({key: ids, "vector": units})) for key in ("query_id", "item_id"))
+    queries = queries.withColumn("k", F.lit(1))
+
+    hits, shuffled = with_shuffled_bytes(lambda: products.highest_products(queries, items).collect())
+    assert 0 < shuffled < COUNT * VISITS * DIM * 8 / 3
+    assert {one.query_id: one.item_ids for one in hits} == {one: [one] for one in ids}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import Features, apply_to_blocks
 from newsloom.operators.kernels.requests import summarize_histories
-from newsloom.operators.kernels.slices import merge_histories, partial_sums
+from newsloom.operators.kernels.slices import mean_terms, merge_histories, partial_sums
 from newsloom.operators.slices import slicing_if_cheaper
 from newsloom.runtime import broadcast_if_small, task_count
 
@@ -18,14 +18,18 @@ READS_PER_TASK = 1_000_000
 def text_profiles(histories: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per user and ``bucket`` whose mean ``weight`` is above 0.
 
-    A vector is many times the size of the id that names it, so tasks are sized by the number of reads. Vectors
+    A large catalogue is cut into slices of buckets, each of which gives its own rows. Otherwise every read is joined
+    with its vector, which is many times the size of its id, so tasks are sized by the number of reads. Vectors
     are taken apart only after the last shuffle, which Spark drops if the join was a broadcast.
     """
+    articles = Features.measured(vectors.select("news_id", "terms", "weights"))
+    if slicing := slicing_if_cheaper(histories, ["user_id"], ["history"], [articles], ["terms"]):
+        return slicing.apply(mean_terms, "bucket int, weight double").where(F.col("weight") > 0)
     tasks = task_count(histories.sparkSession, histories.agg(F.sum(F.size("history"))).first()[0] or 0, READS_PER_TASK)
     reads = (
         histories.repartition(tasks, "user_id")
         .select("user_id", F.explode("history").alias("news_id"))
-        .join(broadcast_if_small(vectors.select("news_id", "terms", "weights")), "news_id")
+        .join(broadcast_if_small(articles.table, articles.size), "news_id")
         .repartition(tasks, "user_id")
         .withColumn("reads", F.count("*").over(Window.partitionBy("user_id")))
     )

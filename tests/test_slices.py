@@ -67,3 +67,8 @@ def test_entity_vectors_are_built_without_an_embedding_per_mention(catalogue, re
 
 def test_entity_profiles_are_built_without_a_vector_per_read(catalogue, requests, assert_scales):
     assert_scales(lambda: profiles.entity_profiles(requests, catalogue), USERS * READS * DIM * 8 / 2)
+
+
+def test_text_profiles_are_built_without_a_vector_per_read(catalogue, requests, monkeypatch, assert_scales):
+    monkeypatch.setattr(profiles, "READS_PER_TASK", 500)
+    assert_scales(lambda: profiles.text_profiles(requests, catalogue), USERS * READS * TERMS * 8 / 3)

@@ -10,6 +10,7 @@ from newsloom.functions.vectors import dot, length
 from newsloom.operators.blocks import Features, fit_one_block
 from newsloom.operators.kernels.rows import mean_vectors
 from newsloom.operators.kernels.slices import merge_entity_vectors, partial_sums
+from newsloom.operators.scoring import features_for, score_candidates
 from newsloom.operators.slices import slicing_if_cheaper
 from newsloom.runtime import broadcast_if_small, materialize
 
@@ -92,6 +93,13 @@ def _with_both_sides(pairs: DataFrame, features: DataFrame, left: str, right: st
 
 def score_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Add the knowledge-aware ``score`` of ``news_id_a`` and ``news_id_b``; 0 if either is unknown."""
+    needed = features_for(["knowledge"], features)
+    if not fit_one_block(needed):
+        # Joins would shuffle a vector with every pair. A pair is also a request with one read and one candidate.
+        requests = pairs.withColumns({"history": F.array("news_id_a"), "candidates": F.array("news_id_b")})
+        scores = score_candidates(requests, needed, ["knowledge"], keys=pairs.columns)
+        return scores.select(*pairs.columns, F.coalesce("knowledge", F.lit(0.0)).alias("score"))
+
     both = _with_both_sides(pairs, features.withColumn("length", length("vector")), "news_id_a", "news_id_b")
     cosine = ratio_or_zero(dot("a.vector", "b.vector"), F.col("a.length") * F.col("b.length"))
     score = knowledge_score(cosine, entity_overlap("a.entities", "b.entities"))

@@ -72,3 +72,9 @@ def test_entity_profiles_are_built_without_a_vector_per_read(catalogue, requests
 def test_text_profiles_are_built_without_a_vector_per_read(catalogue, requests, monkeypatch, assert_scales):
     monkeypatch.setattr(profiles, "READS_PER_TASK", 500)
     assert_scales(lambda: profiles.text_profiles(requests, catalogue), USERS * READS * TERMS * 8 / 3)
+
+
+def test_pairs_are_scored_without_a_vector_per_pair(catalogue, requests, set_conf, assert_scales):
+    pairs = materialize(knowledge.consecutive_reads(requests))
+    set_conf("spark.sql.shuffle.partitions", "40")
+    assert_scales(lambda: knowledge.score_pairs(pairs, catalogue), USERS * READS * DIM * 8 / 2)

@@ -54,7 +54,8 @@ def search_bundles(rows: DataFrame, visits: Column, home: Column) -> DataFrame:
         return bundle_at(start(cell)), bundle_at(start(cell + 1) - 1)
 
     own = F.col("cell")
-    place = start(own) + hash_part(start(own + 1) - start(own), "item_id")
+    # Spark may work this out for rows that are no items, whose home can be empty.
+    place = start(own) + hash_part(F.greatest(start(own + 1) - start(own), F.lit(1)), "item_id")
     items = (
         rows.where(F.isnotnull("item_id"))
         .select("item_id", "vector", home.alias("cell"))

@@ -15,7 +15,7 @@ from newsloom.operators.ratings import SEED, IdMap, Ratings
 from newsloom.operators.requests import distinct_candidates
 from newsloom.operators.search.products import assured_scores, highest_products
 from newsloom.operators.search.tiles import NO_FLOOR, as_recommendations
-from newsloom.runtime import broadcast_if_small, in_parallel, materialize
+from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, materialize
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,14 @@ class FactorModel:
 
     def with_factors(self, pairs: DataFrame, user_key: str, article_key: str) -> DataFrame:
         """Add the factors ``u`` and ``v`` of each row's user and article, and their product, the ``prediction``."""
-        users = self.users.select(user_key, F.col("factors").alias("u"))
-        articles = self.articles.select(article_key, F.col("factors").alias("v"))
-        return (
-            pairs.join(broadcast_if_small(users, self.user_bytes), user_key, "left")
-            .join(broadcast_if_small(articles, self.article_bytes), article_key, "left")
-            .withColumn("prediction", factor_product("u", "v", self.settings.rank))
-        )
+        sides = [
+            (self.user_bytes, user_key, self.users.select(user_key, F.col("factors").alias("u"))),
+            (self.article_bytes, article_key, self.articles.select(article_key, F.col("factors").alias("v"))),
+        ]
+        # A side that is broadcast comes last, or its factors would be shuffled with every row to meet the other side.
+        for size, key, table in sorted(sides, key=lambda side: fits_broadcast(side[0])):
+            pairs = pairs.join(broadcast_if_small(table, size), key, "left")
+        return pairs.withColumn("prediction", factor_product("u", "v", self.settings.rank))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each row's user and article; null if either wasn't trained."""

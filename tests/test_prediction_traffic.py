@@ -31,3 +31,13 @@ def test_broadcast_factors_are_not_shuffled_to_meet_the_other_side(ratings, set_
     errors, shuffled = with_shuffled_bytes(factors.prediction_errors(lopsided, ratings).first)
     assert errors.asDict() == pytest.approx(factors.prediction_errors(model, ratings).first().asDict())
     assert 0 < shuffled < ROWS * 4 * SETTINGS.rank / 2
+
+
+def test_a_round_of_the_trace_shuffles_no_cells_while_training_broadcasts(ratings, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", (4 * SETTINGS.rank + 64) * IDS)
+    models = list(factors._numbered_models(ratings, SETTINGS))
+    monkeypatch.setattr(factors, "_numbered_models", lambda *_: models)
+    trace, shuffled = with_shuffled_bytes(lambda: factors.convergence_trace(ratings, SETTINGS).collect())
+    assert [row.round_no for row in trace] == [1, 2]
+    assert shuffled < ROWS

@@ -21,6 +21,8 @@ from newsloom.operators.kernels.batches import equal_runs
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 _HITS_AT_ONCE = 2**21
+# A wider matrix would have too few rows to be worth reading its items.
+_ITEMS_AT_ONCE = 4096
 
 
 def dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
@@ -113,17 +115,20 @@ def best_matches(queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: i
     if not len(queries) or not len(items):
         return
     items = items.sort_by("item_id")
-    item_ids, score = items["item_id"].combine_chunks(), scorer(items)
-    height = max(1, MATRIX_CELLS // len(items))
+    item_ids, width = items["item_id"].combine_chunks(), min(len(items), _ITEMS_AT_ONCE)
+    scorers = {start: scorer(items.slice(start, width)) for start in range(0, len(items), width)}
+    height = max(1, MATRIX_CELLS // width)
     for first in range(0, len(queries), height):
-        part = queries.slice(first, height)
-        scores = score(part)
-        if "excluded" in part.column_names:
-            rows, ids = entries(part["excluded"])
-            columns = places_in(ids, item_ids)
-            scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
-        rows, columns = _contenders(scores, part["k"].to_numpy(), part["floor"].to_numpy(), 10.0**-decimals)
-        yield from hit_lists(part, item_ids, rows, columns, scores[rows, columns].round(decimals))
+        part, hits = queries.slice(first, height), []
+        for start, score in scorers.items():
+            scores = score(part)
+            if "excluded" in part.column_names:
+                rows, ids = entries(part["excluded"])
+                columns = places_in(ids, item_ids[start : start + width])
+                scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+            rows, columns = _contenders(scores, part["k"].to_numpy(), part["floor"].to_numpy(), 10.0**-decimals)
+            hits.append((rows, start + columns, scores[rows, columns].round(decimals)))
+        yield from hit_lists(part, item_ids, *map(np.concatenate, zip(*hits)))
 
 
 class Bundle:

@@ -13,6 +13,10 @@ from newsloom.operators.ordering import TOP_K
 from newsloom.operators.search.copies import collapse_copies, neighbour_lists
 from newsloom.operators.search.tiles import as_queries, by_matrix, search_cells, shared_cells
 
+# The articles of a common entity are copied to every tile in their row and column of its grid, so the tiles are as
+# large as a task can comfortably hold.
+_TILE_SCALE = 8
+
 
 def related_articles(features: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exactly the ``k`` best of the articles that share an entity with each article, however common it is."""
@@ -20,5 +24,5 @@ def related_articles(features: DataFrame, k: int = TOP_K) -> DataFrame:
     rows, members = collapse_copies(features.where(F.size("entities") > 0), columns, keep=k + 1)
     cells = shared_cells("entities", rows.agg(F.sum(F.size("entities"))).first()[0] or 0)
     scorer = partial(knowledge_scores, cosine_share=COSINE_SHARE, overlap_share=OVERLAP_SHARE)
-    hits = search_cells(as_queries(rows, k + 1), cells, cells, by_matrix(scorer))
+    hits = search_cells(as_queries(rows, k + 1), cells, cells, by_matrix(scorer), _TILE_SCALE)
     return with_shared_count(neighbour_lists(hits, members, k), features)

@@ -3,7 +3,7 @@
 import base64
 import functools
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from newsloom.llm.kernels.batches import as_lists, code_points, offsets_from, raw_bytes, text_slices
+from newsloom.llm.kernels.batches import SLICE_BYTES, as_lists, code_points, offsets_from, raw_bytes, spans, text_slices
 
 SIGNATURE_TYPE = "struct<signatures array<long>, fingerprint string>"
 
@@ -67,15 +67,24 @@ class Spotter:
 
         return functools.reduce(_chained, map(link, self._steps), words[spots]), owners
 
+    def _sets(self, texts: pa.Array) -> pa.Array:
+        (spots, owners), sets = self._spots(texts), []
+        for row, (start, stop) in enumerate(pairwise(np.searchsorted(owners, range(len(texts) + 1)).tolist())):
+            found = spots[start:stop] if start < stop else np.uint64([xxh64_intdigest(texts[row].as_py().encode())])
+            found = np.sort(found.view(np.int64))
+            sets.append(found[np.append(True, found[1:] != found[:-1])])
+        return as_lists(np.concatenate(sets), offsets_from([len(one) for one in sets]))
+
+    def signed_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``doc_id`` and ``signatures`` of every ``text``. Each slice is handed on at once, so none pile up."""
+        for batch in batches:
+            for start, stop in spans(raw_bytes(batch["text"])[1], SLICE_BYTES):
+                part = batch[start:stop]
+                yield pa.record_batch({"doc_id": part["doc_id"], "signatures": self._sets(part["text"])})
+
     def signatures(self, texts: pa.Array) -> pa.Array:
         """For texts without nulls, the sorted set of their signatures, and the same in Base64."""
-        sets = []
-        for part in text_slices(texts):
-            spots, owners = self._spots(part)
-            for row, (start, stop) in enumerate(pairwise(np.searchsorted(owners, range(len(part) + 1)).tolist())):
-                found = spots[start:stop] if start < stop else np.uint64([xxh64_intdigest(part[row].as_py().encode())])
-                found = np.sort(found.view(np.int64))
-                sets.append(found[np.append(True, found[1:] != found[:-1])])
-        lists = as_lists(np.concatenate([np.zeros(0, np.int64), *sets]), offsets_from([len(one) for one in sets]))
-        encoded = pa.array((base64.b64encode(one.astype("<i8")) for one in sets), pa.string())
+        lists = pa.chunked_array(map(self._sets, text_slices(texts)), pa.list_(pa.int64())).combine_chunks()
+        values, bounds = lists.values.to_numpy().astype("<i8", copy=False), pairwise(lists.offsets.to_pylist())
+        encoded = pa.array((base64.b64encode(values[start:stop]) for start, stop in bounds), pa.string())
         return pa.StructArray.from_arrays([lists, encoded], ["signatures", "fingerprint"])

@@ -60,6 +60,13 @@ def spot_signatures(text: Column | str, settings: Spots = Spots()) -> Column:
     return signatures(whole_text(text))
 
 
+def _signature_sets(docs: DataFrame, settings: Spots) -> DataFrame:
+    """Every row's ``doc_id`` and ``signatures``, without the memory that a batch of fingerprints takes."""
+    spotter = Spotter(settings.anchors, settings.chain_length, settings.spot_distance)
+    texts = docs.select("doc_id", whole_text("text")).toDF("doc_id", "text")
+    return texts.mapInArrow(spotter.signed_slices, f"{texts.drop('text').schema.toDDL()}, signatures array<long>")
+
+
 def length_partition(length: Column, threshold: float) -> Column:
     """The partition of a set of this length. Sets as alike as ``threshold`` lie in the same or adjacent ones."""
     return F.floor(F.log(length) / (_SLACK - math.log(threshold))) if threshold > 0 else F.lit(0)
@@ -144,7 +151,7 @@ def similar_document_groups(docs: DataFrame, threshold: float = 0.8, settings: S
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     salt = (F.monotonically_increasing_id() % SALTS).cast("int")
-    rows = docs.select("doc_id", spot_signatures("text", settings)["signatures"].alias("signatures"))
+    rows = _signature_sets(docs, settings)
     rows = materialize_columns(rows.withColumns({"content": content_key("signatures"), "salt": salt}))
     sets = rows.groupBy("content").agg(
         F.first("signatures").alias("signatures"), F.min("doc_id").alias("first"), salts_present()

@@ -5,9 +5,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.llm.kernels.batches import SLICE_BYTES
+from newsloom.llm.kernels.spots import Spotter
 from newsloom.llm.spotsigs import Spots, likeness, similar_document_groups, spot_signatures
 from tests.llm.corpus import ODD_ROWS, edited, least_reachable, prose, table, unordered
 
@@ -73,3 +76,15 @@ def test_odd_rows(odd_docs):
 
 def test_an_empty_table(no_docs):
     assert similar_document_groups(no_docs).collect() == []
+
+
+def test_the_signatures_of_a_large_batch_are_handed_on_in_slices():
+    # The texts are made up for the test.
+    texts = pa.array(" ".join(f"the word{row}x{place}" for place in range(row % 7 * 500)) for row in range(200))
+    batch, spotter = pa.record_batch({"doc_id": range(len(texts)), "text": texts}), Spotter(Spots().anchors, 3, 1)
+    slices = list(spotter.signed_slices([batch[:0], batch[:3], batch[3:]]))
+    found = pa.Table.from_batches(slices)
+    assert max(part.nbytes for part in slices) < SLICE_BYTES < found.nbytes / 4
+    assert found["doc_id"].to_pylist() == list(range(len(texts)))
+    assert found["signatures"].combine_chunks() == spotter.signatures(texts).field("signatures")
+    assert len(spotter.signatures(texts[:0])) == 0

@@ -58,17 +58,19 @@ def group_blocks(
     """The requests of each ``block``, grouped with the articles they mention."""
     per_block = block_mentions(features)
     tasks = task_count(requests.sparkSession, mentions, per_block)
-    blocks = max(tasks, math.ceil(mentions / per_block))
+    own_block = hash_part(max(tasks, math.ceil(mentions / per_block)), *keys)
 
-    def in_blocks(*columns: str) -> DataFrame:
-        return requests.select(hash_part(blocks, *keys).alias("block"), *columns).repartitionById(tasks, "block")
+    def in_blocks() -> DataFrame:
+        return requests.select(own_block.alias("block"), *keys, *lists).repartitionById(tasks, "block")
 
-    articles = in_blocks(*lists).select("block", F.explode(F.concat(*lists)).alias("news_id")).distinct()
+    # The condition always holds. It makes both sides need the same columns, so Spark shuffles them once for both.
+    mentioned = F.when(own_block == F.col("block"), F.concat(*lists))
+    articles = in_blocks().select("block", F.explode(mentioned).alias("news_id")).distinct()
     for table, _, size in features:
         articles = articles.join(broadcast_if_small(table, size), "news_id")
     if not all(fits_broadcast(one.size) for one in features):
         articles = articles.repartitionById(tasks, "block")
-    return in_blocks(*keys, *lists).groupBy("block").cogroup(articles.groupBy("block"))
+    return in_blocks().groupBy("block").cogroup(articles.groupBy("block"))
 
 
 def apply_to_blocks(

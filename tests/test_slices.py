@@ -78,3 +78,9 @@ def test_pairs_are_scored_without_a_vector_per_pair(catalogue, requests, set_con
     pairs = materialize(knowledge.consecutive_reads(requests))
     set_conf("spark.sql.shuffle.partitions", "40")
     assert_scales(lambda: knowledge.score_pairs(pairs, catalogue), USERS * READS * DIM * 8 / 2)
+
+
+def test_requests_are_shuffled_once_on_the_way_to_their_blocks(catalogue, requests):
+    _, once = with_shuffled_bytes(requests.repartition(2, "user_id").toArrow)
+    _, shuffled = with_shuffled_bytes(scoring.score_by("knowledge", requests, catalogue).toArrow)
+    assert 0 < shuffled < 1.3 * once

@@ -11,12 +11,38 @@ from newsloom.operators.kernels.batches import equal_runs, flat, groups_of, one_
 # Factors are gathered in portions of this many values, which stay in the processor cache.
 VALUES_PER_STEP = 2**16
 
+# A task holds about this many cells while it deals them to their blocks.
+CELLS_PER_DEAL = 2**20
 
-def pack_cells(cells: pa.Table) -> pa.Table:
-    """A block's cells as one row, with the sorted ``given`` ids whose factors it needs.
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
+def deal_cells(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Cells as compressed parcels for their blocks, which are much smaller in a shuffle than a row for each."""
+    for cells in _portions(batches, CELLS_PER_DEAL):
+        owners = (cells["solved"].to_numpy() % blocks).astype(np.min_scalar_type(blocks))
+        order = np.argsort(owners, kind="stable")
+        dealt, owners = cells.take(order), owners[order].astype(np.int32)
+        for start, stop in equal_runs(owners):
+            yield pa.record_batch({"block": owners[start : start + 1], "parcel": packed(dealt[start:stop])})
+
+
+def pack_cells(parcels: pa.Table) -> pa.Table:
+    """A block's parcels of cells as one row, with the sorted ``given`` ids whose factors it needs.
 
     Ids with equally many cells lie side by side, so that their equations are one stack of matrix products.
     """
+    cells = pa.concat_tables(map(unpacked, parcels["parcel"]))
     given, places = np.unique(cells["given"].to_numpy(), return_inverse=True)
     ids, owners, sizes = np.unique(cells["solved"].to_numpy(), return_inverse=True, return_counts=True)
     by_size = np.argsort(sizes, kind="stable")
@@ -24,7 +50,7 @@ def pack_cells(cells: pa.Table) -> pa.Table:
     columns = {"places": places, "n": cells["n"].to_numpy(), "clicks": cells["clicks"].to_numpy()}
     narrow = {name: values.astype(np.min_scalar_type(values.max()))[order] for name, values in columns.items()}
     content = packed(one_row(ids=ids[by_size], sizes=sizes[by_size], **narrow))
-    return pa.table({"block": cells["block"][:1], "given": as_lists(given[None]), "cells": content})
+    return pa.table({"block": parcels["block"][:1], "given": as_lists(given[None]), "cells": content})
 
 
 def _solve_stack(factors: np.ndarray, places: np.ndarray, n: np.ndarray, clicks: np.ndarray, reg: float) -> np.ndarray:

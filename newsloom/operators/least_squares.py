@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import unit
-from newsloom.operators.kernels.ridge import pack_cells, solve_blocks
+from newsloom.operators.kernels.ridge import deal_cells, pack_cells, solve_blocks
 from newsloom.operators.kernels.rows import solve_ridge
 from newsloom.operators.ratings import IdMap, Ratings
 from newsloom.runtime import (
@@ -65,7 +65,8 @@ def _stored_blocks(cells: DataFrame, count: int, solved: IdMap, given: IdMap) ->
     tasks = task_count(cells.sparkSession, count, CELLS_PER_BLOCK)
     blocks = max(tasks, math.ceil(count / CELLS_PER_BLOCK))
     sides = cells.select(solved.index_column, given.index_column, "n", "clicks").toDF("solved", "given", "n", "clicks")
-    dealt = sides.withColumn("block", (F.col("solved") % blocks).cast("int")).repartitionById(tasks, "block")
+    parcels = sides.mapInArrow(partial(deal_cells, blocks=blocks), "block int, parcel binary")
+    dealt = parcels.repartitionById(tasks, "block")
     schema = "block int, given array<bigint>, cells binary"
     return materialize_columns(dealt.groupBy("block").applyInArrow(pack_cells, schema))
 

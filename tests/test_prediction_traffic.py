@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom import runtime
-from newsloom.operators import factors
+from newsloom.operators import factors, least_squares
 from newsloom.operators.ratings import prepare_ratings, split_interactions
 from tests.traffic import with_shuffled_bytes
 
@@ -41,3 +41,10 @@ def test_a_round_of_the_trace_shuffles_no_cells_while_training_broadcasts(rating
     trace, shuffled = with_shuffled_bytes(lambda: factors.convergence_trace(ratings, SETTINGS).collect())
     assert [row.round_no for row in trace] == [1, 2]
     assert shuffled < ROWS
+
+
+def test_training_cells_reach_their_blocks_in_a_few_bytes_each(ratings):
+    sides = ratings.users, ratings.articles
+    blocks, shuffled = with_shuffled_bytes(lambda: least_squares._stored_blocks(ratings.cells, ROWS, *sides))
+    assert blocks.select(F.explode("given")).distinct().count() == IDS
+    assert shuffled < ROWS * 7

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.common import bind, constant, is_finite, round_score
 from newsloom.operators.ordering import TOP_K, rank_by_score
+from newsloom.runtime import broadcast_if_small, materialize
 
 
 class Weights(NamedTuple):
@@ -62,6 +63,21 @@ def rescale(score: Column, low: Column, high: Column) -> Column:
     return F.when(score.isNotNull(), F.coalesce(share, F.lit(1.0)))
 
 
+def _with_collaborative(content: DataFrame, collaborative: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gathered scores with ``als`` added. Where few candidates have one, the content scores are not moved."""
+    names = components_of(content)
+    predicted = collaborative.groupBy(*keys).agg(F.collect_list(F.struct("news_id", "als")).alias("found"))
+    predicted = predicted.selectExpr(*keys, "found.news_id AS als_ids", "found.als AS als_scores")
+    predicted = broadcast_if_small(materialize(predicted))
+
+    def completed(one: Column) -> Column:
+        als = F.get("als_scores", F.array_position("als_ids", one["news_id"]).cast("int") - 1)
+        return F.struct(*_fields(one, "pos", "news_id", *names), als.alias("als"))
+
+    both = content.join(predicted, list(keys), "left")
+    return both.withColumn("scored", F.transform("scored", completed)).select(*content.columns)
+
+
 def _rescale_gathered(scores: DataFrame) -> DataFrame:
     names = components_of(scores)
 
@@ -87,7 +103,9 @@ def rescale_components(
     ``collaborative`` adds ``als`` scores; those of articles that are no candidates are left out. Other
     columns are passed on.
     """
-    if is_gathered(content) and collaborative is None:
+    if is_gathered(content):
+        if collaborative is not None:
+            content = _with_collaborative(content, collaborative, keys)
         return _rescale_gathered(content)
     scores = content if collaborative is None else content.unionByName(collaborative, allowMissingColumns=True)
     names = components_of(scores)

@@ -134,7 +134,7 @@ def hybrid_scores(data: Dataset, settings: Settings = DEFAULTS, all_candidates:
     """Fit all four recommenders and score the current requests with them."""
 
     def content() -> tuple[DataFrame, DataFrame]:
-        requests, scores = content_scores(data, settings)
+        requests, scores = content_scores(data, settings, gathered=True)
         return requests, materialize_columns(scores)
 
     factors, (requests, scores) = in_parallel(data.spark, lambda: trained_factors(data, settings), content)

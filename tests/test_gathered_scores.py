@@ -56,3 +56,11 @@ def assert_same_without_shuffle(forms, operator):
 def test_lists_are_ranked_where_they_lie(forms):
     assert_same_without_shuffle(forms, lambda scores: blending.rank_blend(blending.rescale_components(scores)))
     assert_same_without_shuffle(forms, lambda scores: blending.rank_component(scores, "entity"))
+
+
+def test_factor_scores_also_reach_candidates_without_content_scores(forms, requests):
+    offered = requests.where("user_id IS NOT NULL").selectExpr("user_id", "explode(candidates || clicks) AS news_id")
+    predicted = offered.distinct().selectExpr("*", "double(hash(user_id, news_id) % 9) AS als").where("als <> 0")
+    expected, found = (blending.rank_blend(blending.rescale_components(one, predicted)).toArrow() for one in forms)
+    assert found["tfidf"].null_count > 0 and found["als"].null_count > 0
+    assert_same_rows(found, expected)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.operators import blending, blocks, scoring
+from newsloom.operators import blending, blocks, classification, evaluation, scoring
 from newsloom.runtime import materialize
 from tests.comparing import assert_same_rows
 from tests.traffic import with_shuffled_bytes
@@ -64,3 +64,13 @@ def test_factor_scores_also_reach_candidates_without_content_scores(forms, reque
     expected, found = (blending.rank_blend(blending.rescale_components(one, predicted)).toArrow() for one in forms)
     assert found["tfidf"].null_count > 0 and found["als"].null_count > 0
     assert_same_rows(found, expected)
+
+
+def test_lists_that_carry_their_clicks_are_judged_where_they_lie(forms, requests):
+    def judged(scores):
+        blend = blending.blend_lists(blending.rescale_components(scores), {"blend": blending.DEFAULT_WEIGHTS})
+        lists = blending.model_lists(scores, {"text": "tfidf"}).unionByName(blend)
+        return evaluation.judge_models(lists, requests, ["text", "blend"])
+
+    assert_same_without_shuffle(forms, judged)
+    assert_same_without_shuffle(forms, lambda scores: classification.with_click_label(scores, requests))

@@ -9,6 +9,7 @@ from newsloom.functions.common import constant, ratio_or_zero, round_score
 from newsloom.functions.impressions import click_labels
 from newsloom.functions.metrics import CUTOFFS, ndcg_at, precision_at, ranking_metrics, recall_at, reciprocal_rank
 from newsloom.functions.vectors import total
+from newsloom.operators.blending import is_gathered
 from newsloom.operators.ordering import TOP_K
 
 METRICS = ("ndcg_5", "ndcg_10", "mrr", "precision_5", "precision_10", "recall_5", "recall_10")
@@ -151,15 +152,23 @@ def _list_auc(costs: Column, labels: Column) -> Column:
 
 
 def judge_impressions(scores: DataFrame, requests: DataFrame, component: str, k: int = TOP_K) -> DataFrame:
-    """Per impression: how many candidates were ``scored``, the metrics of the best ``k``, and their AUC."""
-    entry = F.struct((-F.col(component)).alias("cost"), "pos", "news_id")
-    lists = scores.where(F.isnotnull(component)).groupBy("impression_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    labelled = (
-        requests.join(lists, "impression_id", "left")
-        .withColumn("news_ids", F.col("entries.news_id"))
-        .select("impression_id", "user_id", F.col("entries.cost").alias("costs"), _relevances().alias("labels"))
+    """Per impression: how many candidates were ``scored``, the metrics of the best ``k``, and their AUC.
+
+    Gathered scores must carry the ``user_id`` and the ``clicks`` of their requests, and then need no join.
+    """
+
+    def entry(one: DataFrame | Column) -> Column:
+        return F.struct((-one[component]).alias("cost"), *(one[name].alias(name) for name in ("pos", "news_id")))
+
+    if is_gathered(scores):
+        usable = F.filter("scored", lambda one: one[component].isNotNull() & F.isnotnull("impression_id"))
+        lists = scores.withColumn("entries", F.sort_array(F.transform(usable, entry)))
+    else:
+        entries = F.sort_array(F.collect_list(entry(scores))).alias("entries")
+        lists = scores.where(F.isnotnull(component)).groupBy("impression_id").agg(entries)
+        lists = requests.join(lists, "impression_id", "left")
+    labelled = lists.withColumn("news_ids", F.col("entries.news_id")).select(
+        "impression_id", "user_id", F.col("entries.cost").alias("costs"), _relevances().alias("labels")
     )
     shown = F.slice("labels", 1, k)
     return labelled.select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import constant
-from newsloom.runtime import materialize
+from newsloom.runtime import fits_broadcast, materialize, rows_and_bytes
 
 TOP_K = 10
 
@@ -22,6 +22,16 @@ def latest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return latest.select(key, "_latest.*").select(*rows.columns)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key of a stored table. While few keys repeat, only their rows and the bare keys are shuffled."""
+    repeated = materialize(rows.groupBy(F.col(key).alias("_repeated")).count().where("count > 1").drop("count"))
+    if not fits_broadcast(rows_and_bytes(repeated)[1]):
+        return rows.dropDuplicates([key])
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
+    single, copies = (rows.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates([key]))
+
+
 def rank_by_score(
     scores: DataFrame, keys: Sequence[str] = ("user_id",), k: Column | int | None = TOP_K, ties: str = "pos"
 ) -> DataFrame:

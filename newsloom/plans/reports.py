@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import blending, classification, evaluation
 from newsloom.operators.factors import offered_among_best
+from newsloom.operators.ordering import without_copies
 from newsloom.operators.requests import as_requests, eligible_requests
 from newsloom.operators.scoring import score_by
 from newsloom.plans import steps
@@ -99,10 +100,10 @@ def replay_all_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     requests, features = in_parallel(
         spark,
-        lambda: materialize(as_requests(data.table("behaviors").dropDuplicates(["impression_id"]))),
+        lambda: materialize(as_requests(without_copies(data.spread("behaviors"), "impression_id"))),
         lambda: steps.entity_features(data),
     )
-    scores = score_by("knowledge", requests, features, keys=["impression_id"])
+    scores = score_by("knowledge", requests, features, keys=["impression_id", *steps.WITH_CLICKS], gathered=True)
     return evaluation.judge_impressions(scores, requests, "knowledge")
 
 

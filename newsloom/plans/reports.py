@@ -108,7 +108,7 @@ def replay_all_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _content_examples(data: Dataset) -> DataFrame:
-    requests, scores = steps.content_scores(data)
+    requests, scores = steps.content_scores(data, keys=steps.WITH_CLICKS, gathered=True)
     return blending.scores_per_model(classification.with_click_label(scores, requests), CONTENT_MODELS)
 
 

@@ -1,6 +1,6 @@
 """The steps that several jobs start with. Whatever is read more than once comes back materialised."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -96,12 +96,14 @@ def content_models(data: Dataset, articles: DataFrame, settings: Settings = DEFA
     return ContentModels(*text, *entities)
 
 
-def content_scores(data: Dataset, settings: Settings = DEFAULTS, gathered: bool = False) -> tuple[DataFrame, DataFrame]:
+def content_scores(
+    data: Dataset, settings: Settings = DEFAULTS, keys: Sequence[str] = ("user_id",), gathered: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The current requests, and the three content scores of their candidates."""
     requests, models = in_parallel(
         data.spark, lambda: current_requests(data), lambda: content_models(data, data.articles(), settings)
     )
-    return requests, models.score(requests, gathered=gathered)
+    return requests, models.score(requests, keys, gathered)
 
 
 def log_interactions(data: Dataset) -> DataFrame:

@@ -57,7 +57,8 @@ def blend_weight_search(
 ) -> DataFrame:
     """Move the content blend's weights a tenth at a time while NDCG@10 rises, and save where that ends."""
     data = Dataset(spark, data_dir, output_dir)
-    return tuning_steps.search_weights(data, *steps.content_scores(data, settings)).report
+    requests, scores = steps.content_scores(data, settings, steps.WITH_CLICKS, gathered=True)
+    return tuning_steps.search_weights(data, requests, scores).report
 
 
 def learned_blend_weights(

@@ -131,7 +131,7 @@ def content_coverage_report(
 ) -> DataFrame:
     """Report how much of the catalogue each content recommender reaches, and how free of repeats its lists are."""
     data = Dataset(spark, data_dir, output_dir)
-    _, scores = steps.content_scores(data, settings)
+    _, scores = steps.content_scores(data, settings, gathered=True)
     lists = materialize(blending.model_lists(scores, CONTENT_MODELS, settings.k))
     report = evaluation.coverage_and_repeats(lists, data.table("news"), "model")
     return save_report(report, f"{data.output}/reports/content_coverage")

@@ -42,7 +42,7 @@ def content_evaluation_report(
 ) -> DataFrame:
     """Report the three content recommenders on the users they can serve."""
     data = Dataset(spark, data_dir, output_dir)
-    requests, scores = steps.content_scores(data, settings)
+    requests, scores = steps.content_scores(data, settings, gathered=True)
     path = f"{data.output}/reports/content_models"
     lists = blending.model_lists(scores, CONTENT_MODELS, settings.k)
     return _report_served(lists, requests, list(CONTENT_MODELS), path, settings.cutoffs)

@@ -14,7 +14,7 @@ from newsloom.operators.ordering import TOP_K, rank_by_score
 from newsloom.operators.ratings import SEED, IdMap, Ratings
 from newsloom.operators.requests import distinct_candidates
 from newsloom.operators.search.products import assured_scores, highest_products
-from newsloom.operators.search.tiles import NO_FLOOR, as_recommendations
+from newsloom.operators.search.tiles import NO_FLOOR, SCORE_STEP, as_recommendations
 from newsloom.runtime import broadcast_if_small, fits_broadcast, in_parallel, materialize
 
 
@@ -168,8 +168,14 @@ def convergence_trace(ratings: Ratings, settings: FactorSettings = DEFAULT_SETTI
 
 
 def offered_among_best(model: FactorModel, requests: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Those of each user's ``k`` best articles that are among their candidates, ranked anew."""
-    best = model.recommend(requests, k).withColumnRenamed("rank", "global_rank")
+    """Those of each user's ``k`` best articles that are among their candidates, ranked anew.
+
+    The whole catalogue is searched only for users with a candidate that could be among the best, if only by a tie.
+    """
+    askers = requests.select("user_id").distinct().withColumn("k", F.lit(k))
+    hopeful = _contenders(model, requests, askers, slack=2 * SCORE_STEP).select("user_id")
+    requests = requests.join(broadcast_if_small(hopeful), "user_id", "left_semi")
+    best = model.recommend(hopeful, k).withColumnRenamed("rank", "global_rank")
     offered = best.join(requests, "user_id").where(F.array_contains("candidates", F.col("news_id")))
     ranked = rank_by_score(offered, k=None, ties="global_rank")
     return ranked.select("user_id", "rank", "news_id", "score", "global_rank")
@@ -180,12 +186,13 @@ def predict_candidates(model: FactorModel, requests: DataFrame, keys: Sequence[s
     return model.predict(distinct_candidates(requests, keys)).withColumnRenamed("prediction", "score")
 
 
-def _contenders(model: FactorModel, requests: DataFrame, askers: DataFrame) -> DataFrame:
+def _contenders(model: FactorModel, requests: DataFrame, askers: DataFrame, slack: float = 0.0) -> DataFrame:
     """The candidates, with their rounded ``score``, that the longest articles alone don't keep from the best."""
     assured = materialize(assured_scores(*model.queries_and_items(askers)).withColumnRenamed("query_id", "user_id"))
-    bounded = requests.join(broadcast_if_small(assured), "user_id", "left")
+    offers = requests.select("user_id", "candidates", F.array().cast("array<string>").alias("clicks"))
+    bounded = offers.join(broadcast_if_small(assured), "user_id", "left")
     scores = predict_candidates(model, bounded, ["user_id", "assured"]).withColumn("score", round_score(F.col("score")))
-    ahead = F.col("score") > F.coalesce("assured", F.lit(NO_FLOOR))
+    ahead = F.col("score") + slack > F.coalesce("assured", F.lit(NO_FLOOR))
     return materialize(scores.where(ahead).select("user_id", "news_id", "score"))
 
 

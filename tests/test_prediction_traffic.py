@@ -48,3 +48,15 @@ def test_training_cells_reach_their_blocks_in_a_few_bytes_each(ratings):
     blocks, shuffled = with_shuffled_bytes(lambda: least_squares._stored_blocks(ratings.cells, ROWS, *sides))
     assert blocks.select(F.explode("given")).distinct().count() == IDS
     assert shuffled < ROWS * 7
+
+
+@pytest.mark.parametrize("scale", [1, 0], ids=["trained users", "all articles tie"])
+def test_offered_articles_among_the_best_equal_those_of_a_search_for_everyone(ratings, scale):
+    model = factors.fit_factors(ratings, SETTINGS)
+    users = model.users.withColumn("factors", F.transform("factors", lambda value: value * scale))
+    model = factors.FactorModel(users, model.articles, SETTINGS, model.user_bytes, model.article_bytes)
+    drawn = F.array(*(F.pmod(F.xxhash64("user_id", F.lit(i)), F.lit(IDS)).cast("string") for i in range(20)))
+    requests = users.select("user_id", drawn.alias("candidates"))
+    expected = model.recommend(requests).join(requests, "user_id").where("array_contains(candidates, news_id)")
+    found = factors.offered_among_best(model, requests).select("user_id", "news_id", "global_rank").collect()
+    assert found and sorted(found) == sorted(expected.select("user_id", "news_id", "rank").collect())

@@ -51,10 +51,11 @@ class FactorModel:
     def with_factors(self, pairs: DataFrame, user_key: str, article_key: str) -> DataFrame:
         """Add the factors ``u`` and ``v`` of each row's user and article, and their product, the ``prediction``."""
         sides = [
-            (self.user_bytes, user_key, self.users.select(user_key, F.col("factors").alias("u"))),
             (self.article_bytes, article_key, self.articles.select(article_key, F.col("factors").alias("v"))),
+            (self.user_bytes, user_key, self.users.select(user_key, F.col("factors").alias("u"))),
         ]
         # A side that is broadcast comes last, or its factors would be shuffled with every row to meet the other side.
+        # If neither is, the users come last, which leaves their rows together for ranking.
         for size, key, table in sorted(sides, key=lambda side: fits_broadcast(side[0])):
             pairs = pairs.join(broadcast_if_small(table, size), key, "left")
         return pairs.withColumn("prediction", factor_product("u", "v", self.settings.rank))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom import runtime
 from newsloom.operators import factors, least_squares
+from newsloom.operators.ordering import rank_by_score
 from newsloom.operators.ratings import prepare_ratings, split_interactions
 from tests.traffic import with_shuffled_bytes
 
@@ -60,3 +61,13 @@ def test_offered_articles_among_the_best_equal_those_of_a_search_for_everyone(ra
     expected = model.recommend(requests).join(requests, "user_id").where("array_contains(candidates, news_id)")
     found = factors.offered_among_best(model, requests).select("user_id", "news_id", "global_rank").collect()
     assert found and sorted(found) == sorted(expected.select("user_id", "news_id", "rank").collect())
+
+
+def test_predictions_of_a_large_model_are_ranked_without_a_further_shuffle(ratings, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    users, articles = (least_squares.random_factors(ids, SETTINGS.rank, 0) for ids in (ratings.users, ratings.articles))
+    model = factors.FactorModel(users, articles, SETTINGS, 2**40, 2**40)
+    scores = model.with_factors(ratings.cells, "user_idx", "news_idx").withColumnRenamed("prediction", "score")
+    ranked = rank_by_score(scores, ["user_idx"], k=None, ties="news_idx")
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (scores, ranked)]
+    assert plans[1].count("Exchange") == plans[0].count("Exchange")

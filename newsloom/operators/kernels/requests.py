@@ -62,9 +62,14 @@ def _sparse_profiles(articles: pa.Table, terms: str, weights: str | None) -> Cal
     return look_up
 
 
-def text_cosine(articles: pa.Table) -> Callable[[Mentions, Mentions], np.ndarray]:
+def weights_of(kind: str) -> str | None:
+    """The column of weights that goes with a column of terms, such as ``weights_2`` with ``terms_2``."""
+    return kind.replace("terms", "weights") if kind.startswith("terms") else None
+
+
+def text_cosine(articles: pa.Table, terms: str = "terms") -> Callable[[Mentions, Mentions], np.ndarray]:
     """Measures the cosine of a candidate's text vector and the mean one of the history."""
-    look_up = _sparse_profiles(articles, "terms", "weights")
+    look_up = _sparse_profiles(articles, terms, weights_of(terms))
 
     def measure(read: Mentions, offered: Mentions) -> np.ndarray:
         history, candidates = look_up(read, offered)

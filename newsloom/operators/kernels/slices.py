@@ -18,7 +18,7 @@ from newsloom.operators.kernels.arrays import (
     sparse_cells,
 )
 from newsloom.operators.kernels.batches import flat, one_row, packed
-from newsloom.operators.kernels.requests import Mentions, candidate_rows, ratio
+from newsloom.operators.kernels.requests import Mentions, candidate_rows, ratio, weights_of
 
 MENTIONS_PER_STEP = 4096
 
@@ -30,7 +30,7 @@ def _cut_dense(articles: pa.RecordBatch, count: int) -> Iterator[dict]:
 
 
 def _cut_sparse(articles: pa.RecordBatch, count: int, kind: str) -> Iterator[dict]:
-    rows, names, weights = sparse_cells(articles, kind, "weights" if kind == "terms" else None)
+    rows, names, weights = sparse_cells(articles, kind, weights_of(kind))
     lengths = np.sqrt(np.bincount(rows, weights**2, len(articles)))
     owners = pd.util.hash_array(names.to_numpy(zero_copy_only=False)) % count
     for part in range(count):

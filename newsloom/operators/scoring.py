@@ -88,3 +88,26 @@ def score_candidates(
     if gathered:
         return measured.withColumn("scored", F.transform("scored", lambda one: F.struct(*candidate(one.getField))))
     return measured.select(*keys, *candidate(F.col))
+
+
+def score_by_texts(requests: DataFrame, vectors: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The gathered "tfidf" scores under several text models of one catalogue, with a row per request and ``variant``.
+
+    ``vectors`` has each variant's text vectors by its name. The requests are dealt out once for all of them.
+    """
+    tables, measures = [], {}
+    for i, table in enumerate(vectors.values()):
+        tables.append(table.selectExpr("news_id", f"terms AS terms_{i}", f"weights AS weights_{i}"))
+        measures[f"terms_{i}"] = measure = partial(text_cosine, terms=f"terms_{i}")
+        measure.__name__ = f"text_cosine_{i}"
+
+    def variant(i: int, name: str) -> Column:
+        def candidate(one: Column) -> Column:
+            identity = (one[field].alias(field) for field in ("pos", "news_id"))
+            return F.struct(*identity, round_score(one[f"text_cosine_{i}"]).alias("tfidf"))
+
+        return F.struct(F.lit(name).alias("variant"), F.transform("measured", candidate).alias("scored"))
+
+    features = in_parallel(requests.sparkSession, *(partial(Features.measured, table) for table in tables))
+    measured = _measure(requests, features, measures, list(keys), gathered=True).withColumnRenamed("scored", "measured")
+    return measured.select(*keys, F.inline(F.array(*(variant(i, name) for i, name in enumerate(vectors)))))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import Features, count_mentions, fit_one_block, group_blocks, stream_past
 from newsloom.operators.kernels.batches import packed, unpacked
+from newsloom.operators.kernels.requests import weights_of
 from newsloom.operators.kernels.slices import Parts, Slice, cut_features, load_slice, number_mentions, steps_of
 from newsloom.operators.ordering import number_rows
 from newsloom.runtime import broadcast_if_small, materialize_columns, rows_and_bytes, task_count
@@ -28,8 +29,10 @@ _MENTIONS_PER_MERGE = 1_000_000
 # What a mention adds to the shuffles of one slice: its article's number and its share of the partial sums.
 _MENTION_BYTES = 8
 
-# The kinds of feature, with their columns.
-_COLUMNS = {"terms": ["terms", "weights"], "vector": ["vector"], "entities": ["entities"]}
+
+def _columns(kind: str) -> list[str]:
+    """The columns of a kind of feature: the "vector", the "entities" or the terms of a text model."""
+    return [name for name in (kind, weights_of(kind)) if name]
 
 
 def _each(count: int) -> Column:
@@ -127,7 +130,7 @@ class Slicing:
             table = next(one.table for one in self.features if kind in one.table.columns)
             numbered = table.join(broadcast_if_small(numbers.table, numbers.size), "news_id")
             cut = partial(cut_features, kind=kind, first=kinds.index(kind), count=self.slices[kind])
-            return numbered.select("number", *_COLUMNS[kind]).mapInArrow(cut, "slice bigint, content binary")
+            return numbered.select("number", *_columns(kind)).mapInArrow(cut, "slice bigint, content binary")
 
         def prepare(task: int, batches: Iterator[pa.RecordBatch]) -> Callable:
             tables = (unpacked(content) for batch in batches for content in batch["content"] if content.is_valid)
@@ -154,7 +157,7 @@ def slicing_if_cheaper(
     sizes = {}
     for table, _, size in features:
         own = [kind for kind in kinds if kind in table.columns]
-        sizes |= {kind: rows_and_bytes(table.select(*_COLUMNS[kind]))[1] if own[1:] else size for kind in own}
+        sizes |= {kind: rows_and_bytes(table.select(*_columns(kind)))[1] if own[1:] else size for kind in own}
     mentions, cores = count_mentions(requests, lists), requests.sparkSession.sparkContext.defaultParallelism
     per_lane, per_slice = max(sum(sizes.values()), 1), mentions * _MENTION_BYTES
 

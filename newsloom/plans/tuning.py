@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import blending, evaluation, hashed_text
-from newsloom.operators.scoring import score_by
+from newsloom.operators.scoring import score_by_texts
 from newsloom.plans import steps, tuning_steps
 from newsloom.plans.settings import DEFAULTS, Settings
-from newsloom.runtime import in_parallel
+from newsloom.runtime import in_parallel, materialize
 from newsloom.sources.dataset import Dataset
 
 BUCKET_COUNTS = (1000, 5000, 20000)
@@ -39,15 +39,17 @@ def hybrid_weight_sweep(
 def feature_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the number of hash buckets does to the size of the text model and the quality of its lists."""
     data = Dataset(spark, data_dir)
-    requests, stop_words = in_parallel(spark, lambda: steps.current_requests(data), data.stop_words)
-
-    def trial(buckets: int) -> tuple[DataFrame, DataFrame]:
-        _, vectors = hashed_text.fit_text_model(data.articles(), stop_words, buckets)
-        lists = blending.model_lists(score_by("tfidf", requests, vectors), {str(buckets): "tfidf"})
-        return hashed_text.bucket_usage(vectors, buckets), lists
-
-    trials = in_parallel(spark, *(partial(trial, buckets) for buckets in BUCKET_COUNTS))
-    usage, lists = (reduce(DataFrame.unionByName, parts) for parts in zip(*trials))
+    requests, texts, stop_words = in_parallel(
+        spark,
+        lambda: steps.current_requests(data),
+        lambda: materialize(data.articles().select("news_id", "title", "abstract")),
+        data.stop_words,
+    )
+    fitted = in_parallel(spark, *(partial(hashed_text.fit_text_model, texts, stop_words, one) for one in BUCKET_COUNTS))
+    vectors = {str(buckets): table for buckets, (_, table) in zip(BUCKET_COUNTS, fitted)}
+    usage = reduce(DataFrame.unionByName, map(hashed_text.bucket_usage, vectors.values(), BUCKET_COUNTS))
+    scores = score_by_texts(requests, vectors, steps.WITH_CLICKS)
+    lists = blending.model_lists(scores, {"TF-IDF": "tfidf"}).withColumn("model", F.col("variant"))
     quality = evaluation.summarize(evaluation.judge_models(lists, requests, map(str, BUCKET_COUNTS)), ["model"])
     return usage.join(quality.select(F.col("model").cast("int").alias("buckets"), "ndcg_10", "mrr"), "buckets", "left")
 

@@ -74,3 +74,15 @@ def test_lists_that_carry_their_clicks_are_judged_where_they_lie(forms, requests
 
     assert_same_without_shuffle(forms, judged)
     assert_same_without_shuffle(forms, lambda scores: classification.with_click_label(scores, requests))
+
+
+@pytest.mark.parametrize("block_bytes", [blocks.FEATURE_BYTES_PER_BLOCK, 10_000], ids=["blocks", "slices"])
+def test_text_models_scored_together_rank_as_each_alone(catalogue, requests, monkeypatch, block_bytes):
+    shorter = catalogue.selectExpr("news_id", "slice(terms, 1, 2) AS terms", "slice(weights, 1, 2) AS weights")
+    vectors = {"whole": catalogue, "shorter": shorter}
+    alone = {name: scoring.score_by("tfidf", requests, one) for name, one in vectors.items()}
+    monkeypatch.setattr(blocks, "FEATURE_BYTES_PER_BLOCK", block_bytes)
+    together = materialize(scoring.score_by_texts(requests, vectors, KEYS))
+    for name, scores in alone.items():
+        found = blending.rank_component(together.where(together.variant == name), "tfidf")
+        assert_same_rows(found.toArrow(), blending.rank_component(scores, "tfidf").toArrow())

@@ -57,7 +57,7 @@ class ContentModels:
         k: int = TOP_K,
     ) -> DataFrame:
         """Each request's best candidates by the blend of the three scores."""
-        return rank_blend(rescale_components(self.score(requests, keys), keys=keys), weights, keys, k)
+        return rank_blend(rescale_components(self.score(requests, keys, gathered=True), keys=keys), weights, keys, k)
 
 
 @dataclass(frozen=True)

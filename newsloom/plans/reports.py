@@ -75,7 +75,8 @@ def dev_holdout_report(
         lambda: steps.current_requests(data, "dev_behaviors"),
         lambda: steps.content_models(data, steps.extended_catalogue(data), settings),
     )
-    scores, blend = materialize_columns(models.score(requests)), {"Content-Blend": settings.weights}
+    scores = materialize_columns(models.score(requests, steps.WITH_CLICKS, gathered=True))
+    blend = {"Content-Blend": settings.weights}
     lists = blending.model_lists(scores, CONTENT_MODELS, settings.k).unionByName(
         blending.blend_lists(blending.rescale_components(scores), blend, settings.k)
     )

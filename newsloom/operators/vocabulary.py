@@ -44,7 +44,10 @@ def vocabulary_cells(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per article and vocabulary term in it; each article's weights have unit length."""
     known = broadcast_if_small(vocabulary)
     occurrences = terms.select("news_id", F.explode_outer("terms").alias("term")).join(known, "term")
-    counts = occurrences.groupBy("news_id", "term", "term_index", "idf").agg(F.count("*").cast("int").alias("tf"))
+    # An article crosses the only shuffle as one list of numbers, and its terms get their names back afterwards.
+    numbers = occurrences.groupBy("news_id").agg(F.collect_list("term_index").alias("numbers"))
+    cells = numbers.select("news_id", F.explode("numbers").alias("term_index")).groupBy("news_id", "term_index")
+    counts = cells.agg(F.count("*").cast("int").alias("tf")).join(known, "term_index")
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("news_id")))
     return counts.select("news_id", "term", "term_index", "tf", (raw / length).alias("weight"))

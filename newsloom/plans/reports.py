@@ -53,7 +53,7 @@ def all_models_evaluation_report(
 ) -> DataFrame:
     """Report all five recommenders, the factor model alone included, on the users they can serve."""
     data = Dataset(spark, data_dir, output_dir)
-    hybrid = steps.hybrid_scores(data, settings)
+    hybrid = steps.hybrid_scores(data, settings, gathered=True)
     offered = offered_among_best(hybrid.factors, hybrid.requests, settings.k)
     offered = offered.withColumnsRenamed({"rank": "pos", "score": "als"})
     lists = (

@@ -32,7 +32,7 @@ def hybrid_weight_sweep(
 ) -> DataFrame:
     """Judge every weight setting on the four-part blend, in one scoring pass, and save the best."""
     data = Dataset(spark, data_dir, output_dir)
-    hybrid = steps.hybrid_scores(data, settings)
+    hybrid = steps.hybrid_scores(data, settings, gathered=True)
     return tuning_steps.sweep_weights(data, hybrid.components, hybrid.requests).report
 
 

@@ -84,3 +84,8 @@ def test_requests_are_shuffled_once_on_the_way_to_their_blocks(catalogue, reques
     _, once = with_shuffled_bytes(requests.repartition(2, "user_id").toArrow)
     _, shuffled = with_shuffled_bytes(scoring.score_by("knowledge", requests, catalogue).toArrow)
     assert 0 < shuffled < 1.3 * once
+
+
+def test_features_are_not_shuffled_for_every_lane(catalogue, requests, monkeypatch, assert_scales):
+    monkeypatch.setattr("newsloom.operators.slices.MENTIONS_PER_LANE", 2 * USERS * READS // 10)
+    assert_scales(lambda: scoring.score_by("entity", requests, catalogue), 3 * ARTICLES * DIM * 8)

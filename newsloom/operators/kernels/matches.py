@@ -149,8 +149,10 @@ class Bundle:
     def _scores(self, queries: pa.Table) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Rows of queries, the first of a run of items in a cell that they visit, and their score matrix."""
         vectors, (visitors, cells) = as_matrix(queries["vector"]), entries(queries["visits"])
-        order = np.argsort(cells.to_numpy(), kind="stable")
-        visitors, cells = visitors[order], cells.to_numpy()[order]
+        cells = cells.to_numpy()
+        held = np.flatnonzero((cells >= min(self._cells)) & (cells <= max(self._cells)))
+        order = held[np.argsort(cells[held], kind="stable")]
+        visitors, cells = visitors[order], cells[order]
         for start, stop in equal_runs(cells):
             for first_item, items in self._cells.get(cells[start], ()):
                 height = max(1, MATRIX_CELLS // len(items))

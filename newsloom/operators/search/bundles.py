@@ -1,7 +1,8 @@
 """Searching many small cells of dense vectors without sending a query's vector to each of them.
 
 The cells are laid end to end and cut into *bundles* of equally many items, so a crowded cell spans several. A task
-holds one bundle, and a query passes it once with the list of the cells that it visits there.
+holds one bundle, and a lane of queries passes it with the lists of the cells that they visit. A vector is stored once,
+however many bundles and lanes there are.
 """
 
 import math
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import SCORE_DECIMALS, constant, hash_part
-from newsloom.operators.blocks import stream_past
+from newsloom.operators.grid import meet_in_grid, split_by
 from newsloom.operators.kernels.matches import Bundle
 from newsloom.operators.search.tiles import HIT_SCHEMA
+from newsloom.runtime import materialize_columns
 
 BYTES_PER_BUNDLE = 384 * 2**20
 QUERIES_PER_LANE = 2_000_000
@@ -23,6 +25,9 @@ QUERIES_PER_LANE = 2_000_000
 # What an item takes beside its vector.
 _ITEM_BYTES = 100
 
+# Each writing task makes a file for every bundle and lane, so small tasks are merged.
+_ROWS_PER_WRITER = 20_000
+
 
 def search_bundles(rows: DataFrame, visits: Column, home: Column) -> DataFrame:
     """Every query's hits by dot product in the cells it ``visits``, as a few lists; an item lies in its ``home``.
@@ -36,7 +41,7 @@ def search_bundles(rows: DataFrame, visits: Column, home: Column) -> DataFrame:
     item_count, query_count = max(starts[-1], 1), max(sum(one.asking for one in cells), 1)
     item_bytes = item_count * (8 * max((one[-1] for one in cells), default=0) + _ITEM_BYTES)
 
-    # Items are shuffled once per lane of queries, and queries at most once per bundle.
+    # Items are read once per lane of queries, and queries once per bundle.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     balanced = min(math.ceil(math.sqrt(cores * item_count / query_count)), cores)
     bundles = max(math.ceil(item_bytes / BYTES_PER_BUNDLE), balanced)
@@ -47,34 +52,20 @@ def search_bundles(rows: DataFrame, visits: Column, home: Column) -> DataFrame:
     def start(cell: Column) -> Column:
         return F.get(firsts, cell)
 
-    def bundle_at(place: Column) -> Column:
-        return (place / capacity).cast("int")
-
-    def span(cell: Column) -> tuple[Column, Column]:
-        return bundle_at(start(cell)), bundle_at(start(cell + 1) - 1)
-
-    own = F.col("cell")
+    own, is_item, is_query = F.col("cell"), F.isnotnull("item_id"), F.isnotnull("query_id")
     # Spark may work this out for rows that are no items, whose home can be empty.
     place = start(own) + hash_part(F.greatest(start(own + 1) - start(own), F.lit(1)), "item_id")
-    items = (
-        rows.where(F.isnotnull("item_id"))
-        .select("item_id", "vector", home.alias("cell"))
-        .withColumn("bundle", bundle_at(place))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    visited = F.array_distinct(F.flatten(F.transform("visits", lambda cell: F.sequence(*span(cell)))))
-    queries = (
-        rows.where(F.isnotnull("query_id"))
-        .withColumn("visits", F.filter(visits, lambda cell: start(cell + 1) > start(cell)))
-        .withColumn("bundle", F.explode(visited))
-        .withColumn("visits", F.filter("visits", lambda cell: F.col("bundle").between(*span(cell))))
-        .withColumn("lane", hash_part(lanes, "query_id"))
-        .drop("item_id")
+    bundle, lane = (place / capacity).cast("int"), hash_part(lanes, "query_id")
+    placed = (
+        rows.withColumns({"cell": F.when(is_item, home), "visits": F.when(is_query, visits)})
+        .withColumns({"bundle": F.when(is_item, bundle), "lane": F.when(is_query, lane)})
+        .coalesce(math.ceil(max(item_count, query_count) / _ROWS_PER_WRITER))
     )
+    stored = materialize_columns(placed, "bundle", "lane")
+    items = split_by(stored.select("item_id", "vector", "cell", "bundle"), "bundle", bundles)
+    queries = split_by(stored.drop("item_id", "cell", "bundle"), "lane", lanes)
 
     def prepare(_: int, batches: Iterator[pa.RecordBatch]) -> Callable:
         return Bundle(batches, SCORE_DECIMALS).matches
 
-    task = F.col("bundle") * lanes + F.col("lane")
-    sides = (side.withColumn("task", task).drop("bundle", "lane") for side in (items, queries))
-    return stream_past(*sides, bundles * lanes, prepare, HIT_SCHEMA, order=["cell"])
+    return meet_in_grid(items, queries, prepare, HIT_SCHEMA, order=["cell"])

@@ -1,11 +1,15 @@
 """A dense search sends a query once to a bundle of cells, and finds exactly the best of the cells it visits."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators.search import entities, products, tiles
+from newsloom.operators.search import bundles, entities, products, tiles
+from newsloom.runtime import shared_folder
 from tests.traffic import with_shuffled_bytes
 
 COUNT, DIM, CELLS, VISITS, K = 400, 100, 40, 25, 3
@@ -45,3 +49,23 @@ def test_a_query_is_not_copied_for_every_tile_of_equally_long_items(spark, set_c
     hits, shuffled = with_shuffled_bytes(lambda: products.highest_products(queries, items).collect())
     assert 0 < shuffled < COUNT * VISITS * DIM * 8 / 3
     assert {one.query_id: one.item_ids for one in hits} == {one: [one] for one in ids}
+
+
+def test_vectors_are_stored_once_and_not_shuffled_for_every_bundle_and_lane(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "BYTES_PER_BUNDLE", 100_000)
+    monkeypatch.setattr(bundles, "QUERIES_PER_LANE", COUNT // 3)
+    vectors, ids = np.random.default_rng(2).normal(size=(COUNT, DIM)), [f"N{number:03d}" for number in range(COUNT)]
+    columns = {"query_id": ids, "item_id": ids, "vector": list(vectors), "home": np.int32(np.arange(COUNT) % CELLS)}
+    rows = tiles.as_queries(spark.createDataFrame(pa.table(columns)), K)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.glob("table-*"))
+
+    def search():
+        found = bundles.search_bundles(rows, F.sequence(F.lit(0), F.lit(CELLS - 1)), F.col("home"))
+        return tiles.best_hits(found).collect()
+
+    hits, shuffled = with_shuffled_bytes(search)
+    stored = [file for table in set(folder.glob("table-*")) - earlier for file in table.rglob("*.parquet")]
+    assert [one.item_ids for one in sorted(hits)] == np.array(ids)[np.argsort(-vectors @ vectors.T)[:, :K]].tolist()
+    assert 0 < shuffled < vectors.nbytes / 2
+    assert sum(file.stat().st_size for file in stored) < 1.5 * vectors.nbytes

@@ -137,6 +137,11 @@ def number_mentions(lists: pa.Array, articles: pa.Table) -> pa.Array:
     return pa.ListArray.from_arrays(starts, numbers[places_in(ids, articles["news_id"])])
 
 
+def mark_known(numbered: pa.ListArray) -> pa.Array:
+    """Lists from :func:`number_mentions` with 0 for every known article, which pack to next to nothing."""
+    return pa.ListArray.from_arrays(numbered.offsets, np.minimum(flat(numbered), 0).astype(np.int8))
+
+
 def steps_of(block: pa.Table) -> Iterator[pa.Table]:
     """A block's requests in portions whose work stays in the processor cache."""
     mentions = len(block) + sum(len(pc.list_flatten(one)) for one in block.columns if pa.types.is_list(one.type))

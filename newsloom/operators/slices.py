@@ -19,7 +19,15 @@ from newsloom.operators.blocks import Features, count_mentions, fit_one_block, g
 from newsloom.operators.grid import meet_in_grid, split_by
 from newsloom.operators.kernels.batches import packed, unpacked
 from newsloom.operators.kernels.requests import weights_of
-from newsloom.operators.kernels.slices import Parts, Slice, cut_features, load_slice, number_mentions, steps_of
+from newsloom.operators.kernels.slices import (
+    Parts,
+    Slice,
+    cut_features,
+    load_slice,
+    mark_known,
+    number_mentions,
+    steps_of,
+)
 from newsloom.operators.ordering import number_rows
 from newsloom.runtime import broadcast_if_small, materialize_columns, rows_and_bytes, task_count
 
@@ -70,7 +78,8 @@ class Slicing:
     ) -> DataFrame:
         """As :meth:`apply`, for a ``function`` that reads only the lists and returns a part of the answer.
 
-        ``merge`` gets a block's ``keys`` with its last list, all its lists as numbers, and the parts of each kind.
+        ``merge`` gets a block's ``keys`` with its last list, all its lists with 0 for a known article and -1 for an
+        unknown one, and the parts of each kind.
         """
         kinds = self._kinds()
 
@@ -83,7 +92,7 @@ class Slicing:
             parts = {kind: [] for kind in kinds}
             for kind, content in zip(kinds, answers.sort_by("slice")["content"], strict=True):
                 parts[kind].append(unpacked(content))
-            return merge(unpacked(stored["kept"][0]), unpacked(stored["content"][0]), parts)
+            return merge(unpacked(stored["kept"][0]), unpacked(stored["known"][0]), parts)
 
         numbers = self._article_numbers()
         blocks = self._blocks(numbers, sent=[], kept=[*self.keys, self.lists[-1]])
@@ -92,7 +101,7 @@ class Slicing:
         tasks = task_count(self.requests.sparkSession, self.mentions, _MENTIONS_PER_MERGE)
         stored, answers = (
             rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block").groupBy("block")
-            for rows in (blocks, answers)
+            for rows in (blocks.drop("content"), answers)
         )
         return stored.cogroup(answers).applyInArrow(merge_block, self._schema(result_fields))
 
@@ -114,10 +123,12 @@ class Slicing:
         def pack(requests: pa.Table, articles: pa.Table) -> pa.Table:
             numbered = {name: number_mentions(requests[name], articles) for name in lists}
             content = packed(pa.table({**numbered, **{name: requests[name] for name in sent}}))
-            return pa.table({"block": requests["block"][:1], "content": content, "kept": packed(requests.select(kept))})
+            known = packed(pa.table({name: mark_known(one) for name, one in numbered.items()}))
+            for_merge = {"kept": packed(requests.select(kept)), "known": known}
+            return pa.table({"block": requests["block"][:1], "content": content, **for_merge})
 
         both = group_blocks(self.requests, self.keys, lists, [numbers], self.mentions)
-        blocks = both.applyInArrow(pack, "block int, content binary, kept binary")
+        blocks = both.applyInArrow(pack, "block int, content binary, kept binary, known binary")
         return materialize_columns(blocks.withColumn("lane", F.col("block") % self.lanes), "lane")
 
     def _meet(self, numbers: Features, blocks: DataFrame, answer: Callable, schema: str) -> DataFrame:
@@ -137,7 +148,7 @@ class Slicing:
         # Every slice has at least one row, and so answers even if no article is known.
         empty = blocks.sparkSession.range(len(kinds), numPartitions=1).selectExpr("id", "binary(null)")
         held = materialize_columns(reduce(DataFrame.union, [*map(pieces, self.slices), empty]), "slice")
-        lanes = split_by(blocks.drop("kept"), "lane", self.lanes)
+        lanes = split_by(blocks.drop("kept", "known"), "lane", self.lanes)
         return meet_in_grid(split_by(held, "slice", len(kinds)), lanes, prepare, schema)
 
 

@@ -89,3 +89,15 @@ def test_requests_are_shuffled_once_on_the_way_to_their_blocks(catalogue, reques
 def test_features_are_not_shuffled_for_every_lane(catalogue, requests, monkeypatch, assert_scales):
     monkeypatch.setattr("newsloom.operators.slices.MENTIONS_PER_LANE", 2 * USERS * READS // 10)
     assert_scales(lambda: scoring.score_by("entity", requests, catalogue), 3 * ARTICLES * DIM * 8)
+
+
+def test_partial_sums_are_merged_without_shuffling_the_histories_again(spark, catalogue, requests, monkeypatch):
+    reads = np.random.default_rng(2).integers(0, ARTICLES + 1, (USERS, 200))
+    rows = [(f"U{number}", [f"N{one}" for one in ids], ["N1", "unknown"]) for number, ids in enumerate(reads)]
+    readers = materialize(spark.createDataFrame(rows, requests.schema))
+    expected = scoring.score_by("tfidf", readers, catalogue).toArrow()
+
+    monkeypatch.setattr(blocks, "FEATURE_BYTES_PER_BLOCK", 100_000)
+    found, shuffled = with_shuffled_bytes(scoring.score_by("tfidf", readers, catalogue).toArrow)
+    assert_same_rows(found, expected)
+    assert 0 < shuffled < reads.size / 2
